@@ -16,6 +16,11 @@ from feedflow.schemas import CHAT_KEY, RECORD_KEY, RECORD_ORDER
 from feedflow.sources.topics import message_ids
 
 
+def subscriber_set(subscribers: DataFrame) -> DataFrame:
+    """Each (bot_id, chat_id) once, so that a repeated row never causes a second send."""
+    return subscribers.select(*CHAT_KEY).distinct()
+
+
 def signups(commands: DataFrame) -> DataFrame:
     """The commands with which a known sender subscribes."""
     return commands.where(F.col("chat_id").isNotNull() & is_signup(F.col("message_text")))

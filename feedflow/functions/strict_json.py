@@ -7,13 +7,12 @@ number or object into a string field.
 from __future__ import annotations
 
 import json
-import operator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Matches the null members of compact JSON. The last branch steps over every other string, so
@@ -67,12 +66,12 @@ def integer_at(document: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def fits(document: Column, declared: DataType) -> Column:
-    """Whether every declared field, at any depth, is absent, null or of its declared type."""
+def fits(document: str, declared: DataType) -> Column:
+    """Whether every declared field in a variant column is absent, null or of its declared type."""
     # Matching the document's inferred type settles nearly all documents at a tenth of the cost of
     # visiting each value. It never accepts a misfit; what it cannot vouch for is visited.
     plainly_fits = F.schema_of_variant(document).rlike(rf"\A{_type_pattern(declared)}\z")
-    return plainly_fits | _each_value_fits(document, declared)
+    return plainly_fits | F.expr(_each_value_fits(document, declared))
 
 
 def _type_pattern(declared: DataType) -> str:
@@ -88,21 +87,20 @@ def _type_pattern(declared: DataType) -> str:
     return f"(?:VOID|{pattern})"
 
 
-def _each_value_fits(value: Column, declared: DataType) -> Column:
+def _each_value_fits(value: str, declared: DataType, depth: int = 0) -> str:
+    """A SQL condition that checks the variant ``value`` and everything declared below it."""
+    inner = f"_level{depth}"
     if isinstance(declared, StructType):
-
-        def members_fit(members: Column) -> Column:
-            checks = (_each_value_fits(members[field.name], field.dataType) for field in declared)
-            return reduce(operator.and_, checks, members.isNotNull())
-
-        shallow = StructType([StructField(name, VariantType()) for name in declared.names])
-        matches = F.forall(F.array(value.try_cast(shallow)), members_fit)
+        shallow = ", ".join(f"`{name}` variant" for name in declared.names)
+        checks = [_each_value_fits(f"{inner}.`{f.name}`", f.dataType, depth + 1) for f in declared]
+        members_fit = " AND ".join([f"{inner} IS NOT NULL", *checks])
+        matches = f"forall(array(try_cast({value} AS struct<{shallow}>)), {inner} -> {members_fit})"
     elif isinstance(declared, ArrayType):
-        elements = value.try_cast("array<variant>")
-        matches = F.forall(elements, lambda item: _each_value_fits(item, declared.elementType))
+        element_fits = _each_value_fits(inner, declared.elementType, depth + 1)
+        matches = f"forall(try_cast({value} AS array<variant>), {inner} -> {element_fits})"
     else:
-        matches = F.schema_of_variant(value) == declared.simpleString().upper()
-    return value.isNull() | F.is_variant_null(value) | matches.eqNullSafe(True)
+        matches = f"schema_of_variant({value}) = '{declared.simpleString().upper()}'"
+    return f"({value} IS NULL OR is_variant_null({value}) OR ({matches}) IS TRUE)"
 
 
 def canonical_text(document: Column) -> Column:

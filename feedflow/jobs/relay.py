@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.analytics.membership import current_membership, membership_changes
+from feedflow.analytics.membership import current_membership, membership_changes, subscriber_set
 from feedflow.functions.chat import is_permanent
 from feedflow.operators.joins import attach, fan_out
 from feedflow.operators.ordered import in_order, row_number
@@ -58,7 +58,7 @@ def write_outbox(records: DataFrame, subscribers: DataFrame, folder: str) -> Tab
     # The order is the same for all chats of a bot, so it is worked out before the fan-out.
     numbered = in_order(message_ids(records), ["bot_id"], RECORD_ORDER).scan(send_order=row_number())
     outbox = Table(records.sparkSession, folder, f"{RECORD_ID}, chat_id bigint, send_order bigint")
-    outbox.replace(address(numbered.rows, subscribers))
+    outbox.replace(address(numbered.rows, subscriber_set(subscribers)))
     return outbox
 
 
@@ -98,7 +98,7 @@ def relay(records: DataFrame, store: Table, output: str, sender: Sender) -> Tabl
     finished = {commit.label for commit in store.commits()}
     for received in mailroom.messages.commits():
         label = f"relay-{received.number}"
-        if label in finished:
+        if label in finished or received.replaces:
             continue
         subscribers = store.read()
         sent = results.find(label)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.analytics.membership import removals, signups
+from feedflow.analytics.membership import removals, signups, subscriber_set
 from feedflow.operators.ordered import in_order, row_number
 from feedflow.operators.pick import last_by
 from feedflow.schemas import CHAT_KEY, TABLES
@@ -22,7 +22,7 @@ def subscriber_store(spark: SparkSession, folder: str, initial: DataFrame | None
     """The store in ``folder``, filled with ``initial`` if it has never been written."""
     store = Table(spark, folder, TABLES["subscribers"])
     if initial is not None and not store.commits():
-        store.replace(initial)
+        store.replace(subscriber_set(initial))
     return store
 
 
@@ -79,7 +79,7 @@ def import_files(store: Table, saved: DataFrame) -> DataFrame:
     newest = with_chat_ids(last_by(saved, ["bot_id"], ["saved_at", "file_id"]))
     chat_ids = F.array_distinct(F.slice("chat_ids", 1, F.col("importable")))
     imported = materialize(newest.select("bot_id", F.explode(chat_ids).alias("chat_id"), "file_id"))
-    others = store.read().join(saved.select("bot_id"), "bot_id", "left_anti")
+    others = store.read().join(saved.select("bot_id").distinct(), "bot_id", "left_anti")
     store.replace(others.unionByName(imported.select(*CHAT_KEY)))
     return imported
 
@@ -110,7 +110,8 @@ def export_table(spark: SparkSession, folder: str) -> Table:
 
 def export(subscribers: DataFrame, table: Table) -> None:
     """Save a new version of every bot's ids in ascending order; it shows only once complete."""
-    numbered = in_order(subscribers, ["bot_id"], ["chat_id"]).scan(line_no=row_number()).rows
+    chats = in_order(subscriber_set(subscribers), ["bot_id"], ["chat_id"])
+    numbered = chats.scan(line_no=row_number()).rows
     part_no = F.floor((F.col("line_no") - 1) / _CHATS_PER_PART).alias("part_no")
     ascending = F.sort_array(F.collect_list("chat_id")).cast("array<string>")
     parts = numbered.groupBy("bot_id", part_no).agg(

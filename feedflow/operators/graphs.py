@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from feedflow.operators.joins import attach
 from feedflow.session import shuffle_partitions
 from feedflow.storage.scratch import materialize, materialize_measured
 
+_MOVES_PER_JOB = 5
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow (node, parent) links to (node, root, depth).
@@ -18,9 +22,10 @@ def trace_roots(links: DataFrame) -> DataFrame:
     million links takes twenty.
     """
     links = materialize(links)
-    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("_has_parent"))
-    is_root = F.col("_has_parent").isNull()
-    state = links.join(known, "parent", "left").select(
+    known = links.select(F.col("node").alias("_known"))
+    is_root = F.col("parent").isNull() | F.col("_known").isNull()
+    # Nodes without a parent look themselves up; as null keys they would all meet in one task.
+    state = links.join(known, F.coalesce("parent", "node") == F.col("_known"), "left").select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
         (~is_root).cast("bigint").alias("depth"),
@@ -84,55 +89,72 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_part: int = 100_000
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_part: int = 1_000_000
 ) -> DataFrame:
-    """PageRank of distinct (source, target) edges, as (node, incoming, score).
+    """PageRank of distinct (source, target) edges, as (node, incoming, score), from equal scores.
 
-    Nodes without outgoing edges share their score with all nodes, so the scores add up to 1. The
-    edges are partitioned once and only scores move afterwards. A source with very many edges is
-    split into parts, each of which gets a copy of its score.
+    Each iteration moves the scores along the edges, and hands what is lost to damping and to nodes
+    without outgoing edges back to all nodes alike. A score is therefore a weighted sum of *waves*:
+    what is left of one unit on every node after 0, 1, 2, … moves. The waves need no total between
+    two moves, so several run in one job, and the weights follow from their totals at the end.
     """
     edges = materialize(edges)
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
     degrees = ends.groupBy("node").agg(
         F.sum(1 - F.col("is_target")).alias("outgoing"), F.sum("is_target").alias("incoming")
     )
-    is_sink = F.col("outgoing") == 0
-    nodes, counts = materialize_measured(degrees, nodes=F.count("*"), sinks=F.count_if(is_sink))
-    size = max(counts["nodes"], 1)
-
-    parts = F.ceil(F.col("outgoing") / edges_per_part)
-    senders = nodes.where(~is_sink).select(F.col("node").alias("source"), parts.alias("parts"))
-    links = (
-        edges.join(senders, "source")
-        .select("source", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target")
-        .repartition(shuffle_partitions(edges.sparkSession), "source", "part")
-        .persist()
+    nodes, counts = materialize_measured(
+        degrees.withColumn("parts", F.ceil(F.col("outgoing") / edges_per_part)),
+        nodes=F.count("*"),
+        most_parts=F.max("parts"),
     )
+    if not counts["nodes"]:
+        return nodes.select("node", "incoming", F.lit(0.0).alias("score"))
 
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), counts["sinks"] / size
+    waves = _waves(edges, nodes, iterations, damping, is_split=counts["most_parts"] > 1)
+    totals = dict(waves.groupBy("moves").agg(F.sum("mass")).collect())
+    weights = [1 / counts["nodes"]]
     for _ in range(iterations):
-        shares = scores.where(~is_sink).select(
-            F.col("node").alias("source"),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"),
-            (F.col("score") / F.col("outgoing")).alias("share"),
-        )
-        received = links.join(shares, ["source", "part"]).select(
-            F.col("target").alias("node"), "share"
-        )
-        base = (1 - damping + damping * stranded) / size
-        updated = (
-            nodes.unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outgoing").alias("outgoing"),
-                F.max("incoming").alias("incoming"),
-                (base + damping * F.zeroifnull(F.sum("share"))).alias("score"),
-            )
-        )
-        scores, totals = materialize_measured(
-            updated, stranded=F.sum(F.when(is_sink, F.col("score")))
+        kept = sum(weight * totals.get(moves, 0.0) for moves, weight in enumerate(weights, 1))
+        weights = [(1 - kept) / counts["nodes"], *weights]
+    score = F.sum(F.col("mass") * F.get(F.lit(weights), "moves")).alias("score")
+    return nodes.select("node", "incoming").join(waves.groupBy("node").agg(score), "node")
+
+
+def _waves(
+    edges: DataFrame, nodes: DataFrame, last_move: int, damping: float, is_split: bool
+) -> DataFrame:
+    """(node, moves, mass) for 0 to ``last_move`` moves.
+
+    The edges are partitioned once and stay in place. A source with very many edges is split into
+    parts, each of which gets a copy of its mass.
+    """
+    place = ["node", "part"] if is_split else ["node"]
+    links = (
+        edges.join(nodes, F.col("source") == F.col("node"))
+        .select(
+            "node",
+            F.pmod(F.xxhash64("target"), F.greatest("parts", F.lit(1))).alias("part"),
+            "target",
+            (damping / F.col("outgoing")).alias("share"),
         )
-        stranded = totals["stranded"] or 0.0
+        .repartition(shuffle_partitions(edges.sparkSession), *place)
+        .persist()
+    )
+    split = nodes.where("parts > 0").selectExpr("node", "explode(sequence(0, parts - 1)) AS part")
+
+    def move(wave: DataFrame) -> DataFrame:
+        sent = wave.join(split, "node") if is_split else wave
+        arrived = links.join(sent.hint("shuffle_hash"), place)
+        moved = arrived.selectExpr("target AS node", "mass * share AS mass")
+        return moved.groupBy("node").agg(F.sum("mass").alias("mass"))
+
+    stored = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("moves"))]
+    for first in range(1, last_move + 1, _MOVES_PER_JOB):
+        wave, batch = stored[-1].where(F.col("moves") == first - 1).drop("moves"), []
+        for moves in range(first, min(first + _MOVES_PER_JOB, last_move + 1)):
+            wave = move(wave)
+            batch.append(wave.withColumn("moves", F.lit(moves)))
+        stored.append(materialize(reduce(DataFrame.union, batch)))
     links.unpersist()
-    return scores.select("node", "incoming", "score")
+    return reduce(DataFrame.union, stored)

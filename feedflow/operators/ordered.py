@@ -89,12 +89,17 @@ def _neighbour(name: str, shift: Callable, at_edge: Callable) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by :func:`in_order`. Further scans reuse the same slices."""
+    """Rows cut into slices by :func:`in_order`. Further scans reuse the same slices.
+
+    ``edge_keys`` holds the first and the last key of each slice, the only ones that can cross a
+    cut; it is ``None`` if there is a single slice. What is broadcast here therefore has at most two
+    rows per slice, whatever the size of the data.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    edge_keys: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -113,35 +118,27 @@ class OrderedGroups:
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         rows = self.sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
         carried = dict.fromkeys(scans, F.lit(None))
-        if self.is_split:
-            same_part = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in self._part]
+        if self.edge_keys is not None:
+            same_part = _equal([*self.keys, _SLICE], "_carry")
             rows = rows.join(F.broadcast(self._carries(scans)), same_part, "left")
             carried = {name: F.col(f"_carry.{name}") for name in scans}
         results = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
         return replace(self, sliced=rows.withColumns(results).drop("_carry"))
 
-    @property
-    def _part(self) -> list[str]:
-        return [*self.keys, _SLICE]
-
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each part of a group receives from its other parts.
-
-        Only the first and the last group of a slice can cross a cut, so there are at most two rows
-        per slice, whatever the size of the data.
-        """
+        """What each part of a group receives from the group's parts in other slices."""
+        at_edges = self.sliced.join(F.broadcast(self.edge_keys), _equal(self.keys, "_edge"), "semi")
         order = F.struct(*self.order)
-        summaries = self.sliced.groupBy(*self._part).agg(
+        summaries = at_edges.groupBy(*self.keys, _SLICE).agg(
             *[scan.summary(order).alias(name) for name, scan in scans.items()]
         )
-        group = Window.partitionBy(*self.keys)
-        carries = [
-            scan.across(F.col(name), group.orderBy(_SLICE)).alias(name)
-            for name, scan in scans.items()
-        ]
-        parts = summaries.select(*self._part, *carries, F.count("*").over(group).alias("_parts"))
-        crossing = parts.where(F.col("_parts") > 1)
-        return crossing.select(F.struct(*self._part, *scans).alias("_carry"))
+        parts = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carries = [scan.across(F.col(name), parts).alias(name) for name, scan in scans.items()]
+        return summaries.select(F.struct(*self.keys, _SLICE, *carries).alias("_carry"))
+
+
+def _equal(names: Sequence[str], struct: str) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"{struct}.{name}")) for name in names]
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -152,4 +149,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     """
     cut = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = materialize(cut)
-    return OrderedGroups(sliced, keys, order, is_split=len(sliced.inputFiles()) > 1)
+    if len(sliced.inputFiles()) <= 1:
+        return OrderedGroups(sliced, keys, order, None)
+    key = F.struct(*keys)
+    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    return OrderedGroups(sliced, keys, order, ends.select(F.explode("ends").alias("_edge")))

@@ -4,3 +4,23 @@ folder and returns the result.
 A query that writes uses a new folder below ``spark.checkpoint.dir`` and returns what it reads back.
 Where SQL can state a query's result, ``sql/`` holds that statement for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedflow.plans import calendar, coins, delivery, feeds, news, posts, subscribers
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (feeds, calendar, news, posts, coins, delivery, subscribers)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedflow.analytics import traffic
 from feedflow.jobs import relay
-from feedflow.plans.subscribers import new_store
+from feedflow.plans.stores import new_store
 from feedflow.schemas import CHAT_KEY, RECORD_KEY, SEND_KEY
 from feedflow.sinks import chat
 from feedflow.sources import topics

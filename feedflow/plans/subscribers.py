@@ -7,20 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from feedflow.analytics import membership
 from feedflow.jobs import subscribers as jobs
 from feedflow.models.churn import loss_risk
+from feedflow.plans.stores import new_store
 from feedflow.sources.tables import read_table, read_tables, stream_table
 from feedflow.storage.scratch import new_folder
-from feedflow.storage.tables import Table
 from feedflow.streaming import delivery as streams
 
 _MEMBERSHIP_TABLES = ("subscribers", "bot_commands", "send_failures")
 
 
-def new_store(spark: SparkSession, data_dir: str) -> Table:
-    """A subscriber store that starts as the folder's ``subscribers`` table."""
-    stored = read_table(spark, data_dir, "subscribers")
-    return jobs.subscriber_store(spark, new_folder(spark, "subscribers"), stored)
-
-
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.membership_changes(*read_tables(spark, data_dir, *_MEMBERSHIP_TABLES))
 

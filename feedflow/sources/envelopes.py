@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions.http import is_answered
 from feedflow.functions.strict_json import fits, is_blank, opens_object, parse_strict
-from feedflow.operators.columns import with_column_once
+from feedflow.operators.columns import with_column_once, with_parsed_column
 from feedflow.schemas import CALENDAR_PAYLOAD, NEWS_PAYLOAD
 
 
@@ -60,14 +59,13 @@ def check_payloads(responses: DataFrame, misfit: Column) -> DataFrame:
         .when(~opens_object(payload), "not_object")
         .when(misfit, "wrong_shape")
     )
-    parsed = with_column_once(responses, "document", parse_strict(payload))
+    parsed = with_parsed_column(responses, "document", parse_strict(payload))
     return with_column_once(parsed, "reason", reason)
 
 
-@cache
 def misfits(feed: Feed) -> Column:
     """Whether ``document`` contradicts the feed's declared shape."""
-    return ~fits(F.col("document"), feed.schema) if feed.shape else F.lit(False)
+    return ~fits("document", feed.schema) if feed.shape else F.lit(False)
 
 
 def misfits_own_feed(feeds: Sequence[Feed]) -> Column:

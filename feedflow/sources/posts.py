@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions.strict_json import parse_strict, strings_of
 from feedflow.functions.times import read_instant
-from feedflow.operators.columns import with_column_once
+from feedflow.operators.columns import with_parsed_column
 from feedflow.operators.pick import first_by
 from feedflow.schemas import POST_LINE
 
@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = strings_of(parse_strict(F.col("raw_line")), StructType.fromDDL(POST_LINE))
     post = F.col("_post")
-    return with_column_once(lines, "_post", fields["data"]).select(
+    return with_parsed_column(lines, "_post", fields["data"]).select(
         *lines.columns,
         F.when(post["text"].isNotNull(), post["id"]).alias("post_id"),
         post["text"].alias("text"),

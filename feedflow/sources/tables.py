@@ -16,9 +16,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path, with the declared schema of the table ``name``."""
+    return prepare(spark).read.schema(TABLES[name]).parquet(path)
+
+
+def stream_rows(
+    spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Like :func:`read_rows`, as a stream of the files, including those that are added later."""
+    # Given as a glob, because a file stream refuses the plain path of a single file.
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    reader = prepare(spark).readStream.schema(TABLES[name])
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{parent}{slash}{{{last}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return prepare(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder."""
+    return read_rows(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,11 +41,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """A table as a stream of its files, including those that are added later."""
-    # Given as a glob, because a file stream refuses the plain path of a single file.
-    source = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    reader = prepare(spark).readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, as a stream."""
+    return stream_rows(spark, table_path(data_dir, name), name)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedflow.analytics.membership import current_membership, timed_changes
+from feedflow.analytics.membership import (
+    as_changes,
+    current_membership,
+    subscriber_set,
+    timed_changes,
+)
 from feedflow.functions.times import MICROS_PER_SECOND
 from feedflow.jobs.relay import SEND, Mailroom, address
 from feedflow.operators.joins import within_span
@@ -35,7 +40,7 @@ def track_membership(
     """Apply streams of sign-ups and failures to a stored set. A late change undoes no newer one."""
     table = membership_table(subscribers.sparkSession, output)
     if not table.commits():
-        table.replace(subscribers.withColumns({"active": F.lit(True), "changed_at": F.lit(None)}))
+        table.replace(current_membership(as_changes(subscribers, None, False)))
     return mirror(current_membership(timed_changes(commands, failures)), table, interval)
 
 
@@ -50,9 +55,10 @@ def fill_outbox(
     """Package each record once and address it to every subscriber of its bot."""
     spark = records.sparkSession
     mailroom, outbox = Mailroom(spark, output), outbox_table(spark, output)
+    chats = subscriber_set(subscribers)
 
     def step(batch: DataFrame, label: str) -> None:
-        outbox.append(address(mailroom.receive(batch, label), subscribers), label)
+        outbox.append(address(mailroom.receive(batch, label), chats), label)
 
     return for_each_batch(records, step, output, interval)
 
