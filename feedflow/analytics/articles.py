@@ -24,8 +24,8 @@ def newest_by_language(snapshots: DataFrame, count: int = 10) -> DataFrame:
     return newest.select("lang", "position", "article_id", "published_on", "title")
 
 
-def stories(snapshots: DataFrame) -> DataFrame:
-    """Group the articles that are connected through equal links or headlines.
+def story_ids(snapshots: DataFrame) -> DataFrame:
+    """For each article, the least id among those it is connected to by equal links or headlines.
 
     A link ends before its query or fragment. A headline ignores case and repeated spaces.
     """
@@ -46,9 +46,14 @@ def stories(snapshots: DataFrame) -> DataFrame:
     )
     edges = attach(marked, shared, ["kind", "mark"], "inner")
     components = connected_components(edges.select(F.col("article_id").alias("source"), "target"))
-    placed = articles.join(components.toDF("article_id", "story_id"), "article_id", "left").select(
+    return articles.join(components.toDF("article_id", "story_id"), "article_id", "left").select(
         "article_id", F.coalesce("story_id", "article_id").alias("story_id"), "publisher"
     )
+
+
+def stories(snapshots: DataFrame) -> DataFrame:
+    """Each article with its story, and how many articles and publishers carry that story."""
+    placed = story_ids(snapshots)
     sizes = placed.groupBy("story_id").agg(
         F.count("*").alias("story_articles"), F.count_distinct("publisher").alias("story_publishers")
     )

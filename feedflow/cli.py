@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedflow.jobs import compact, curate, ingest, publish, relay, subscribers
 from feedflow.jobs.calendar_chain import calendar_to_chat
@@ -25,6 +26,7 @@ from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.sources.tables import read_rows, stream_rows
 from feedflow.sources.topics import as_topic_records, stream_kafka
 from feedflow.storage.scratch import scratch_scope
+from feedflow.storage.tables import HourlyTable, Table
 from feedflow.streaming import feeds as feed_streams
 from feedflow.streaming.bot import Bot
 from feedflow.streaming.posts import forward_continuously
@@ -80,6 +82,16 @@ def _compact(spark: SparkSession, options: Options) -> None:
     compact.compact_snapshots(table, options.hour or None)
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List a table's folders that newer writes have replaced. Nothing is deleted."""
+    # Only folders are looked at, so any schema will do.
+    layouts = ([], ["endpoint"])
+    tables = [HourlyTable(spark, options.table, StructType(), above) for above in layouts]
+    for table in (Table(spark, options.table, StructType()), *tables):
+        for folder in table.superseded():
+            print(folder)
+
+
 def _stock(spark: SparkSession, options: Options) -> None:
     """Show the rows and items that each feed and hour holds below a folder."""
     take_stock(spark, options.root).orderBy("api_name", "hour_path").show(options.rows, False)
@@ -213,6 +225,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "curate": (_curate, "api landing processed [clock] [schemaless] [ignore]"),
     "curate-stream": (_curate_stream, "landing processed [every]"),
     "compact": (_compact, "table [append] [hour]"),
+    "superseded": (_superseded, "table"),
     "stock": (_stock, "root [rows]"),
     "preview": (_preview, "processed [rows]"),
     "publish": (_publish, "processed topics|brokers [topic] [only-new]"),

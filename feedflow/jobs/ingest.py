@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.http import poll_outcome
@@ -12,6 +12,8 @@ from feedflow.sources.landing import FOLDERS, RAW, REJECTED, TIME_FORMAT, read_l
 from feedflow.storage import files, hours
 from feedflow.storage.scratch import materialize
 
+LANDED = "landed"
+
 _KEPT = (
     "response_id",
     "feed_id",
@@ -28,21 +30,24 @@ def ingest(responses: DataFrame, landing: str) -> None:
     """Store each response once: valid JSON in the raw zone, the rest with its outcome apart.
 
     Responses that the landing folder already has are skipped, so a retry completes an interrupted
-    run and adds nothing to a finished one. Only the hours of the input are looked at for that.
+    run and adds nothing to a finished one.
     """
+    land(responses.select(*_KEPT).distinct(), poll_outcome(LANDED), landing)
+
+
+def land(responses: DataFrame, outcome: Column, landing: str) -> None:
+    """Store the distinct responses that the landing folder lacks, each with its ``outcome``."""
     spark = responses.sparkSession
-    fresh = responses.select(*_KEPT).distinct().withColumn("hour_path", hour_path("fetched_at"))
+    fresh = responses.select(*_KEPT, hour_path("fetched_at").alias("hour_path"))
     if files.has_data(spark, landing):
-        touched = hours.hours_in(responses.select(hour_path("fetched_at").alias("hour_path")))
-        stored = read_landing(spark, landing, hour_paths=touched).select("response_id")
-        fresh = fresh.join(stored, "response_id", "left_anti")
-    landed = F.col("outcome") == "landed"
-    judged = fresh.withColumn("outcome", poll_outcome("landed")).withColumns(
-        {
-            "zone": F.when(landed, RAW).otherwise(REJECTED),
-            "object_key": F.when(landed, object_key()),
-        }
-    )
+        stored = read_landing(spark, landing, hour_paths=hours.hours_in(fresh))
+        fresh = fresh.join(stored.select("response_id"), "response_id", "left_anti")
+    is_landed = F.col("outcome") == LANDED
+    placed = {
+        "zone": F.when(is_landed, RAW).otherwise(REJECTED),
+        "object_key": F.when(is_landed, object_key()),
+    }
+    judged = fresh.withColumn("outcome", outcome).withColumns(placed)
     hours.hourly_writer(judged, FOLDERS).json(landing, timestampFormat=TIME_FORMAT)
 
 

@@ -45,9 +45,14 @@ def polled_event_messages(responses: DataFrame) -> DataFrame:
     return event_messages(envelopes(payloads, CALENDAR))
 
 
-def article_messages(snapshots: DataFrame) -> DataFrame:
-    """The distinct summary of every article's latest version; the coin is optional here."""
+def article_messages(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The distinct summary of every article's latest version, or of those whose id is in ``only``.
+
+    Unlike an event, an article keeps its title when it names no coin.
+    """
     articles = latest_articles(snapshots, "title", "symbols", "published_on")
+    if only is not None:
+        articles = articles.join(only, "article_id", "left_semi")
     published = F.date_format(epoch_instant(F.col("published_on")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     label = F.coalesce(coin_label(F.col("title"), F.get("symbols", 0)), "title")
     return articles.select(summary_message(published, label).alias("value")).distinct()

@@ -70,15 +70,41 @@ def prune(store: Table, failures: DataFrame) -> DataFrame:
     return judged
 
 
-def import_files(store: Table, saved: DataFrame) -> DataFrame:
-    """Set each bot that has saved files to the ids in its newest one, and return those.
+def saved_subscribers(saved: DataFrame) -> DataFrame:
+    """The (bot_id, chat_id, file_id) in each bot's newest saved file.
 
     Reading stops at the first element that is no id. A broken file gives an empty set, and older
-    files are no fallback. Bots without a file keep their subscribers.
+    files are no fallback.
     """
     newest = with_chat_ids(last_by(saved, ["bot_id"], ["saved_at", "file_id"]))
     chat_ids = F.array_distinct(F.slice("chat_ids", 1, F.col("importable")))
-    imported = materialize(newest.select("bot_id", F.explode(chat_ids).alias("chat_id"), "file_id"))
+    return newest.select("bot_id", F.explode(chat_ids).alias("chat_id"), "file_id")
+
+
+def restore_effects(saved: DataFrame, membership: DataFrame) -> DataFrame:
+    """The chats for which importing the saved files would overrule the current ``membership``.
+
+    The ``effect`` is ``lost`` for a member that the file lacks, ``revived`` for a chat that was
+    removed for good, and ``stranger`` for one that the bot has no record of.
+    """
+    restored = saved_subscribers(saved).select(*CHAT_KEY, F.lit(True).alias("is_saved"))
+    known = membership.join(saved.select("bot_id").distinct(), "bot_id", "left_semi")
+    is_saved, active = F.col("is_saved").isNotNull(), F.col("active")
+    effect = (
+        F.when(active & ~is_saved, "lost")
+        .when(is_saved & ~active, "revived")
+        .when(active.isNull(), "stranger")
+    )
+    compared = known.join(restored, list(CHAT_KEY), "full")
+    return compared.select(*CHAT_KEY, effect.alias("effect"), "changed_at").dropna(subset="effect")
+
+
+def import_files(store: Table, saved: DataFrame) -> DataFrame:
+    """Set each bot that has saved files to the ids in its newest one, and return those.
+
+    Bots without a file keep their subscribers.
+    """
+    imported = materialize(saved_subscribers(saved))
     others = store.read().join(saved.select("bot_id").distinct(), "bot_id", "left_anti")
     store.replace(others.unionByName(imported.select(*CHAT_KEY)))
     return imported

@@ -1,4 +1,4 @@
-"""Filling in the labels that the feeds leave out, with naive Bayes over hashed words.
+"""Filling in the labels that the feeds leave out, with naive Bayes over telling words.
 
 Every fifth id is held out of training, so that each run shows its own accuracy on rows that the
 model has not seen. The model only counts words, so the same input gives the same predictions.
@@ -6,8 +6,10 @@ model has not seen. The model only counts words, so the same input gives the sam
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from feedflow.functions.text import clean_symbols, words
 from feedflow.sources.sightings import latest_articles, latest_events
 from feedflow.storage.scratch import materialize
 
-# Together these bound the model, which every task holds, to 2^18 numbers for each label.
-_FEATURES = 1 << 18
+# These bound the model, which every task holds, to one number per word and label.
 _MOST_LABELS = 64
+_MOST_WORDS = 1024
+_FEWEST_WORDS = 32
 
 
 def is_held_out(identity: str) -> Column:
@@ -26,25 +29,46 @@ def is_held_out(identity: str) -> Column:
     return F.col(identity) % 5 == 0
 
 
+def _telling_words(training: DataFrame, label: str, sizes: dict[str, int]) -> list[str]:
+    """The words whose spread over the labels is least likely to be chance (chi-squared)."""
+    counts = (
+        training.select(label, F.explode("tokens").alias("word"))
+        .groupBy("word")
+        .agg(F.array(*[F.count_if(F.col(label) == name) for name in sizes]).alias("by_label"))
+        .withColumn("rows", F.aggregate("by_label", F.lit(0.0), lambda a, b: a + b))
+    )
+    expected = [F.col("rows") * (size / sum(sizes.values())) for size in sizes.values()]
+    surprise = sum((F.col("by_label")[n] - rows) ** 2 / rows for n, rows in enumerate(expected))
+    ranked = counts.select("word", surprise.alias("surprise")).orderBy(F.desc("surprise"), "word")
+    best = ranked.limit(_MOST_WORDS).collect()
+    freedom = len(sizes) - 1
+    significant = sum(row.surprise > freedom + 4 * math.sqrt(2 * freedom) for row in best)
+    return [row.word for row in best[: max(significant, _FEWEST_WORDS)]]
+
+
 def fill_labels(rows: DataFrame, identity: str, label: str, tokens: Column) -> DataFrame:
     """Train on the labelled rows that are not held out; give the others a label and a confidence.
 
     Both are null if there is nothing to train on.
     """
-    rows = materialize(rows.select(identity, label, tokens.alias("tokens")))
+    rows = materialize(rows.select(identity, label, F.array_distinct(tokens).alias("tokens")))
     trains = F.col(label).isNotNull() & ~is_held_out(identity)
-    distinct = rows.where(trains).select(label).distinct().limit(_MOST_LABELS + 1).collect()
-    if len(distinct) > _MOST_LABELS:
-        raise ValueError(f"{label} has more than {_MOST_LABELS} values, too many for a class label.")
-    classes = sorted(row[0] for row in distinct)
-    if not classes:
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return rows.select(identity, label).withColumns(unknown)
-
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    vectors, names = hashing.transform(rows), F.lit(classes)
+    training = rows.where(trains)
+    sizes = dict(sorted(training.groupBy(label).count().limit(_MOST_LABELS + 1).collect()))
+    if len(sizes) > _MOST_LABELS:
+        raise ValueError(f"{label} has more than {_MOST_LABELS} values, too many for a label.")
+    if not sizes:
+        predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+        return rows.select(
+            identity, label, predicted.alias("predicted"), confidence.alias("confidence")
+        )
+
+    # Without any word, a placeholder leaves the model with the labels' frequencies alone.
+    vocabulary = _telling_words(training, label, sizes) or [""]
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(rows)
+    names = F.lit(list(sizes))
     target = (F.array_position(names, F.col(label)) - 1).alias("label")
-    model = NaiveBayes(smoothing=0.1).fit(vectors.where(trains).select("features", target))
+    model = NaiveBayes().fit(vectors.where(trains).select("features", target))
     return model.transform(vectors.where(~trains)).select(
         identity,
         label,

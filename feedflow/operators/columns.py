@@ -33,9 +33,8 @@ def with_parsed_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(paths) < cores:
-        size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    if not rows.isStreaming and files.count_input_files(rows) < cores:
+        size = sum(files.size_in_bytes(spark, unquote(path)) for path in rows.inputFiles())
         if _WORTH_SPREADING < size < cores * _SPLIT_BYTES:
             rows = rows.repartition(cores)
     return with_column_once(rows, name, value)

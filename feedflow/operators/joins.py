@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedflow.functions.times import MICROS_PER_SECOND
 from feedflow.operators.ordered import in_order, last_known, running_sum
 from feedflow.session import shuffle_partitions
+from feedflow.storage.files import count_input_files
 from feedflow.storage.scratch import materialize
 
 # Only the heaviest keys of a fan-out need splitting: each of the others makes less than one
@@ -183,11 +184,11 @@ def join_within(
 def unseen(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], time: str | None = None
 ) -> DataFrame:
-    """The rows whose key is not in ``stored``, a table that may be far larger than they are.
+    """The rows whose key is not in ``stored``, a table of files that may be far larger.
 
     If copies of a row share their ``time``, only that span of ``stored`` is read.
     """
-    if not stored.inputFiles():
+    if not count_input_files(stored):
         return rows
     rows = materialize(rows)
     if time is not None:
@@ -209,7 +210,7 @@ def within_span(
 
     The bounds are literals, so Parquet statistics rule out the files of other times.
     """
-    if not stored.inputFiles():
+    if not count_input_files(stored):
         return stored
     earliest, latest = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     if earliest is None:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedflow.storage.files import count_input_files
 from feedflow.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -149,7 +150,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     """
     cut = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = materialize(cut)
-    if len(sliced.inputFiles()) <= 1:
+    if count_input_files(sliced) <= 1:
         return OrderedGroups(sliced, keys, order, None)
     key = F.struct(*keys)
     ends = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))

@@ -172,6 +172,21 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.latency_percentiles(read_table(spark, data_dir, "feed_responses"))
 
 
+def poll_yield_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed's polls that brought something new, to tune how often it is polled."""
+    return polls.poll_yield(read_table(spark, data_dir, "feed_responses"))
+
+
+def curation_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each hour's snapshots waited for curation, and how many a schedule would miss."""
+
+    def lag(feed: Feed) -> DataFrame:
+        snapshots = read_table(spark, data_dir, f"{feed.api_name}_snapshots")
+        return polls.curation_lag(snapshots, curate.LOOKBACK).select(_with_api_name(feed), "*")
+
+    return lag(CALENDAR).union(lag(NEWS))
+
+
 def stream_poll_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one snapshot per feed and minute from the stream of responses."""
     output = new_folder(spark, "polls")

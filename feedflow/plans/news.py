@@ -19,14 +19,25 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_snapshots")
 
 
-def publish_news_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a one-line message for every article, like those for events."""
-    messages = publish.article_messages(_snapshots(spark, data_dir))
+def _published(messages: DataFrame) -> DataFrame:
+    spark = messages.sparkSession
     topic = FolderTopic(spark, SUMMARY_TOPIC, new_folder(spark, "topics"))
     topic.publish(messages)
     return topic.texts()
 
 
+def publish_news_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a one-line message for every article, like those for events."""
+    return _published(publish.article_messages(_snapshots(spark, data_dir)))
+
+
+def publish_story_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one message per story, from its first article, so that reprints stay silent."""
+    snapshots = _snapshots(spark, data_dir)
+    originals = articles.story_ids(snapshots).where("article_id = story_id")
+    return _published(publish.article_messages(snapshots, only=originals))
+
+
 def upsert_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the article table from the history, merge the new polls, and mark what is new."""
     history = catalog.current_articles(_snapshots(spark, data_dir))

@@ -18,11 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 
 
-def forward_posts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the text of every post on the plain-text topic, and list those records."""
-    lines, folder = _lines(spark, data_dir), new_folder(spark, "forward")
-    topic = FolderTopic(spark, PLAIN_TOPIC, f"{folder}/topics")
-    forward_posts(lines, topic, f"{folder}/set_aside")
+def _forwarded(topic: FolderTopic) -> DataFrame:
     return topic.read().select(
         header("line_id").cast("bigint").alias("line_id"),
         header("stream_id").cast("bigint").alias("stream_id"),
@@ -32,6 +28,22 @@ def forward_posts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forward_posts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the text of every post on the plain-text topic, and list those records."""
+    lines, folder = _lines(spark, data_dir), new_folder(spark, "forward")
+    topic = FolderTopic(spark, PLAIN_TOPIC, f"{folder}/topics")
+    forward_posts(lines, topic, f"{folder}/set_aside")
+    return _forwarded(topic)
+
+
+def stream_forward_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the plain-text topic supplied as the post stream arrives, and list those records."""
+    lines, folder = stream_table(spark, data_dir, "post_lines"), new_folder(spark, "forward")
+    topic = FolderTopic(spark, PLAIN_TOPIC, f"{folder}/topics")
+    streams.forward_continuously(lines, topic, folder).awaitTermination()
+    return _forwarded(topic)
+
+
 def post_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection and hour, the keep-alives, broken lines, repeats and late posts."""
     return posts.stream_health(_lines(spark, data_dir))

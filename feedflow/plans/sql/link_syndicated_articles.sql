@@ -1,19 +1,4 @@
--- uses: latest_articles
-WITH RECURSIVE marks AS (
-    SELECT article_id,
-           unnest(['link ' || nullif(regexp_extract(url, '^[^?#]*'), ''),
-                   'headline ' || nullif(trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' '), '')])
-               AS mark
-    FROM latest_articles
-), reached (article_id, origin_id) AS (
-    SELECT article_id, article_id FROM latest_articles
-    UNION
-    SELECT other.article_id, origin_id
-    FROM reached JOIN marks USING (article_id) JOIN marks AS other USING (mark)
-    WHERE origin_id < other.article_id
-), stories AS (
-    SELECT article_id, min(origin_id) AS story_id FROM reached GROUP BY article_id
-)
+-- uses: stories
 SELECT article_id, story_id, count(*) OVER story AS story_articles,
        count(DISTINCT publisher) OVER story AS story_publishers
 FROM stories JOIN latest_articles USING (article_id)

@@ -1,8 +1,3 @@
--- uses: latest_articles
-SELECT DISTINCT 'processed-data' AS topic,
-       concat('{', '"timestamp":"' || strftime(published_at, '%Y-%m-%dT%H:%M:%SZ') || '",',
-              '"summary":',
-              to_json(concat_ws(' — ', strftime(published_at, '%Y-%m-%d'),
-                                title || coalesce(' (' || symbols[1] || ')', ''))),
-              '}') AS value
-FROM latest_articles
+-- uses: article_summaries
+SELECT DISTINCT 'processed-data' AS topic, value
+FROM article_summaries

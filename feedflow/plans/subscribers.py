@@ -26,6 +26,13 @@ def register_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.register(new_store(spark, data_dir), commands, acknowledgements)
 
 
+def acknowledge_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply that each sign-up is owed, also when the chat was subscribed already."""
+    commands = read_table(spark, data_dir, "bot_commands")
+    table = jobs.acknowledgement_table(spark, new_folder(spark, "acknowledgements"))
+    return jobs.acknowledge(commands, table)
+
+
 def prune_unreachable_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the chats whose sends failed for good from each bot's stored set."""
     return jobs.prune(new_store(spark, data_dir), read_table(spark, data_dir, "send_failures"))
@@ -42,6 +49,12 @@ def subscriber_import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.import_losses(read_table(spark, data_dir, "subscriber_files"))
 
 
+def subscriber_restore_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a restart from the newest saved files would lose, revive or invent."""
+    current = membership.current_membership(_changes(spark, data_dir))
+    return jobs.restore_effects(read_table(spark, data_dir, "subscriber_files"), current)
+
+
 def export_subscriber_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each bot's subscribers as a sorted JSON array, and read that version back."""
     stored = read_table(spark, data_dir, "subscribers")

@@ -20,7 +20,7 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _LINE = (
     "response_id bigint, feed_id bigint, fetched_at timestamp, http_status int, outcome string, "
-    "object_key string, payload string, error_text string"
+    "object_key string, payload string, error_text string, _corrupt_record string"
 )
 _BELOW_ZONE = f"api_name string, endpoint string, {hours.LEVELS_DDL}"
 
@@ -29,7 +29,14 @@ _OBJECT_KEY = r"/raw_data/([^/]+)/(.+)/\d{4}/\d\d/\d\d/\d\d/data_(\d{14})\.json\
 
 
 def _restore(stored: DataFrame) -> DataFrame:
-    return hours.with_hour_path(stored, ["api_name", "endpoint"])
+    # A damaged line stands in for its payload, so that curation sets it aside like any other.
+    damaged = F.col("_corrupt_record")
+    repaired = {
+        "response_id": F.coalesce("response_id", F.xxhash64(damaged)),
+        "payload": F.coalesce(damaged, "payload"),
+    }
+    restored = stored.withColumns(repaired).drop("_corrupt_record")
+    return hours.with_hour_path(restored, ["api_name", "endpoint"])
 
 
 def landed_apis(spark: SparkSession, landing: str) -> list[str]:
@@ -53,7 +60,7 @@ def read_landing(
     if hour_paths == [] or not files.glob(spark, source):
         return _restore(files.no_rows(spark, schema))
     reader = spark.read.schema(schema).option("basePath", landing)
-    return _restore(reader.json(source, timestampFormat=TIME_FORMAT, mode="FAILFAST"))
+    return _restore(reader.json(source, timestampFormat=TIME_FORMAT))
 
 
 def stream_raw(
@@ -64,7 +71,7 @@ def stream_raw(
     files.make_folder(spark, source)
     reader = spark.readStream.schema(f"{_LINE}, {_BELOW_ZONE}")
     reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _restore(reader.json(source, timestampFormat=TIME_FORMAT, mode="FAILFAST"))
+    return _restore(reader.json(source, timestampFormat=TIME_FORMAT))
 
 
 def read_payload_objects(spark: SparkSession, root: str) -> DataFrame:

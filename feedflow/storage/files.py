@@ -54,6 +54,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

@@ -27,6 +27,23 @@ class Commit(NamedTuple):
     label: str
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _live(folders: Sequence[str], commits: Sequence[Commit]) -> list[str]:
+    """Of the commit folders under each parent: the latest replacement and those after it."""
+    replaces = {commit.number: commit.replaces for commit in commits}
+    live: dict[str, list[str]] = {}
+    for folder in sorted(folders, key=_number):
+        if _number(folder) in replaces:
+            siblings = live.setdefault(folder.rpartition("/")[0], [])
+            if replaces[_number(folder)]:
+                siblings.clear()
+            siblings.append(folder)
+    return [folder for siblings in live.values() for folder in siblings]
+
+
 class Table:
     """A table that is appended to or replaced as a whole."""
 
@@ -77,6 +94,16 @@ class Table:
         """Rewrite the content as one commit, so that readers open fewer files."""
         return self.replace(self.read().hint("rebalance"))
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced or interrupted writes, for a retention job to delete.
+
+        Readers that were opened before the replacement still use them.
+        """
+        commits = self.commits()
+        newest = commits[-1].number if commits else 0
+        older = [folder for folder in self._folders() if _number(folder) <= newest]
+        return sorted(set(older) - set(_live(older, commits)))
+
     def _commit(self, rows: DataFrame, replaces: bool, label: str) -> Commit:
         earlier = self.commits()
         for commit in earlier:
@@ -92,6 +119,9 @@ class Table:
     def _write(self, rows: DataFrame, number: int) -> None:
         rows.write.parquet(f"{self.root}/commit={number}")
 
+    def _folders(self) -> list[str]:
+        return files.glob(self.spark, f"{self.root}/commit=*")
+
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
         start = max((commit.number for commit in commits if commit.replaces), default=0)
@@ -168,20 +198,13 @@ class HourlyTable(Table):
         for level in hours.LEVELS:
             schema.add(level, "string")
         schema.add("commit", "long")
-        folders = self._live_folders(commits, hour_paths) if commits and hour_paths != [] else []
+        folders = _live(self._folders(hour_paths), commits) if commits and hour_paths != [] else []
         if not folders:
             return hours.with_hour_path(files.no_rows(self.spark, schema))
         stored = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
         return hours.with_hour_path(stored, self.above)
 
-    def _live_folders(self, commits: Sequence[Commit], hour_paths: Sequence[str] | None) -> list[str]:
-        """In each hour, the folders of its latest replacement and of the commits after it."""
+    def _folders(self, hour_paths: Sequence[str] | None = None) -> list[str]:
         above = [f"{name}=*" for name in self.above]
         pattern = "/".join([self.root, *above, hours.hours_glob(hour_paths), "commit=*"])
-        replaces = {commit.number: commit.replaces for commit in commits}
-        live: dict[str, list[str]] = {}
-        for folder in sorted(files.glob(self.spark, pattern)):
-            hour, _, number = folder.rpartition("/commit=")
-            if int(number) in replaces:
-                live[hour] = [folder] if replaces[int(number)] else [*live.get(hour, []), folder]
-        return [folder for folders in live.values() for folder in folders]
+        return files.glob(self.spark, pattern)

@@ -12,7 +12,7 @@ from feedflow.analytics.polls import POLL_ORDER
 from feedflow.functions.http import is_usable
 from feedflow.functions.times import object_key, read_instant
 from feedflow.jobs.curate import merge_new_files
-from feedflow.jobs.ingest import ingest, poll
+from feedflow.jobs.ingest import LANDED, land, poll
 from feedflow.jobs.publish import PublishedLog, polled_event_messages
 from feedflow.operators.joins import within_span
 from feedflow.operators.pick import first_by
@@ -65,7 +65,7 @@ def land_minute_snapshots(
         holders = indexed.select(*index.key, F.struct(*POLL_ORDER).alias("holder"))
         is_earlier = F.col("holder").isNull() | (F.struct(*POLL_ORDER) < F.col("holder"))
         winners = firsts.join(holders, index.key, "left").where(is_earlier)
-        ingest(winners, f"{output}/landing")
+        land(winners, F.lit(LANDED), f"{output}/landing")
         index.upsert(winners.withColumn("object_key", object_key()), label)
 
     usable = responses.where(is_usable())

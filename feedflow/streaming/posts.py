@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedflow.functions.text import cashtags
 from feedflow.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from feedflow.jobs.publish import forward_posts
-from feedflow.operators.joins import within_span
+from feedflow.operators.joins import unseen, within_span
 from feedflow.schemas import TABLES
 from feedflow.sinks.topics import Topic
 from feedflow.sources.posts import is_late, post_lines
@@ -23,10 +23,14 @@ SESSION_GAP_SECONDS = 30 * 60
 def forward_continuously(
     lines: DataFrame, topic: Topic, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Put the text of each arriving post on a topic; broken lines go to ``<output>/set_aside``."""
+    """Put the post of each new line on a topic; broken lines go to ``<output>/set_aside``."""
+    seen = Table(lines.sparkSession, f"{output}/seen", "line_id bigint, received_at timestamp")
 
     def step(batch: DataFrame, label: str) -> None:
-        forward_posts(batch, topic, f"{output}/set_aside", label)
+        if not seen.find(label):
+            fresh = unseen(batch, seen.read(), ["line_id"], "received_at")
+            forward_posts(fresh, topic, f"{output}/set_aside", label)
+            seen.append(fresh, label)
 
     return for_each_batch(lines, step, output, interval)
 

@@ -121,13 +121,24 @@ def test_curation_rewrites_only_the_hours_that_changed(spark, folders):
 def test_a_scheduled_run_opens_no_other_hour(spark, folders, tmp_path):
     landing, processed = folders
     ingest(responses(spark, response(1, {"page": 1}), response(2, {"page": 2}, 60)), landing)
-    # A made-up corrupt file, which would fail any read of its hour.
-    next(tmp_path.glob("landing/**/hour=10")).joinpath("broken.json").write_text("{{{")
     written = curate.curate_lookback(spark, CALENDAR, landing, processed, at(61, seconds=59))
     assert [row.page for row in written.collect()] == [1]
+    assert [path.name for path in tmp_path.glob("processed/**/hour=*")] == ["hour=09"]
+    [listed] = read_landing(spark, landing, hour_paths=["2025/03/01/09"]).inputFiles()
+    assert "hour=09" in listed
     assert curate.curate_lookback(spark, CALENDAR, landing, processed, at(days=9)).isEmpty()
 
 
+def test_a_damaged_raw_line_is_set_aside(spark, folders, tmp_path):
+    landing, processed = folders
+    ingest(responses(spark, response(1, {"page": 1})), landing)
+    # A line that was cut off, made up for the test.
+    next(tmp_path.glob("landing/**/hour=09")).joinpath("cut.json").write_text('{"response_id":2,"pa')
+    assert [row.page for row in curate.curate(spark, CALENDAR, *folders).read().collect()] == [1]
+    [row] = curate.set_aside_table(spark, processed, CALENDAR).read().collect()
+    assert (row.reason, row.payload) == ("invalid_json", '{"response_id":2,"pa')
+
+
 def test_an_undeclared_feed_stays_readable_while_its_types_drift(spark, folders):
     landing, processed = folders
     payloads = [{"price": 1, "tags": []}, {"price": "1.5", "tags": [{"a": None}], "new": {}}]

@@ -24,7 +24,7 @@ from feedflow.jobs.ingest import ingest
 from feedflow.jobs.subscribers import subscriber_store
 from feedflow.plans import sql
 from feedflow.sinks.chat import recorded_sender
-from feedflow.sinks.topics import FolderTopic
+from feedflow.sinks.topics import FolderTopic, header
 from feedflow.sources.envelopes import CALENDAR, NEWS
 from feedflow.sources.http import Answer
 from feedflow.sources.landing import read_landing
@@ -49,6 +49,9 @@ class Case:
 def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
     table = partial(read_table, spark, data_dir)
     topic = FolderTopic(spark, "processed-data", f"{output}/topics")
+    plain = FolderTopic(spark, "x-stream-data", f"{output}/topics")
+    types = {"line_id": "bigint", "stream_id": "bigint", "post_id": "string"}
+    carried = [header(name).cast(kind).alias(name) for name, kind in types.items()]
 
     def curate_new_files(_):
         ingest(read_table(spark, str(inbox.root), "feed_responses"), f"{output}/landing")
@@ -90,6 +93,11 @@ def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
             lambda: feeds.snapshot_index(spark, output).read().drop("fetched_at"),
         ),
         "stream_publish_new_summaries": Case(("feed_responses",), publish_new, topic.texts),
+        "stream_forward_posts": Case(
+            ("post_lines",),
+            lambda lines: posts.forward_continuously(lines, plain, output),
+            lambda: plain.read().select(*carried, "topic", F.col("value").cast("string")),
+        ),
         "stream_new_articles": Case(
             ("feed_responses",),
             partial(feeds.track_new_articles, output=output),

@@ -33,6 +33,7 @@ def test_readers_keep_their_version_and_never_see_an_interrupted_write(spark, tm
     table.append(frame(spark, SCHEMA, [(4, "d")]))
     assert content(table.read()) == [(3, "c"), (4, "d")]
     assert content(opened_early) == [(1, "a")]
+    assert [content(spark.read.parquet(old)) for old in table.superseded()] == [[(1, "a")], [(2, "b")]]
 
 
 def test_a_label_is_written_once_even_after_compaction(spark, tmp_path):
@@ -73,6 +74,7 @@ def test_hourly_table_replaces_only_the_folders_it_is_given(spark, tmp_path):
 
     assert content(table.read()) == sorted([*kept, ("a/b {c}*", NINE, 4), ("a/b {c}*", NINE, 5)])
     assert len(table.read().inputFiles()) == 5
+    assert [content(spark.read.parquet(old)) for old in table.superseded()] == [[(3,)]]
     assert content(table.read([TEN, "1999/01/01/00"])) == [kept[2]]
     assert len(table.read([TEN]).inputFiles()) == 1
     assert content(table.read(["1999/01/01/00"])) == content(table.read([])) == []
