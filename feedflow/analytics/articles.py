@@ -20,7 +20,9 @@ def newest_by_language(snapshots: DataFrame, count: int = 10) -> DataFrame:
         .dropna(subset=["lang", "published_on"])
         .withColumn("lang", F.upper("lang"))
     )
-    newest = top_per_group(articles, ["lang"], [F.desc("published_on"), F.desc("article_id")], count)
+    newest = top_per_group(
+        articles, ["lang"], [F.desc("published_on"), F.desc("article_id")], count
+    )
     return newest.select("lang", "position", "article_id", "published_on", "title")
 
 
@@ -55,7 +57,8 @@ def stories(snapshots: DataFrame) -> DataFrame:
     """Each article with its story, and how many articles and publishers carry that story."""
     placed = story_ids(snapshots)
     sizes = placed.groupBy("story_id").agg(
-        F.count("*").alias("story_articles"), F.count_distinct("publisher").alias("story_publishers")
+        F.count("*").alias("story_articles"),
+        F.count_distinct("publisher").alias("story_publishers"),
     )
     return attach(placed, sizes, ["story_id"], "inner").select(
         "article_id", "story_id", "story_articles", "story_publishers"

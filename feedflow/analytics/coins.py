@@ -171,7 +171,9 @@ def co_mentions(news: DataFrame) -> DataFrame:
     )
     singles = members.groupBy("symbol_a").agg(F.sum("articles"))
     for side in "ab":
-        pairs = attach(pairs, singles.toDF(f"symbol_{side}", f"articles_{side}"), [f"symbol_{side}"])
+        pairs = attach(
+            pairs, singles.toDF(f"symbol_{side}", f"articles_{side}"), [f"symbol_{side}"]
+        )
     expected = F.col("articles_a").cast("double") * F.col("articles_b")
     lift = F.col("together").cast("double") * F.lit(total["articles"]) / expected
     return pairs.select(

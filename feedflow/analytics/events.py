@@ -60,11 +60,7 @@ def page_changes(snapshots: DataFrame) -> DataFrame:
     no_ids = F.array().cast("array<bigint>")
     ids = F.coalesce(F.sort_array(F.array_distinct(F.array_compact("body.id"))), no_ids)
     pages = snapshots.select(
-        "snapshot_id",
-        "processed_time",
-        "feed_id",
-        "fetched_at",
-        ids.alias("ids"),
+        "snapshot_id", "processed_time", "feed_id", "fetched_at", ids.alias("ids")
     )
     pages = first_by(pages, ["snapshot_id"], ["processed_time"]).drop("processed_time")
     paired = in_order(pages, ["feed_id"], ["fetched_at", "snapshot_id"]).scan(
@@ -94,7 +90,8 @@ def summary_quality(snapshots: DataFrame) -> DataFrame:
         "several_coins": F.array_size("coins") > 1,
     }
     return events.groupBy("feed_id").agg(
-        F.count("*").alias("events"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
+        F.count("*").alias("events"),
+        *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
     )
 
 

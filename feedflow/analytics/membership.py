@@ -43,7 +43,9 @@ def timed_changes(commands: DataFrame, failures: DataFrame) -> DataFrame:
     return added.unionByName(as_changes(removals(failures), "failed_at", True))
 
 
-def membership_changes(subscribers: DataFrame, commands: DataFrame, failures: DataFrame) -> DataFrame:
+def membership_changes(
+    subscribers: DataFrame, commands: DataFrame, failures: DataFrame
+) -> DataFrame:
     """The stored set, followed by all sign-ups and removals."""
     return as_changes(subscribers, None, False).unionByName(timed_changes(commands, failures))
 
@@ -90,7 +92,8 @@ def daily_growth(changes: DataFrame) -> DataFrame:
         )
     )
     # The stored set joined on the null day, which sorts first. A bot has one row per day here.
-    members = F.sum(F.col("joined") - F.col("lost")).over(Window.partitionBy("bot_id").orderBy("day"))
+    so_far = Window.partitionBy("bot_id").orderBy("day")
+    members = F.sum(F.col("joined") - F.col("lost")).over(so_far)
     return daily.withColumn("members", members).where(F.col("day").isNotNull())
 
 

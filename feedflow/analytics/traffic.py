@@ -17,7 +17,8 @@ def replays(records: DataFrame, subscribers: DataFrame) -> DataFrame:
     messages = records.where(is_decodable()).select(
         *RECORD_KEY, fingerprint("record_value").alias("value")
     )
-    values = messages.distinct().groupBy("bot_id", "topic", "value").agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    values = messages.distinct().groupBy("bot_id", "topic", "value").agg(copies)
     topics = values.groupBy("bot_id", "topic").agg(
         F.sum("copies").alias("messages"),
         F.count("*").alias("distinct_values"),

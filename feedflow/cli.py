@@ -18,9 +18,9 @@ from feedflow.session import get_session
 from feedflow.sinks import chat
 from feedflow.sinks.topics import FolderTopic, open_topic
 from feedflow.sources.envelopes import DECLARED_FEEDS, Feed
-from feedflow.sources.http import HttpTransport
+from feedflow.sources.http import HttpTransport, standard_requests
 from feedflow.sources.lake import read_processed_events, take_stock
-from feedflow.sources.landing import read_payload_objects
+from feedflow.sources.landing import RAW, read_landing, read_payload_objects
 from feedflow.sources.posts import read_post_files
 from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.sources.tables import read_rows, stream_rows
@@ -39,10 +39,17 @@ def _poll(spark: SparkSession, options: Options) -> None:
     secrets: dict[str, dict[str, str]] = {}
     for api_name, header, variable in options.secret:
         secrets.setdefault(api_name, {})[header] = variable
-    requests, transport = read_rows(spark, options.requests, "feed_requests"), HttpTransport(secrets)
+    transport = HttpTransport(secrets)
+    if options.requests:
+        requests = read_rows(spark, options.requests, "feed_requests")
+    else:
+        requests = standard_requests(spark, dict(options.url))
+    if options.tasks:
+        requests = requests.repartition(options.tasks)
     if options.every:
-        polling = feed_streams.poll_continuously(requests, transport, options.landing, options.every)
-        polling.awaitTermination()
+        feed_streams.poll_continuously(
+            requests, transport, options.landing, options.every
+        ).awaitTermination()
     else:
         ingest.poll(requests, transport, options.landing)
 
@@ -98,9 +105,12 @@ def _stock(spark: SparkSession, options: Options) -> None:
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
-    """Show the first summaries in full, without publishing anything."""
-    messages = publish.event_messages(read_processed_events(spark, options.processed))
-    publish.preview(messages, options.rows).show(options.rows, False)
+    """Show some raw responses, or the first summaries in full, without publishing anything."""
+    if options.landing:
+        read_landing(spark, options.landing, RAW).show(options.rows or 10)
+    else:
+        messages = publish.event_messages(read_processed_events(spark, options.processed))
+        publish.preview(messages, options.rows or 5).show(options.rows or 5, False)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -132,9 +142,12 @@ def _import_subscribers(spark: SparkSession, options: Options) -> None:
 
 
 def _export_subscribers(spark: SparkSession, options: Options) -> None:
-    """Save a new version of every bot's sorted subscriber list."""
+    """Save a new version of every bot's sorted subscriber list, and optionally its JSON files."""
     stored = subscribers.subscriber_store(spark, options.store).read()
-    subscribers.export(stored, subscribers.export_table(spark, options.output))
+    exports = subscribers.export_table(spark, options.output)
+    subscribers.export(stored, exports)
+    if options.files:
+        subscribers.write_files(exports, options.files)
 
 
 def _register(spark: SparkSession, options: Options) -> None:
@@ -153,12 +166,14 @@ def _prune(spark: SparkSession, options: Options) -> None:
 
 
 def _sender(options: Options) -> chat.Sender:
-    return chat.one_by_one(chat.dry_run if options.dry_run else chat.BotApi(options.chat_url))
+    send = chat.dry_run if options.dry_run else chat.BotApi(options.chat_url)
+    return chat.one_by_one(send, options.tasks)
 
 
 def _folder_records(spark: SparkSession, options: Options) -> DataFrame:
-    summaries, plain = (FolderTopic(spark, name, options.topics) for name in _TOPICS)
-    return as_topic_records(summaries.read().union(plain.read()), options.bot_id)
+    summaries = FolderTopic(spark, SUMMARY_TOPIC, options.topics).read()
+    plain = FolderTopic(spark, PLAIN_TOPIC, options.topics).read()
+    return as_topic_records(summaries.union(plain), options.bot_id)
 
 
 def _relay(spark: SparkSession, options: Options) -> None:
@@ -191,8 +206,6 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show(options.rows)
 
 
-_TOPICS = (SUMMARY_TOPIC, PLAIN_TOPIC)
-
 # The options that several commands take, or that are more than a plain path.
 _OPTIONS = {
     "every": dict(help='keep running with this trigger interval, such as "1 minute"'),
@@ -203,6 +216,12 @@ _OPTIONS = {
         metavar=("API", "HEADER", "VARIABLE"),
         help="send a header whose value the executors take from an environment variable",
     ),
+    "url": dict(
+        nargs=2,
+        action="append",
+        metavar=("API", "URL"),
+        help="poll the calendar or news API at this address with its standard query",
+    ),
     "archive": dict(help="the folder that holds raw_data/<api>/<endpoint>/yyyy/MM/dd/HH"),
     "clock": dict(type=datetime.fromisoformat, help="the time of a scheduled run, in ISO format"),
     "schemaless": dict(action="store_true", help="store whole documents, even of a declared feed"),
@@ -215,32 +234,36 @@ _OPTIONS = {
     "bot-id": dict(type=int),
     "chat-url": dict(help="the bot API's base URL; tokens come from BOT_TOKEN_<bot id>"),
     "dry-run": dict(action="store_true", help="build the calls and count them as delivered"),
+    "tasks": dict(type=int, help="how many tasks call the service at once"),
     "rows": dict(type=int, default=20),
 }
 
 # Each command with its options: "a" is required, "[a]" is optional and "a|b" takes one of the two.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
-    "poll": (_poll, "requests landing [secret] [every]"),
+    "poll": (_poll, "requests|url landing [secret] [tasks] [every]"),
     "ingest": (_ingest, "responses|archive landing"),
     "curate": (_curate, "api landing processed [clock] [schemaless] [ignore]"),
     "curate-stream": (_curate_stream, "landing processed [every]"),
     "compact": (_compact, "table [append] [hour]"),
     "superseded": (_superseded, "table"),
     "stock": (_stock, "root [rows]"),
-    "preview": (_preview, "processed [rows]"),
+    "preview": (_preview, "processed|landing [rows]"),
     "publish": (_publish, "processed topics|brokers [topic] [only-new]"),
     "forward-posts": (_forward_posts, "lines topics|brokers output [topic] [every]"),
     "calendar": (_calendar, "responses output"),
     "import-subscribers": (_import_subscribers, "files store [bot-id]"),
-    "export-subscribers": (_export_subscribers, "store output"),
+    "export-subscribers": (_export_subscribers, "store output [files]"),
     "register": (_register, "commands store acknowledgements"),
     "prune": (_prune, "failures store"),
-    "relay": (_relay, "records|topics store output chat-url|dry-run [bot-id]"),
-    "bot": (_bot, "records|brokers commands store output chat-url|dry-run [bot-id] [every]"),
+    "relay": (_relay, "records|topics store output chat-url|dry-run [bot-id] [tasks]"),
+    "bot": (
+        _bot,
+        "records|brokers commands store output chat-url|dry-run [bot-id] [tasks] [every]",
+    ),
     "query": (_query, "data [output] [rows]"),
 }
 _DEFAULTS = {
-    "preview": dict(rows=5),
+    "preview": dict(rows=None),
     "publish": dict(topic=SUMMARY_TOPIC),
     "forward-posts": dict(topic=PLAIN_TOPIC),
     "relay": dict(bot_id=1),

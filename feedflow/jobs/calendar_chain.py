@@ -32,7 +32,7 @@ def calendar_to_chat(responses: DataFrame, folder: str) -> Table:
     rendered = {commit.label for commit in ready.commits()}
     for publication in topic.table.commits():
         label = f"topic-{publication.number}"
-        if label not in rendered and not publication.replaces:
+        if publication.is_append and label not in rendered:
             records = as_topic_records(topic.read(publication), bot_id=0)
             records = records.withColumn("value", F.col("record_value").cast("string"))
             messages = package(render(records)).withColumn("content", F.coalesce("html", "text"))

@@ -85,7 +85,8 @@ def merge_events(catalog: KeyedTable, responses: DataFrame) -> DataFrame:
     """
     rows = _beside_stored(current_events(_polled_envelopes(responses, CALENDAR)), catalog)
     stored = F.col("stored")
-    same = F.struct(*_EVENT_VALUES) == F.struct(*[stored[name].alias(name) for name in _EVENT_VALUES])
+    stored_values = F.struct(*[stored[name].alias(name) for name in _EVENT_VALUES])
+    same = F.struct(*_EVENT_VALUES) == stored_values
     action = F.when(stored.isNull(), "inserted").when(same, "unchanged").otherwise("updated")
     later = rows.where(stored.isNull() | (F.col("last_seen") > stored["last_seen"]))
     changes = materialize(later.withColumn("action", action).drop("stored"))

@@ -6,6 +6,7 @@ column, which stays readable however its fields and their types drift.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -37,6 +38,10 @@ _PLACE = ["endpoint", "hour_path"]
 _ORIGIN = "endpoint string, hour_path string, first_response_id bigint"
 _WHOLE_DOCUMENT = "document_key binary, document variant"
 
+# The inferred type names that DDL spells differently. The pattern steps over field names.
+_DDL_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING"}
+_INFERRED_TYPE = re.compile(r"`[^`]*`|\w+:?")
+
 
 def _content(spark: SparkSession, feed: Feed) -> StructType:
     if feed.shape is None:
@@ -59,7 +64,10 @@ def set_aside_table(spark: SparkSession, processed: str, feed: Feed) -> Table:
 
 def _collapse(rows: DataFrame) -> DataFrame:
     """Merge the rows that agree in everything but their responses."""
-    totals = [F.min("first_response_id").alias("first_response_id"), F.sum("copies").alias("copies")]
+    totals = [
+        F.min("first_response_id").alias("first_response_id"),
+        F.sum("copies").alias("copies"),
+    ]
     if "document" in rows.columns:
         totals.append(F.min_by("document", "first_response_id").alias("document"))
     identity = rows.drop("first_response_id", "copies", "document").columns
@@ -151,6 +159,16 @@ def merge_new_files(raw: DataFrame, feed: Feed, processed: str, label: str) -> N
     table.replace(merged.withColumn("processed_time", F.lit(as_utc(None))), label)
 
 
+def with_inferred_types(stored: DataFrame) -> DataFrame:
+    """Replace the ``document`` of an undeclared feed by a struct inferred from all given rows.
+
+    A field whose type has drifted stays a variant, and one that was always null becomes a string.
+    """
+    [[inferred]] = stored.agg(F.schema_of_variant_agg("document")).collect()
+    ddl = _INFERRED_TYPE.sub(lambda match: _DDL_TYPES.get(match[0], match[0]), inferred)
+    return stored.withColumn("document", F.col("document").cast(ddl))
+
+
 def quarantine(
     responses: DataFrame, folder: str, feeds: Sequence[Feed] = DECLARED_FEEDS
 ) -> Table:

@@ -92,7 +92,8 @@ class PublishedLog:
 
     def _flush(self, topic: Topic) -> None:
         """Publish what is waiting. It was stored first, so a retry sends the very same set."""
-        for commit in self.outgoing.commits()[-1:]:
+        appended = [commit for commit in self.outgoing.commits() if commit.is_append]
+        for commit in appended[-1:]:
             label = f"outgoing-{commit.number}"
             if not self.known.find(label):
                 waiting = self.outgoing.read_commit(commit)

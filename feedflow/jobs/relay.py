@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.analytics.membership import current_membership, membership_changes, subscriber_set
-from feedflow.functions.chat import is_permanent
-from feedflow.operators.joins import attach, fan_out
+from feedflow.functions.chat import escape_html, is_permanent
+from feedflow.operators.joins import attach, fan_out, unseen
 from feedflow.operators.ordered import in_order, row_number
 from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_KEY, RECORD_ORDER, SEND_KEY
 from feedflow.sinks.chat import TERM_KEY, Sender
@@ -26,6 +26,8 @@ from feedflow.storage.tables import Table
 SEND = f"{RECORD_ID}, chat_id bigint, record_time timestamp, kind string"
 RESULT = f"{SEND}, status string, answer string"
 
+REPLY_TOPIC = "replies"
+
 
 class Mailroom:
     """Turns each record into a packaged message once, and sets undecodable records aside."""
@@ -44,8 +46,12 @@ class Mailroom:
         self.undecodable.append_unseen(
             broken.withColumn("status", decode_status()), RECORD_KEY, "record_time", label
         )
-        packaged = package(render(distinct_records(records))).drop("text")
-        return self.messages.append_unseen(packaged, RECORD_KEY, "record_time", label)
+        commit = self.messages.find(label)
+        if commit is None:
+            decodable = distinct_records(records.where(is_decodable()))
+            fresh = unseen(decodable, self.messages.read(), RECORD_KEY, "record_time")
+            commit = self.messages.append(package(render(fresh)), label)
+        return self.messages.read_commit(commit)
 
 
 def address(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -56,7 +62,8 @@ def address(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
 def write_outbox(records: DataFrame, subscribers: DataFrame, folder: str) -> Table:
     """Store who gets which message, with the ``send_order`` in which each chat must get them."""
     # The order is the same for all chats of a bot, so it is worked out before the fan-out.
-    numbered = in_order(message_ids(records), ["bot_id"], RECORD_ORDER).scan(send_order=row_number())
+    messages = in_order(message_ids(records), ["bot_id"], RECORD_ORDER)
+    numbered = messages.scan(send_order=row_number())
     outbox = Table(records.sparkSession, folder, f"{RECORD_ID}, chat_id bigint, send_order bigint")
     outbox.replace(address(numbered.rows, subscriber_set(subscribers)))
     return outbox
@@ -78,6 +85,24 @@ def send(outbox: DataFrame, sender: Sender) -> DataFrame:
     return materialize(sender(outbox).withColumn("status", status).drop("delivered"))
 
 
+def send_replies(acknowledgements: DataFrame, sender: Sender) -> DataFrame:
+    """Send the replies to sign-ups, as sends whose offset is the command's ``update_id``."""
+    outbox = acknowledgements.select(
+        *CHAT_KEY,
+        F.lit(REPLY_TOPIC).alias("topic"),
+        F.lit(0).alias("partition_no"),
+        F.col("update_id").alias("record_offset"),
+        F.col("sent_at").alias("record_time"),
+        # Each sign-up starts a term of its own, so one failed reply holds back no other.
+        F.col("update_id").alias("term"),
+        F.lit("inline").alias("kind"),
+        escape_html(F.col("reply")).alias("html"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("binary").alias("file_bytes"),
+    )
+    return send(outbox, sender)
+
+
 def until_removed(sends: DataFrame) -> DataFrame:
     """The sends up to and including the first that ended each subscription."""
     position = F.struct(*RECORD_ORDER)
@@ -98,7 +123,7 @@ def relay(records: DataFrame, store: Table, output: str, sender: Sender) -> Tabl
     finished = {commit.label for commit in store.commits()}
     for received in mailroom.messages.commits():
         label = f"relay-{received.number}"
-        if label in finished or received.replaces:
+        if label in finished or not received.is_append:
             continue
         subscribers = store.read()
         sent = results.find(label)
@@ -112,7 +137,11 @@ def relay(records: DataFrame, store: Table, output: str, sender: Sender) -> Tabl
 
 
 def queue_retries(
-    failures: DataFrame, records: DataFrame, subscribers: DataFrame, commands: DataFrame, folder: str
+    failures: DataFrame,
+    records: DataFrame,
+    subscribers: DataFrame,
+    commands: DataFrame,
+    folder: str,
 ) -> Table:
     """Store the messages that still subscribed chats missed through passing failures, in order."""
     missed = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.analytics.membership import removals, signups, subscriber_set
@@ -155,3 +155,13 @@ def exported_files(table: Table) -> DataFrame:
         .groupBy("bot_id")
         .agg(F.sum("chats").alias("subscriber_count"), file_text.alias("file_text"))
     )
+
+
+def write_files(table: Table, folder: str) -> None:
+    """Write the newest version to a new folder, as one JSON file per ``bot_id=<id>``."""
+    part_no = F.col("part_no")
+    is_last = part_no == F.max("part_no").over(Window.partitionBy("bot_id"))
+    opening, closing = F.when(part_no == 0, "[\n  "), F.when(is_last, "\n]")
+    text = F.concat(F.coalesce(opening, F.lit("  ")), "lines", F.coalesce(closing, F.lit(",")))
+    parts = table.read().withColumn("text", text).sortWithinPartitions("bot_id", "part_no")
+    parts.select("bot_id", "text").write.partitionBy("bot_id").text(folder)

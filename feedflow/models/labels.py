@@ -88,4 +88,6 @@ def event_categories(snapshots: DataFrame) -> DataFrame:
 def article_sentiments(snapshots: DataFrame) -> DataFrame:
     """Predict the sentiment of articles from their whole title and text, in any language."""
     articles = latest_articles(snapshots, "title", "text", "sentiment")
-    return fill_labels(articles, "article_id", "sentiment", words(F.concat_ws(" ", "title", "text")))
+    return fill_labels(
+        articles, "article_id", "sentiment", words(F.concat_ws(" ", "title", "text"))
+    )

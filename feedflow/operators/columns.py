@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedflow.storage import files
 
-# Below the first size a shuffle costs more than it saves. The second is Spark's smallest file split.
+# Below the first size a shuffle costs more than it saves. The second is Spark's least file split.
 _WORTH_SPREADING = 512 << 10
 _SPLIT_BYTES = 4 << 20
 

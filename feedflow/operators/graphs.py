@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.operators.joins import attach
-from feedflow.session import shuffle_partitions
 from feedflow.storage.scratch import materialize, materialize_measured
 
 _MOVES_PER_JOB = 5
@@ -60,15 +59,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("source", "target"), F.least("source", "target")
     pairs = edges.select(high.alias("high"), low.alias("low")).where("high != low").distinct()
-    before = None
-    while True:
-        pairs, signature = materialize_measured(
-            pairs, edges=F.count("*"), checksum=F.bit_xor(F.xxhash64("high", "low"))
-        )
-        if signature == before or not signature["edges"]:
-            return pairs.toDF("node", "component")
-        before = signature
-        pairs = _small_star(_large_star(pairs))
+    pairs = materialize(pairs)
+    while not _only_stars(pairs):
+        pairs = materialize(_small_star(_large_star(pairs)))
+    return pairs.toDF("node", "component")
+
+
+def _only_stars(pairs: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = pairs.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
+    nodes = ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def _least_neighbours(pairs: DataFrame) -> DataFrame:
@@ -126,21 +127,18 @@ def _waves(
 ) -> DataFrame:
     """(node, moves, mass) for 0 to ``last_move`` moves.
 
-    The edges are partitioned once and stay in place. A source with very many edges is split into
-    parts, each of which gets a copy of its mass.
+    The moves of one job share a single shuffle of the edges. A source with very many edges is split
+    into parts, each of which gets a copy of its mass.
     """
     place = ["node", "part"] if is_split else ["node"]
-    links = (
-        edges.join(nodes, F.col("source") == F.col("node"))
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), F.greatest("parts", F.lit(1))).alias("part"),
-            "target",
-            (damping / F.col("outgoing")).alias("share"),
-        )
-        .repartition(shuffle_partitions(edges.sparkSession), *place)
-        .persist()
+    links = edges.join(nodes, F.col("source") == F.col("node")).select(
+        "node",
+        F.pmod(F.xxhash64("target"), F.greatest("parts", F.lit(1))).alias("part"),
+        "target",
+        (damping / F.col("outgoing")).alias("share"),
     )
+    # Spark infers this filter for all moves but a job's last; stating it makes their scans equal.
+    links = materialize(links.select(*place, "target", "share")).where("target IS NOT NULL")
     split = nodes.where("parts > 0").selectExpr("node", "explode(sequence(0, parts - 1)) AS part")
 
     def move(wave: DataFrame) -> DataFrame:
@@ -156,5 +154,4 @@ def _waves(
             wave = move(wave)
             batch.append(wave.withColumn("moves", F.lit(moves)))
         stored.append(materialize(reduce(DataFrame.union, batch)))
-    links.unpersist()
     return reduce(DataFrame.union, stored)

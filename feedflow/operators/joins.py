@@ -104,14 +104,12 @@ def join_latest(
     that of a sort, not of comparing pairs.
     """
     fact = F.struct(*[column for column in facts.columns if column not in on])
+    known = facts.select(*on, time, F.col(fact_id).alias("_fact_id"), fact.alias("_fact"))
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        facts.select(
-            *on, time, F.lit(False).alias("_is_probe"), F.col(fact_id).alias("_id"), fact.alias("_f")
-        ),
-        allowMissingColumns=True,
+        known.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
-    ordered = in_order(timeline, on, [time, "_is_probe", "_id", probe_id])
-    matched = ordered.scan(**{name: last_known(F.col("_f"))}).rows
+    ordered = in_order(timeline, on, [time, "_is_probe", "_fact_id", probe_id])
+    matched = ordered.scan(**{name: last_known(F.col("_fact"))}).rows
     return matched.where("_is_probe").select(*probes.columns, name)
 
 

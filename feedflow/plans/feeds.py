@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.analytics import polls
-from feedflow.functions.http import poll_outcome
+from feedflow.functions.http import is_answered, poll_outcome
 from feedflow.functions.strict_json import integer_at, string_at
 from feedflow.functions.times import from_micros, hour_path
 from feedflow.jobs import compact, curate
@@ -35,7 +35,7 @@ def _with_api_name(feed: Feed) -> Column:
 
 
 def fetch_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every feed's request, answered from its latest recorded response, and judge the answer."""
+    """Send every feed's request, answered from its latest recording, and tell if that is usable."""
     requests = http.with_recorded_answers(
         read_table(spark, data_dir, "feed_requests"), read_table(spark, data_dir, "feed_responses")
     )
@@ -79,7 +79,7 @@ def curate_unknown_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "feed_responses")
     folder = new_folder(spark, "curate")
     landing, processed = f"{folder}/landing", f"{folder}/processed"
-    ingest(responses, landing)
+    ingest(responses.where(is_answered()), landing)
     stored = [
         curate.curate(spark, feed, landing, processed).read().select(_with_api_name(feed), "*")
         for feed in map(Feed, landed_apis(spark, landing) or [NEWS.api_name])
@@ -100,15 +100,15 @@ def curate_lookback_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "feed_responses")
     clock = from_micros(responses.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0)
     folder = new_folder(spark, "curate")
-    ingest(responses, f"{folder}/landing")
-    columns = ["endpoint", "hour_path", "first_response_id", "copies", "processed_time"]
-    written = [
-        curate.curate_lookback(spark, feed, f"{folder}/landing", f"{folder}/processed", clock).select(
-            _with_api_name(feed), *columns
-        )
-        for feed in DECLARED_FEEDS
-    ]
-    return reduce(DataFrame.unionByName, written)
+    landing, processed = f"{folder}/landing", f"{folder}/processed"
+    ingest(responses.where(is_answered()), landing)
+
+    def written(feed: Feed) -> DataFrame:
+        rows = curate.curate_lookback(spark, feed, landing, processed, clock)
+        columns = ("endpoint", "hour_path", "first_response_id", "copies", "processed_time")
+        return rows.select(_with_api_name(feed), *columns)
+
+    return written(CALENDAR).union(written(NEWS))
 
 
 def quarantine_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def stream_curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate both feeds from the stream of raw files, and list the stored envelopes."""
     folder = new_folder(spark, "curate")
     landing, processed = f"{folder}/landing", f"{folder}/processed"
-    ingest(read_table(spark, data_dir, "feed_responses"), landing)
+    ingest(read_table(spark, data_dir, "feed_responses").where(is_answered()), landing)
     streams.curate_continuously(spark, landing, processed).awaitTermination()
 
     def stored(feed: Feed, items: str) -> DataFrame:

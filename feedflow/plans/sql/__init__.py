@@ -40,6 +40,11 @@ def with_relations(body: str, *used: str) -> str:
     return f"WITH {shared}\nSELECT * FROM (\n{body})" if shared else body
 
 
+def relation(name: str) -> str:
+    """A statement that gives one shared relation."""
+    return with_relations(f"FROM {name}", name)
+
+
 def statement(name: str) -> str:
     """The complete statement of a query."""
     body, used = _read(_FOLDER / f"{name}.sql")

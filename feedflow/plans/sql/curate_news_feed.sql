@@ -13,7 +13,8 @@ WITH contents AS (
     GROUP BY endpoint, hour_path, content
 )
 SELECT * EXCLUDE (document),
-       CASE WHEN json_type(document, '$.source') = 'VARCHAR' THEN document ->> '$.source' END AS source,
+       CASE WHEN json_type(document, '$.source') = 'VARCHAR' THEN document ->> '$.source' END
+           AS source,
        CASE WHEN json_type(document, '$.articles') = 'ARRAY' THEN [
            CASE WHEN json_type(article, '$.id') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(article ->> '$.id' AS BIGINT) END

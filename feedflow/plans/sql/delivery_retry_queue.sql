@@ -2,7 +2,8 @@
 WITH missed AS (
     SELECT bot_id, topic, partition_no, record_offset, chat_id,
            count(DISTINCT failed_at) AS attempts, max(failed_at) AS last_failed_at
-    FROM send_failures ANTI JOIN removals USING (bot_id, topic, partition_no, record_offset, chat_id)
+    FROM send_failures
+    ANTI JOIN removals USING (bot_id, topic, partition_no, record_offset, chat_id)
     GROUP BY ALL
 )
 SELECT missed.*,

@@ -1,6 +1,7 @@
 -- uses: event_sightings
 WITH instants AS (
-    SELECT event_id, fetched_at, date_event, title_en, symbol, [date_event, title_en, symbol] AS state
+    SELECT event_id, fetched_at, date_event, title_en, symbol,
+           [date_event, title_en, symbol] AS state
     FROM event_sightings
     WHERE origin = 'stored' AND event_id IS NOT NULL
     QUALIFY row_number() OVER (

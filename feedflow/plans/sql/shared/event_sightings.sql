@@ -17,7 +17,8 @@ FROM (
     FROM calendar_pages
     UNION ALL BY NAME
     SELECT 'flat' AS origin,
-           {'id': id, 'date_event': date_event, 'title': title, 'coins': coins, 'category': category,
-            'created_date': created_date, 'votes': votes, 'source': NULL} AS event
+           {'id': id, 'date_event': date_event, 'title': title, 'coins': coins,
+            'category': category, 'created_date': created_date, 'votes': votes,
+            'source': NULL} AS event
     FROM flat_events
 )

@@ -3,7 +3,8 @@
 WITH RECURSIVE marks AS (
     SELECT article_id,
            unnest(['link ' || nullif(regexp_extract(url, '^[^?#]*'), ''),
-                   'headline ' || nullif(trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' '), '')])
+                   'headline '
+                       || nullif(trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' '), '')])
                AS mark
     FROM latest_articles
 ), reached (article_id, origin_id) AS (

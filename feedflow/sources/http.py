@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,22 @@ class Answer(NamedTuple):
 
 Transport = Callable[[dict], Answer]
 
+# The endpoint and query parameters with which each API is polled unless a table says otherwise.
+STANDARD_QUERIES = {
+    "calendar": ("events", {"page": "1", "max": "16"}),
+    "news": ("articles/list", {"lang": "EN", "limit": "10"}),
+}
+
+
+def standard_requests(spark: SparkSession, urls: Mapping[str, str]) -> DataFrame:
+    """A request table with the standard query of each API in ``urls``."""
+    rows = []
+    for feed_id, (api_name, (endpoint, params)) in enumerate(STANDARD_QUERIES.items(), 1):
+        if api_name in urls:
+            headers = [("Accept", "application/json")]
+            rows.append((feed_id, api_name, endpoint, urls[api_name], headers, [*params.items()]))
+    return spark.createDataFrame(rows, TABLES["feed_requests"])
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -91,8 +107,8 @@ def _poll(request: dict, transport: Transport) -> dict:
 def fetch(requests: DataFrame, transport: Transport, threads: int = 8) -> DataFrame:
     """Send one GET per request row; gives the columns of a response and ``request_url``.
 
-    At most ``threads`` requests are open per partition. Every evaluation polls again, so store the
-    result before using it twice.
+    At most ``threads`` requests are open per partition, so repartition the requests to poll faster.
+    Every evaluation polls again, so store the result before using it twice.
     """
     schema = StructType.fromDDL(f"{TABLES['feed_responses']}, request_url string")
     arrow_schema = to_arrow_schema(schema)

@@ -27,8 +27,9 @@ def stream_rows(
     """Like :func:`read_rows`, as a stream of the files, including those that are added later."""
     # Given as a glob, because a file stream refuses the plain path of a single file.
     parent, slash, last = path.rstrip("/").rpartition("/")
+    source = f"{parent}{slash}{{{last}}}"
     reader = prepare(spark).readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{parent}{slash}{{{last}}}")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

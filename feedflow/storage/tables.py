@@ -22,30 +22,36 @@ from feedflow.storage import files, hours
 
 
 class Commit(NamedTuple):
+    """A completed write. It takes the place of the earlier commits from number ``since`` on."""
+
     number: int
-    replaces: bool
+    since: int
+    times_merged: int
     label: str
 
+    @property
+    def is_append(self) -> bool:
+        return self.since == self.number
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
 
-
-def _live(folders: Sequence[str], commits: Sequence[Commit]) -> list[str]:
-    """Of the commit folders under each parent: the latest replacement and those after it."""
-    replaces = {commit.number: commit.replaces for commit in commits}
-    live: dict[str, list[str]] = {}
-    for folder in sorted(folders, key=_number):
-        if _number(folder) in replaces:
-            siblings = live.setdefault(folder.rpartition("/")[0], [])
-            if replaces[_number(folder)]:
-                siblings.clear()
-            siblings.append(folder)
-    return [folder for siblings in live.values() for folder in siblings]
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that no later one has taken the place of."""
+    live: list[Commit] = []
+    for commit in sorted(commits):
+        while live and live[-1].number >= commit.since:
+            live.pop()
+        live.append(commit)
+    return live
 
 
 class Table:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole.
+
+    Runs of small commits are merged as they pile up, and then runs of those, so a table that gets
+    a batch every minute for a year is still read from fewer than a hundred folders.
+    """
+
+    COMMITS_PER_MERGE = 24
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
         self.spark = spark
@@ -55,16 +61,21 @@ class Table:
     def commits(self) -> list[Commit]:
         """The completed writes, oldest first."""
         names = files.list_names(self.spark, f"{self.root}/_commits")
-        parts = (name.split("_", 2) for name in names)
-        return sorted(Commit(int(n), mode == "replace", label) for n, mode, label in parts)
+        parts = (name.split("_", 3) for name in names)
+        return sorted(Commit(*map(int, numbers), label) for *numbers, label in parts)
 
     def find(self, label: str) -> Commit | None:
         """The completed write that carried ``label``, if any."""
+        if not label:
+            return None
         return next((commit for commit in self.commits() if commit.label == label), None)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add ``rows``."""
-        return self._commit(rows, False, label)
+        if done := self.find(label):
+            return done
+        self._merge_small_commits()
+        return self._commit(rows, label)
 
     def append_unseen(
         self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, label: str = ""
@@ -73,48 +84,50 @@ class Table:
 
         Name a time column that copies of a row share, and only that span of the table is read.
         """
-        commit = self.find(label) if label else None
-        if commit is None:
-            commit = self.append(unseen(rows, self.read(), key, time_column), label)
+        commit = self.find(label) or self.append(unseen(rows, self.read(), key, time_column), label)
         return self.read_commit(commit)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the new content."""
-        return self._commit(rows, True, label)
+        return self.find(label) or self._commit(rows, label, since=0)
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
-        return self._scan(self._live_commits()).drop("commit")
+        return self._combine(_live(self.commits()))
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write stored."""
-        return self._scan([commit]).drop("commit")
-
-    def compact(self) -> Commit:
-        """Rewrite the content as one commit, so that readers open fewer files."""
-        return self.replace(self.read().hint("rebalance"))
+        return self._combine([commit])
 
     def superseded(self) -> list[str]:
         """The folders of replaced or interrupted writes, for a retention job to delete.
 
         Readers that were opened before the replacement still use them.
         """
-        commits = self.commits()
+        commits, folders = self.commits(), self._folders()
         newest = commits[-1].number if commits else 0
-        older = [folder for folder in self._folders() if _number(folder) <= newest]
-        return sorted(set(older) - set(_live(older, commits)))
+        settled = {folder for folder in folders if _number(folder) <= newest}
+        return sorted(settled - set(_live_folders(folders, commits)))
 
-    def _commit(self, rows: DataFrame, replaces: bool, label: str) -> Commit:
+    def _commit(
+        self, rows: DataFrame, label: str = "", since: int | None = None, times_merged: int = 0
+    ) -> Commit:
         earlier = self.commits()
-        for commit in earlier:
-            if label and commit.label == label:
-                return commit
         # Numbers follow the clock, so the folders of an interrupted write are never used again.
         number = max(time.time_ns() // 1000, earlier[-1].number + 1 if earlier else 0)
         self._write(rows.select(*self.schema.names).to(self.schema), number)
-        mode = "replace" if replaces else "append"
-        files.create_marker(self.spark, f"{self.root}/_commits/{number}_{mode}_{label}")
-        return Commit(number, replaces, label)
+        commit = Commit(number, number if since is None else since, times_merged, label)
+        files.create_marker(self.spark, f"{self.root}/_commits/{'_'.join(map(str, commit))}")
+        return commit
+
+    def _merge_small_commits(self) -> None:
+        while True:
+            added = [commit for commit in _live(self.commits()) if commit.since]
+            run = added[-self.COMMITS_PER_MERGE :]
+            if len(run) < self.COMMITS_PER_MERGE or run[0].times_merged != run[-1].times_merged:
+                return
+            merged = self._combine(run).hint("rebalance")
+            self._commit(merged, since=run[0].since, times_merged=run[0].times_merged + 1)
 
     def _write(self, rows: DataFrame, number: int) -> None:
         rows.write.parquet(f"{self.root}/commit={number}")
@@ -122,50 +135,45 @@ class Table:
     def _folders(self) -> list[str]:
         return files.glob(self.spark, f"{self.root}/commit=*")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((commit.number for commit in commits if commit.replaces), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "long")
-        if not commits:
-            return files.no_rows(self.spark, schema)
         folders = [f"{self.root}/commit={commit.number}" for commit in commits]
+        return self._read_folders(folders, StructType(list(self.schema)))
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        schema.add("commit", "long")
+        if not folders:
+            return files.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
 
 
 class KeyedTable(Table):
     """A table with one row per key. A change writes only the changed rows; the newest counts."""
 
-    MAX_UNMERGED_COMMITS = 24
-
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
         super().__init__(spark, root, f"{schema}, _removed boolean")
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> Commit:
         """Insert or update ``rows`` and drop the other keys in ``remove``, as one change."""
-        if len(self._live_commits()) >= self.MAX_UNMERGED_COMMITS:
-            self.compact()
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._commit(changes, False, label)
-
-    def append(self, rows: DataFrame, label: str = "") -> Commit:
-        return self.upsert(rows, label)
+        return self.append(changes, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         return super().replace(rows.withColumn("_removed", F.lit(False)), label)
 
     def read(self) -> DataFrame:
-        commits = self._live_commits()
+        return super().read().where(~F.col("_removed")).drop("_removed")
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         versions = self._scan(commits)
-        if len(commits) > 1:
-            versions = last_by(versions, self.key, ["commit"])
-        return versions.where(~F.col("_removed")).drop("commit", "_removed")
+        newest = last_by(versions, self.key, ["commit"]) if len(commits) > 1 else versions
+        return newest.drop("commit")
 
 
 class HourlyTable(Table):
@@ -180,31 +188,46 @@ class HourlyTable(Table):
         super().__init__(spark, root, schema)
         self.above = list(above)
 
+    def append(self, rows: DataFrame, label: str = "") -> Commit:
+        """Add ``rows`` to their hours. Each hour sees few commits, so none are merged."""
+        return self.find(label) or self._commit(rows, label)
+
     def read(self, hour_paths: Sequence[str] | None = None) -> DataFrame:
         """The current content of all hours, or of the given ones without listing the others."""
         return self._scan(self.commits(), hour_paths).select(*self.schema.names)
 
-    def compact(self) -> Commit:
-        return self.replace(self.read())
-
     def _write(self, rows: DataFrame, number: int) -> None:
         stamped = rows.withColumn("commit", F.lit(number))
         hours.hourly_writer(stamped, self.above, ["commit"]).parquet(self.root)
 
+    def _folders(self, hour_paths: Sequence[str] | None = None) -> list[str]:
+        above = [f"{name}=*" for name in self.above]
+        pattern = "/".join([self.root, *above, hours.hours_glob(hour_paths), "commit=*"])
+        return [] if hour_paths == [] else files.glob(self.spark, pattern)
+
     def _scan(
         self, commits: Sequence[Commit], hour_paths: Sequence[str] | None = None
     ) -> DataFrame:
         schema = StructType([field for field in self.schema if field.name != "hour_path"])
         for level in hours.LEVELS:
             schema.add(level, "string")
-        schema.add("commit", "long")
-        folders = _live(self._folders(hour_paths), commits) if commits and hour_paths != [] else []
-        if not folders:
-            return hours.with_hour_path(files.no_rows(self.spark, schema))
-        stored = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-        return hours.with_hour_path(stored, self.above)
+        folders = _live_folders(self._folders(hour_paths), commits)
+        return hours.with_hour_path(self._read_folders(folders, schema), self.above)
 
-    def _folders(self, hour_paths: Sequence[str] | None = None) -> list[str]:
-        above = [f"{name}=*" for name in self.above]
-        pattern = "/".join([self.root, *above, hours.hours_glob(hour_paths), "commit=*"])
-        return files.glob(self.spark, pattern)
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _live_folders(folders: Sequence[str], commits: Sequence[Commit]) -> list[str]:
+    """Of the commit folders under each parent, those that are complete and still count."""
+    complete = {commit.number: commit for commit in commits}
+    siblings: dict[str, list[Commit]] = {}
+    for folder in folders:
+        if _number(folder) in complete:
+            siblings.setdefault(folder.rpartition("/")[0], []).append(complete[_number(folder)])
+    return [
+        f"{parent}/commit={commit.number}"
+        for parent, written in siblings.items()
+        for commit in _live(written)
+    ]

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.analytics.membership import as_changes, current_membership
 from feedflow.functions.times import from_micros
-from feedflow.jobs.relay import RESULT, Mailroom, is_removed, send, until_removed
+from feedflow.jobs.relay import RESULT, Mailroom, is_removed, send, send_replies, until_removed
 from feedflow.jobs.subscribers import acknowledge, acknowledgement_table, subscriber_store
 from feedflow.operators.joins import join_within
 from feedflow.operators.ordered import following, in_order
-from feedflow.schemas import CHAT_KEY, RECORD_ORDER, SEND_KEY
+from feedflow.schemas import CHAT_KEY, RECORD_KEY, RECORD_ORDER, SEND_KEY
 from feedflow.sinks.chat import CONTENT, Sender
 from feedflow.storage.scratch import materialize, materialize_measured
 from feedflow.storage.tables import KeyedTable, Table
@@ -30,17 +30,23 @@ from feedflow.streaming.runner import for_each_batch
 
 
 class Bot:
-    """The tables of a running bot, or of many bots that are told apart by ``bot_id``."""
+    """The tables of a running bot, or of many bots that are told apart by ``bot_id``.
+
+    Its members start as ``store`` has them on the first run; from then on the bot keeps the store.
+    """
 
     def __init__(self, store: Table, output: str, sender: Sender):
         spark = store.spark
         self.store, self.output, self.sender = store, output, sender
         self.founders = subscriber_store(spark, f"{output}/founders", store.read())
         self.signups = acknowledgement_table(spark, f"{output}/acknowledgements")
+        self.replies = Table(spark, f"{output}/replies", RESULT)
         self.mailroom = Mailroom(spark, output)
-        # Time and status never change. As part of the key, filters on them reach the files.
-        key = [*SEND_KEY, "record_time", "status"]
-        self.sends = KeyedTable(spark, f"{output}/sends", f"{RESULT}, withdrawn boolean", key)
+        # With the time in the key, a filter on it skips files before versions are merged.
+        schema, key = f"{RESULT}, withdrawn boolean", [*SEND_KEY, "record_time"]
+        self.sends = KeyedTable(spark, f"{output}/sends", schema, key)
+        # The few sends that ended a term, so that membership never needs a scan of all sends.
+        self.removals = KeyedTable(spark, f"{output}/removals", schema, key)
 
     def start(
         self, records: DataFrame, commands: DataFrame, interval: str | None = None
@@ -74,6 +80,8 @@ class Bot:
         is_record = F.col("topic").isNotNull()
         messages = self.mailroom.receive(batch.where(is_record), label)
         signups = acknowledge(batch.where(~is_record), self.signups, label=label)
+        if not self.replies.find(label):
+            self.replies.append(send_replies(signups, self.sender), label)
         times = messages.select("bot_id", "record_time").union(signups.select("bot_id", "sent_at"))
         rewinds, overall = materialize_measured(
             times.groupBy("bot_id").agg(F.min("record_time").alias("since")),
@@ -81,12 +89,14 @@ class Bot:
         )
         if overall["earliest"] is None:
             return
-        if not self.sends.find(label):
-            self.sends.upsert(self._replay(rewinds, overall["earliest"]), label)
+        sent = self.sends.find(label)
+        if sent is None:
+            sent = self.sends.upsert(self._replay(rewinds, overall["earliest"]), label)
+        self.removals.upsert(self.sends.read_commit(sent).where(is_removed()), label)
         self.store.replace(current_membership(self._changes()).where("active"), label)
 
     def _changes(self) -> DataFrame:
-        removals = self.results().where(is_removed())
+        removals = self.removals.read().where(~F.col("withdrawn"))
         return (
             as_changes(self.founders.read(), None, False)
             .union(as_changes(self.signups.read(), "sent_at", False))
@@ -102,26 +112,31 @@ class Bot:
 
         terms = self._terms(rewinds, since_rewind(self.signups.read(), "sent_at"))
         messages = since_rewind(self.mailroom.messages.read(), "record_time")
-        outbox = join_within(messages, terms, ["bot_id"], RECORD_ORDER, "starts_at", "ends_at")
+        outbox = join_within(
+            messages.drop(*CONTENT), terms, ["bot_id"], RECORD_ORDER, "starts_at", "ends_at"
+        )
         outbox = outbox.withColumn("term", F.unix_micros("starts_at")).drop("starts_at", "ends_at")
 
+        def answers_to(sends: DataFrame) -> DataFrame:
+            content = messages.select(*RECORD_KEY, *CONTENT)
+            return send(sends.join(content, list(RECORD_KEY)), self.sender)
+
         earlier = since_rewind(self.sends.read(), "record_time").drop("withdrawn")
         if earlier.isEmpty():
-            return until_removed(send(outbox, self.sender)).withColumn("withdrawn", F.lit(False))
+            return until_removed(answers_to(outbox)).withColumn("withdrawn", F.lit(False))
 
         known = earlier.select(*SEND_KEY, "status", "answer")
-        due = materialize(until_removed(materialize(outbox.join(known, list(SEND_KEY), "left"))))
+        due = until_removed(materialize(outbox.join(known, list(SEND_KEY), "left")))
         is_answered = F.col("status").isNotNull()
-        answers = send(due.where(~is_answered).drop("status", "answer"), self.sender)
-        valid = until_removed(answers.unionByName(due.where(is_answered).drop(*CONTENT)))
-        valid = materialize(valid.drop("term"))
+        answers = answers_to(due.where(~is_answered).drop("status", "answer"))
+        valid = materialize(until_removed(answers.unionByName(due.where(is_answered))).drop("term"))
         withdrawn = earlier.join(valid, list(SEND_KEY), "left_anti")
         return valid.withColumn("withdrawn", F.lit(False)).unionByName(
             withdrawn.withColumn("withdrawn", F.lit(True))
         )
 
     def _terms(self, rewinds: DataFrame, signups: DataFrame) -> DataFrame:
-        """The terms from each bot's ``since`` on. Chats that are members by then start one there."""
+        """The terms from each bot's ``since`` on; its members by then start one at that time."""
         time = F.col("changed_at")
         before = self._changes().join(rewinds, "bot_id")
         before = before.where(time.isNull() | (time < F.col("since"))).drop("since")

@@ -94,7 +94,9 @@ def match_failures(
         pending = batch.where(is_failure).select(*matches.key).union(waiting.select(*matches.key))
         pending = materialize(pending.distinct())
 
-        nearby = within_span(known.read(), "record_time", pending, "failed_at", FAILURE_DELAY_SECONDS)
+        nearby = within_span(
+            known.read(), "record_time", pending, "failed_at", FAILURE_DELAY_SECONDS
+        )
         delay = F.unix_micros("failed_at") - F.unix_micros("record_time")
         in_time = delay.between(0, FAILURE_DELAY_SECONDS * MICROS_PER_SECOND)
         judged = pending.join(nearby, list(RECORD_KEY), "left").withColumns(

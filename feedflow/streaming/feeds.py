@@ -103,7 +103,8 @@ def publish_new_summaries(
 def first_sightings_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each article as it was first seen, and how long after its publication that was."""
     schema = (
-        "article_id bigint, first_seen timestamp, feed_id bigint, title string, delay_seconds bigint"
+        "article_id bigint, first_seen timestamp, feed_id bigint, title string, "
+        "delay_seconds bigint"
     )
     return KeyedTable(spark, output, schema, ["article_id"])
 

@@ -59,7 +59,9 @@ def count_mentions(lines: DataFrame, output: str, interval: str | None = None) -
     """
     spark = lines.sparkSession
     counts, late = window_counts_table(spark, output), late_lines_table(spark, output)
-    counted = Table(spark, f"{output}/counted", "symbol string, post_id string, created_at timestamp")
+    counted = Table(
+        spark, f"{output}/counted", "symbol string, post_id string, created_at timestamp"
+    )
 
     def step(batch: DataFrame, label: str) -> None:
         batch = materialize(batch.distinct())
@@ -76,7 +78,9 @@ def count_mentions(lines: DataFrame, output: str, interval: str | None = None) -
             .groupBy(*counts.key)
             .agg(F.count("*").alias("gained"))
         )
-        so_far = within_span(counts.read(), "window_start", mentions, "created_at", SECONDS_PER_HOUR)
+        so_far = within_span(
+            counts.read(), "window_start", mentions, "created_at", SECONDS_PER_HOUR
+        )
         totals = gains.join(so_far, counts.key, "left")
         counts.upsert(totals.withColumn("posts", F.zeroifnull("posts") + F.col("gained")), label)
         # Written last: until then, a replay of this batch still finds its mentions new.

@@ -8,13 +8,19 @@ from collections import Counter, defaultdict
 from itertools import groupby
 from operator import itemgetter
 
-from feedflow.plans.sql import with_relations
+from feedflow.plans.sql import relation
 from tests.compare import query
 
 RECORD = ("bot_id", "topic", "partition_no", "record_offset")
 ORDER = ("record_time", "topic", "partition_no", "record_offset")
 
 
+def without_nulls(value):
+    if isinstance(value, dict):
+        return {key: without_nulls(item) for key, item in value.items() if item is not None}
+    return [without_nulls(item) for item in value] if isinstance(value, list) else value
+
+
 def _pick(row: dict, *names: str) -> dict:
     return {name: row[name] for name in names}
 
@@ -99,7 +105,9 @@ def deliver_to_chat_service(database) -> list[dict]:
             answer = f"dry run: sendDocument, {len(row['file_bytes'])} bytes"
         else:
             answer = f"dry run: sendMessage, {len(row['html'].encode())} bytes"
-        send = {**_pick(row, *RECORD, "record_time", "kind"), "status": "rehearsed", "answer": answer}
+        send = {
+            **_pick(row, *RECORD, "record_time", "kind"), "status": "rehearsed", "answer": answer
+        }
         sends += [{**send, "chat_id": chat_id} for chat_id in members[row["bot_id"]]]
     return sends
 
@@ -121,10 +129,12 @@ def stream_relay_outbox(database) -> list[dict]:
 
 
 def stream_bot_with_signups(database) -> list[dict]:
-    signups = query(database, with_relations("FROM signups", "signups"))
+    signups = query(database, relation("signups"))
     sends, members = _sends(database, signups)
     counts = Counter(itemgetter("bot_id", "chat_id", "status")(send) for send in sends)
-    ever = {(row["bot_id"], row["chat_id"]) for row in signups + query(database, "FROM subscribers")}
+    ever = {
+        (row["bot_id"], row["chat_id"]) for row in signups + query(database, "FROM subscribers")
+    }
     return [
         {
             "bot_id": bot,
@@ -139,13 +149,9 @@ def stream_bot_with_signups(database) -> list[dict]:
 
 
 def daily_event_digest(database) -> list[dict]:
-    text = """
-        SELECT DISTINCT CAST(event_time AS DATE) AS day, title_en || ' (' || symbol || ')' AS line
-        FROM latest_events
-        WHERE origin = 'stored' AND day IS NOT NULL AND line IS NOT NULL
-        ORDER BY ALL"""
+    labels = sorted(query(database, relation("event_lines")), key=itemgetter("day", "line"))
     digest = []
-    for day, rows in groupby(query(database, with_relations(text, "latest_events")), itemgetter("day")):
+    for day, rows in groupby(labels, itemgetter("day")):
         messages: list[list[str]] = []
         for line in map(itemgetter("line"), rows):
             if messages and len(html.escape("\n".join([*messages[-1], line]))) <= 4000:
@@ -155,9 +161,8 @@ def daily_event_digest(database) -> list[dict]:
         for number, lines in enumerate(messages, 1):
             joined = "\n".join(lines)
             kind = "inline" if len(html.escape(joined)) <= 4000 else "document"
-            digest.append(
-                dict(event_day=day, message_no=number, line_count=len(lines), kind=kind, text=joined)
-            )
+            content = {"line_count": len(lines), "kind": kind, "text": joined}
+            digest.append({"event_day": day, "message_no": number, **content})
     return digest
 
 
@@ -178,11 +183,7 @@ def page_rank(edges: set[tuple], iterations: int) -> dict:
 
 
 def author_influence_rank(database) -> list[dict]:
-    text = """
-        SELECT reply.author_id AS source, parent.author_id AS target
-        FROM posts AS reply JOIN posts AS parent ON reply.reply_to = parent.post_id
-        WHERE source != target"""
-    edges = {(row["source"], row["target"]) for row in query(database, with_relations(text, "posts"))}
+    edges = {(row["source"], row["target"]) for row in query(database, relation("reply_edges"))}
     repliers = Counter(target for _, target in edges)
     return [
         {"author_id": author, "repliers": repliers[author], "score": score}

@@ -48,7 +48,9 @@ def response(response_id: int, payload, minutes: float = 0, **other) -> dict:
     """A polled calendar response; a payload that is no text is written as JSON."""
     text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
     defaults = dict(feed_id=1, api_name="calendar", endpoint="events", http_status=200)
-    return {**defaults, "response_id": response_id, "fetched_at": at(minutes), "payload": text, **other}
+    return {
+        **defaults, "response_id": response_id, "fetched_at": at(minutes), "payload": text, **other
+    }
 
 
 def event(event_id: int | None, title="Launch", symbol="AAA", date="2025-03-05", **other) -> dict:
@@ -56,7 +58,9 @@ def event(event_id: int | None, title="Launch", symbol="AAA", date="2025-03-05",
     return {"id": event_id, "date_event": date, "title": {"en": title}, "coins": coins, **other}
 
 
-def record(offset: int, value: bytes | None = b"hello", minutes: float | None = None, **other) -> dict:
+def record(
+    offset: int, value: bytes | None = b"hello", minutes: float | None = None, **other
+) -> dict:
     """A record of bot 1 on the plain topic, by default as many minutes in as its offset."""
     defaults = dict(bot_id=1, topic="x-stream-data", partition_no=0, record_offset=offset)
     time = at(offset if minutes is None else minutes)
@@ -68,8 +72,12 @@ def failure(chat_id: int, offset: int, error: str | None = BLOCKED, minutes: flo
     return {**keys, "record_offset": offset, "failed_at": at(minutes), "error_text": error}
 
 
-def command(update_id: int, chat_id: int | None, minutes: float, text: str | None = "/start") -> dict:
-    return dict(update_id=update_id, bot_id=1, chat_id=chat_id, sent_at=at(minutes), message_text=text)
+def command(
+    update_id: int, chat_id: int | None, minutes: float, text: str | None = "/start"
+) -> dict:
+    return dict(
+        update_id=update_id, bot_id=1, chat_id=chat_id, sent_at=at(minutes), message_text=text
+    )
 
 
 def in_parallel(jobs: Mapping[str, Callable]) -> dict[str, Future]:

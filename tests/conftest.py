@@ -8,6 +8,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedflow import prepare
+from feedflow.plans import named_queries
+from tests import odd_tables
+from tests.runs import EXACT, Run, write_tables
+
+_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +23,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
+        # Thousands of tiny jobs run faster with quick compilation and without checksum files.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILATION)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     )
@@ -32,6 +41,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def on_given_tables(spark, data_root) -> Run:
+    return Run(spark, f"{data_root}/sf0.01", EXACT)
+
+
+@pytest.fixture(scope="session")
+def on_odd_tables(spark, tmp_path_factory) -> Run:
+    data_dir = write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
+    return Run(spark, data_dir, named_queries())
+
+
+@pytest.fixture(scope="session")
+def on_empty_tables(spark, tmp_path_factory) -> Run:
+    return Run(spark, write_tables(tmp_path_factory.mktemp("empty"), {}), named_queries())
+
+
 @pytest.fixture
 def settings(spark):
     """Changes Spark SQL settings, named without their prefix, inside a ``with`` block."""

@@ -45,7 +45,7 @@ def crash_once(folder: str, job: Callable[[], object]) -> bool:
 
 
 def run_through_crashes(folder: str, job: Callable[[], object]) -> int:
-    """Restart ``job`` until it ends, having failed once at every table it writes below ``folder``."""
+    """Restart ``job`` until it ends, failing once at every table it writes below ``folder``."""
     crashes = 0
     while crash_once(folder, job):
         crashes += 1

@@ -21,9 +21,9 @@ def _article(article_id, title="Rally", symbols=("AAA",), minutes=-5, **other) -
 
 _EVENTS = [
     event(1, date="2025-03-01T09:30:00Z", votes=1, category="fork"),
-    event(2, 'Café "v2"\t🚀', " bbb ", "2025-03-01T23:30:00-02:00"),
+    event(2, 'Café "v2"\t🚀', " bbb ", "2025-03-01T23:30:00-02:00", category="burn"),
     event(3, "", "", "2025-02-30"),
-    event(4, None, "AAA", "soon"),
+    event(4, None, "AAA", "soon", category="fork"),
     event(5, _LONG, date="2025-03-05 10:00:00.25"),
     event(6, date="2025-03-05", coins=[None, {"symbol": "aaa"}, {"symbol": "AAA "}]),
     event(7, date=None, coins=[]),
@@ -34,7 +34,9 @@ _EVENTS = [
 _ARTICLES = [
     _article(1, lang="en", url="https://a.example/1?x", publisher="a", sentiment="positive"),
     _article(2, "  RALLY ", [" aaa", "AAA", "bbb", None, ""], lang="EN", publisher="b"),
-    _article(3, "Other", ["BBB", "CCC", "AAA"], -_DAY, url="https://a.example/1#y", sentiment="odd"),
+    _article(
+        3, "Other", ["BBB", "CCC", "AAA"], -_DAY, url="https://a.example/1#y", sentiment="odd"
+    ),
     _article(4, None, None, None, url="?only-a-query", text="No title at all"),
     _article(5, "", [None], lang="de", url="", sentiment="negative"),
     _article(None),
@@ -47,7 +49,9 @@ def _news(response_id: int, payload, minutes: float = 0, **other) -> dict:
     return response(response_id, payload, minutes, **{**place, **other})
 
 
-def _snapshot(snapshot_id: int, minutes: float, run: float = 2, feed_id: int = 1, **content) -> dict:
+def _snapshot(
+    snapshot_id: int, minutes: float, run: float = 2, feed_id: int = 1, **content
+) -> dict:
     times = dict(fetched_at=at(minutes), processed_time=at(minutes + run))
     return dict(snapshot_id=snapshot_id, feed_id=feed_id, **times, **content)
 
@@ -67,8 +71,16 @@ _PAIRS = [{"name": "q", "value": "a b*~é&"}, None, {"name": "skipped"}, {"name"
 
 TABLES = {
     "feed_requests": [
-        dict(feed_id=1, api_name="calendar", endpoint="events", url="https://c.example/?a=1", params=_PAIRS),
-        dict(feed_id=2, api_name="news", endpoint="articles/list", url="https://n.example", params=[]),
+        dict(
+            feed_id=1,
+            api_name="calendar",
+            endpoint="events",
+            url="https://c.example/?a=1",
+            params=_PAIRS,
+        ),
+        dict(
+            feed_id=2, api_name="news", endpoint="articles/list", url="https://n.example", params=[]
+        ),
         dict(feed_id=9, api_name="news", endpoint="never", url="https://n.example/x"),
     ],
     "feed_responses": [
@@ -96,7 +108,11 @@ TABLES = {
         _news(30, {"source": "a", "articles": _ARTICLES}, -60),
         _news(31, {"source": "a", "articles": _ARTICLES, "notice": None}, -59),
         _news(32, {"source": "a", "articles": _ARTICLES, "notice": {"left": 1}}, -58),
-        _news(33, {"articles": [_article(1, "Edited"), _article(40), _article(40, "Twice")]}, 2 * _DAY - 1),
+        _news(
+            33,
+            {"articles": [_article(1, "Edited"), _article(40), _article(40, "Twice")]},
+            2 * _DAY - 1,
+        ),
         _news(34, {"source": 5, "articles": [{"id": "x"}, 3]}, 20),
         _news(35, {"articles": {"id": 1}}, 21),
         _news(36, "<html>", 22, http_status=500),
@@ -115,7 +131,9 @@ TABLES = {
     "news_snapshots": [
         _snapshot(1, 0, source="a", articles=_ARTICLES),
         _snapshot(1, 0, source="a", articles=_ARTICLES),
-        _snapshot(2, 5, articles=[_article(6, "other", minutes=0, lang="fr"), _article(7, minutes=0)]),
+        _snapshot(
+            2, 5, articles=[_article(6, "other", minutes=0, lang="fr"), _article(7, minutes=0)]
+        ),
         _snapshot(3, 70, articles=None),
     ],
     "flat_events": [{**item, "processed_time": at()} for item in _EVENTS * 2 if item],

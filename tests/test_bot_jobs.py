@@ -11,7 +11,7 @@ import pytest
 import requests
 
 from feedflow.jobs import subscribers
-from feedflow.jobs.relay import Mailroom, relay
+from feedflow.jobs.relay import REPLY_TOPIC, Mailroom, relay
 from feedflow.sinks import chat
 from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.streaming.bot import Bot
@@ -35,6 +35,8 @@ def logging_send(log: Path, errors: dict[tuple[int, int], str]):
     """A ``send`` function that notes each (chat, offset) in a file, and fails as told."""
 
     def send(row: dict) -> str:
+        if row["topic"] == REPLY_TOPIC:
+            return f"replied: {row['html']}"
         attempt = (row["chat_id"], row["record_offset"])
         with open(log, "a") as lines:
             lines.write(json.dumps(attempt) + "\n")
@@ -56,7 +58,8 @@ def test_registering_and_pruning_twice_equals_once(spark, tmp_path):
     for _ in range(2):
         subscribers.register(store, commands, acknowledgements)
         assert members(store) == [9, 10, 20, 21, 23]
-        assert sorted(row.update_id for row in acknowledgements.read().collect()) == [1, 2, 3, 4, 5, 10]
+        answered = sorted(row.update_id for row in acknowledgements.read().collect())
+        assert answered == [1, 2, 3, 4, 5, 10]
     for _ in range(2):
         subscribers.prune(store, frame(spark, "send_failures", odd_tables.TABLES["send_failures"]))
         assert members(store) == [9, 23]
@@ -71,10 +74,11 @@ def test_exported_files_import_to_the_same_sets(spark, tmp_path, many_slices, mo
         nobody = frame(spark, "subscribers", [])
         assert crash_once(f"{tmp_path}/exports", lambda: subscribers.export(nobody, exports))
 
+    subscribers.write_files(exports, f"{tmp_path}/saved")
     for row in subscribers.exported_files(exports).collect():
         assert row.file_text == json.dumps([c for bot, c in chats if bot == row.bot_id], indent=2)
-        (tmp_path / f"saved/{row.bot_id}").mkdir(parents=True)
-        (tmp_path / f"saved/{row.bot_id}/subscribers.json").write_text(row.file_text)
+        [written] = (tmp_path / f"saved/bot_id={row.bot_id}").glob("part-*")
+        assert written.read_text() == row.file_text + "\n"
     store = subscribers.subscriber_store(spark, f"{tmp_path}/store")
     subscribers.import_files(store, read_subscriber_files(spark, f"{tmp_path}/saved"))
     assert_same_rows(store.read().collect(), chats)
@@ -95,9 +99,12 @@ def test_relay_sends_in_order_and_stops_only_for_chats_that_are_gone(spark, tmp_
     sender = chat.one_by_one(logging_send(log, {(10, 3): BLOCKED, (11, 2): "Chat Not Found"}))
     first = [record(3), record(1, minutes=9), record(2), record(2), record(4, b"\xff")]
     relay(frame(spark, "topic_records", first), store, f"{tmp_path}/out", sender)
-    results = relay(frame(spark, "topic_records", [*first, record(20)]), store, f"{tmp_path}/out", sender)
+    results = relay(
+        frame(spark, "topic_records", [*first, record(20)]), store, f"{tmp_path}/out", sender
+    )
 
-    assert [attempts(log, chat_id) for chat_id in (10, 11, 12)] == [[2, 3], [2, 3, 1, 20], [2, 3, 1, 20]]
+    assert attempts(log, 10) == [2, 3]
+    assert attempts(log, 11) == attempts(log, 12) == [2, 3, 1, 20]
     failed = results.read().where("status != 'delivered'").select("chat_id", "status", "answer")
     assert_same_rows(failed.collect(), [(10, "removed", BLOCKED), (11, "failed", "Chat Not Found")])
     assert members(store) == [11, 12]
@@ -136,7 +143,8 @@ def test_the_bot_revises_for_late_input_without_sending_anything_twice(spark, tm
     assert deliver([record(2), record(6)]) == ([1, 2], [11])
     assert deliver(commands=[command(2, 10, 4)]) == ([1, 2, 5, 6], [10, 11])
     assert (attempts(log, 10), attempts(log, 11)) == ([1, 3, 5, 2, 6], [3, 5, 6])
-    assert bot.signups.read().count() == 2
+    replies = bot.replies.read().select("chat_id", "answer").collect()
+    assert_same_rows(replies, [(chat_id, "replied: You are subscribed.") for chat_id in (10, 11)])
 
 
 def test_bot_api_posts_each_kind_and_hides_the_token(monkeypatch):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from feedflow.cli import main
-from feedflow.jobs.subscribers import export_table, exported_files
+from feedflow.jobs.subscribers import subscriber_store
 from feedflow.plans import sql
-from tests.compare import assert_same_rows, connect, query, rows_of
+from tests.compare import assert_same_rows, connect, query
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def run(spark, tmp_path, data_root):
 
 def test_from_responses_and_posts_to_chats(spark, run, tmp_path, data_root, capsys):
     (tmp_path / "lines").mkdir()
-    (tmp_path / "lines/capture.txt").write_text('{ "data": { "id": "1", "text": "a post" } }\n\n{"da')
+    (tmp_path / "lines/capture.txt").write_text('{"data": {"id": "1", "text": "a post"}}\n\n{"da')
     (tmp_path / "subscribers.json").write_text("[10, 9]")
 
     run("ingest --responses {data}/feed_responses.parquet --landing {out}/landing")
@@ -36,16 +36,22 @@ def test_from_responses_and_posts_to_chats(spark, run, tmp_path, data_root, caps
     assert dict(sends.collect()) == dict.fromkeys([9, 10], len(summaries) + 1)
 
 
-def test_keeping_the_subscriber_store(spark, run, tmp_path, data_root):
-    run("register --commands {data}/bot_commands.parquet --store {out}/store --acknowledgements {out}/a")
+def test_keeping_the_subscriber_store(spark, run, tmp_path, data_root, capsys):
+    commands = "--commands {data}/bot_commands.parquet"
+    run(f"register {commands} --store {{out}}/store --acknowledgements {{out}}/replies")
     run("prune --failures {data}/send_failures.parquet --store {out}/store")
-    run("export-subscribers --store {out}/store --output {out}/exports")
-    text = """
-        SELECT bot_id, count(DISTINCT chat_id) AS subscriber_count
-        FROM signups ANTI JOIN removals USING (bot_id, chat_id) GROUP BY bot_id"""
-    expected = query(connect(f"{data_root}/sf0.001"), sql.with_relations(text, "signups", "removals"))
-    exported = exported_files(export_table(spark, f"{tmp_path}/exports")).drop("file_text")
-    assert_same_rows(rows_of(exported), expected)
+    run("export-subscribers --store {out}/store --output {out}/exports --files {out}/files")
+    run("import-subscribers --files {out}/files --store {out}/restored")
+    database = connect(f"{data_root}/sf0.001")
+    added, removed = (
+        {(row["bot_id"], row["chat_id"]) for row in query(database, sql.relation(name))}
+        for name in ("signups", "removals")
+    )
+    restored = subscriber_store(spark, f"{tmp_path}/restored").read()
+    assert_same_rows(restored.collect(), added - removed)
+
+    run("superseded --table {out}/store")
+    assert capsys.readouterr().out.count("/store/commit=") == 1
 
 
 def test_a_named_query_stores_its_result(spark, run, tmp_path):

@@ -1,11 +1,14 @@
-"""Sketches against exact answers, and models against held-out labels."""
+"""Sketches against exact answers, and models against held-out labels.
+
+Error bounds and the set of rows are checked on the large tables and on odd rows. Accuracy needs
+many rows and is checked on the large tables only.
+"""
 
 from __future__ import annotations
 
 import math
 import random
 from collections import Counter, defaultdict
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,25 +17,25 @@ from feedflow.models.churn import loss_risk
 from feedflow.models.labels import fill_labels
 from feedflow.models.themes import news_themes
 from feedflow.plans import named_queries, sql
-from tests.build import at, command, failure, frame, in_parallel
-from tests.compare import assert_same_rows, connect, query, rows_of
+from tests.build import at, command, failure, frame
+from tests.compare import assert_same_rows, query, rows_of
+from tests.runs import EXACT, Run
 
-ESTIMATED = [name for name in named_queries() if name.startswith(("approx", "classify", "predict"))]
+CLASSIFIERS = [
+    ("classify_event_category", "event_id", "category", "latest_events", 0.3),
+    ("classify_news_sentiment", "article_id", "sentiment", "latest_articles", 0.2),
+]
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_root):
-    def run(name: str) -> list[dict]:
-        return rows_of(named_queries()[name](spark, f"{data_root}/sf0.1"))
-
-    results = in_parallel({n: partial(run, n) for n in (*ESTIMATED, "forecast_coin_mentions")})
-    return lambda name: results[name].result()
+def on_large_tables(spark, data_root) -> Run:
+    names = set(named_queries()) - {*EXACT, "curate_unknown_feed"}
+    return Run(spark, f"{data_root}/sf0.1", sorted(names))
 
 
-@pytest.fixture(scope="module")
-def exact(data_root):
-    database = connect(f"{data_root}/sf0.1")
-    return lambda text, *relations: query(database, sql.with_relations(text, *relations))
+@pytest.fixture(params=["on_large_tables", "on_odd_tables"])
+def run(request) -> Run:
+    return request.getfixturevalue(request.param)
 
 
 def keyed(rows: list[dict], *key: str) -> dict:
@@ -41,84 +44,76 @@ def keyed(rows: list[dict], *key: str) -> dict:
     return by_key
 
 
-def test_reach_is_within_five_percent(result, exact):
-    text = """
-        WITH named AS (
-            SELECT DISTINCT unnest(symbols) AS symbol, CAST(received_at AS DATE) AS day, author_id
-            FROM parsed_lines WHERE post_id IS NOT NULL AND author_id IS NOT NULL)
-        SELECT DISTINCT symbol, day, count(*) OVER (PARTITION BY symbol, day) AS authors,
-               count(DISTINCT author_id) OVER (
-                   PARTITION BY symbol ORDER BY day RANGE INTERVAL 6 DAY PRECEDING) AS authors_7d
-        FROM named"""
-    truth = keyed(exact(text, "parsed_lines"), "symbol", "day")
-    found = keyed(result("approx_coin_reach"), "symbol", "day")
+def columns(rows: list[dict], *names: str) -> list[tuple]:
+    return [tuple(row[name] for name in names) for row in rows]
+
+
+def test_reach_is_within_five_percent(run):
+    truth = keyed(run.relation("coin_authors"), "symbol", "day")
+    found = keyed(run.result("approx_coin_reach"), "symbol", "day")
     assert found.keys() == truth.keys()
     for key, row in truth.items():
         for name in ("authors", "authors_7d"):
             assert found[key][name] == pytest.approx(row[name], rel=0.05, abs=2)
 
 
-def test_latencies_are_within_one_percent_of_their_rank(result, exact):
-    text = """
-        SELECT api_name, date_trunc('hour', fetched_at) AS hour_start,
-               list(elapsed_ms ORDER BY elapsed_ms) AS times
-        FROM polls WHERE elapsed_ms IS NOT NULL GROUP BY ALL"""
-    truth = keyed(exact(text, "polls"), "api_name", "hour_start")
-    found = keyed(result("approx_fetch_latency"), "api_name", "hour_start")
+def test_latencies_are_within_one_percent_of_their_rank(run):
+    truth = keyed(run.relation("hourly_latencies"), "api_name", "hour_start")
+    found = keyed(run.result("approx_fetch_latency"), "api_name", "hour_start")
     assert found.keys() == truth.keys()
     for key, row in found.items():
         times = truth[key]["times"]
         assert row["responses"] == len(times)
         for percent in (50, 95, 99):
             first = max(math.floor((percent - 1) / 100 * len(times)), 1)
-            assert row[f"p{percent}_ms"] in times[first - 1 : math.ceil((percent + 1) / 100 * len(times))]
-
-
-def test_dominant_hashtags_are_found_and_rare_ones_are_not(result, exact):
-    text = """
-        SELECT day, tag, count(*) AS uses, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
-        FROM (
-            SELECT DISTINCT post_id, CAST(received_at AS DATE) AS day,
-                   lower(unnest(regexp_extract_all(text, '#([A-Za-z][A-Za-z0-9_]*)', 1))) AS tag
-            FROM posts)
-        GROUP BY day, tag"""
-    truth, found = keyed(exact(text, "posts"), "day", "tag"), keyed(result("approx_top_hashtags"), "day", "tag")
+            last = math.ceil((percent + 1) / 100 * len(times))
+            assert row[f"p{percent}_ms"] in times[first - 1 : last]
+
+
+def test_dominant_hashtags_are_found_and_rare_ones_are_not(run):
+    truth = keyed(run.relation("hashtag_uses"), "day", "tag")
+    found = keyed(run.result("approx_top_hashtags"), "day", "tag")
     assert found.keys() >= {key for key, row in truth.items() if row["share"] >= 0.01}
     for key, row in found.items():
         assert truth[key]["share"] >= 0.005
         assert abs(row["uses"] / truth[key]["uses"] - 1) * truth[key]["share"] <= 0.005
 
 
-def test_the_digest_never_resends_and_rarely_skips(result, exact):
-    new = {row["value"] for row in exact(sql.statement("stream_publish_new_summaries"))}
-    found = {key[0] for key in keyed(result("approx_unseen_summaries"), "value")}
+def test_the_digest_never_resends_and_rarely_skips(run):
+    new = keyed(query(run.database, sql.statement("stream_publish_new_summaries")), "value").keys()
+    found = keyed(run.result("approx_unseen_summaries"), "value").keys()
     assert found <= new and len(new - found) <= 2
 
 
-@pytest.mark.parametrize(
-    ("name", "identity", "label", "source", "margin"),
-    [
-        ("classify_event_category", "event_id", "category", "latest_events", 0.3),
-        ("classify_news_sentiment", "article_id", "sentiment", "latest_articles", 0.2),
-    ],
-)
-def test_classifiers_beat_the_commonest_label(result, exact, name, identity, label, source, margin):
-    known = exact(f"SELECT {identity}, {label} FROM {source} WHERE origin = 'stored'", source)
-    held_out = [row for row in known if row[label] is None or row[identity] % 5 == 0]
-    trained = Counter(row[label] for row in known if row[label] and row[identity] % 5)
-    found = result(name)
-    assert_same_rows([{identity: row[identity], label: row[label]} for row in found], held_out)
+def _training_labels(run: Run, identity: str, label: str, source: str) -> Counter:
+    stored = (row for row in run.relation(source) if row["origin"] == "stored")
+    return Counter(row[label] for row in stored if row[label] and row[identity] % 5)
+
+
+@pytest.mark.parametrize("classifier", CLASSIFIERS, ids=lambda classifier: classifier[0])
+def test_classifiers_give_every_other_row_a_training_label(run, classifier):
+    name, identity, label, source, _ = classifier
+    stored = [row for row in run.relation(source) if row["origin"] == "stored"]
+    others = [row for row in stored if row[label] is None or row[identity] % 5 == 0]
+    found, trained = run.result(name), _training_labels(run, identity, label, source)
+    assert_same_rows(columns(found, identity, label), columns(others, identity, label))
     assert all(row["predicted"] in trained and 0 <= row.get("confidence", 0) <= 1 for row in found)
 
-    labelled = [row for row in found if row[label]]
+
+@pytest.mark.parametrize("classifier", CLASSIFIERS, ids=lambda classifier: classifier[0])
+def test_classifiers_beat_the_commonest_label(on_large_tables, classifier):
+    name, identity, label, source, margin = classifier
+    [(commonest, _)] = _training_labels(on_large_tables, identity, label, source).most_common(1)
+    labelled = [row for row in on_large_tables.result(name) if row[label]]
     right = sum(row["predicted"] == row[label] for row in labelled)
-    guessed = sum(row[label] == trained.most_common(1)[0][0] for row in labelled)
+    guessed = sum(row[label] == commonest for row in labelled)
     assert len(labelled) >= 300 and (right - guessed) / len(labelled) >= margin
 
 
 def test_held_out_labels_and_partitioning_do_not_reach_the_classifier(spark):
     def predictions(held_out_label: str, partitions: int) -> dict:
-        rows = [(n, "ab"[n % 2] if n % 5 else held_out_label, [f"w{n % 2}"] * (n != 10)) for n in range(40)]
+        labels = ["ab"[n % 2] if n % 5 else held_out_label for n in range(40)]
+        rows = [(n, label, [] if n == 10 else [f"w{n % 2}"]) for n, label in enumerate(labels)]
         rows = frame(spark, "id int, label_text string, words array<string>", rows)
         filled = fill_labels(rows.repartition(partitions), "id", "label_text", F.col("words"))
         return {row.id: (row.predicted, row.confidence) for row in filled.collect()}
@@ -128,20 +123,25 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_classifier(spark):
     assert [found[n][0] for n in (0, 5)] == ["a", "b"] and found[10][0] in "ab"
 
 
-def test_loss_risk_ranks_lost_chats_higher(result, exact):
-    text = """
-        WITH cut AS (SELECT max(failed_at) - INTERVAL 7 DAY AS cutoff FROM send_failures)
-        SELECT bot_id, chat_id,
-               (bot_id, chat_id) IN (SELECT (bot_id, chat_id) FROM removals, cut WHERE failed_at > cutoff)
-                   AS lost
-        FROM states, cut
-        WHERE active AND chat_id % 5 = 0
-          AND coalesce(changed_at <= cutoff, true) AND coalesce(next_change > cutoff, true)"""
-    found = result("predict_subscriber_loss")
-    assert_same_rows([{k: v for k, v in row.items() if k != "risk"} for row in found], exact(text, "states"))
+@pytest.mark.parametrize(("label", "expected"), [(None, (None, None)), ("a", ("a", 1.0))])
+def test_a_classifier_with_no_training_row_or_one_without_words(spark, label, expected):
+    rows = [(1, label, []), (5, "b", ["word"])]
+    rows = frame(spark, "id int, label_text string, words array<string>", rows)
+    [row] = fill_labels(rows, "id", "label_text", F.col("words")).where("id = 5").collect()
+    assert (row.predicted, row.confidence) == expected
+
+
+def test_loss_risk_covers_the_held_out_members(run):
+    found, names = run.result("predict_subscriber_loss"), ("bot_id", "chat_id", "lost")
+    held_out = [row for row in run.relation("members_a_week_ago") if row["chat_id"] % 5 == 0]
+    assert_same_rows(columns(found, *names), columns(held_out, *names))
+    assert all(0 <= row["risk"] <= 1 for row in found)
+
+
+def test_loss_risk_ranks_lost_chats_higher(on_large_tables):
+    found = on_large_tables.result("predict_subscriber_loss")
     lost, stayed = ([row["risk"] for row in found if row["lost"] is flag] for flag in (True, False))
     wins = sum((a > b) + (a == b) / 2 for a in lost for b in stayed)
-    assert min(lost + stayed) >= 0 and max(lost + stayed) <= 1
     assert wins / (len(lost) * len(stayed)) >= 0.63
 
 
@@ -158,28 +158,27 @@ def test_loss_risk_ignores_what_a_scored_chat_does_after_the_cutoff(spark):
 
     quiet = risks([], [])
     assert quiet[15] > quiet[20]
-    assert risks([command(1, 20, 11, "/stop")], [failure(20, 3, minutes=11)]) == pytest.approx(quiet)
-
-
-def test_the_forecast_beats_a_flat_rate(result, exact):
-    text = """
-        WITH span AS (
-            SELECT date_trunc('day', min(received_at)) AS first_day,
-                   date_trunc('day', max(received_at)) AS target FROM posts),
-        rates AS (
-            SELECT symbol, count(*) / date_diff('hour', first_day, target) AS rate,
-                   target + to_hours(unnest(range(24))) AS hour_start
-            FROM mentions, span WHERE received_at < target GROUP BY symbol, first_day, target)
-        SELECT rates.*, count(post_id) AS actual
-        FROM rates LEFT JOIN mentions
-            ON mentions.symbol = rates.symbol AND date_trunc('hour', received_at) = hour_start
-        GROUP BY ALL"""
-    truth = keyed(exact(text, "mentions"), "symbol", "hour_start")
-    found = keyed(result("forecast_coin_mentions"), "symbol", "hour_start")
-    assert {k: row["actual"] for k, row in found.items()} == {k: row["actual"] for k, row in truth.items()}
-    assert all(0 <= row["forecast"] < math.inf for row in found.values())
-    error = sum((row["forecast"] - row["actual"]) ** 2 for row in found.values())
-    assert error <= 0.8 * sum((row["rate"] - row["actual"]) ** 2 for row in truth.values())
+    later = risks([command(1, 20, 11, "/stop")], [failure(20, 3, minutes=11)])
+    assert later == pytest.approx(quiet)
+
+
+def test_the_forecast_covers_every_known_coin_and_hour(run):
+    found, names = run.result("forecast_coin_mentions"), ("symbol", "hour_start", "actual")
+    assert_same_rows(columns(found, *names), columns(run.relation("flat_forecast"), *names))
+    assert all(0 <= row["forecast"] < math.inf for row in found)
+
+
+def test_the_forecast_beats_a_flat_rate(on_large_tables):
+    def error(rows: list[dict]) -> float:
+        return sum((row["forecast"] - row["actual"]) ** 2 for row in rows)
+
+    flat = error(on_large_tables.relation("flat_forecast"))
+    assert error(on_large_tables.result("forecast_coin_mentions")) <= 0.8 * flat
+
+
+def test_every_article_has_one_row_of_themes(run):
+    found, articles = run.result("cluster_news_topics"), run.relation("latest_articles")
+    assert_same_rows(columns(found, "article_id"), columns(articles, "article_id"))
 
 
 def test_planted_themes_are_recovered(spark):

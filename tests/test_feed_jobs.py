@@ -16,7 +16,7 @@ from feedflow.jobs.calendar_chain import calendar_to_chat
 from feedflow.jobs.ingest import ingest, poll
 from feedflow.sinks.topics import FolderTopic, KafkaTopic, open_topic
 from feedflow.sources.envelopes import CALENDAR, Feed
-from feedflow.sources.http import Answer, HttpTransport
+from feedflow.sources.http import Answer, HttpTransport, fetch, standard_requests
 from feedflow.sources.lake import read_processed_events, take_stock
 from feedflow.sources.landing import read_landing, read_payload_objects
 from tests import odd_tables
@@ -51,6 +51,15 @@ def test_polling_records_each_failure_and_lands_the_rest(spark, tmp_path):
     assert stored[9].outcome == "landed"
 
 
+def test_standard_requests_ask_for_the_first_page(spark):
+    urls = {"calendar": "https://c.example", "news": "https://n.example"}
+    asked = fetch(standard_requests(spark, urls), lambda request: Answer(200, "{}"))
+    assert {row.endpoint: row.request_url for row in asked.collect()} == {
+        "events": "https://c.example?page=1&max=16",
+        "articles/list": "https://n.example?lang=EN&limit=10",
+    }
+
+
 def test_http_transport_adds_secrets_and_keeps_them_out_of_errors(monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv("CALENDAR_KEY", "not-a-real-key")
@@ -133,7 +142,9 @@ def test_a_damaged_raw_line_is_set_aside(spark, folders, tmp_path):
     landing, processed = folders
     ingest(responses(spark, response(1, {"page": 1})), landing)
     # A line that was cut off, made up for the test.
-    next(tmp_path.glob("landing/**/hour=09")).joinpath("cut.json").write_text('{"response_id":2,"pa')
+    next(tmp_path.glob("landing/**/hour=09")).joinpath("cut.json").write_text(
+        '{"response_id":2,"pa'
+    )
     assert [row.page for row in curate.curate(spark, CALENDAR, *folders).read().collect()] == [1]
     [row] = curate.set_aside_table(spark, processed, CALENDAR).read().collect()
     assert (row.reason, row.payload) == ("invalid_json", '{"response_id":2,"pa')
@@ -141,13 +152,16 @@ def test_a_damaged_raw_line_is_set_aside(spark, folders, tmp_path):
 
 def test_an_undeclared_feed_stays_readable_while_its_types_drift(spark, folders):
     landing, processed = folders
-    payloads = [{"price": 1, "tags": []}, {"price": "1.5", "tags": [{"a": None}], "new": {}}]
+    payloads = [{"price": 1, "tags": []}, {"price": "1.5", "tags": [{"a": None}], "VOID": {}}]
     for hour, payload in enumerate(payloads):
         polls = [response(2 * hour + n, payload, 60 * hour, api_name="prices") for n in range(2)]
         ingest(responses(spark, *polls), landing)
         table = curate.curate(spark, Feed("prices"), landing, processed)
     stored = table.read().orderBy("hour_path").select("copies", F.to_json("document")).collect()
     assert [(copies, json.loads(text)) for copies, text in stored] == [(2, p) for p in payloads]
+    typed = curate.with_inferred_types(table.read()).schema["document"].dataType
+    expected = "struct<VOID:struct<>,price:variant,tags:array<struct<a:string>>>"
+    assert typed.simpleString() == expected
 
 
 def test_quarantining_again_adds_nothing(spark, tmp_path):
@@ -168,7 +182,9 @@ def test_compaction_is_atomic_and_repeatable_and_keeps_all_summaries(spark, tmp_
     compact.compact_snapshots(table)
     assert_same_rows(rows_of(table.read()), once)
     assert sorted(row["stored_rows"] for row in once) == [1, 1, 1, 1, 4]
-    assert_same_rows(*(publish.event_messages(rows).collect() for rows in (table.read(), snapshots)))
+    assert_same_rows(
+        *(publish.event_messages(rows).collect() for rows in (table.read(), snapshots))
+    )
 
 
 def test_a_plain_folder_tree_of_two_feeds_is_read_whichever_comes_first(spark, tmp_path):
@@ -183,7 +199,9 @@ def test_a_plain_folder_tree_of_two_feeds_is_read_whichever_comes_first(spark, t
         stock.collect(), [("a_news", "2025/03/01/09", 4, 16), ("calendar", "2025/03/01/09", 8, 45)]
     )
     found = publish.event_messages(read_processed_events(spark, str(root)))
-    assert_same_rows(found.collect(), publish.event_messages(odd(spark, "calendar_snapshots")).collect())
+    assert_same_rows(
+        found.collect(), publish.event_messages(odd(spark, "calendar_snapshots")).collect()
+    )
 
 
 def test_every_publication_adds_keyless_records_with_new_offsets(spark, tmp_path):

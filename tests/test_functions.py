@@ -18,7 +18,9 @@ from feedflow.sources.topics import package
 from tests.build import at, evaluate, event, frame
 from tests.test_strict_json import FEW_LARGE_EXAMPLES
 
-TEXTS = st.lists(st.text(st.sampled_from("&<>\"' *~%7E+é🚀\n") | st.characters(codec="utf-8")), min_size=30)
+TEXTS = st.lists(
+    st.text(st.sampled_from("&<>\"' *~%7E+é🚀\n") | st.characters(codec="utf-8")), min_size=30
+)
 
 
 def test_only_real_iso_dates_are_readable(spark):
@@ -29,7 +31,9 @@ def test_only_real_iso_dates_are_readable(spark):
         "2025-02-28T22:00:00-02:00": midnight,
         "2025-03-01T00:00:00.000000999Z": midnight,
     }
-    unreadable = ["2025-02-30", "2025", "2025-3-1", "10:30:00", " 2025-03-01", "2025-03-01\n", "now"]
+    unreadable = [
+        "2025-02-30", "2025", "2025-3-1", "10:30:00", " 2025-03-01", "2025-03-01\n", "now"
+    ]
     unreadable += ["2025-03-01T25:00:00Z", "2025-03-01T10:30", "2025-03-01T10:30:00 CET", "", None]
     found = evaluate(spark, times.read_instant, [*cases, *unreadable])
     assert found == [*cases.values(), *[None] * len(unreadable)]
@@ -86,7 +90,9 @@ def test_tags(spark):
 @FEW_LARGE_EXAMPLES
 @given(texts=TEXTS)
 def test_escaping_and_encoding_match_the_standard_library(spark, texts):
-    found = evaluate(spark, lambda value: F.array(chat.escape_html(value), form_encode(value)), texts)
+    found = evaluate(
+        spark, lambda value: F.array(chat.escape_html(value), form_encode(value)), texts
+    )
     assert found == [[html.escape(value), quote_plus(value)] for value in texts]
 
 
@@ -102,6 +108,8 @@ def test_the_inline_limit_counts_escaped_code_points(spark):
 
 
 def test_object_key(spark):
-    rows = frame(spark, "api_name string, endpoint string, fetched_at timestamp", [("a", "b/c", at(5.1))])
+    rows = frame(
+        spark, "api_name string, endpoint string, fetched_at timestamp", [("a", "b/c", at(5.1))]
+    )
     [[key]] = rows.select(times.object_key()).collect()
     assert key == "raw_data/a/b/c/2025/03/01/09/data_20250301090506.json"

@@ -28,7 +28,9 @@ def _key(draw: random.Random) -> int:
 
 def test_scans_across_slices_equal_plain_windows(spark, many_slices, draw):
     values = [None, None, None, 1, 2, -5]
-    rows = [(_key(draw) or None, n, draw.choice(values) if n % 400 < 150 else None) for n in range(900)]
+    rows = [
+        (_key(draw) or None, n, draw.choice(values) if n % 400 < 150 else None) for n in range(900)
+    ]
     rows = frame(spark, "key int, n int, value int", rows)
     groups = ordered.in_order(rows, ["key"], ["n"])
     hot_slices = groups.sliced.where("key = 5").groupBy("_slice").count().collect()
@@ -69,7 +71,9 @@ def test_fan_out_spreads_a_heavy_key_and_loses_no_pair(spark, many_slices, draw,
 
 def test_attach_lets_spark_split_a_hot_key(spark, settings):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(0, 100_000, 1, 8).select(key.alias("key"), F.sha2(F.col("id").cast("string"), 0))
+    rows = spark.range(0, 100_000, 1, 8).select(
+        key.alias("key"), F.sha2(F.col("id").cast("string"), 0)
+    )
     small_limits = {
         "autoBroadcastJoinThreshold": -1,
         "adaptive.advisoryPartitionSizeInBytes": "200k",
@@ -171,6 +175,10 @@ def test_bloom_filter_never_misses_and_rarely_errs(spark):
 
 def test_drop_fields_reaches_through_lists(spark):
     schema = "source string, body array<struct<id int, source string, inner struct<a int, b int>>>"
-    rows = frame(spark, schema, [("s", [{"id": 1, "source": "x", "inner": {"a": 1, "b": 2}}, None])])
-    kept = drop_fields(rows, ["source", "body.source", "body.inner.a", "body.id.absent", "absent.x"])
+    rows = frame(
+        spark, schema, [("s", [{"id": 1, "source": "x", "inner": {"a": 1, "b": 2}}, None])]
+    )
+    kept = drop_fields(
+        rows, ["source", "body.source", "body.inner.a", "body.id.absent", "absent.x"]
+    )
     assert kept.first().asDict(True) == {"body": [{"id": 1, "inner": {"b": 2}}, None]}

@@ -2,53 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+import json
+from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from feedflow.plans import named_queries, sql
-from feedflow.schemas import TABLES
-from tests import odd_tables
-from tests.brute_force import MODELS
-from tests.build import arrow_table, in_parallel
-from tests.compare import assert_same_rows, connect, query, rows_of
-
-QUERIES = named_queries()
-EXACT = sorted({*sql.names(), *MODELS})
-STAMPED_WITH_THE_CLOCK = ("curate_calendar_feed", "curate_news_feed")
-
-
-def _run(spark, data_dir: str, names) -> tuple[str, dict]:
-    def result(name: str) -> list[dict]:
-        return rows_of(QUERIES[name](spark, data_dir))
-
-    return data_dir, in_parallel({name: partial(result, name) for name in names})
-
-
-def _write(folder, tables: dict) -> str:
-    for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
-
+from tests.brute_force import MODELS, without_nulls
+from tests.compare import assert_same_rows, query
+from tests.runs import EXACT, Run
 
-@pytest.fixture(scope="module")
-def on_given_tables(spark, data_root):
-    return _run(spark, f"{data_root}/sf0.01", EXACT)
-
-
-@pytest.fixture(scope="module")
-def on_odd_tables(spark, tmp_path_factory):
-    return _run(spark, _write(tmp_path_factory.mktemp("odd"), odd_tables.TABLES), QUERIES)
-
-
-@pytest.fixture(scope="module")
-def on_empty_tables(spark, tmp_path_factory):
-    return _run(spark, _write(tmp_path_factory.mktemp("empty"), {}), QUERIES)
+STAMPED_WITH_THE_CLOCK = ("curate_calendar_feed", "curate_news_feed")
 
 
-def _check(name: str, data_dir: str, results: dict) -> None:
-    actual, database = results[name].result(), connect(data_dir)
+def _check(name: str, run: Run) -> None:
+    actual, database = run.result(name), run.database
     expected = MODELS[name](database) if name in MODELS else query(database, sql.statement(name))
     if name in STAMPED_WITH_THE_CLOCK:
         stamps = {row.pop("processed_time") for row in actual}
@@ -59,19 +27,30 @@ def _check(name: str, data_dir: str, results: dict) -> None:
 
 @pytest.mark.parametrize("name", EXACT)
 def test_result_on_the_given_tables(on_given_tables, name):
-    _check(name, *on_given_tables)
+    _check(name, on_given_tables)
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_result_on_odd_rows(on_odd_tables, name):
-    _check(name, *on_odd_tables)
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(EXACT)))
-def test_estimates_and_models_cope_with_odd_rows(on_odd_tables, name):
-    on_odd_tables[1][name].result()
+    _check(name, on_odd_tables)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_no_rows(on_empty_tables, name):
-    assert on_empty_tables[1][name].result() == []
+    assert on_empty_tables.result(name) == []
+
+
+def test_undeclared_feeds_keep_one_of_each_payload_that_is_an_object(on_odd_tables):
+    def place(row: dict, text: str) -> tuple:
+        content = json.dumps(without_nulls(json.loads(text)), sort_keys=True)
+        return row["api_name"], row["endpoint"], row["hour_path"], content
+
+    copies = defaultdict(list)
+    for row in on_odd_tables.relation("polls"):
+        if (row["document"] or "").startswith("{"):
+            copies[place(row, row["document"])].append(row["response_id"])
+    stored = on_odd_tables.result("curate_unknown_feed")
+    assert_same_rows(
+        [(place(row, row["document"]), row["first_response_id"], row["copies"]) for row in stored],
+        [(key, min(ids), len(ids)) for key, ids in copies.items()],
+    )

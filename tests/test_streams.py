@@ -2,7 +2,7 @@
 
 Each stream gets its rows shuffled, in three overlapping parts, and is restarted for each. During
 the second part it crashes once before the commit of every table it writes. After the third it
-forgets that the batch ended, and so replays it.
+forgets that the batch ended, and so replays it. Tables merge their commits as early as they can.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +30,7 @@ from feedflow.sources.envelopes import CALENDAR, NEWS
 from feedflow.sources.http import Answer
 from feedflow.sources.landing import read_landing
 from feedflow.sources.tables import read_table
+from feedflow.storage.tables import Table
 from feedflow.streaming import delivery, feeds, posts
 from feedflow.streaming.bot import Bot
 from tests import odd_tables
@@ -60,7 +62,9 @@ def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
     def curated(feed, items: str) -> DataFrame:
         stored = curate.processed_table(spark, output, feed).read()
         added = {"api_name": F.lit(feed.api_name), "item_count": F.array_size(items)}
-        return stored.withColumns(added).select(*added, "endpoint", "hour_path", "first_response_id")
+        return stored.withColumns(added).select(
+            *added, "endpoint", "hour_path", "first_response_id"
+        )
 
     def publish_new(responses):
         log = publish.PublishedLog(spark, output)
@@ -143,7 +147,9 @@ def _parts(path: str) -> list:
     rows = pq.read_table(path)
     order = random.Random(path[-20:]).sample(range(len(rows)), len(rows))
     third = len(order) // 3
-    return [rows.take(order[start : start + third + third // 5 + 3]) for start in (0, third, 2 * third)]
+    return [
+        rows.take(order[start : start + third + third // 5 + 3]) for start in (0, third, 2 * third)
+    ]
 
 
 def _forget_last_batch(output: str) -> None:
@@ -177,7 +183,7 @@ def _ordeal(spark, data_dir: str, folder: Path, name: str) -> tuple[list[dict],
 def outcomes(spark, data_root, tmp_path_factory):
     data_dir = f"{data_root}/sf0.01"
     jobs = {n: partial(_ordeal, spark, data_dir, tmp_path_factory.mktemp(n), n) for n in STREAMS}
-    with crashes_possible():
+    with crashes_possible(), mock.patch.object(Table, "COMMITS_PER_MERGE", 2):
         return connect(data_dir), in_parallel(jobs)
 
 
@@ -191,10 +197,7 @@ def test_the_final_result_equals_the_batch_result(outcomes, name):
 def test_late_lines_reach_the_side_output_once(spark, outcomes):
     database, finished = outcomes
     late = posts.late_lines_table(spark, finished["stream_coin_mention_windows"].result()[1]).read()
-    text = """
-        SELECT line_id, stream_id, received_at, raw_line FROM parsed_lines
-        WHERE post_id IS NOT NULL AND received_at > created_at + INTERVAL 1 HOUR"""
-    assert_same_rows(rows_of(late), query(database, sql.with_relations(text, "parsed_lines")))
+    assert_same_rows(rows_of(late), query(database, sql.relation("late_lines")))
 
 
 def test_every_minute_snapshot_is_landed_once(spark, outcomes):

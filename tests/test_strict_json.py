@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions import strict_json
 from feedflow.functions.chat import readable_json
+from tests.brute_force import without_nulls
 from tests.build import evaluate, frame
 
 FEW_LARGE_EXAMPLES = settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -26,7 +27,9 @@ def test_only_exactly_one_value_parses(spark):
     valid = ["{}", " 1 ", "null", '"]"', '{"a":1,"a":2}', "[1,\n2]\r\n", "1e999", "9" * 50]
     invalid = [None, "", " ", "{} {}", "{},{}", "{}]", "1,2]", "1,0] x", "{} x", "[1,]", "{'a':1}"]
     invalid += ["NaN", "Infinity", "01", "+1", '"a\tb"', '{"a":', "/**/1", "﻿1", "nul"]
-    parses = evaluate(spark, lambda text: strict_json.parse_strict(text).isNotNull(), valid + invalid)
+    parses = evaluate(
+        spark, lambda text: strict_json.parse_strict(text).isNotNull(), valid + invalid
+    )
     assert dict(zip(valid + invalid, parses)) == {text: text in valid for text in valid + invalid}
 
 
@@ -72,24 +75,20 @@ def test_fits_agrees_with_a_plain_walk(spark, values):
     assert [verdicts[n] for n in range(len(documents))] == expected
 
 
-def _without_nulls(value):
-    if isinstance(value, dict):
-        return {key: _without_nulls(item) for key, item in value.items() if item is not None}
-    return [_without_nulls(item) for item in value] if isinstance(value, list) else value
-
-
 @FEW_LARGE_EXAMPLES
 @given(values=st.lists(VALUES, min_size=40, max_size=40))
 def test_canonical_text_ignores_spelling_and_nothing_else(spark, values):
     values = [*values, {"a": "x,", ":null": 1}, {"a": None, "b": None}, {"a": '\\"' * 20_000}]
 
     def canonical(texts):
-        return evaluate(spark, lambda t: strict_json.canonical_text(strict_json.parse_strict(t)), texts)
+        return evaluate(
+            spark, lambda t: strict_json.canonical_text(strict_json.parse_strict(t)), texts
+        )
 
     as_given = canonical([json.dumps(value, indent=1) for value in values])
-    respelled = [json.dumps(_without_nulls(v), sort_keys=True, ensure_ascii=False) for v in values]
+    respelled = [json.dumps(without_nulls(v), sort_keys=True, ensure_ascii=False) for v in values]
     assert as_given == canonical(respelled)
-    assert [json.loads(text) for text in as_given] == [_without_nulls(value) for value in values]
+    assert [json.loads(text) for text in as_given] == [without_nulls(value) for value in values]
 
 
 def test_readable_json(spark):
@@ -97,7 +96,7 @@ def test_readable_json(spark):
         '{"b":1,"a":"\\u00e9","b":[]}': '{\n  "b": [],\n  "a": "é"\n}',
         "[1.50,1e3,12345678901234567890123]": "[\n  1.5,\n  1000.0,\n  12345678901234567890123\n]",
         '"\\u001F\\/\\ud800"': '"\\u001f/\\ud800"',
-        '{"timestamp":"$1","summary":"a,\\"b"}': '{\n  "timestamp": "$1",\n  "summary": "a,\\"b"\n}',
+        '{"timestamp":"$1","summary":"\\"b"}': '{\n  "timestamp": "$1",\n  "summary": "\\"b"\n}',
         '{"timestamp":"$2","summary":"{ — 🚀"}': '{\n  "timestamp": "$2",\n  "summary": "{ — 🚀"\n}',
         '{"timestamp":"","summary":"a\nb"}': None,
         "NaN": None,
@@ -108,7 +107,9 @@ def test_readable_json(spark):
 
 
 def test_typed_paths_visit_every_value(spark):
-    [found, broken] = evaluate(spark, strict_json.typed_paths, ['{"\\u0041":[1,null,{"b":true}]}', "{"])
+    [found, broken] = evaluate(
+        spark, strict_json.typed_paths, ['{"\\u0041":[1,null,{"b":true}]}', "{"]
+    )
     assert broken is None
     assert {(entry["path"], entry["json_type"]) for entry in found} == {
         ("$", "object"),

@@ -33,34 +33,43 @@ def test_readers_keep_their_version_and_never_see_an_interrupted_write(spark, tm
     table.append(frame(spark, SCHEMA, [(4, "d")]))
     assert content(table.read()) == [(3, "c"), (4, "d")]
     assert content(opened_early) == [(1, "a")]
-    assert [content(spark.read.parquet(old)) for old in table.superseded()] == [[(1, "a")], [(2, "b")]]
+    assert content(spark.read.parquet(*table.superseded())) == [(1, "a"), (2, "b")]
 
 
-def test_a_label_is_written_once_even_after_compaction(spark, tmp_path):
+def folders_of(rows) -> set[Path]:
+    return {Path(name).parent for name in rows.inputFiles()}
+
+
+def test_small_commits_are_merged_and_their_labels_still_count(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
-    first = table.append(frame(spark, SCHEMA, [(1, "a")]), "batch_7")
-    table.compact()
-    assert table.append(frame(spark, SCHEMA, [(2, "b")]), "batch_7") == first
-    assert content(table.read()) == [(1, "a")]
+    table.COMMITS_PER_MERGE = 3
+    table.replace(frame(spark, SCHEMA, [(-1, "base")]))
+    commits = [table.append(frame(spark, SCHEMA, [(n, "a")]), f"batch_{n}") for n in range(13)]
+    assert table.append(frame(spark, SCHEMA, [(99, "b")]), "batch_7") == commits[7]
+    assert content(table.read()) == [(-1, "base"), *((n, "a") for n in range(13))]
+    # The base, then nine, three and one of the batches.
+    assert len(folders_of(table.read())) == 4
 
 
 def test_append_unseen_returns_only_new_rows(spark, tmp_path):
     schema = "key int, time timestamp"
     table = Table(spark, str(tmp_path), schema)
     for keys, new in ([1, 2], [1, 2]), ([2, 3], [3]), ([], []), ([1], []):
-        added = table.append_unseen(frame(spark, schema, [(k, at(k)) for k in keys]), ["key"], "time")
+        added = table.append_unseen(
+            frame(spark, schema, [(k, at(k)) for k in keys]), ["key"], "time"
+        )
         assert sorted(row.key for row in added.collect()) == new
 
 
-def test_keyed_table_merges_changes_and_compacts_itself(spark, tmp_path):
+def test_keyed_table_keeps_the_newest_change_across_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.MAX_UNMERGED_COMMITS = 3
+    table.COMMITS_PER_MERGE = 2
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")]))
     table.upsert(frame(spark, SCHEMA, [(1, None)]), remove=frame(spark, "key int", [(2,), (3,)]))
     table.upsert(frame(spark, SCHEMA, [(3, "back")]))
     table.upsert(frame(spark, SCHEMA, [(4, "d")]))
     assert content(table.read()) == [(1, None), (3, "back"), (4, "d")]
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    assert len(folders_of(table.read())) == 3
 
 
 def test_hourly_table_replaces_only_the_folders_it_is_given(spark, tmp_path):
@@ -70,7 +79,9 @@ def test_hourly_table_replaces_only_the_folders_it_is_given(spark, tmp_path):
     table.replace(frame(spark, HOURLY, [("a/b {c}*", NINE, 4)]))
     table.append(frame(spark, HOURLY, [("a/b {c}*", NINE, 5)]))
     with crashes_possible():
-        assert crash_once(str(tmp_path), lambda: table.replace(frame(spark, HOURLY, [("007", NINE, 6)])))
+        assert crash_once(
+            str(tmp_path), lambda: table.replace(frame(spark, HOURLY, [("007", NINE, 6)]))
+        )
 
     assert content(table.read()) == sorted([*kept, ("a/b {c}*", NINE, 4), ("a/b {c}*", NINE, 5)])
     assert len(table.read().inputFiles()) == 5
