@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedflow.operators.joins import attach
 from feedflow.storage.scratch import materialize, materialize_measured
 
+_HOPS_PER_JOB = 3
 _MOVES_PER_JOB = 5
 
 
@@ -17,8 +18,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow (node, parent) links to (node, root, depth).
 
     A node whose parent is null or unknown is a root. Root and depth are null for nodes whose chain
-    runs into a cycle. Every iteration doubles how far each node has looked, so a chain of a
-    million links takes twenty.
+    runs into a cycle. Every iteration multiplies by four how far each node has looked, so a chain
+    of a million links takes ten.
     """
     links = materialize(links)
     known = links.select(F.col("node").alias("_known"))
@@ -40,13 +41,14 @@ def trace_roots(links: DataFrame) -> DataFrame:
         # The shallowest open node outside a cycle always finishes; if none did, none is left.
         if not counts["open"] or not counts["done"]:
             break
-        above = finished.unionByName(unfinished).toDF("ancestor", "_next", "_depth", "_done")
-        state = unfinished.join(above, "ancestor").select(
-            "node",
-            F.col("_next").alias("ancestor"),
-            (F.col("depth") + F.col("_depth")).alias("depth"),
-            F.col("_done").alias("done"),
-        )
+        # Stating the filter that Spark infers for some hops lets all share one shuffle of this.
+        above = finished.unionByName(unfinished).where("ancestor IS NOT NULL")
+        above = above.toDF("ancestor", "_next", "_depth", "_done")
+        state = unfinished
+        for _ in range(_HOPS_PER_JOB):
+            state = state.join(above, "ancestor").selectExpr(
+                "node", "_next AS ancestor", "depth + _depth AS depth", "_done AS done"
+            )
     rooted = finished.select("node", F.col("ancestor").alias("root"), "depth")
     return rooted.unionByName(unfinished.select("node"), allowMissingColumns=True)
 

@@ -14,7 +14,7 @@ _ENVELOPED = f"body array<struct<{_ANNOUNCED}>>"
 
 # What a stocktaking needs of either feed. A file that lacks a column yields nulls for it.
 _EITHER_FEED = (
-    "snapshot_id bigint, processed_time timestamp, "
+    "snapshot_id bigint, first_response_id bigint, processed_time timestamp, "
     "body array<struct<id bigint>>, articles array<struct<id bigint>>"
 )
 # <feed>/…/yyyy/MM/dd/HH/…, where any folder may be written as name=value.
@@ -42,7 +42,7 @@ def read_processed_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def take_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, snapshots and items per feed and hour, for all files of all feeds below ``root``."""
+    """Rows, snapshots and items per feed and hour in all files below ``root``, even old ones."""
     if files.has_data(spark, root):
         stored = spark.read.schema(_EITHER_FEED).parquet(root, recursiveFileLookup=True)
         path = F.substring(F.col("_metadata.file_path"), len(files.uri(spark, root)) + 2, 1 << 20)
@@ -50,7 +50,8 @@ def take_stock(spark: SparkSession, root: str) -> DataFrame:
         stored, path = files.no_rows(spark, _EITHER_FEED), F.lit("")
     place = F.split(F.regexp_replace(path, _FEED_AND_HOUR, "$2/$3/$4/$5 $1"), " ", 2)
     items = F.coalesce(F.array_size("body"), F.array_size("articles"), F.lit(0))
-    per_snapshot = stored.groupBy(place.alias("place"), "snapshot_id").agg(
+    snapshot_id = F.coalesce("snapshot_id", "first_response_id").alias("snapshot_id")
+    per_snapshot = stored.groupBy(place.alias("place"), snapshot_id).agg(
         F.count("*").alias("stored_rows"),
         F.sum(items).alias("items"),
         F.max("processed_time").alias("last_processed"),

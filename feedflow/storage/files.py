@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def _paths(spark: SparkSession, statuses) -> list[str]:
     # One call into the JVM for the whole listing, rather than several for each entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -36,7 +40,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
 def uri(spark: SparkSession, path: str) -> str:
     """A path as Spark spells it in ``_metadata.file_path``."""
     file_system, location = _locate(spark, path)
-    qualified = spark._jvm.org.apache.hadoop.fs.Path(file_system.makeQualified(location).toString())
+    _, qualified = _locate(spark, file_system.makeQualified(location).toString())
     return qualified.toUri().toString()
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedflow.operators.joins import unseen
 from feedflow.operators.pick import last_by
@@ -140,10 +140,10 @@ class Table:
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [f"{self.root}/commit={commit.number}" for commit in commits]
-        return self._read_folders(folders, StructType(list(self.schema)))
+        return self._read_folders(folders, list(self.schema))
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        schema.add("commit", "long")
+    def _read_folders(self, folders: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
+        schema = StructType([*fields, StructField("commit", LongType())])
         if not folders:
             return files.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
@@ -208,11 +208,10 @@ class HourlyTable(Table):
     def _scan(
         self, commits: Sequence[Commit], hour_paths: Sequence[str] | None = None
     ) -> DataFrame:
-        schema = StructType([field for field in self.schema if field.name != "hour_path"])
-        for level in hours.LEVELS:
-            schema.add(level, "string")
+        fields = [field for field in self.schema if field.name != "hour_path"]
+        fields += [StructField(level, StringType()) for level in hours.LEVELS]
         folders = _live_folders(self._folders(hour_paths), commits)
-        return hours.with_hour_path(self._read_folders(folders, schema), self.above)
+        return hours.with_hour_path(self._read_folders(folders, fields), self.above)
 
 
 def _number(folder: str) -> int:

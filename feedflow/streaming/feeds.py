@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedflow.analytics.polls import POLL_ORDER
 from feedflow.functions.http import is_usable
 from feedflow.functions.times import object_key, read_instant
-from feedflow.jobs.curate import merge_new_files
+from feedflow.jobs.curate import merge_new_files, processed_table
 from feedflow.jobs.ingest import LANDED, land, poll
 from feedflow.jobs.publish import PublishedLog, polled_event_messages
 from feedflow.operators.joins import within_span
@@ -23,7 +23,7 @@ from feedflow.sources.landing import stream_raw
 from feedflow.sources.sightings import article_sightings, event_sightings, sighting_order
 from feedflow.storage.scratch import materialize
 from feedflow.storage.tables import KeyedTable
-from feedflow.streaming.runner import for_each_batch, mirror
+from feedflow.streaming.runner import for_each_batch, mirror, require_sole_writer
 
 
 def poll_continuously(
@@ -84,6 +84,8 @@ def curate_continuously(
 
     def step(raw: DataFrame, label: str) -> None:
         for feed in feeds:
+            # Files that another job has curated would be counted a second time.
+            require_sole_writer(processed_table(spark, processed, feed), label)
             merge_new_files(raw, feed, processed, label)
 
     return for_each_batch(stream_raw(spark, landing), step, processed, interval)

@@ -30,7 +30,7 @@ def forward_continuously(
         if not seen.find(label):
             fresh = unseen(batch, seen.read(), ["line_id"], "received_at")
             forward_posts(fresh, topic, f"{output}/set_aside", label)
-            seen.append(fresh, label)
+            seen.append(fresh.select(*seen.schema.names).distinct(), label)
 
     return for_each_batch(lines, step, output, interval)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.storage.scratch import scratch_scope
-from feedflow.storage.tables import KeyedTable
+from feedflow.storage.tables import KeyedTable, Table
 
 Step = Callable[[DataFrame, str], None]
 
@@ -42,6 +42,13 @@ def for_each_batch(
     )
 
 
+def require_sole_writer(table: Table, label: str) -> None:
+    """Refuse a table that anything but the stream of the batch ``label`` has written."""
+    stream_id = label.rpartition("-")[0]
+    if any(not commit.label.startswith(stream_id) for commit in table.commits()):
+        raise ValueError(f"{table.root} was written by another job. Give this stream a new folder.")
+
+
 def mirror(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by writing the rows each batch changes."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
@@ -82,5 +83,5 @@ def command(
 
 def in_parallel(jobs: Mapping[str, Callable]) -> dict[str, Future]:
     """Run jobs side by side. On small data Spark mostly waits, so this saves much time."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(min(os.cpu_count() or 1, 8)) as pool:
         return {name: pool.submit(job) for name, job in jobs.items()}

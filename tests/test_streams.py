@@ -17,6 +17,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -223,6 +224,14 @@ def test_curating_a_new_file_leaves_other_hours_untouched(spark, tmp_path):
     assert (after[1].first_response_id, after[1].copies) == (4, 2)
 
 
+def test_the_curating_stream_refuses_a_table_that_batch_runs_keep(spark, tmp_path):
+    landing, processed = f"{tmp_path}/landing", f"{tmp_path}/processed"
+    ingest(frame(spark, "feed_responses", [response(1, {"page": 1})]), landing)
+    curate.curate(spark, CALENDAR, landing, processed)
+    with pytest.raises(StreamingQueryException, match="written by another job"):
+        feeds.curate_continuously(spark, landing, processed).awaitTermination()
+
+
 def test_continuous_polling_survives_failing_feeds(spark, tmp_path):
     def transport(request: dict) -> Answer:
         return Answer(200, "{}") if request["feed_id"] == 1 else Answer(1 // 0)
