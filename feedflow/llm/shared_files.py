@@ -1,0 +1,41 @@
+"""Files that tasks write and read themselves, in a folder that all executors can reach.
+
+They go through PyArrow, which opens mounted folders, HDFS, S3 and Google Cloud Storage.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI as Hadoop spells it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file, opened for reading at any position."""
+    file_system, path = locate(uri)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at ``uri`` all at once, when the block ends without an error.
+
+    A task that is lost leaves at most a hidden file, and a second attempt replaces the first.
+    """
+    file_system, path = locate(uri)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
