@@ -81,7 +81,7 @@ def fit(
     outside = sum(len(tags) for _, tags in batches) - inside
     # The attribute weights and their zero, then bias and stay.
     weights = np.zeros(attribute_count + 3)
-    weights[-2] = np.log((inside + 0.5) / (outside + 1000))
+    weights[-2] = np.log(inside / (outside + 1)) if inside else -_MOST_EVIDENCE
     squares = np.ones_like(weights)
 
     def field() -> Field:

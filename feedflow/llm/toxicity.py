@@ -6,6 +6,7 @@ labels come from annotated spans, or are inferred from labels of whole documents
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -29,6 +30,9 @@ _BATCH_BYTES = 256 << 10
 _STEM_BYTES, _SUFFIX_BYTES = (4, 5, 6, 7, 8), 4
 # The number of innocent words of each frequency that may be expected to pass for toxic.
 _FALSE_DISCOVERIES = 0.05
+_LEAST_DOCUMENTS = 3
+# Before calibration, a text's odds of being toxic are twice its expected number of toxic words.
+_PRIOR_CALIBRATION = (math.log(2), 1.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -37,13 +41,15 @@ class ToxicityTagger:
 
     known: np.ndarray
     field: crf.Field
+    calibration: np.ndarray
+    """The weights of a logistic regression from a text's marginals to its score."""
 
     def tag(self, texts: Sequence[bytes], threshold: float) -> pa.StructArray:
         """The score and the spans of each text."""
         words = Words.of(texts)
         inside, _ = self.field.marginals(_chains(words, self.known))
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, words.owners, inside)
+        has_words = np.bincount(words.owners, minlength=len(texts)) > 0
+        scores = _logistic(_aggregates(words, inside) @ self.calibration) * has_words
 
         is_toxic = inside >= threshold
         continues = is_toxic & np.roll(is_toxic, 1) & ~words.is_first
@@ -69,10 +75,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` and ``spans`` to every row, without a shuffle.
 
-    The score is the highest marginal probability that a word of the text is toxic, so length alone
-    does not raise it. A span is a run of words at or above ``threshold``, as code point offsets
-    from 0 with the end excluded. A null or wordless text scores 0 and has no spans. Only the text
-    counts, so repeated rows get equal results.
+    The marginals of the words add up to the expected number of toxic ones, and the score, from 0 to
+    1, weighs that number against the length of the text. A span is a run of words whose marginals
+    reach ``threshold``, as code point offsets from 0 with the end excluded. A null or wordless text
+    scores 0 and has no spans. Only the text counts, so repeated rows get equal results.
     """
     model = session_of(docs).sparkContext.broadcast(tagger)
 
@@ -106,8 +112,9 @@ def train_on_spans(
     session_of(annotated)
     text = column(text_col)
     offsets = F.transform(column(spans_col), lambda span: F.array(span["start"], span["end"]))
-    sizes = annotated.select(*text_sizes(text), offsets.alias("spans")).groupBy("text_hash", "bytes")
-    sizes = sizes.agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    sizes = annotated.select(*text_sizes(text), offsets.alias("spans"))
+    all_spans = F.flatten(F.collect_set("spans")).alias("spans")
+    sizes = sizes.groupBy("text_hash", "bytes").agg(all_spans)
     table = _sample(annotated, text_col, sizes.withColumn("toxic", F.size("spans") > 0), sample)
     annotations = iter(table["spans"].to_pylist())
 
@@ -120,7 +127,8 @@ def train_on_spans(
                 tags |= (words.owners == owner) & (starts < base + end) & (ends > base + start)
         return words, tags
 
-    return _fit([labelled(part) for part in in_slices(table["text"], _BATCH_BYTES)])
+    batches = [labelled(part) for part in in_slices(table["text"], _BATCH_BYTES)]
+    return _fit(batches, np.array(table["toxic"].to_pylist(), bool))
 
 
 def train_on_documents(
@@ -130,13 +138,13 @@ def train_on_documents(
     text_col: str = "text",
     label_col: str = "toxic",
     sample: SampleBound = SAMPLE_PER_CLASS,
-    least_precision: float = 0.9,
+    least_lift: float = 20.0,
 ) -> ToxicityTagger:
     """Fit on documents that ``labels`` marks as toxic (1) or clean (0) as a whole.
 
-    In a toxic document, a word is labelled toxic if at least ``least_precision`` of the sampled
-    documents with that word or one of its stems are toxic, and chance does not explain that. Stems
-    pool the evidence for inflected forms. Near copies count once.
+    In a toxic document, a word is labelled toxic if it or one of its stems is ``least_lift`` times
+    as frequent in toxic documents as in clean ones, and chance does not explain that. Stems pool
+    the evidence for inflected forms. Near copies count once.
 
     ``sample`` bounds the toxic texts, and likewise the clean ones. Null ids, texts and labels are
     not learned from, and a text labelled both ways is toxic. Without evidence for any toxic word,
@@ -157,10 +165,10 @@ def train_on_documents(
     tags = [np.zeros_like(flags) for flags in in_toxic]
     for stem_bytes in (None, *_STEM_BYTES):
         stems = [_stems(words, stem_bytes) for words in batches]
-        telling = _telling(batches, stems, in_toxic, least_precision)
+        telling = _telling(batches, stems, in_toxic, least_lift)
         for own_tags, own_stems, flags in zip(tags, stems, in_toxic):
             own_tags |= flags & (positions_in(telling, own_stems) >= 0)
-    return _fit(list(zip(batches, tags)))
+    return _fit(list(zip(batches, tags)), is_toxic)
 
 
 def _sample(docs: DataFrame, text_col: str, sizes: DataFrame, bound: SampleBound) -> pa.Table:
@@ -190,37 +198,67 @@ def _telling(
     batches: Sequence[Words],
     stems: Sequence[np.ndarray],
     in_toxic: Sequence[np.ndarray],
-    least_precision: float,
+    least_lift: float,
 ) -> np.ndarray:
-    """The stems that mark documents as toxic, by a likelihood-ratio test."""
-    present, flags = [], []
+    """The stems that mark documents as toxic, by a likelihood-ratio test on their uses.
+
+    A use is a distinct word of a text, so a word that one text repeats proves nothing.
+    """
+    used, flags, once_per_toxic_text = [], [], []
     for words, own, is_toxic in zip(batches, stems, in_toxic):
-        in_text = own + scramble(words.owners.astype(np.uint64))
-        once_per_text = np.unique(in_text, return_index=True)[1]
-        present.append(own[once_per_text])
-        flags.append(is_toxic[once_per_text])
-    flags = np.concatenate(flags)
-    vocabulary, word, texts = np.unique(
-        np.concatenate(present), return_inverse=True, return_counts=True
-    )
+        text = scramble(words.owners.astype(np.uint64))
+        uses = np.unique(words.hashes + text, return_index=True)[1]
+        used.append(own[uses])
+        flags.append(is_toxic[uses])
+        firsts = np.unique((own + text)[is_toxic], return_index=True)[1]
+        once_per_toxic_text.append(own[is_toxic][firsts])
+    used, flags = np.concatenate(used), np.concatenate(flags)
     if flags.all() or not flags.any():
-        return vocabulary[:0]
-    share, precision = flags.mean(), np.bincount(word, flags) / texts
-    rest = np.maximum(1 - precision, 1e-12)
-    surprise = texts * (
-        precision * np.log(np.maximum(precision, 1e-12) / share) + rest * np.log(rest / (1 - share))
-    )
-    by_chance = np.bincount(texts)[texts] * np.exp(-surprise)
-    is_telling = (precision >= max(least_precision, share)) & (by_chance <= _FALSE_DISCOVERIES)
-    return vocabulary[is_telling]
-
-
-def _fit(batches: Sequence[tuple[Words, np.ndarray]]) -> ToxicityTagger:
+        return used[:0]
+    candidates, texts = np.unique(np.concatenate(once_per_toxic_text), return_counts=True)
+    candidates = candidates[texts >= _LEAST_DOCUMENTS]
+    all_stems, all_uses = np.unique(used, return_counts=True)
+    uses = all_uses[positions_in(all_stems, candidates)]
+    toxic = np.bincount(positions_in(candidates, used[flags]) + 1, minlength=len(uses) + 1)[1:]
+
+    share, clean = flags.mean(), uses - toxic
+    surprise = toxic * np.log(toxic / (uses * share))
+    surprise += clean * np.log(np.maximum(clean, 1) / (uses * (1 - share)))
+    by_chance = np.bincount(all_uses)[uses] * np.exp(-surprise)
+    is_frequent = toxic / share >= least_lift * clean / (1 - share)
+    return candidates[is_frequent & (by_chance <= _FALSE_DISCOVERIES)]
+
+
+def _fit(batches: Sequence[tuple[Words, np.ndarray]], is_toxic: np.ndarray) -> ToxicityTagger:
+    """Fit the field on the words' tags, and then the calibration on the texts' labels."""
     seen = [kind[tags] for words, tags in batches for kind in _attributes(words)]
     attributes, counts = np.unique(np.concatenate(seen), return_counts=True)
     known = attributes[counts > 1]
-    chains = [(_chains(words, known), tags) for words, tags in batches]
-    return ToxicityTagger(known, crf.fit(chains, len(known)))
+    chains = [_chains(words, known) for words, _ in batches]
+    field = crf.fit([(own, tags) for own, (_, tags) in zip(chains, batches)], len(known))
+
+    marginals = (field.marginals(own)[0] for own in chains)
+    inputs = np.vstack([_aggregates(words, own) for (words, _), own in zip(batches, marginals)])
+    weights = np.array(_PRIOR_CALIBRATION)
+    for _ in range(200 if len(known) else 0):
+        # Newton steps towards the most probable weights, halved so that they cannot overshoot.
+        scores = _logistic(inputs @ weights)
+        slope = inputs.T @ (is_toxic - scores) - (weights - _PRIOR_CALIBRATION)
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + np.eye(len(weights))
+        weights += np.linalg.solve(curvature, slope) / 2
+    return ToxicityTagger(known, field, weights)
+
+
+def _aggregates(words: Words, inside: np.ndarray) -> np.ndarray:
+    """Per text: 1, and the logarithms of its expected toxic words and its hundreds of words."""
+    texts = len(words.text_starts)
+    expected = np.bincount(words.owners, inside, texts)
+    lengths = np.bincount(words.owners, minlength=texts)
+    return np.stack([np.ones(texts), np.log(expected + 1e-3), np.log((lengths + 1) / 100)], axis=1)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
 
 
 def _chains(words: Words, known: np.ndarray) -> crf.Chains:
