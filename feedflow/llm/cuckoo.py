@@ -14,7 +14,7 @@ _START_LOAD = 0.6
 
 @dataclass(frozen=True)
 class CuckooFilter:
-    """Buckets of four 16-bit fingerprints, 0 for a free slot. About 1 in 10,000 absent keys passes."""
+    """Buckets of four 16-bit fingerprints, 0 for a free slot. 1 in 10,000 absent keys passes."""
 
     buckets: np.ndarray
 
@@ -40,7 +40,7 @@ class CuckooFilter:
         return (both == marks[:, None]).any(axis=1)
 
     def add(self, hashes: np.ndarray) -> bool:
-        """Add absent keys. False means that the filter is full, has lost a key and must be rebuilt."""
+        """Add absent keys. False means that the filter is full, lost a key and must be rebuilt."""
         chooser = random.Random(0)
         for mark, home in zip(*(part.tolist() for part in self._place(hashes))):
             if self._replace(home, 0, mark):

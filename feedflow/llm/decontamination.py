@@ -147,8 +147,8 @@ def _findings(
     def all_of(name: str) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    findings = reduce(DataFrame.union, scans).groupBy("key")
-    findings = findings.agg(F.max("n_words").alias("n_words"), all_of("hit_words"), all_of("item_ids"))
+    totals = [F.max("n_words").alias("n_words"), all_of("hit_words"), all_of("item_ids")]
+    findings = reduce(DataFrame.union, scans).groupBy("key").agg(*totals)
     hits = F.size("hit_words").cast("bigint")
     is_contaminated = (hits > 0) & (hits * one_word_in >= F.col("n_words"))
     return findings.withColumn("contaminated", is_contaminated)

@@ -80,7 +80,8 @@ def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
     nominees = merged.orderBy(F.desc("count"), "hash").limit(counters).select("hash")
     groups = hashed.join(F.broadcast(nominees), "hash", "left_semi").groupBy("digest")
     verified = groups.agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return materialize(verified.where(F.col("group_size") > max(digests.count() // (counters + 1), 1)))
+    largest_light_group = max(digests.count() // (counters + 1), 1)
+    return materialize(verified.where(F.col("group_size") > largest_light_group))
 
 
 def misra_gries(

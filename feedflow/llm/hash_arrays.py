@@ -26,8 +26,9 @@ def write_shard(folder: str, shard: int, sorted_hashes: np.ndarray, values: np.n
     narrow = [row.astype(np.min_scalar_type(row.max(initial=0))) for row in values]
     names = ["hash", *(f"value_{number}" for number in range(len(narrow)))]
     batch = pa.record_batch([sorted_hashes, *narrow], names)
-    with new_file(f"{folder}/{shard}.arrow") as stream, pa.ipc.new_file(stream, batch.schema) as out:
-        out.write_batch(batch)
+    with new_file(f"{folder}/{shard}.arrow") as stream:
+        with pa.ipc.new_file(stream, batch.schema) as writer:
+            writer.write_batch(batch)
 
 
 class MappedTable:

@@ -1,9 +1,9 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the training texts, without pruning. Tasks add up what they read,
-shuffle it in compressed blocks by the n-gram's hash, which no frequent word or context can skew, and
-write each range of hashes as a sorted array. Each order then passes continuation counts and context
-totals down to the next. Scoring maps the arrays into memory and needs no shuffle.
+shuffle it in compressed blocks by the n-gram's hash, which no frequent word or context can skew,
+and write each range of hashes as a sorted array. Each order then passes continuation counts and
+context totals down to the next. Scoring maps the arrays into memory and needs no shuffle.
 
 Tokens are words split at ASCII white space, with A-Z lower-cased, and one end token per text.
 """
@@ -194,7 +194,7 @@ def _to_blocks(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordB
     compressor, blocks = zstandard.ZstdCompressor(level=1), {}
     for shard, (start, end) in enumerate(pairwise(shard_bounds(hashes, shards))):
         if start < end:
-            rows = np.vstack([grams[:, start:end], counts[:, start:end]], dtype="<i8", casting="unsafe")
+            rows = np.vstack([grams[:, start:end], counts[:, start:end]], dtype="<i8")
             planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
             blocks[shard] = compressor.compress(planes.tobytes())
     return _rows(list(blocks), list(blocks.values()), [None] * len(blocks))
@@ -296,8 +296,8 @@ def _ngram_store(folder: str, shards: int, length: int, is_highest: bool) -> Cal
             _, suffixes, continued = _add_up(grams[1:], continued[None])
             totals = [own, own == 1, own == 2, own > 2]
             _, contexts, totals = _add_up(grams[:-1].compress(is_own, axis=1), totals)
-            counts = np.hstack([np.pad(continued, [(0, 4), (0, 0)]), np.pad(totals, [(1, 0), (0, 0)])])
-            batches.append(_to_blocks(np.hstack([suffixes, contexts]), counts, shards))
+            counts = [np.pad(continued, [(0, 4), (0, 0)]), np.pad(totals, [(1, 0), (0, 0)])]
+            batches.append(_to_blocks(np.hstack([suffixes, contexts]), np.hstack(counts), shards))
         return pa.Table.from_batches(batches)
 
     return store
@@ -328,5 +328,6 @@ def _score(model: LanguageModel, tables: list[MappedTable], texts: list[bytes])
     n_tokens, score = per_text(is_token), per_text(np.log10(probability))
     n_known = per_text(numbers != _UNKNOWN)
     base = per_text(np.log10((frequencies + 1) / (model.tokens + model.vocabulary + 1)))
-    fields = [n_tokens.astype(np.int64), n_known.astype(np.int64), base, score, 10 ** (-score / n_tokens)]
+    perplexity = 10 ** (-score / n_tokens)
+    fields = [n_tokens.astype(np.int64), n_known.astype(np.int64), base, score, perplexity]
     return pa.StructArray.from_arrays([pa.array(values) for values in fields], list(_SCORES))

@@ -2,14 +2,13 @@
 
 A multinomial logistic regression over the words and word pairs of each paragraph tells apart the
 license families, licenses of no known family, and ordinary text. Its probabilities are calibrated
-on held-out examples. A family is reported only if the paragraph also resembles one of its templates.
+on held-out examples. A family is reported only if the paragraph resembles one of its templates.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -52,7 +51,7 @@ class LicenseClassifier:
     """One row per template: its n-grams' weights, greater for those that few classes use."""
     template_classes: np.ndarray
 
-    def scan(self, texts: Sequence[bytes], confidence: float, similarity: float) -> list[list[dict]]:
+    def scan(self, texts: Sequence[bytes], confidence: float, similarity: float) -> list[list]:
         """The findings of each text."""
         places = [(owner, *span) for owner, text in enumerate(texts) for span in _paragraphs(text)]
         paragraphs = [texts[owner][start:end] for owner, start, end in places]
@@ -115,7 +114,7 @@ def train_license_classifier(
     session_of(docs)
     text = column(text_col)
     table = fetch_texts(docs, text, sample.choose(docs.select(*text_sizes(text)).distinct()))
-    sampled = [own[start:end] for own in table["text"].to_pylist() for start, end in _paragraphs(own)]
+    sampled = [own[slice(*span)] for own in table["text"].to_pylist() for span in _paragraphs(own)]
     background = [own.decode(errors="replace") for own in sampled if not _LEGAL_WORDS.search(own)]
     return fit_license_classifier(templates, background)
 
@@ -124,31 +123,34 @@ def fit_license_classifier(
     templates: Mapping[str, Sequence[str]], background: Sequence[str]
 ) -> LicenseClassifier:
     """Fit on three quarters of the examples, and calibrate the temperature on the rest."""
-    others = [form.format(name) for form in license_texts.NOTICE_FORMS for name in license_texts.OTHER_LICENSES]
+    forms, names = license_texts.NOTICE_FORMS, license_texts.OTHER_LICENSES
+    others = [form.format(name) for form in forms for name in names]
     wordings = {None: license_texts.LOOK_ALIKES, UNKNOWN: others, **templates}
-    sources = [(number, text.encode()) for number, own in enumerate(wordings.values()) for text in own]
-    source_classes, source_texts = np.array([n for n, _ in sources]), [t for _, t in sources]
+    source_texts = [text.encode() for own in wordings.values() for text in own]
+    source_classes = np.repeat(range(len(wordings)), [len(own) for own in wordings.values()])
     ngrams = np.unique(_ngrams(source_texts)[1])
 
     labels, examples = zip(*_examples(list(wordings.values()), background))
-    inputs = np.pad(_dense([text.encode() for text in examples], ngrams), [(0, 0), (0, 1)], constant_values=1)
+    inputs = _dense([text.encode() for text in examples], ngrams)
+    inputs = np.pad(inputs, [(0, 0), (0, 1)], constant_values=1)
     targets = np.eye(len(wordings), dtype=np.float32)[list(labels)]
     held_out = np.arange(len(labels)) % 4 == 0
     weights = _logistic_regression(inputs[~held_out], targets[~held_out])
     logits = inputs[held_out] @ weights
 
     def loss(temperature: float) -> float:
-        return -np.log((_softmax(logits / temperature) * targets[held_out]).sum(axis=1) + 1e-12).mean()
+        of_truth = (_softmax(logits / temperature) * targets[held_out]).sum(axis=1)
+        return -np.log(of_truth + 1e-12).mean()
 
     present = _dense(source_texts, ngrams)
-    users = Counter(feature for _, feature in {(source_classes[r], f) for r, f in np.argwhere(present)})
-    present /= np.array([users[feature] for feature in range(len(ngrams))]) ** 2
+    users = sum(present[source_classes == number].any(axis=0) for number in range(len(wordings)))
+    present /= users**2
     shares = present / np.maximum(present.sum(axis=1, keepdims=True), 1e-9)
     temperature = min(np.geomspace(0.25, 4, 33), key=loss)
     return LicenseClassifier(list(wordings), ngrams, weights / temperature, shares, source_classes)
 
 
-def _examples(wordings: list[Sequence[str]], background: Sequence[str]) -> Iterator[tuple[int, str]]:
+def _examples(wordings: list[Sequence[str]], background: Sequence[str]) -> Iterator[tuple]:
     """(class, text): wordings with other openings and versions, lost words and text around them."""
     chooser = random.Random(0)
     surroundings = [*background, *license_texts.LOOK_ALIKES]

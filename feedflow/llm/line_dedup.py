@@ -71,12 +71,14 @@ class LineIndex:
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
         """The index with these documents counted."""
-        new = materialize(_lines_of(docs, id_col, text_col).join(self.members, "member", "left_anti"))
+        given = _lines_of(docs, id_col, text_col)
+        new = materialize(given.join(self.members, "member", "left_anti"))
         return self._changed(new, +1, self.members.union(new.select("member")))
 
     def delete(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
         """The index without these documents, given with the texts that they were inserted with."""
-        old = materialize(_lines_of(docs, id_col, text_col).join(self.members, "member", "left_semi"))
+        given = _lines_of(docs, id_col, text_col)
+        old = materialize(given.join(self.members, "member", "left_semi"))
         return self._changed(old, -1, self.members.join(old, "member", "left_anti"))
 
     def clean(
@@ -103,9 +105,9 @@ class LineIndex:
         suspects = lines.where("line IS NOT NULL")
         if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= broadcast_bytes:
             suspects = suspects.where(self._probe()("line", self._shard()))
-        common = materialize(self.counts.where(F.col("documents") >= self.min_documents).select("line"))
-        verified = suspects.join(common, "line", "left_semi")
-        positions = materialize(verified.groupBy("key").agg(F.collect_set("position").alias(dropped)))
+        common = self.counts.where(F.col("documents") >= self.min_documents).select("line")
+        verified = suspects.join(materialize(common), "line", "left_semi").groupBy("key")
+        positions = materialize(verified.agg(F.collect_set("position").alias(dropped)))
 
         def kept(parts: Column) -> Column:
             staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped)
@@ -130,8 +132,8 @@ class LineIndex:
         changes = documents.select(F.explode("lines").alias("line"), F.lit(sign).alias("change"))
         merged = changes.unionByName(self.counts.drop("shard"), allowMissingColumns=True)
         before, change = (F.coalesce(F.sum(name), F.lit(0)) for name in ("documents", "change"))
-        totals = merged.groupBy("line").agg(before.alias("before"), (before + change).alias("documents"))
-        totals = materialize(totals.withColumn("shard", self._shard()))
+        sums = [before.alias("before"), (before + change).alias("documents")]
+        totals = materialize(merged.groupBy("line").agg(*sums).withColumn("shard", self._shard()))
 
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         common = totals.where(was | now).select("shard", "line", was.alias("was"), now.alias("now"))

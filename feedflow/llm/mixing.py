@@ -39,7 +39,7 @@ def repetition_rates(
         by_name = F.create_map(
             *[F.lit(part) for item in weights.items() if item[0] is not None for part in item]
         )
-        named = F.try_element_at(by_name.cast("map<string, double>"), F.col("source").cast("string"))
+        named = F.try_element_at(by_name.cast("map<string, double>"), F.expr("string(source)"))
         weights = F.when(F.col("source").isNull(), F.lit(weights.get(None))).otherwise(named)
     size = F.coalesce(F.length(column(text_col)), F.lit(0)).cast("bigint") + 1
     sizes = docs.groupBy(column(source_col).alias("source")).agg(F.sum(size).alias("size"))
@@ -52,7 +52,8 @@ def repetition_rates(
     if not (epochs >= 0 and (totals["least"] or 0) >= 0 and (totals["weight"] or 0) < float("inf")):
         raise ValueError("Weights and epochs must be finite and not negative.")
     shares = weighted.withColumn("weight", F.col("weight") / (totals["weight"] or 1))
-    return shares.withColumn("rate", F.col("weight") * epochs * (totals["size"] or 0) / F.col("size"))
+    mixed_size = epochs * (totals["size"] or 0)
+    return shares.withColumn("rate", F.col("weight") * mixed_size / F.col("size"))
 
 
 def mix_sources(
@@ -105,8 +106,8 @@ def _poisson_law() -> Column:
     def scaled(state: Column) -> Column:
         return F.transform(state["sums"], lambda total: total / F.element_at(state["sums"], -1))
 
-    start = F.struct(F.lit(1.0).alias("term"), F.array(F.lit(1.0)).alias("sums"))
-    steps = F.aggregate(counts, start.cast("struct<term: double, sums: array<double>>"), add_term, scaled)
+    start = F.struct(F.lit(1), F.array(F.lit(1))).cast("struct<term: double, sums: array<double>>")
+    steps = F.aggregate(counts, start, add_term, scaled)
     return F.struct(least.alias("least"), steps.alias("steps"))
 
 

@@ -1,4 +1,4 @@
-"""The corpus operators as named queries. Each takes ``(spark, data_dir)`` and covers a whole table."""
+"""The corpus operators as queries. Each takes ``(spark, data_dir)`` and covers a whole table."""
 
 from __future__ import annotations
 

@@ -87,7 +87,7 @@ def judge_urls(
     default: str = "allow",
     rules_per_cascade: int = 2_000_000,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row, by (host, path, verdict) rules.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` by (host, path, verdict) ``rules``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path follows it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
@@ -114,7 +114,8 @@ def judge_urls(
     host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
     keys, best = unique_name("keys"), unique_name("best")
-    judged = pages.withColumns({"host": host, "path": path, best: F.lit(None).cast(f"struct<{_MATCH}>")})
+    no_match = F.lit(None).cast(f"struct<{_MATCH}>")
+    judged = pages.withColumns({"host": host, "path": path, best: no_match})
     judged = judged.withColumn(keys, _fitting_keys(measured["shapes"]))
     digests = F.transform(keys, digest)
     universe = judged.select(F.explode(digests).alias("key"))
@@ -135,7 +136,8 @@ def judge_urls(
 
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
-    host, path, verdict = ascii_lower(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    verdict = F.col("verdict")
     # A URL's path is empty or starts with a slash, so other rules could never fit.
     usable = (host != "") & ~host.contains("/") & path.rlike("^(/|\\z)") & verdict.isNotNull()
     shaped = rules.where(usable).groupBy(
@@ -150,12 +152,12 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 
 
 def _fitting_keys(shapes: Sequence[Sequence[int]]) -> Column:
-    """Every rule of a listed shape (host labels, path length) that would fit the URL, best first."""
+    """The rules of the listed shapes (host labels, path length) that would fit, best first."""
 
     def candidate(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
         key = F.concat(host, F.left("path", shape[1]))
-        return F.struct(F.length(key).alias("size"), F.length(host).alias("hosts"), key.alias("key"))
+        return F.struct(F.length(key), F.length(host), key.alias("key"))
 
     listed = F.from_json(F.lit(str(sorted(shapes))), "array<array<int>>")
     fitting = F.filter(listed, lambda shape: shape[1] <= F.length("path"))
@@ -184,8 +186,8 @@ def _matcher(rules: DataFrame, universe: DataFrame, universe_size: int):
         position, blocked = np.full(len(counts), -1, np.int32), np.zeros(len(counts), bool)
         position[rows] = hits[firsts] - (np.cumsum(counts) - counts)[rows]
         blocked[rows] = is_blocked.contains(keys[hits[firsts]])
-        fields = [pa.array(position), pa.array(blocked)]
-        return pa.StructArray.from_arrays(fields, ["position", "blocked"], mask=pa.array(position < 0))
+        fields, is_null = [pa.array(position), pa.array(blocked)], pa.array(position < 0)
+        return pa.StructArray.from_arrays(fields, ["position", "blocked"], mask=is_null)
 
     return first_listed
 

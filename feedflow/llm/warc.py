@@ -78,7 +78,8 @@ def write_archive(
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "record")
     originals = keys.groupBy("content").agg(F.min(rank)["record"].alias("original"))
     revisits = attach(keys, originals, ["content"], "inner").where("record != original")
-    records = one_per_key(rows, "record").join(revisits.select("record", "original"), "record", "left")
+    revisits = revisits.select("record", "original")
+    records = one_per_key(rows, "record").join(revisits, "record", "left")
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = _bundle_writer(f"{folder}/bundles", stamp, frame_bytes, bundle_bytes)
@@ -93,7 +94,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, record_ids: DataFrame | None = None
+) -> DataFrame:
     """All records, or those in the column ``record_id``, for which only their frames are read.
 
     A revisit has a null payload and names its response in ``refers_to``. Unknown ids give no row,
