@@ -64,7 +64,6 @@ def write_archive(
     spark = session_of(pages)
     if files.has_data(spark, folder):
         raise ValueError(f"{folder} is not empty.")
-    folder = files.uri(spark, folder)
     rows = pages.select(
         column(id_col).alias("id"),
         F.coalesce(column(url_col), F.lit("about:blank")).alias("url"),
@@ -82,7 +81,7 @@ def write_archive(
     records = one_per_key(rows, "record").join(revisits, "record", "left")
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = _bundle_writer(f"{folder}/bundles", stamp, frame_bytes, bundle_bytes)
+    write = _bundle_writer(f"{files.uri(spark, folder)}/bundles", stamp, frame_bytes, bundle_bytes)
     ordered = records.sortWithinPartitions("record")
     ordered = ordered.select("record", "original", F.col("id").cast("string"), "url", "payload")
     ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
