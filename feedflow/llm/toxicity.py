@@ -31,7 +31,7 @@ _STEM_BYTES, _SUFFIX_BYTES = (4, 5, 6, 7, 8), 4
 # The number of innocent words of each frequency that may be expected to pass for toxic.
 _FALSE_DISCOVERIES = 0.05
 _LEAST_DOCUMENTS = 3
-# Before calibration, a text's odds of being toxic are twice its expected number of toxic words.
+# Before calibration, a text's odds of being toxic are twice its soft count of toxic words.
 _PRIOR_CALIBRATION = (math.log(2), 1.0, 0.0)
 
 
@@ -75,7 +75,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` and ``spans`` to every row, without a shuffle.
 
-    The marginals of the words add up to the expected number of toxic ones, and the score, from 0 to
+    The squared marginals of the words add up to a soft count of toxic ones. The score, from 0 to
     1, weighs that number against the length of the text. A span is a run of words whose marginals
     reach ``threshold``, as code point offsets from 0 with the end excluded. A null or wordless text
     scores 0 and has no spans. Only the text counts, so repeated rows get equal results.
@@ -250,11 +250,12 @@ def _fit(batches: Sequence[tuple[Words, np.ndarray]], is_toxic: np.ndarray) -> T
 
 
 def _aggregates(words: Words, inside: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the logarithms of its expected toxic words and its hundreds of words."""
+    """Per text: 1, and the logarithms of its soft count of toxic words and hundreds of words."""
     texts = len(words.text_starts)
-    expected = np.bincount(words.owners, inside, texts)
+    # Squared, or the slight doubt about every word would add up to a verdict in a very long text.
+    toxic = np.bincount(words.owners, inside**2, texts)
     lengths = np.bincount(words.owners, minlength=texts)
-    return np.stack([np.ones(texts), np.log(expected + 1e-3), np.log((lengths + 1) / 100)], axis=1)
+    return np.stack([np.ones(texts), np.log(toxic + 1e-3), np.log((lengths + 1) / 100)], axis=1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
