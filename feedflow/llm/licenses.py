@@ -169,9 +169,12 @@ def _examples(wordings: list[Sequence[str]], background: Sequence[str]) -> Itera
             yield number, " ".join([around, *kept])
     for text in chooser.choices(surroundings, k=8 * _EXAMPLES_PER_CLASS):
         yield 0, text
-    # Part of a notice is no notice: a word or two of one are examples of ordinary text.
+    # Part of a notice is no notice: one word of it, or several harmless ones in another order.
     for _ in range(4 * _EXAMPLES_PER_CLASS):
-        yield 0, chooser.choice(chooser.choice(chooser.choice(wordings)).split())
+        words = chooser.choice(chooser.choice(wordings)).split()
+        harmless = [word for word in words if not _LEGAL_WORDS.search(word.encode())]
+        yield 0, chooser.choice(words)
+        yield 0, " ".join(chooser.sample(harmless, min(len(harmless), chooser.randint(2, 8))))
 
 
 def _logistic_regression(inputs: np.ndarray, targets: np.ndarray, l2: float = 1e-4) -> np.ndarray:
