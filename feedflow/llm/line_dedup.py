@@ -98,10 +98,10 @@ class LineIndex:
         """
         session_of(docs)
         text, dropped = column(text_col), unique_name("dropped")
-        lines = docs.select(
-            row_key(id_col, text_col).alias("key"),
-            F.posexplode(_line_digests(text)).alias("position", "line"),
-        )
+        # In one step with the explosion, every line would carry its whole text to make the key.
+        key = row_key(id_col, text_col)
+        keyed = docs.select(key.alias("key"), _line_digests(text).alias("all"))
+        lines = keyed.select("key", F.posexplode_outer("all").alias("position", "line"))
         suspects = lines.where("line IS NOT NULL")
         if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= broadcast_bytes:
             suspects = suspects.where(self._probe()("line", self._shard()))
@@ -121,7 +121,7 @@ class LineIndex:
             "n_lines": F.size(parts).cast("bigint"),
             "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
         }
-        marked = with_results(docs, row_key(id_col, text_col), positions)
+        marked = with_results(docs, key, positions)
         return marked.withColumns(results).drop(dropped)
 
     def _shard(self) -> Column:
