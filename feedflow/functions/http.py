@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedflow.functions.strict_json import parse_strict
+from feedflow.functions.strict_json import is_json
 
 FAILED_OUTCOMES = ("no_answer", "http_error", "not_json")
 
@@ -37,7 +37,7 @@ def poll_outcome(usable: str = "ok") -> Column:
     return (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(~is_answered(), "http_error")
-        .when(parse_strict(F.col("payload")).isNull(), "not_json")
+        .when(~is_json(F.col("payload")), "not_json")
         .otherwise(usable)
     )
 

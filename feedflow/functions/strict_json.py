@@ -2,11 +2,14 @@
 
 ``from_json`` forgives too much to validate a feed: it ignores text after the value and reads any
 number or object into a string field.
+
+Spark's parser refuses some valid JSON: a depth or a number's length of about 1,000, and values of
+many megabytes. Where validity matters, the texts that it refuses get a second look in Python.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from functools import lru_cache
 
 import pyarrow as pa
@@ -14,23 +17,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
+from feedflow.functions import deep_json
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Matches the null members of compact JSON. The last branch steps over every other string, so
 # that look-alikes inside strings stay.
 _NULL_MEMBERS = rf"(?:,{_STRING}:null)|(?<=\{{)(?:{_STRING}:null,?)++|({_STRING})"
 
+# A string that no text can be expected to hold.
+_MARK = uuid.uuid4().hex
+
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
 def parse_strict(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null."""
+    """The variant of a text that is exactly one JSON value within Spark's limits, else null."""
+    # The variant parser stops after the first value. If nothing follows that value, the mark is
+    # the second element of this list.
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
+    return F.when(F.get_json_object(marked, "$[1]") == _MARK, F.try_parse_json(text))
+
+
+def _is_valid(text: str) -> bool:
+    try:
+        deep_json.load(text)
+    except ValueError:
+        return False
+    return True
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, of whatever size. False for null."""
 
-    def elements(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
+    @F.arrow_udf("boolean")
+    def second_look(refused: pa.Array) -> pa.Array:
+        return pa.array([own is None or _is_valid(own) for own in refused.to_pylist()], pa.bool_())
 
-    # The variant parser stops after the first value. Inside brackets, anything after that value
-    # breaks the array or changes one of the two lengths.
-    return F.when((elements("]") == 1) & (elements(",0]") == 2), F.try_parse_json(text))
+    return second_look(F.when(parse_strict(text).isNull(), F.coalesce(text, F.lit(""))))
 
 
 def is_blank(text: Column) -> Column:
@@ -111,10 +134,6 @@ def canonical_text(document: Column) -> Column:
     return F.regexp_replace(F.to_json(document), _NULL_MEMBERS, "$1")
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _encodable(text: str) -> str:
     """Escape halves of surrogate pairs, which JSON can name but UTF-8 cannot hold."""
     return text.encode("utf-8", "backslashreplace").decode("utf-8")
@@ -122,9 +141,8 @@ def _encodable(text: str) -> str:
 
 def _indent(text: str) -> str | None:
     try:
-        value = json.loads(text, parse_constant=_refuse_constant)
-        return _encodable(json.dumps(value, indent=2, ensure_ascii=False))
-    except (ValueError, RecursionError):
+        return _encodable(deep_json.indent(deep_json.load(text)))
+    except ValueError:
         return None
 
 
@@ -144,8 +162,8 @@ def indented(text: Column) -> Column:
 
 def _typed_paths(text: str) -> list[dict[str, str]] | None:
     try:
-        pending = [("$", json.loads(text, parse_constant=_refuse_constant, parse_int=float))]
-    except (ValueError, RecursionError):
+        pending = [("$", deep_json.load(text))]
+    except ValueError:
         return None
     found = set()
     while pending:

@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from feedflow.storage import files
-
-# Below the first size a shuffle costs more than it saves. The second is Spark's least file split.
-_WORTH_SPREADING = 512 << 10
-_SPLIT_BYTES = 4 << 20
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
@@ -25,21 +18,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_parsed_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like :func:`with_column_once`, and use every core for it even if the input is small.
-
-    Feed text compresses so well that one file split can hold minutes of parsing. An input of fewer
-    files than cores is therefore dealt out first; a large input is never shuffled for this.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not rows.isStreaming and files.count_input_files(rows) < cores:
-        size = sum(files.size_in_bytes(spark, unquote(path)) for path in rows.inputFiles())
-        if _WORTH_SPREADING < size < cores * _SPLIT_BYTES:
-            rows = rows.repartition(cores)
-    return with_column_once(rows, name, value)
-
-
 def drop_fields(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Drop columns and nested fields, such as ``source`` or ``body.source``.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.http import is_answered
-from feedflow.functions.strict_json import fits, is_blank, opens_object, parse_strict
-from feedflow.operators.columns import with_column_once, with_parsed_column
+from feedflow.functions.strict_json import fits, is_blank, is_json, opens_object, parse_strict
+from feedflow.operators.columns import with_column_once
 from feedflow.schemas import CALENDAR_PAYLOAD, NEWS_PAYLOAD
 
 
@@ -21,7 +21,8 @@ class Feed:
     """How the payloads of one API are read.
 
     ``shape`` is the declared schema; without one, any JSON object is taken whole. ``ignored`` names
-    declared fields that curation drops before it compares envelopes (see ``drop_fields``).
+    the fields that curation drops before it compares envelopes. Nested ones need a declared shape
+    (see ``drop_fields``).
     """
 
     api_name: str
@@ -31,8 +32,8 @@ class Feed:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[\w.-]+", self.api_name):
             raise ValueError(f"An API name must be usable as a folder name: {self.api_name!r}")
-        if self.ignored and self.shape is None:
-            raise ValueError("Only the fields of a declared shape can be ignored.")
+        if self.shape is None and any("." in name for name in self.ignored):
+            raise ValueError("Nested fields can be ignored only in a declared shape.")
 
     @property
     def schema(self) -> StructType:
@@ -59,10 +60,24 @@ def check_payloads(responses: DataFrame, misfit: Column) -> DataFrame:
         .when(~opens_object(payload), "not_object")
         .when(misfit, "wrong_shape")
     )
-    parsed = with_parsed_column(responses, "document", parse_strict(payload))
+    parsed = with_column_once(responses, "document", parse_strict(payload))
     return with_column_once(parsed, "reason", reason)
 
 
+def with_true_reason(unreadable: DataFrame) -> DataFrame:
+    """Tell valid JSON that Spark cannot hold, ``too_large``, from what is really invalid."""
+    reason, payload = F.col("reason"), F.col("payload")
+    is_valid = is_json(F.when(reason == "invalid_json", payload))
+    why = F.when(opens_object(payload), "too_large").otherwise("not_object")
+    return unreadable.withColumn("reason", F.when(is_valid, why).otherwise(reason))
+
+
+def without_members(document: Column, names: Sequence[str]) -> Column:
+    """A parsed object without these top-level members; null if it is no object."""
+    members = document.try_cast("map<string, variant>")
+    return F.to_variant_object(F.map_filter(members, lambda name, _: ~name.isin(list(names))))
+
+
 def misfits(feed: Feed) -> Column:
     """Whether ``document`` contradicts the feed's declared shape."""
     return ~fits("document", feed.schema) if feed.shape else F.lit(False)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions.strict_json import parse_strict, strings_of
 from feedflow.functions.times import read_instant
-from feedflow.operators.columns import with_parsed_column
+from feedflow.operators.columns import with_column_once
 from feedflow.operators.pick import first_by
 from feedflow.schemas import POST_LINE
 
@@ -18,13 +18,24 @@ ARRIVAL_ORDER = ("received_at", "line_id")
 def read_post_files(
     spark: SparkSession, folder: str, stream_id: int = 0, streaming: bool = False
 ) -> DataFrame:
-    """Files captured from one connection, as post lines. Equal lines of a file are copies."""
-    lines = (spark.readStream if streaming else spark.read).text(folder)
+    """Files captured from one connection, as post lines, each known by its file and its position.
+
+    One task reads a file whole, so the capture should start a new file every so often.
+    """
+    captured = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
+    unterminated = F.regexp_replace("value", r"\r?\n\z", "")
+    lines = captured.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.posexplode(F.split(unterminated, r"\r?\n")).alias("position", "raw_line"),
+    )
+    # Ids rise within a file, so of two lines with one post, the earlier one arrived first.
+    first_id = F.shiftright(F.xxhash64("file"), 1)
     return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        (first_id + F.col("position")).alias("line_id"),
         F.lit(stream_id).cast("bigint").alias("stream_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("raw_line"),
+        "received_at",
+        "raw_line",
     )
 
 
@@ -35,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = strings_of(parse_strict(F.col("raw_line")), StructType.fromDDL(POST_LINE))
     post = F.col("_post")
-    return with_parsed_column(lines, "_post", fields["data"]).select(
+    return with_column_once(lines, "_post", fields["data"]).select(
         *lines.columns,
         F.when(post["text"].isNotNull(), post["id"]).alias("post_id"),
         post["text"].alias("text"),

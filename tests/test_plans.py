@@ -47,13 +47,15 @@ def test_top_lists_are_cut_before_the_shuffle(table):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(rows))
 
 
-def test_each_text_is_parsed_once(table):
+def test_each_text_is_validated_once_and_parsed_once(table):
     for rows in (
         coins.post_mentions(table("post_lines")),
         publish.polled_event_messages(table("feed_responses")),
         polls.key_collisions(table("feed_responses")),
     ):
-        assert plan_of(rows).count("parseJson") == 1
+        plan = plan_of(rows)
+        assert plan.count("parseJson") == plan.count("get_json_object") == 1
+        assert "json_array_length" not in plan and "RoundRobin" not in plan
 
 
 def test_the_fan_out_is_an_equi_join_that_broadcasts_only_its_limited_grid(table):
