@@ -1,4 +1,4 @@
-"""Filling in the labels that the feeds leave out, with naive Bayes over telling words.
+"""Filling in the labels that the feeds leave out, with naive Bayes over all words.
 
 Every fifth id is held out of training, so that each run shows its own accuracy on rows that the
 model has not seen. The model only counts words, so the same input gives the same predictions.
@@ -6,22 +6,15 @@ model has not seen. The model only counts words, so the same input gives the sam
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.text import clean_symbols, words
 from feedflow.sources.sightings import latest_articles, latest_events
-from feedflow.storage.scratch import materialize
+from feedflow.storage.scratch import materialize, materialize_measured
 
-# These bound the model, which every task holds, to one number per word and label.
-_MOST_LABELS = 64
-_MOST_WORDS = 1024
-_FEWEST_WORDS = 32
+# Evidence is summed in whole units, so the order of the additions cannot change a prediction.
+_UNITS = 10**9
 
 
 def is_held_out(identity: str) -> Column:
@@ -29,52 +22,71 @@ def is_held_out(identity: str) -> Column:
     return F.col(identity) % 5 == 0
 
 
-def _telling_words(training: DataFrame, label: str, sizes: dict[str, int]) -> list[str]:
-    """The words whose spread over the labels is least likely to be chance (chi-squared)."""
-    counts = (
-        training.select(label, F.explode("tokens").alias("word"))
-        .groupBy("word")
-        .agg(F.array(*[F.count_if(F.col(label) == name) for name in sizes]).alias("by_label"))
-        .withColumn("rows", F.aggregate("by_label", F.lit(0.0), lambda a, b: a + b))
-    )
-    expected = [F.col("rows") * (size / sum(sizes.values())) for size in sizes.values()]
-    surprise = sum((F.col("by_label")[n] - rows) ** 2 / rows for n, rows in enumerate(expected))
-    ranked = counts.select("word", surprise.alias("surprise")).orderBy(F.desc("surprise"), "word")
-    best = ranked.limit(_MOST_WORDS).collect()
-    freedom = len(sizes) - 1
-    significant = sum(row.surprise > freedom + 4 * math.sqrt(2 * freedom) for row in best)
-    return [row.word for row in best[: max(significant, _FEWEST_WORDS)]]
+def _word_evidence(training: DataFrame, priors: DataFrame, labels: int) -> DataFrame:
+    """(word, evidence): for each label that the word was seen with, the log odds that it adds.
+
+    Every word counts, weighted by how unlikely its spread over the labels is to be chance.
+    """
+    counts = training.select("label", F.explode("tokens").alias("word")).groupBy("word", "label")
+    counts = counts.count().join(priors, "label")
+    seen = F.sort_array(F.collect_list(F.struct("label", "count", "prior"))).alias("seen")
+    per_word = counts.groupBy("word").agg(seen, F.sum("count").alias("rows"))
+
+    rows, freedom = F.col("rows"), max(labels - 1, 1)
+    squares = F.aggregate("seen", F.lit(0.0), lambda a, b: a + b["count"] ** 2 / b["prior"])
+    by_chance = freedom + 3 * (2 * freedom) ** 0.5
+    chi_squared = squares / rows - rows
+    trusted = per_word.withColumn("trust", 1 / (1 + F.exp((by_chance - chi_squared) / 2)))
+
+    def evidence(own: Column) -> Column:
+        log_odds = F.col("trust") * F.log1p(own["count"] / (labels * own["prior"]))
+        return F.struct(own["label"].alias("label"), F.ceil(log_odds * _UNITS).alias("units"))
+
+    return trusted.select("word", F.transform("seen", evidence).alias("evidence"))
 
 
 def fill_labels(rows: DataFrame, identity: str, label: str, tokens: Column) -> DataFrame:
     """Train on the labelled rows that are not held out; give the others a label and a confidence.
 
-    Both are null if there is nothing to train on.
+    Both are null if there is nothing to train on. The model is a table of (word, label) counts, so
+    it takes any number of words and labels.
     """
     rows = materialize(rows.select(identity, label, F.array_distinct(tokens).alias("tokens")))
     trains = F.col(label).isNotNull() & ~is_held_out(identity)
-    training = rows.where(trains)
-    sizes = dict(sorted(training.groupBy(label).count().limit(_MOST_LABELS + 1).collect()))
-    if len(sizes) > _MOST_LABELS:
-        raise ValueError(f"{label} has more than {_MOST_LABELS} values, too many for a label.")
-    if not sizes:
+    training = rows.where(trains).select(F.col(label).alias("label"), "tokens")
+    sizes, totals = materialize_measured(
+        training.groupBy("label").count(),
+        labels=F.count("*"),
+        examples=F.sum("count"),
+        commonest=F.max_by("label", F.struct("count", "label")),
+    )
+    if not totals["labels"]:
         predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
         return rows.select(
             identity, label, predicted.alias("predicted"), confidence.alias("confidence")
         )
 
-    # Without any word, a placeholder leaves the model with the labels' frequencies alone.
-    vocabulary = _telling_words(training, label, sizes) or [""]
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(rows)
-    names = F.lit(list(sizes))
-    target = (F.array_position(names, F.col(label)) - 1).alias("label")
-    model = NaiveBayes().fit(vectors.where(trains).select("features", target))
-    return model.transform(vectors.where(~trains)).select(
-        identity,
-        label,
-        F.get(names, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    priors = sizes.select("label", (F.col("count") / totals["examples"]).alias("prior"))
+    model = materialize(_word_evidence(training, priors, totals["labels"]))
+    asked = rows.where(~trains).select(F.struct(identity, label).alias("row"), "tokens")
+    found = asked.select("row", F.explode("tokens").alias("word")).join(model, "word")
+    # Of the labels that none of a row's words speak for, only the commonest can win.
+    fallback = asked.select("row", F.lit(totals["commonest"]), F.lit(0))
+    summed = found.select("row", F.inline("evidence")).union(fallback).groupBy("row", "label")
+    summed = summed.agg(F.sum("units").alias("units")).join(priors, "label")
+    score = (F.log("prior") + F.col("units") / _UNITS).alias("score")
+    options = F.sort_array(F.collect_list(F.struct(score, "label", "prior")), asc=False)
+
+    best = F.col("options")[0]
+    # The labels without evidence share what the listed ones leave of the prior.
+    total = F.aggregate(
+        "options",
+        F.exp(-best["score"]),
+        lambda a, b: a + F.exp(b["score"] - best["score"]) - b["prior"] * F.exp(-best["score"]),
     )
+    confidence = F.least(1 / total, F.lit(1.0)).alias("confidence")
+    ranked = summed.groupBy("row").agg(options.alias("options"))
+    return ranked.select("row.*", best["label"].alias("predicted"), confidence)
 
 
 def event_categories(snapshots: DataFrame) -> DataFrame:

@@ -1,59 +1,67 @@
-"""The themes that run through the news, found by k-means over TF-IDF vectors."""
+"""The themes that run through the news, found by k-means over hashed TF-IDF vectors."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.text import words
+from feedflow.operators.pick import top_per_group
 from feedflow.sources.sightings import latest_articles
-from feedflow.storage.scratch import materialize, materialize_measured
+from feedflow.storage.scratch import materialize
 
-# Bounds the model, which every task holds, to this many numbers for each theme.
-_VOCABULARY = 1 << 16
-# Rarer words cannot mark a theme, and commoner ones belong to all of them.
-_WORD_SHARES = (0.004, 0.1)
 _LEADING_WORDS = 8
 
 
-def news_themes(snapshots: DataFrame, themes: int = 12, seed: int = 7) -> DataFrame:
+def news_themes(
+    snapshots: DataFrame, themes: int = 12, seed: int = 7, dimensions: int = 1 << 16
+) -> DataFrame:
     """One row per article: its ``theme_id`` and the words that set the theme apart.
 
-    Both are null for an article without any telling word.
+    All words count, hashed into ``dimensions``. An article that nothing tells from the others, as
+    one without words, joins the largest theme.
     """
-    articles = latest_articles(snapshots, "title", "text").select(
-        "article_id", F.array_distinct(words(F.concat_ws(" ", "title", "text"))).alias("words")
-    )
-    articles, counted = materialize_measured(articles, articles=F.count("*"))
-    unassigned = articles.select(
-        "article_id",
-        F.lit(None).cast("int").alias("theme_id"),
-        F.lit(None).cast("array<string>").alias("leading_words"),
-    )
-    rarest, commonest = (max(2.0, share * counted["articles"]) for share in _WORD_SHARES)
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=_VOCABULARY, minDF=rarest, maxDF=commonest
-    ).fit(articles)
-    known_words = vocabulary.vocabulary
-    if not known_words:
-        return unassigned
-
-    counts = vocabulary.transform(articles)
+    distinct_words = F.array_distinct(words(F.concat_ws(" ", "title", "text")))
+    articles = latest_articles(snapshots, "title", "text")
+    articles = materialize(articles.select("article_id", distinct_words.alias("words")))
+    themed = materialize(_assign(articles, themes, seed, dimensions))
+    named = themed.join(materialize(_leading_words(themed)), "theme_id", "left")
+    leading = F.coalesce("leading_words", F.array()).alias("leading_words")
+    return named.select("article_id", "theme_id", leading)
+
+
+def _assign(articles: DataFrame, themes: int, seed: int, dimensions: int) -> DataFrame:
+    if articles.isEmpty():
+        return articles.withColumn("theme_id", F.lit(0))
+    counts = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts")
+    counts = counts.transform(articles)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    is_telling = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    vectors = materialize(vectors.select("article_id", "features")).where(is_telling)
-    model = KMeans(k=themes, seed=seed, maxIter=20, distanceMeasure="cosine").fit(vectors)
-
-    centres = np.array(model.clusterCenters())
-    distinctive = np.argsort(centres.mean(axis=0) - centres, axis=1)[:, :_LEADING_WORDS]
-    leading = F.lit([[known_words[index] for index in theme] for theme in distinctive])
-    assigned = model.transform(vectors).select(
-        "article_id", F.col("prediction").alias("theme_id"), F.get(leading, "prediction")
-    )
-    return assigned.toDF(*unassigned.columns).unionByName(
-        unassigned.join(vectors, "article_id", "left_anti")
+    is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight != 0)
+    vectors = materialize(vectors.select(*articles.columns, "features", is_telling.alias("tells")))
+    telling = vectors.where("tells")
+    if telling.isEmpty():
+        return articles.withColumn("theme_id", F.lit(0))
+
+    model = KMeans(k=themes, seed=seed, maxIter=20, distanceMeasure="cosine").fit(telling)
+    sizes = model.summary.clusterSizes
+    assigned = model.transform(telling).selectExpr(*articles.columns, "prediction AS theme_id")
+    rest = vectors.where("NOT tells").select(*articles.columns, F.lit(sizes.index(max(sizes))))
+    return assigned.union(rest)
+
+
+def _leading_words(themed: DataFrame) -> DataFrame:
+    """Per theme, the words whose share of its articles most exceeds their share of all."""
+    sizes = dict(themed.groupBy("theme_id").count().collect())
+    size = F.get(F.lit([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)]), "theme_id")
+    uses = themed.select("theme_id", F.explode("words").alias("word")).groupBy("word", "theme_id")
+    per_word = uses.count().groupBy("word").agg(
+        F.sum("count").alias("overall"), F.collect_list(F.struct("theme_id", "count")).alias("own")
     )
+    lead = F.col("count") / size - F.col("overall") / max(sum(sizes.values()), 1)
+    scored = per_word.select("word", "overall", F.inline("own")).withColumn("lead", lead)
+    top = top_per_group(scored, ["theme_id"], [F.desc("lead"), "word"], _LEADING_WORDS)
+    ordered = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return top.groupBy("theme_id").agg(ordered.alias("leading_words"))

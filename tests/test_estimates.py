@@ -131,6 +131,14 @@ def test_a_classifier_with_no_training_row_or_one_without_words(spark, label, ex
     assert (row.predicted, row.confidence) == expected
 
 
+def test_every_one_of_many_labels_and_words_counts(spark):
+    # Each of 200 labels has ten words of its own, and each row shows one of them.
+    rows = [(n, f"label{n // 100}", [f"word{n // 10}"]) for n in range(20_000)]
+    rows = frame(spark, "id int, label_text string, words array<string>", rows)
+    filled = fill_labels(rows, "id", "label_text", F.col("words")).collect()
+    assert len(filled) == 4000 and all(row.predicted == row.label_text for row in filled)
+
+
 def test_loss_risk_covers_the_held_out_members(run):
     found, names = run.result("predict_subscriber_loss"), ("bot_id", "chat_id", "lost")
     held_out = [row for row in run.relation("members_a_week_ago") if row["chat_id"] % 5 == 0]
@@ -191,13 +199,20 @@ def test_planted_themes_are_recovered(spark):
     articles = [{"id": n, "text": text(n % 4)} for n in range(800)] + [{"id": 800}]
     snapshot = dict(snapshot_id=1, fetched_at=at(), processed_time=at(), articles=articles)
     found = rows_of(news_themes(frame(spark, "news_snapshots", [snapshot]), themes=4))
-    assert keyed(found, "article_id")[800,]["theme_id"] is None and len(found) == 801
+    assert len(found) == 801 and all(row["theme_id"] is not None for row in found)
 
     planted = defaultdict(Counter)
     for row in found:
-        if row["theme_id"] is not None:
+        if row["article_id"] < 800:
             planted[tuple(row["leading_words"])][row["article_id"] % 4] += 1
     assert len(planted) == 4
     for words, counts in planted.items():
         [(theme, count)] = counts.most_common(1)
         assert count >= 190 and all(word.startswith(f"theme{theme}") for word in words)
+
+
+def test_identical_articles_share_a_theme(spark):
+    articles = [{"id": n, "text": "the same words"} for n in range(2)]
+    snapshot = dict(snapshot_id=1, fetched_at=at(), processed_time=at(), articles=articles)
+    found = news_themes(frame(spark, "news_snapshots", [snapshot])).collect()
+    assert [row.theme_id for row in found] == [0, 0]
