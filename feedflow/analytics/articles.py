@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedflow.functions.text import fingerprint
 from feedflow.operators.graphs import connected_components
 from feedflow.operators.joins import attach
-from feedflow.operators.pick import top_per_group
+from feedflow.operators.pick import first_by, top_per_group
 from feedflow.sources.sightings import latest_articles
 from feedflow.storage.scratch import materialize
 
@@ -63,3 +63,13 @@ def stories(snapshots: DataFrame) -> DataFrame:
     return attach(placed, sizes, ["story_id"], "inner").select(
         "article_id", "story_id", "story_articles", "story_publishers"
     )
+
+
+def first_of_stories(snapshots: DataFrame) -> DataFrame:
+    """The ``article_id`` that each story was first published under. Undated articles come last."""
+    dated = story_ids(snapshots).join(latest_articles(snapshots, "published_on"), "article_id")
+    ranked = dated.select(
+        "story_id", F.col("published_on").isNull().alias("undated"), "published_on", "article_id"
+    )
+    firsts = first_by(ranked, ["story_id"], ["undated", "published_on", "article_id"])
+    return firsts.select("article_id")

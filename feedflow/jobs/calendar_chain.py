@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.jobs.curate import curate
+from feedflow.functions.http import is_answered
+from feedflow.jobs.curate import curate, curate_undeclared
 from feedflow.jobs.ingest import ingest
-from feedflow.jobs.publish import PublishedLog, event_messages
+from feedflow.jobs.publish import PublishedLog, event_messages, publish_summaries
 from feedflow.schemas import SUMMARY_TOPIC
-from feedflow.sinks.topics import FolderTopic
+from feedflow.sinks.topics import FolderTopic, Topic
 from feedflow.sources.envelopes import CALENDAR
+from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.topics import as_topic_records, package, render
 from feedflow.storage.tables import Table
 
@@ -38,3 +40,14 @@ def calendar_to_chat(responses: DataFrame, folder: str) -> Table:
             messages = package(render(records)).withColumn("content", F.coalesce("html", "text"))
             ready.append(messages, label)
     return ready
+
+
+def publish_undeclared(responses: DataFrame, folder: str, topic: Topic) -> None:
+    """Land and curate every API without a schema, and publish the events of the stored lake.
+
+    Whatever its API is called, each element of a top-level list named ``body`` is an event.
+    """
+    spark = responses.sparkSession
+    ingest(responses.where(is_answered()), f"{folder}/landing")
+    curate_undeclared(read_landing(spark, f"{folder}/landing", RAW), f"{folder}/processed")
+    publish_summaries(spark, f"{folder}/processed", topic)

@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,25 +18,30 @@ from feedflow.functions.http import is_answered
 from feedflow.functions.strict_json import canonical_text
 from feedflow.functions.text import fingerprint
 from feedflow.functions.times import as_utc, hour_path, lookback_hour
-from feedflow.operators.columns import drop_fields
+from feedflow.operators.columns import drop_fields, with_column_once
+from feedflow.sources import archive
 from feedflow.sources.envelopes import (
     DECLARED_FEEDS,
+    NEWS,
     Feed,
     check_payloads,
     misfits,
     misfits_own_feed,
     typed_fields,
+    with_true_reason,
+    without_members,
 )
 from feedflow.sources.landing import RAW, read_landing
 from feedflow.storage import files, hours
 from feedflow.storage.scratch import materialize_measured
-from feedflow.storage.tables import HourlyTable, Table
+from feedflow.storage.tables import Commit, HourlyTable, Table
 
 LOOKBACK = timedelta(minutes=2)
 
 _PLACE = ["endpoint", "hour_path"]
 _ORIGIN = "endpoint string, hour_path string, first_response_id bigint"
 _WHOLE_DOCUMENT = "document_key binary, document variant"
+_EARLIEST = ("first_response_id", "first_fetched_at")
 
 # The inferred type names that DDL spells differently. The pattern steps over field names.
 _DDL_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING"}
@@ -62,49 +67,86 @@ def set_aside_table(spark: SparkSession, processed: str, feed: Feed) -> Table:
     return Table(spark, folder, f"{_ORIGIN}, reason string, payload string")
 
 
+def undeclared_table(spark: SparkSession, processed: str) -> HourlyTable:
+    """The whole envelopes of any number of APIs, whatever their names, in folders by API."""
+    schema = (
+        f"api_name string, {_ORIGIN}, first_fetched_at timestamp, copies bigint, "
+        f"{_WHOLE_DOCUMENT}, processed_time timestamp"
+    )
+    return HourlyTable(spark, f"{processed}/undeclared", schema, above=["api_name", "endpoint"])
+
+
+def undeclared_set_aside_table(spark: SparkSession, processed: str) -> Table:
+    """The payloads that :func:`curate_undeclared` could not read, with the reason."""
+    schema = f"api_name string, {_ORIGIN}, reason string, payload string"
+    return Table(spark, f"{processed}/_set_aside/undeclared", schema)
+
+
 def _collapse(rows: DataFrame) -> DataFrame:
     """Merge the rows that agree in everything but their responses."""
-    totals = [
-        F.min("first_response_id").alias("first_response_id"),
-        F.sum("copies").alias("copies"),
-    ]
+    totals = [F.min(name).alias(name) for name in _EARLIEST if name in rows.columns]
+    totals.append(F.sum("copies").alias("copies"))
     if "document" in rows.columns:
         totals.append(F.min_by("document", "first_response_id").alias("document"))
-    identity = rows.drop("first_response_id", "copies", "document").columns
+    identity = rows.drop(*_EARLIEST, "copies", "document").columns
     return rows.groupBy(*identity).agg(*totals)
 
 
-def _distinct_envelopes(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The envelopes of each endpoint and hour, and the payloads that have a ``reason`` instead."""
+def _checked_texts(raw: DataFrame, misfit: Column, *more: Column | str) -> DataFrame:
+    """The distinct payloads of each endpoint and hour, parsed. Only unreadable ones keep a text."""
+    first = F.col("response_id").alias("first_response_id")
     # Most polls repeat the last one letter for letter, and those are parsed only once.
-    texts = _collapse(
-        raw.select(
-            *_PLACE,
-            "payload",
-            F.col("response_id").alias("first_response_id"),
-            F.lit(1).alias("copies"),
-        )
-    )
-    unreadable = F.col("reason").isNotNull()
-    checked = check_payloads(texts, misfits(feed))
-    checked = checked.withColumn("payload", F.when(unreadable, F.col("payload")))
-    if feed.shape is None:
-        key = fingerprint(canonical_text(F.col("document")))
-        return _collapse(checked.withColumn("document_key", key))
-    return _collapse(drop_fields(typed_fields(checked, feed), feed.ignored))
+    texts = _collapse(raw.select(*more, *_PLACE, "payload", first, F.lit(1).alias("copies")))
+    checked = check_payloads(texts, misfit)
+    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
-def _read_and_set_aside(raw: DataFrame, feed: Feed, processed: str, label: str = "") -> DataFrame:
-    found, counts = materialize_measured(
-        _distinct_envelopes(raw, feed), unreadable=F.count("reason")
-    )
+def _whole_envelopes(checked: DataFrame, ignored: Sequence[str], where: Column) -> DataFrame:
+    """Collapse equal documents, after dropping the ``ignored`` members from some."""
+    document = F.col("document")
+    if ignored:
+        trimmed = F.when(where, without_members(document, ignored)).otherwise(document)
+        checked = with_column_once(checked, "document", trimmed)
+    return _collapse(checked.withColumn("document_key", fingerprint(canonical_text(document))))
+
+
+def _set_aside(envelopes: DataFrame, table: Table, label: str = "") -> DataFrame:
+    """Keep the unreadable payloads in ``table``, and return the envelopes."""
+    found, counts = materialize_measured(envelopes, unreadable=F.count("reason"))
     if counts["unreadable"]:
-        set_aside = set_aside_table(raw.sparkSession, processed, feed)
-        unreadable = found.where(F.col("reason").isNotNull())
-        set_aside.append_unseen(unreadable, ["first_response_id"], label=label)
+        unreadable = found.where(F.col("reason").isNotNull()).select(*table.schema.names)
+        table.append_unseen(with_true_reason(unreadable), ["first_response_id"], label=label)
     return found.where(F.col("reason").isNull()).drop("reason", "payload")
 
 
+def _read_and_set_aside(raw: DataFrame, feed: Feed, processed: str, label: str = "") -> DataFrame:
+    checked = _checked_texts(raw, misfits(feed))
+    if feed.shape is None:
+        envelopes = _whole_envelopes(checked, feed.ignored, F.lit(True))
+    else:
+        envelopes = _collapse(drop_fields(typed_fields(checked, feed), feed.ignored))
+    return _set_aside(envelopes, set_aside_table(raw.sparkSession, processed, feed), label)
+
+
+def _store(
+    envelopes: DataFrame,
+    table: HourlyTable,
+    clock: datetime | None,
+    append: bool,
+    hour_paths: Sequence[str] | None = None,
+) -> Commit:
+    """Append the envelopes, or let them replace the hours in which they differ from the stored."""
+    stamp = F.lit(as_utc(clock))
+    if append:
+        return table.append(envelopes.withColumn("processed_time", stamp))
+    if table.commits():
+        place = [*table.above, "hour_path"]
+        state = [*place, "first_response_id", "copies"]
+        differences = envelopes.join(table.read(hour_paths), state, "left_anti")
+        envelopes = envelopes.join(differences.select(*place).distinct(), place, "left_semi")
+    return table.replace(envelopes.withColumn("processed_time", stamp))
+
+
 def curate(
     spark: SparkSession,
     feed: Feed,
@@ -112,20 +154,16 @@ def curate(
     processed: str,
     hour_paths: Sequence[str] | None = None,
     clock: datetime | None = None,
+    append: bool = False,
 ) -> HourlyTable:
     """Bring a feed's processed table up to date with its raw JSON, for all or some hours.
 
-    Only the hours whose content changed are written, so running again adds no rows. Missing input
-    is no error.
+    Only the hours whose content changed are written, so running again adds no rows. With
+    ``append``, stored rows stay and every run adds its own. Missing input is no error.
     """
     table = processed_table(spark, processed, feed)
     raw = read_landing(spark, landing, RAW, feed.api_name, hour_paths)
-    current = _read_and_set_aside(raw, feed, processed)
-    if table.commits():
-        state = [*_PLACE, "first_response_id", "copies"]
-        differences = current.join(table.read(hour_paths), state, "left_anti")
-        current = current.join(differences.select(*_PLACE).distinct(), _PLACE, "left_semi")
-    table.replace(current.withColumn("processed_time", F.lit(as_utc(clock))))
+    _store(_read_and_set_aside(raw, feed, processed), table, clock, append, hour_paths)
     return table
 
 
@@ -137,12 +175,47 @@ def curate_lookback(
     clock: datetime,
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
-    """A scheduled run: curate only the hour that holds ``clock - lookback``, and return it.
+    """A scheduled run: append the envelopes of the hour of ``clock - lookback``, and return them.
 
     Looking back lets the first run of an hour pick up the last files of the hour before.
     """
     selected = [lookback_hour(clock, lookback)]
-    return curate(spark, feed, landing, processed, selected, clock).read(selected)
+    table = curate(spark, feed, landing, processed, selected, clock, append=True)
+    return table.read_commit(table.commits()[-1], selected)
+
+
+def curate_undeclared(
+    raw: DataFrame,
+    processed: str,
+    clock: datetime | None = None,
+    append: bool = False,
+    ignored: Sequence[str] = ("source",),
+    complete_apis: Sequence[str] = (NEWS.api_name,),
+) -> Commit:
+    """Curate the responses of all APIs in one job and without a schema, as :func:`curate` does.
+
+    The top-level members named in ``ignored`` are dropped, except from the ``complete_apis``.
+    """
+    spark = raw.sparkSession
+    first_fetched_at = F.col("fetched_at").alias("first_fetched_at")
+    checked = _checked_texts(raw, F.lit(False), "api_name", first_fetched_at)
+    found = _whole_envelopes(checked, ignored, ~F.col("api_name").isin(list(complete_apis)))
+    envelopes = _set_aside(found, undeclared_set_aside_table(spark, processed))
+    return _store(envelopes, undeclared_table(spark, processed), clock, append)
+
+
+def backfill(
+    spark: SparkSession,
+    root: str,
+    processed: str,
+    first_hour: str = archive.FIRST_HOUR,
+    last_hour: str = archive.LAST_HOUR,
+    clock: datetime | None = None,
+) -> Commit:
+    """Append the envelopes of a range of an archive's hours, without reading the other hours."""
+    objects = archive.read_payload_objects(spark, root, first_hour, last_hour)
+    raw = objects.withColumn("hour_path", hour_path("fetched_at"))
+    return curate_undeclared(raw, processed, clock, append=True)
 
 
 def merge_new_files(raw: DataFrame, feed: Feed, processed: str, label: str) -> None:
@@ -180,5 +253,5 @@ def quarantine(
     unreadable = checked.where(F.col("reason").isNotNull()).drop("document").distinct()
     schema = "response_id bigint, api_name string, hour_path string, reason string, payload string"
     table = Table(responses.sparkSession, folder, schema)
-    table.append_unseen(unreadable, ["response_id"])
+    table.append_unseen(with_true_reason(unreadable), ["response_id"])
     return table

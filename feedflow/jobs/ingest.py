@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.http import poll_outcome
 from feedflow.functions.times import hour_path, object_key
+from feedflow.operators.columns import with_column_once
 from feedflow.sources.http import Transport, fetch
 from feedflow.sources.landing import FOLDERS, RAW, REJECTED, TIME_FORMAT, read_landing
 from feedflow.storage import files, hours
@@ -47,13 +48,15 @@ def land(responses: DataFrame, outcome: Column, landing: str) -> None:
         "zone": F.when(is_landed, RAW).otherwise(REJECTED),
         "object_key": F.when(is_landed, object_key()),
     }
-    judged = fresh.withColumn("outcome", outcome).withColumns(placed)
+    judged = with_column_once(fresh, "outcome", outcome).withColumns(placed)
     hours.hourly_writer(judged, FOLDERS).json(landing, timestampFormat=TIME_FORMAT)
 
 
-def poll(requests: DataFrame, transport: Transport, landing: str) -> DataFrame:
+def poll(
+    requests: DataFrame, transport: Transport, landing: str, tasks: int | None = None
+) -> DataFrame:
     """Poll every feed once, land the answers and return them."""
-    responses = fetch(requests, transport).withColumn(
+    responses = fetch(requests, transport, tasks).withColumn(
         "response_id", F.coalesce("response_id", F.xxhash64("feed_id", "fetched_at"))
     )
     # A live answer cannot be fetched again, so it is stored before anything depends on it.

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.analytics import events
 from feedflow.jobs import catalog, publish
-from feedflow.jobs.calendar_chain import calendar_to_chat
+from feedflow.jobs.calendar_chain import calendar_to_chat, publish_undeclared
 from feedflow.models.labels import event_categories
 from feedflow.schemas import SUMMARY_TOPIC
 from feedflow.session import prepare
 from feedflow.sinks.topics import FolderTopic
-from feedflow.sources.tables import read_table, stream_table, table_path
+from feedflow.sources.tables import read_table, read_tables, stream_table, table_path
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import feeds as streams
 
@@ -36,6 +36,15 @@ def publish_flat_event_summaries(spark: SparkSession, data_dir: str) -> DataFram
     return _publish_table(spark, data_dir, "flat_events")
 
 
+def publish_undeclared_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all polled APIs without a schema, and publish the events of those that have any."""
+    known, others = read_tables(spark, data_dir, "feed_responses", "other_responses")
+    folder = new_folder(spark, "undeclared")
+    topic = FolderTopic(spark, SUMMARY_TOPIC, f"{folder}/topics")
+    publish_undeclared(known.unionByName(others, allowMissingColumns=True), folder, topic)
+    return topic.texts()
+
+
 def preview_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five summaries, in full, for a look before publishing."""
     return publish.preview(publish.event_messages(_snapshots(spark, data_dir)))

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.analytics import polls
 from feedflow.functions.http import is_answered, poll_outcome
 from feedflow.functions.strict_json import integer_at, string_at
-from feedflow.functions.times import from_micros, hour_path
+from feedflow.functions.times import as_utc, from_micros, hour_path
 from feedflow.jobs import compact, curate
 from feedflow.jobs.ingest import ingest
 from feedflow.sources import http
+from feedflow.sources.archive import write_payload_objects
 from feedflow.sources.envelopes import CALENDAR, DECLARED_FEEDS, NEWS, Feed, answers_of
 from feedflow.sources.lake import take_stock
-from feedflow.sources.landing import landed_apis, read_landing
+from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.tables import read_table, stream_table
 from feedflow.storage.hours import hourly_writer
 from feedflow.storage.scratch import new_folder
@@ -71,6 +70,29 @@ def curate_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive both feeds as single files, curate all hours, and then the newest hour again."""
+    responses = read_table(spark, data_dir, "feed_responses")
+    folder = new_folder(spark, "backfill")
+    declared = F.col("api_name").isin([feed.api_name for feed in DECLARED_FEEDS])
+    write_payload_objects(responses.where(declared), folder)
+
+    processed, clock = f"{folder}/processed", as_utc(None)
+    table = curate.undeclared_table(spark, processed)
+    curate.backfill(spark, folder, processed, clock=clock)
+    if newest := table.read().agg(F.max("hour_path")).first()[0]:
+        curate.backfill(spark, folder, processed, newest, newest)
+    return table.read().select(
+        F.when(F.col("processed_time") == clock, 1).otherwise(2).alias("run_no"),
+        "api_name",
+        "endpoint",
+        "first_fetched_at",
+        "hour_path",
+        F.col("copies").alias("files"),
+        "processed_time",
+    )
+
+
 def curate_unknown_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate every API as a feed that has just been added, with no declared schema.
 
@@ -80,11 +102,8 @@ def curate_unknown_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "curate")
     landing, processed = f"{folder}/landing", f"{folder}/processed"
     ingest(responses.where(is_answered()), landing)
-    stored = [
-        curate.curate(spark, feed, landing, processed).read().select(_with_api_name(feed), "*")
-        for feed in map(Feed, landed_apis(spark, landing) or [NEWS.api_name])
-    ]
-    return reduce(DataFrame.unionByName, stored).select(
+    curate.curate_undeclared(read_landing(spark, landing, RAW), processed, ignored=())
+    return curate.undeclared_table(spark, processed).read().select(
         "api_name",
         "endpoint",
         "hour_path",

@@ -34,7 +34,7 @@ def publish_news_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_story_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one message per story, from its first article, so that reprints stay silent."""
     snapshots = _snapshots(spark, data_dir)
-    originals = articles.story_ids(snapshots).where("article_id = story_id")
+    originals = articles.first_of_stories(snapshots)
     return _published(publish.article_messages(snapshots, only=originals))
 
 

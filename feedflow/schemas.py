@@ -31,6 +31,10 @@ TABLES = {
         "response_id bigint, feed_id bigint, api_name string, endpoint string, "
         "fetched_at timestamp, elapsed_ms int, http_status int, payload string, error_text string"
     ),
+    "other_responses": (
+        "response_id bigint, feed_id bigint, api_name string, endpoint string, "
+        "fetched_at timestamp, http_status int, payload string"
+    ),
     "calendar_snapshots": f"{_SNAPSHOT}, page bigint, body array<{EVENT}>",
     "news_snapshots": f"{_SNAPSHOT}, source string, articles array<{ARTICLE}>",
     "flat_events": (

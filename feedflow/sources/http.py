@@ -24,6 +24,7 @@ from feedflow.functions.http import request_url
 from feedflow.operators.joins import attach
 from feedflow.operators.pick import last_by
 from feedflow.schemas import TABLES
+from feedflow.session import shuffle_partitions
 
 
 class Answer(NamedTuple):
@@ -104,10 +105,13 @@ def _poll(request: dict, transport: Transport) -> dict:
     return {**request, **result, "fetched_at": fetched_at, "elapsed_ms": elapsed_ms}
 
 
-def fetch(requests: DataFrame, transport: Transport, threads: int = 8) -> DataFrame:
+def fetch(
+    requests: DataFrame, transport: Transport, tasks: int | None = None, threads: int = 8
+) -> DataFrame:
     """Send one GET per request row; gives the columns of a response and ``request_url``.
 
-    At most ``threads`` requests are open per partition, so repartition the requests to poll faster.
+    A request table is small in bytes however slow it is to poll, so it is dealt out by feed over
+    ``tasks``, by default as many as a shuffle has. Each keeps ``threads`` requests open at most.
     Every evaluation polls again, so store the result before using it twice.
     """
     schema = StructType.fromDDL(f"{TABLES['feed_responses']}, request_url string")
@@ -119,5 +123,6 @@ def fetch(requests: DataFrame, transport: Transport, threads: int = 8) -> DataFr
                 polls = pool.map(lambda request: _poll(request, transport), batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(polls), arrow_schema)
 
-    addressed = requests.withColumn("request_url", request_url(F.col("url"), F.col("params")))
+    dealt = requests.repartition(tasks or shuffle_partitions(requests.sparkSession), "feed_id")
+    addressed = dealt.withColumn("request_url", request_url(F.col("url"), F.col("params")))
     return addressed.mapInArrow(poll_all, schema)

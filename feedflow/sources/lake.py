@@ -1,11 +1,19 @@
-"""Reading processed Parquet from nested folders, whatever wrote them."""
+"""Reading processed Parquet from nested folders, whatever wrote them.
+
+Of the library's own tables only the current content is read: neither what an unfinished write left
+behind, nor what a later write has replaced. Any other file counts as it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.functions.strict_json import string_at
 from feedflow.storage import files
+from feedflow.storage.tables import current_folders
 
 FLAT_EVENT_COLUMNS = ("date_event", "title", "coins")
 
@@ -17,6 +25,7 @@ _EITHER_FEED = (
     "snapshot_id bigint, first_response_id bigint, processed_time timestamp, "
     "body array<struct<id bigint>>, articles array<struct<id bigint>>"
 )
+_IN_COMMIT = re.compile(r"(.*/commit=\d+)/[^/]+", re.DOTALL)
 # <feed>/…/yyyy/MM/dd/HH/…, where any folder may be written as name=value.
 _NAME = r"(?:\w+=)?"
 _FEED_AND_HOUR = (
@@ -24,27 +33,69 @@ _FEED_AND_HOUR = (
 )
 
 
-def read_processed_events(spark: SparkSession, root: str) -> DataFrame:
-    """All processed calendar rows below ``root``: envelopes if there is a ``body``, else events.
-
-    Only the fields that a summary needs are read. Files of other feeds contribute nothing.
-    """
+def _current_paths(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """What to read below ``root``: the current folders of tables, and all files outside tables."""
     if not files.has_data(spark, root):
+        return [], []
+    found = {path: _IN_COMMIT.fullmatch(path) for path in files.list_tree(spark, root)}
+    folders = sorted({match[1] for match in found.values() if match})
+    if not folders:
+        return [], [root] if found else []
+    plain = [files.literal(path) for path, match in found.items() if not match]
+    return [files.literal(folder) for folder in current_folders(spark, folders)], plain
+
+
+def _events_in(document: Column) -> Column:
+    """The ``body`` of an envelope that is stored whole. What is no JSON string counts as null."""
+
+    def announced(event: Column) -> Column:
+        return F.struct(
+            string_at(event, "$.date_event").alias("date_event"),
+            F.struct(string_at(event, "$.title.en").alias("en")).alias("title"),
+            F.array(F.struct(string_at(event, "$.coins[0].symbol").alias("symbol"))).alias("coins"),
+        )
+
+    return F.transform(F.try_variant_get(document, "$.body", "array<variant>"), announced)
+
+
+def _read_plain(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
         return files.no_rows(spark, _ENVELOPED)
     reader = spark.read.option("recursiveFileLookup", True)
-    found = reader.parquet(root)
+    found = reader.parquet(*paths)
     if "body" not in found.columns and not set(FLAT_EVENT_COLUMNS) <= set(found.columns):
         # The sampled file may belong to another feed.
-        found = reader.parquet(root, mergeSchema=True)
+        found = reader.parquet(*paths, mergeSchema=True)
     if "body" in found.columns:
-        return reader.schema(_ENVELOPED).parquet(root, mergeSchema=False)
+        return reader.schema(_ENVELOPED).parquet(*paths, mergeSchema=False)
     return found
 
 
+def read_processed_events(spark: SparkSession, root: str) -> DataFrame:
+    """All processed calendar rows below ``root``: envelopes if there is a ``body``, else events.
+
+    Feeds that were curated without a schema count too, under any API name. Only the fields that a
+    summary needs are read from the others. Files of other feeds contribute nothing.
+    """
+    committed, plain = _current_paths(spark, root)
+    others = _read_plain(spark, plain)
+    if not committed:
+        return others
+    reader = spark.read.schema(f"{_ENVELOPED}, document variant")
+    stored = reader.parquet(*committed, recursiveFileLookup=True)
+    enveloped = stored.select(F.coalesce("body", _events_in(F.col("document"))).alias("body"))
+    if "body" in others.columns:
+        return enveloped.union(others)
+    if not set(FLAT_EVENT_COLUMNS) <= set(others.columns):
+        return enveloped
+    flat = spark.read.schema(_ANNOUNCED).parquet(*plain)
+    return enveloped.union(flat.select(F.array(F.struct(*FLAT_EVENT_COLUMNS))))
+
+
 def take_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, snapshots and items per feed and hour in all files below ``root``, even old ones."""
-    if files.has_data(spark, root):
-        stored = spark.read.schema(_EITHER_FEED).parquet(root, recursiveFileLookup=True)
+    """Rows, snapshots and items per feed and hour in all that is current below ``root``."""
+    if paths := sum(_current_paths(spark, root), []):
+        stored = spark.read.schema(_EITHER_FEED).parquet(*paths, recursiveFileLookup=True)
         path = F.substring(F.col("_metadata.file_path"), len(files.uri(spark, root)) + 2, 1 << 20)
     else:
         stored, path = files.no_rows(spark, _EITHER_FEED), F.lit("")

@@ -24,9 +24,6 @@ _LINE = (
 )
 _BELOW_ZONE = f"api_name string, endpoint string, {hours.LEVELS_DDL}"
 
-# raw_data/<api>/<endpoint>/yyyy/MM/dd/HH/data_yyyyMMddHHmmss.json
-_OBJECT_KEY = r"/raw_data/([^/]+)/(.+)/\d{4}/\d\d/\d\d/\d\d/data_(\d{14})\.json\z"
-
 
 def _restore(stored: DataFrame) -> DataFrame:
     # A damaged line stands in for its payload, so that curation sets it aside like any other.
@@ -39,12 +36,6 @@ def _restore(stored: DataFrame) -> DataFrame:
     return hours.with_hour_path(restored, ["api_name", "endpoint"])
 
 
-def landed_apis(spark: SparkSession, landing: str) -> list[str]:
-    """The names of the APIs that have raw JSON."""
-    folders = files.list_names(spark, f"{landing}/zone={RAW}")
-    return sorted(name.partition("=")[2] for name in folders if name.startswith("api_name="))
-
-
 def read_landing(
     spark: SparkSession,
     landing: str,
@@ -72,26 +63,3 @@ def stream_raw(
     reader = spark.readStream.schema(f"{_LINE}, {_BELOW_ZONE}")
     reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return _restore(reader.json(source, timestampFormat=TIME_FORMAT))
-
-
-def read_payload_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Responses from an archive that keeps each bare payload in a file named by its object key.
-
-    ``root`` is the folder that holds ``raw_data``. API, endpoint and time come from the file's
-    path, and ids are hashes of it, so the result can be ingested any number of times.
-    """
-    objects = spark.read.text(f"{root}/raw_data", wholetext=True, recursiveFileLookup=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    api_name, endpoint, stamp = (F.regexp_extract(path, _OBJECT_KEY, group) for group in (1, 2, 3))
-    responses = objects.select(
-        F.xxhash64(api_name, endpoint, stamp).alias("response_id"),
-        F.xxhash64(api_name, endpoint).alias("feed_id"),
-        api_name.alias("api_name"),
-        endpoint.alias("endpoint"),
-        F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).alias("fetched_at"),
-        F.lit(None).cast("int").alias("elapsed_ms"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("payload"),
-        F.lit(None).cast("string").alias("error_text"),
-    )
-    return responses.where(F.col("fetched_at").isNotNull())

@@ -5,6 +5,9 @@ They go through Hadoop, so every URI that Spark can read works here too.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +25,12 @@ def _locate(spark: SparkSession, path: str):
 def _paths(spark: SparkSession, statuses) -> list[str]:
     # One call into the JVM for the whole listing, rather than several for each entry.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+    return _texts(spark, paths)
+
+
+def _texts(spark: SparkSession, array) -> list[str]:
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return joined.split("\n") if joined else []
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -52,10 +60,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rsplit("/", 1)[-1] for path in _paths(spark, file_system.listStatus(location))]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def list_tree(spark: SparkSession, root: str) -> list[str]:
+    """The visible files below a path or glob. Spark lists a large tree on the executors."""
+    tree = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return sorted(map(unquote, _texts(spark, tree._jdf.inputFiles())))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.exists(location)
+
+
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def count_input_files(rows: DataFrame) -> int:

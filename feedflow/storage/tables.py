@@ -8,6 +8,7 @@ repeating a label does nothing, which makes replays harmless. A table has one wr
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,11 @@ from feedflow.operators.joins import unseen
 from feedflow.operators.pick import last_by
 from feedflow.storage import files, hours
 
+# A table's folder, then those of its partitions and of a commit.
+_TABLE_ROOT = re.compile(
+    r"(.*?)(?:/(?:api_name|endpoint|year|month|day|hour)=[^/]*)*/commit=\d+", re.DOTALL
+)
+
 
 class Commit(NamedTuple):
     """A completed write. It takes the place of the earlier commits from number ``since`` on."""
@@ -196,6 +202,10 @@ class HourlyTable(Table):
         """The current content of all hours, or of the given ones without listing the others."""
         return self._scan(self.commits(), hour_paths).select(*self.schema.names)
 
+    def read_commit(self, commit: Commit, hour_paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows that one write stored. Naming its hours spares a listing of the others."""
+        return self._scan([commit], hour_paths).select(*self.schema.names)
+
     def _write(self, rows: DataFrame, number: int) -> None:
         stamped = rows.withColumn("commit", F.lit(number))
         hours.hourly_writer(stamped, self.above, ["commit"]).parquet(self.root)
@@ -214,6 +224,18 @@ class HourlyTable(Table):
         return hours.with_hour_path(self._read_folders(folders, fields), self.above)
 
 
+def current_folders(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """Of ``commit=<number>`` folders of any tables, those that hold their current content."""
+    by_table: dict[str, list[str]] = {}
+    for folder in folders:
+        by_table.setdefault(_TABLE_ROOT.fullmatch(folder)[1], []).append(folder)
+    return [
+        folder
+        for root, own in by_table.items()
+        for folder in _live_folders(own, Table(spark, root, StructType()).commits())
+    ]
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -27,7 +27,11 @@ from feedflow.streaming.runner import for_each_batch, mirror, require_sole_write
 
 
 def poll_continuously(
-    requests: DataFrame, transport: Transport, landing: str, interval: str = "1 minute"
+    requests: DataFrame,
+    transport: Transport,
+    landing: str,
+    interval: str = "1 minute",
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Poll every feed once per interval and land the answers.
 
@@ -36,7 +40,7 @@ def poll_continuously(
     clock = requests.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
 
     def step(tick: DataFrame, label: str) -> None:
-        poll(requests, transport, landing)
+        poll(requests, transport, landing, tasks)
 
     return for_each_batch(clock.load(), step, landing, interval)
 

@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 import requests
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedflow.jobs import catalog, compact, curate, publish
-from feedflow.jobs.calendar_chain import calendar_to_chat
+from feedflow.jobs.calendar_chain import calendar_to_chat, publish_undeclared
 from feedflow.jobs.ingest import ingest, poll
+from feedflow.plans.news import publish_story_summaries
 from feedflow.sinks.topics import FolderTopic, KafkaTopic, open_topic
+from feedflow.sources.archive import read_payload_objects, write_payload_objects
 from feedflow.sources.envelopes import CALENDAR, Feed
 from feedflow.sources.http import Answer, HttpTransport, fetch, standard_requests
 from feedflow.sources.lake import read_processed_events, take_stock
-from feedflow.sources.landing import read_landing, read_payload_objects
+from feedflow.sources.landing import RAW, read_landing
+from feedflow.sources.posts import read_post_files
 from tests import odd_tables
 from tests.build import arrow_table, at, event, frame, response
 from tests.compare import assert_same_rows, rows_of
 from tests.crashes import crash_once, crashes_possible, run_through_crashes
+from tests.runs import write_tables
 
 
 @pytest.fixture
@@ -106,7 +112,9 @@ def test_an_archive_of_bare_payloads_can_be_ingested(spark, tmp_path):
     (hour / "data_20250301090507.json").write_text('{\n"articles": []}')
     (hour / "notes.txt").write_text("no payload")
     ingest(read_payload_objects(spark, f"{tmp_path}/my archive"), f"{tmp_path}/landing")
-    [row] = read_landing(spark, f"{tmp_path}/landing").collect()
+    [stray] = read_landing(spark, f"{tmp_path}/landing", "rejected").collect()
+    assert (stray.outcome, stray.payload) == ("not_json", "no payload")
+    [row] = read_landing(spark, f"{tmp_path}/landing", RAW).collect()
     assert row.object_key == "raw_data/news/articles/list/2025/03/01/09/data_20250301090507.json"
     assert row.payload == '{\n"articles": []}'
 
@@ -245,3 +253,101 @@ def test_broken_post_lines_are_set_aside_and_blank_ones_are_not(spark, tmp_path)
     publish.forward_posts(odd(spark, "post_lines"), topic, f"{tmp_path}/aside")
     set_aside = spark.read.parquet(f"{tmp_path}/aside")
     assert sorted(row.line_id for row in set_aside.collect()) == [10, 11, 14, 15, 16]
+
+
+def test_polling_uses_several_tasks_and_sends_each_request_once(spark):
+    def transport(request: dict) -> Answer:
+        return Answer(200, str(TaskContext.get().partitionId()))
+
+    listed = [dict(feed_id=n, api_name="news", url="https://n.example") for n in range(40)]
+    answers = fetch(frame(spark, "feed_requests", listed).coalesce(1), transport).collect()
+    assert sorted(row.feed_id for row in answers) == list(range(40))
+    assert len({row.payload for row in answers}) > 1
+
+
+def test_each_scheduled_run_appends_and_returns_its_own_rows(spark, folders):
+    landing, processed = folders
+    ingest(responses(spark, response(1, {"page": 1})), landing)
+    for clock in (at(10), at(12)):
+        written = curate.curate_lookback(spark, CALENDAR, landing, processed, clock)
+        assert [row["processed_time"] for row in rows_of(written)] == [clock]
+    assert curate.processed_table(spark, processed, CALENDAR).read().count() == 2
+
+
+def test_an_unfinished_curation_publishes_nothing(spark, folders):
+    landing, processed = folders
+
+    def summaries() -> int:
+        return publish.event_messages(read_processed_events(spark, processed)).count()
+
+    for number in (1, 2):
+        page = {"body": [event(number, title=f"Title {number}")]}
+        ingest(responses(spark, response(number, page)), landing)
+        with crashes_possible():
+            job = partial(curate.curate, spark, CALENDAR, landing, processed)
+            assert crash_once(processed, job) == (number == 1)
+        assert summaries() == (0 if number == 1 else 2)
+
+
+def test_stock_counts_only_the_kept_rows_after_compaction(spark, tmp_path):
+    rows = [(n, 1, at(n), at(30), 1, [event(1)]) for n in range(3)]
+    table = compact.snapshot_table(spark, f"{tmp_path}/calendar")
+    compact.append_snapshots(frame(spark, "calendar_snapshots", rows), table)
+    compact.compact_snapshots(table)
+    assert [row.stored_rows for row in take_stock(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_a_calendar_under_any_api_name_is_curated_and_published(spark, tmp_path):
+    names = ["price feed", "a/b:c=d", "é[1]*", "news"]
+    polls = [
+        response(2 * n + server, {"body": [event(1, name), 7], "source": server}, api_name=name)
+        for n, name in enumerate(names)
+        for server in (0, 1)
+    ]
+    topic = FolderTopic(spark, "summaries", f"{tmp_path}/topics")
+    publish_undeclared(responses(spark, *polls), str(tmp_path), topic)
+    stored = curate.undeclared_table(spark, f"{tmp_path}/processed").read()
+    assert sorted(row.api_name for row in stored.collect()) == sorted([*names, "news"])
+    summaries = [json.loads(row.value)["summary"] for row in topic.texts().collect()]
+    assert sorted(summaries) == sorted(["", *(f"2025-03-05 — {name} (AAA)" for name in names)])
+
+
+def test_a_backfill_opens_only_its_hours_and_sets_broken_files_aside(spark, tmp_path):
+    polls = [response(1, {"page": 1}), response(2, {"page": 2}, 60), response(3, [], 61)]
+    write_payload_objects(responses(spark, *polls), str(tmp_path))
+    hour, processed = "2025/03/01/10", f"{tmp_path}/processed"
+    opened = read_payload_objects(spark, str(tmp_path), hour).inputFiles()
+    assert len(opened) == 2 and all(hour in path for path in opened)
+    for first, last in [(hour, hour), ("2030/01/01/00", "2030/01/01/05")]:
+        curate.backfill(spark, str(tmp_path), processed, first, last)
+    [stored] = curate.undeclared_table(spark, processed).read().collect()
+    assert stored.hour_path == hour
+    [aside] = curate.undeclared_set_aside_table(spark, processed).read().collect()
+    assert (aside.reason, aside.payload) == ("not_object", "[]")
+
+
+def test_valid_json_beyond_the_parsers_limits_lands_and_is_reported(spark, folders):
+    landing, processed = folders
+    texts = [f'{{"page": {"7" * 1001}}}', f'{{"a": {"[" * 1500}{"]" * 1500}}}']
+    broken = response(9, texts[1][:-2])
+    ingest(responses(spark, broken, *(response(n, text) for n, text in enumerate(texts))), landing)
+    assert {row.payload for row in read_landing(spark, landing, RAW).collect()} == set(texts)
+    curate.curate(spark, CALENDAR, landing, processed)
+    aside = curate.set_aside_table(spark, processed, CALENDAR).read().collect()
+    assert [row.reason for row in aside] == ["too_large"] * 2
+
+
+def test_equal_lines_of_a_captured_file_are_different_lines(spark, tmp_path):
+    (tmp_path / "capture.txt").write_bytes(b"post\r\n\npost\nlast\n")
+    lines = read_post_files(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [row.raw_line for row in lines] == ["post", "", "post", "last"]
+    assert len({row.line_id for row in lines}) == 4
+
+
+def test_a_story_is_announced_by_its_earliest_article(spark, tmp_path):
+    published = {1: 86_400, 2: 0, 0: None}
+    articles = [dict(id=n, title="Same", published_on=when) for n, when in published.items()]
+    snapshot = dict(snapshot_id=1, fetched_at=at(), processed_time=at(), articles=articles)
+    data_dir = write_tables(tmp_path, {"news_snapshots": [snapshot]})
+    [row] = publish_story_summaries(spark, data_dir).collect()
+    assert json.loads(row.value)["summary"] == "1970-01-01 — Same"
