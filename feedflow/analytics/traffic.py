@@ -25,7 +25,7 @@ def replays(records: DataFrame, subscribers: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count("*")).alias("replays"),
         F.max("copies").alias("most_copies"),
     )
-    audiences = subscribers.groupBy("bot_id").agg(F.count("*").alias("chats"))
+    audiences = subscribers.groupBy("bot_id").agg(F.count_distinct("chat_id").alias("chats"))
     wasted = F.col("replays") * F.zeroifnull("chats")
     return topics.join(audiences, "bot_id", "left").withColumn("wasted_sends", wasted).drop("chats")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -11,24 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedflow.jobs import compact, curate, ingest, publish, relay, subscribers
-from feedflow.jobs.calendar_chain import calendar_to_chat
+from feedflow.jobs.calendar_chain import calendar_to_chat, publish_undeclared
 from feedflow.plans import named_queries
 from feedflow.schemas import PLAIN_TOPIC, SUMMARY_TOPIC
 from feedflow.session import get_session
 from feedflow.sinks import chat
-from feedflow.sinks.topics import FolderTopic, open_topic
+from feedflow.sinks.topics import FolderTopic, Topic, open_topic
+from feedflow.sources.archive import FIRST_HOUR, LAST_HOUR, read_payload_objects
 from feedflow.sources.envelopes import DECLARED_FEEDS, Feed
 from feedflow.sources.http import HttpTransport, standard_requests
 from feedflow.sources.lake import read_processed_events, take_stock
-from feedflow.sources.landing import RAW, read_landing, read_payload_objects
+from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.posts import read_post_files
 from feedflow.sources.subscriber_files import read_subscriber_files
-from feedflow.sources.tables import read_rows, stream_rows
+from feedflow.sources.tables import BYTES_PER_BATCH, read_rows, stream_rows
 from feedflow.sources.topics import as_topic_records, stream_kafka
 from feedflow.storage.scratch import scratch_scope
 from feedflow.storage.tables import HourlyTable, Table
 from feedflow.streaming import feeds as feed_streams
 from feedflow.streaming.bot import Bot
+from feedflow.streaming.consumer import Consumer
 from feedflow.streaming.posts import forward_continuously
 
 Options = argparse.Namespace
@@ -44,20 +47,18 @@ def _poll(spark: SparkSession, options: Options) -> None:
         requests = read_rows(spark, options.requests, "feed_requests")
     else:
         requests = standard_requests(spark, dict(options.url))
-    if options.tasks:
-        requests = requests.repartition(options.tasks)
     if options.every:
         feed_streams.poll_continuously(
-            requests, transport, options.landing, options.every
+            requests, transport, options.landing, options.every, options.tasks
         ).awaitTermination()
     else:
-        ingest.poll(requests, transport, options.landing)
+        ingest.poll(requests, transport, options.landing, options.tasks)
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Land recorded responses, or an archive with one payload per file."""
     if options.archive:
-        responses = read_payload_objects(spark, options.archive)
+        responses = read_payload_objects(spark, options.archive, *options.hours)
     else:
         responses = read_rows(spark, options.responses, "feed_responses")
     ingest.ingest(responses, options.landing)
@@ -71,7 +72,13 @@ def _curate(spark: SparkSession, options: Options) -> None:
     if options.clock:
         curate.curate_lookback(spark, feed, options.landing, options.processed, options.clock)
     else:
-        curate.curate(spark, feed, options.landing, options.processed)
+        append = options.mode == "append"
+        curate.curate(spark, feed, options.landing, options.processed, append=append)
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Curate a range of an archive's hours without a schema, and append them."""
+    curate.backfill(spark, options.archive, options.processed, *options.hours, options.clock)
 
 
 def _curate_stream(spark: SparkSession, options: Options) -> None:
@@ -113,9 +120,18 @@ def _preview(spark: SparkSession, options: Options) -> None:
         publish.preview(messages, options.rows or 5).show(options.rows or 5, False)
 
 
+def _kafka_settings(options: Options) -> dict[str, str]:
+    return dict(options.kafka) | {name: os.environ[key] for name, key in options.kafka_secret}
+
+
+def _topic(spark: SparkSession, options: Options) -> Topic:
+    settings = _kafka_settings(options)
+    return open_topic(spark, options.topic, options.topics, options.brokers, settings)
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the summaries of all processed events, or only those never published."""
-    topic = open_topic(spark, options.topic, options.topics, options.brokers)
+    topic = _topic(spark, options)
     if options.only_new:
         messages = publish.event_messages(read_processed_events(spark, options.processed))
         publish.PublishedLog(spark, options.only_new).publish_new(messages, topic)
@@ -125,7 +141,7 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _forward_posts(spark: SparkSession, options: Options) -> None:
     """Put the posts in newly captured stream files on the plain-text topic."""
-    topic = open_topic(spark, options.topic, options.topics, options.brokers)
+    topic = _topic(spark, options)
     lines = read_post_files(spark, options.lines, streaming=True)
     forward_continuously(lines, topic, options.output, options.every).awaitTermination()
 
@@ -135,6 +151,19 @@ def _calendar(spark: SparkSession, options: Options) -> None:
     calendar_to_chat(read_rows(spark, options.responses, "feed_responses"), options.output)
 
 
+def _publish_undeclared(spark: SparkSession, options: Options) -> None:
+    """Land and curate responses of any APIs without a schema, and publish their events."""
+    responses = read_rows(spark, options.responses, "feed_responses")
+    publish_undeclared(responses, options.output, _topic(spark, options))
+
+
+def _recover_subscribers(spark: SparkSession, options: Options) -> None:
+    """Bring each bot's saved subscriber file up to date from the logs, in place."""
+    commands = read_rows(spark, options.commands, "bot_commands")
+    failures = read_rows(spark, options.failures, "send_failures")
+    subscribers.recover_files(options.files, commands, failures)
+
+
 def _import_subscribers(spark: SparkSession, options: Options) -> None:
     """Load saved subscriber files into the store."""
     saved = read_subscriber_files(spark, options.files, options.bot_id)
@@ -183,18 +212,43 @@ def _relay(spark: SparkSession, options: Options) -> None:
     else:
         records = read_rows(spark, options.records, "topic_records")
     store = subscribers.subscriber_store(spark, options.store)
-    relay.relay(records, store, options.output, _sender(options))
+    if options.dry_run:
+        relay.rehearse(records, store, options.output, options.tasks)
+    else:
+        relay.relay(records, store, options.output, _sender(options))
+
+
+def _record_stream(spark: SparkSession, options: Options) -> DataFrame:
+    if options.records:
+        return stream_rows(spark, options.records, "topic_records", options.batch_bytes)
+    return stream_kafka(
+        spark,
+        options.brokers,
+        options.bot_id,
+        group_id=options.group,
+        batch_records=options.batch_records,
+        settings=_kafka_settings(options),
+    )
+
+
+def _consume(spark: SparkSession, options: Options) -> None:
+    """Consume both topics into a table, as a group that first starts at the latest records."""
+    consumer = Consumer(spark, f"{options.output}/{options.group}")
+    if options.records:
+        consumer.connect(read_rows(spark, options.records, "topic_records"))
+    consumer.start(_record_stream(spark, options), options.every).awaitTermination()
 
 
 def _bot(spark: SparkSession, options: Options) -> None:
     """Run the bot: take sign-ups and relay both topics."""
-    if options.brokers:
-        records = stream_kafka(spark, options.brokers, options.bot_id)
-    else:
-        records = stream_rows(spark, options.records, "topic_records")
     commands = stream_rows(spark, options.commands, "bot_commands")
-    bot = Bot(subscribers.subscriber_store(spark, options.store), options.output, _sender(options))
-    bot.start(records, commands, options.every).awaitTermination()
+    store, output = subscribers.subscriber_store(spark, options.store), options.output
+    if options.dry_run:
+        # A rehearsal has its own checkpoint and its own copy of the store.
+        output = f"{output}/rehearsal"
+        store = subscribers.subscriber_store(spark, f"{output}/store", store.read())
+    bot = Bot(store, output, _sender(options))
+    bot.start(_record_stream(spark, options), commands, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -223,6 +277,24 @@ _OPTIONS = {
         help="poll the calendar or news API at this address with its standard query",
     ),
     "archive": dict(help="the folder that holds raw_data/<api>/<endpoint>/yyyy/MM/dd/HH"),
+    "hours": dict(
+        nargs=2,
+        default=[FIRST_HOUR, LAST_HOUR],
+        metavar=("FIRST", "LAST"),
+        help="only this range of the archive's hours, each as yyyy/MM/dd/HH",
+    ),
+    "mode": dict(choices=["replace", "append"], help="append keeps the rows of earlier runs"),
+    "kafka": dict(nargs=2, action="append", default=[], metavar=("SETTING", "VALUE")),
+    "kafka-secret": dict(
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VARIABLE"),
+        help="a Kafka setting whose value is in an environment variable",
+    ),
+    "group": dict(help="the consumer group's id"),
+    "batch-records": dict(type=int, help="the most records that a batch takes from a broker"),
+    "batch-bytes": dict(type=int, default=BYTES_PER_BATCH, help="the same for files, in bytes"),
     "clock": dict(type=datetime.fromisoformat, help="the time of a scheduled run, in ISO format"),
     "schemaless": dict(action="store_true", help="store whole documents, even of a declared feed"),
     "ignore": dict(action="append", default=[], help="also drop this field, such as body.source"),
@@ -233,38 +305,47 @@ _OPTIONS = {
     "only-new": dict(metavar="FOLDER", help="skip what this record of published messages holds"),
     "bot-id": dict(type=int),
     "chat-url": dict(help="the bot API's base URL; tokens come from BOT_TOKEN_<bot id>"),
-    "dry-run": dict(action="store_true", help="build the calls and count them as delivered"),
+    "dry-run": dict(action="store_true", help="build the calls, and leave all records unsent"),
     "tasks": dict(type=int, help="how many tasks call the service at once"),
     "rows": dict(type=int, default=20),
 }
 
+_BROKER = "[kafka] [kafka-secret]"
+_STREAM = f"[bot-id] [batch-records|batch-bytes] [every] {_BROKER}"
+
 # Each command with its options: "a" is required, "[a]" is optional and "a|b" takes one of the two.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "poll": (_poll, "requests|url landing [secret] [tasks] [every]"),
-    "ingest": (_ingest, "responses|archive landing"),
-    "curate": (_curate, "api landing processed [clock] [schemaless] [ignore]"),
+    "ingest": (_ingest, "responses|archive landing [hours]"),
+    "curate": (_curate, "api landing processed [clock|mode] [schemaless] [ignore]"),
+    "backfill": (_backfill, "archive processed [hours] [clock]"),
     "curate-stream": (_curate_stream, "landing processed [every]"),
     "compact": (_compact, "table [append] [hour]"),
     "superseded": (_superseded, "table"),
     "stock": (_stock, "root [rows]"),
     "preview": (_preview, "processed|landing [rows]"),
-    "publish": (_publish, "processed topics|brokers [topic] [only-new]"),
-    "forward-posts": (_forward_posts, "lines topics|brokers output [topic] [every]"),
+    "publish": (_publish, f"processed topics|brokers [topic] [only-new] {_BROKER}"),
+    "publish-undeclared": (_publish_undeclared, f"responses output topics|brokers {_BROKER}"),
+    "forward-posts": (_forward_posts, f"lines topics|brokers output [topic] [every] {_BROKER}"),
     "calendar": (_calendar, "responses output"),
     "import-subscribers": (_import_subscribers, "files store [bot-id]"),
     "export-subscribers": (_export_subscribers, "store output [files]"),
+    "recover-subscribers": (_recover_subscribers, "files commands failures"),
     "register": (_register, "commands store acknowledgements"),
     "prune": (_prune, "failures store"),
     "relay": (_relay, "records|topics store output chat-url|dry-run [bot-id] [tasks]"),
     "bot": (
         _bot,
-        "records|brokers commands store output chat-url|dry-run [bot-id] [tasks] [every]",
+        f"records|brokers commands store output chat-url|dry-run [tasks] [group] {_STREAM}",
     ),
+    "consume": (_consume, f"records|brokers group output {_STREAM}"),
     "query": (_query, "data [output] [rows]"),
 }
 _DEFAULTS = {
     "preview": dict(rows=None),
     "publish": dict(topic=SUMMARY_TOPIC),
+    "publish-undeclared": dict(topic=SUMMARY_TOPIC),
+    "consume": dict(bot_id=1),
     "forward-posts": dict(topic=PLAIN_TOPIC),
     "relay": dict(bot_id=1),
     "bot": dict(bot_id=1),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from feedflow.functions.chat import escape_html, is_permanent
 from feedflow.operators.joins import attach, fan_out, unseen
 from feedflow.operators.ordered import in_order, row_number
 from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_KEY, RECORD_ORDER, SEND_KEY
-from feedflow.sinks.chat import TERM_KEY, Sender
+from feedflow.sinks.chat import CONTENT, TERM_KEY, Sender, dry_run, one_by_one
 from feedflow.sources.topics import (
     decode,
     decode_status,
@@ -20,8 +23,9 @@ from feedflow.sources.topics import (
     package,
     render,
 )
+from feedflow.storage.files import no_rows
 from feedflow.storage.scratch import materialize
-from feedflow.storage.tables import Table
+from feedflow.storage.tables import Commit, Table
 
 SEND = f"{RECORD_ID}, chat_id bigint, record_time timestamp, kind string"
 RESULT = f"{SEND}, status string, answer string"
@@ -46,13 +50,15 @@ class Mailroom:
         self.undecodable.append_unseen(
             broken.withColumn("status", decode_status()), RECORD_KEY, "record_time", label
         )
-        commit = self.messages.find(label)
-        if commit is None:
-            decodable = distinct_records(records.where(is_decodable()))
-            fresh = unseen(decodable, self.messages.read(), RECORD_KEY, "record_time")
-            commit = self.messages.append(package(render(fresh)), label)
+        commit = self.messages.find(label) or self.messages.append(self.unknown(records), label)
         return self.messages.read_commit(commit)
 
+    def unknown(self, records: DataFrame) -> DataFrame:
+        """The messages of the decodable records that are not stored yet."""
+        decodable = distinct_records(records.where(is_decodable()))
+        fresh = unseen(decodable, self.messages.read(), RECORD_KEY, "record_time")
+        return package(render(fresh)).select(*self.messages.schema.names)
+
 
 def address(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One row for each message and each subscriber of its bot."""
@@ -74,7 +80,7 @@ def is_removed() -> Column:
     return F.col("status") == "removed"
 
 
-def send(outbox: DataFrame, sender: Sender) -> DataFrame:
+def send(outbox: DataFrame, messages: DataFrame, sender: Sender) -> DataFrame:
     """Send an outbox and give each answered row a ``status``: delivered, failed or removed."""
     status = (
         F.when(F.col("delivered"), "delivered")
@@ -82,7 +88,7 @@ def send(outbox: DataFrame, sender: Sender) -> DataFrame:
         .otherwise("failed")
     )
     # Sending has effects, so it must happen once however often the answers are used.
-    return materialize(sender(outbox).withColumn("status", status).drop("delivered"))
+    return materialize(sender(outbox, messages).withColumn("status", status).drop("delivered"))
 
 
 def send_replies(acknowledgements: DataFrame, sender: Sender) -> DataFrame:
@@ -100,7 +106,7 @@ def send_replies(acknowledgements: DataFrame, sender: Sender) -> DataFrame:
         F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("binary").alias("file_bytes"),
     )
-    return send(outbox, sender)
+    return send(outbox.drop(*CONTENT), outbox, sender)
 
 
 def until_removed(sends: DataFrame) -> DataFrame:
@@ -111,31 +117,75 @@ def until_removed(sends: DataFrame) -> DataFrame:
     return kept.select(*sends.columns)
 
 
-def relay(records: DataFrame, store: Table, output: str, sender: Sender) -> Table:
+def relay(
+    records: DataFrame, store: Table, output: str, sender: Sender, sends_per_slice: int = 10_000_000
+) -> Table:
     """Send every new record to its bot's subscribers, and drop the chats that are gone.
 
     Returns the table with one result per attempted send. Records of earlier runs are not sent
-    again, and a run that was interrupted is taken up at the step where it stopped.
+    again. The chats are served in slices of about ``sends_per_slice`` sends, each committed before
+    the next begins, so a run that was interrupted repeats one slice at most.
     """
     spark = records.sparkSession
     mailroom, results = Mailroom(spark, output), Table(spark, f"{output}/results", RESULT)
     mailroom.receive(records)
-    finished = {commit.label for commit in store.commits()}
-    for received in mailroom.messages.commits():
-        label = f"relay-{received.number}"
-        if label in finished or not received.is_append:
-            continue
-        subscribers = store.read()
-        sent = results.find(label)
-        if sent is None:
-            outbox = address(mailroom.messages.read_commit(received), subscribers)
-            answers = send(outbox.withColumn("term", F.lit(0)), sender)
-            sent = results.append(until_removed(answers), label)
-        gone = results.read_commit(sent).where(is_removed())
+    for label, received in _waiting(mailroom, store).items():
+        messages, subscribers = mailroom.messages.read_commit(received), store.read()
+        slices = _begun_slices(results, label) or _slices(messages, subscribers, sends_per_slice)
+        sent = [no_rows(spark, RESULT)]
+        for number in range(slices):
+            slice_label = f"{label}-slice-{number}-of-{slices}"
+            commit = results.find(slice_label)
+            if commit is None:
+                chats = subscribers.where(F.pmod(F.xxhash64(*CHAT_KEY), F.lit(slices)) == number)
+                answers = until_removed(_send_to(messages, chats, sender))
+                commit = results.append(answers, slice_label)
+            sent.append(results.read_commit(commit))
+        gone = reduce(DataFrame.union, sent).where(is_removed())
         store.replace(subscribers.join(gone, list(CHAT_KEY), "left_anti"), label)
     return results
 
 
+def rehearse(records: DataFrame, store: Table, output: str, tasks: int | None = None) -> Table:
+    """Build the calls that :func:`relay` would make now, and store them as ``rehearsed``.
+
+    Nothing counts as relayed and the store is not changed, so a real run still sends everything.
+    """
+    spark = records.sparkSession
+    mailroom = Mailroom(spark, output)
+    waiting = map(mailroom.messages.read_commit, _waiting(mailroom, store).values())
+    messages = materialize(reduce(DataFrame.union, waiting, mailroom.unknown(records)))
+    answers = _send_to(messages, store.read(), one_by_one(dry_run, tasks))
+    rehearsal = Table(spark, f"{output}/rehearsal", RESULT)
+    rehearsal.replace(answers.withColumn("status", F.lit("rehearsed")))
+    return rehearsal
+
+
+def _waiting(mailroom: Mailroom, store: Table) -> dict[str, Commit]:
+    """The received messages that no run has finished, by the label that marks them as relayed."""
+    finished = {commit.label for commit in store.commits()}
+    received = {f"relay-{own.number}": own for own in mailroom.messages.commits() if own.is_append}
+    return {label: commit for label, commit in received.items() if label not in finished}
+
+
+def _begun_slices(results: Table, label: str) -> int | None:
+    """The number of slices that an interrupted run chose. Another would regroup the chats."""
+    begun = [own.label for own in results.commits() if own.label.startswith(f"{label}-slice-")]
+    return int(begun[0].rpartition("-")[2]) if begun else None
+
+
+def _slices(messages: DataFrame, subscribers: DataFrame, sends_per_slice: int) -> int:
+    per_bot = [rows.groupBy("bot_id").count() for rows in (messages, subscribers)]
+    paired = per_bot[0].join(per_bot[1].toDF("bot_id", "chats"), "bot_id")
+    sends = paired.agg(F.sum(F.col("count") * F.col("chats"))).first()[0]
+    return math.ceil((sends or 0) / sends_per_slice)
+
+
+def _send_to(messages: DataFrame, chats: DataFrame, sender: Sender) -> DataFrame:
+    outbox = address(messages.drop(*CONTENT), chats).withColumn("term", F.lit(0))
+    return send(outbox, messages, sender)
+
+
 def queue_retries(
     failures: DataFrame,
     records: DataFrame,

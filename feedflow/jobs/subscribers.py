@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.analytics.membership import removals, signups, subscriber_set
+from feedflow.analytics.membership import (
+    as_changes,
+    removals,
+    signups,
+    subscriber_set,
+    timed_changes,
+)
 from feedflow.operators.ordered import in_order, row_number
 from feedflow.operators.pick import last_by
 from feedflow.schemas import CHAT_KEY, TABLES
-from feedflow.sources.subscriber_files import with_chat_ids
+from feedflow.sources.subscriber_files import read_subscriber_files, with_chat_ids
 from feedflow.storage.scratch import materialize
+from feedflow.storage.shared_files import write_named_files
 from feedflow.storage.tables import Table
 
 ACKNOWLEDGEMENT = "You are subscribed."
+FILE_NAME = "subscribers.json"
 
 _CHATS_PER_PART = 100_000
 
@@ -136,14 +144,17 @@ def export_table(spark: SparkSession, folder: str) -> Table:
 
 def export(subscribers: DataFrame, table: Table) -> None:
     """Save a new version of every bot's ids in ascending order; it shows only once complete."""
-    chats = in_order(subscriber_set(subscribers), ["bot_id"], ["chat_id"])
+    table.replace(_parts(subscriber_set(subscribers)))
+
+
+def _parts(subscribers: DataFrame) -> DataFrame:
+    chats = in_order(subscribers, ["bot_id"], ["chat_id"])
     numbered = chats.scan(line_no=row_number()).rows
     part_no = F.floor((F.col("line_no") - 1) / _CHATS_PER_PART).alias("part_no")
     ascending = F.sort_array(F.collect_list("chat_id")).cast("array<string>")
-    parts = numbered.groupBy("bot_id", part_no).agg(
+    return numbered.groupBy("bot_id", part_no).agg(
         F.count("*").alias("chats"), F.array_join(ascending, ",\n  ").alias("lines")
     )
-    table.replace(parts)
 
 
 def exported_files(table: Table) -> DataFrame:
@@ -157,11 +168,70 @@ def exported_files(table: Table) -> DataFrame:
     )
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file that each bot has at its fixed place, ``<folder>/<bot id>/subscribers.json``."""
+    return read_subscriber_files(spark, f"{folder}/*/{FILE_NAME}")
+
+
 def write_files(table: Table, folder: str) -> None:
-    """Write the newest version to a new folder, as one JSON file per ``bot_id=<id>``."""
-    part_no = F.col("part_no")
-    is_last = part_no == F.max("part_no").over(Window.partitionBy("bot_id"))
-    opening, closing = F.when(part_no == 0, "[\n  "), F.when(is_last, "\n]")
-    text = F.concat(F.coalesce(opening, F.lit("  ")), "lines", F.coalesce(closing, F.lit(",")))
-    parts = table.read().withColumn("text", text).sortWithinPartitions("bot_id", "part_no")
-    parts.select("bot_id", "text").write.partitionBy("bot_id").text(folder)
+    """Put the newest version at each bot's fixed place. A bot that has lost all chats gets ``[]``.
+
+    Each file is replaced in one step, so an interrupted save leaves the old one readable.
+    """
+    bots = materialize(read_files(table.spark, folder).select("bot_id"))
+    _write_files(table.read(), bots, folder)
+
+
+def restore_files(saved: DataFrame, folder: str) -> DataFrame:
+    """Put each bot's newest backup, as it is, at its fixed place. Returns (bot_id, saved_at)."""
+    newest = materialize(last_by(saved, ["bot_id"], ["saved_at", "file_id"]))
+    texts = newest.select(_file_name(), F.lit(0).alias("part_no"), F.col("file_text").alias("text"))
+    write_named_files(texts, folder)
+    return newest.select("bot_id", "saved_at")
+
+
+def recover_files(
+    folder: str, commands: DataFrame, failures: DataFrame, saved_at: DataFrame | None = None
+) -> DataFrame:
+    """Apply the sign-ups and removals since each bot's file was saved, and replace the file.
+
+    A broken or missing file holds no ids. A file was saved when it was last modified, unless
+    (bot_id, saved_at) rows say otherwise. Returns each bot's ``subscriber_count`` and how many
+    chats were ``added`` and ``dropped``. Running again changes no file.
+    """
+    saved = read_files(commands.sparkSession, folder)
+    times = materialize(saved.select("bot_id", "saved_at") if saved_at is None else saved_at)
+    logged = timed_changes(commands, failures).join(times, "bot_id", "left")
+    since = logged.where(F.col("saved_at").isNull() | (F.col("changed_at") >= F.col("saved_at")))
+    changes = as_changes(saved_subscribers(saved), None, False).union(since.drop("saved_at"))
+    chats = materialize(
+        changes.groupBy(*CHAT_KEY).agg(
+            F.max(F.col("changed_at").isNull()).alias("before"),
+            (~F.max(F.struct("changed_at", "removed"))["removed"]).alias("after"),
+        )
+    )
+    before, after = F.col("before"), F.col("after")
+    per_bot = chats.unionByName(times.select("bot_id"), allowMissingColumns=True).groupBy("bot_id")
+    summary = per_bot.agg(
+        F.count_if(after).alias("subscriber_count"),
+        F.count_if(after & ~before).alias("added"),
+        F.count_if(before & ~after).alias("dropped"),
+    )
+    _write_files(_parts(chats.where(after).select(*CHAT_KEY)), summary.select("bot_id"), folder)
+    return summary
+
+
+def _file_name() -> Column:
+    return F.concat_ws("/", "bot_id", F.lit(FILE_NAME)).alias("name")
+
+
+def _write_files(parts: DataFrame, bots: DataFrame, folder: str) -> None:
+    """Write the file of every bot that has parts or is among ``bots``."""
+    lead = F.when(F.col("part_no") == 0, "[\n  ").otherwise(",\n  ")
+    bodies = parts.select("bot_id", "part_no", F.concat(lead, "lines").alias("text"))
+    known = bodies.select("bot_id", "part_no").unionByName(bots, allowMissingColumns=True)
+    last = F.max("part_no")
+    endings = known.groupBy("bot_id").agg(
+        (last + 1).alias("part_no"), F.when(last.isNull(), "[]").otherwise("\n]").alias("text")
+    )
+    write_named_files(bodies.union(endings).select(_file_name(), "part_no", "text"), folder)

@@ -15,6 +15,7 @@ from feedflow.sources.tables import read_table, read_tables, stream_table
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import delivery as streams
 from feedflow.streaming.bot import Bot
+from feedflow.streaming.consumer import Consumer
 
 CHAT_URL_SETTING = "spark.feedflow.chat.url"
 
@@ -65,10 +66,11 @@ def deliver_to_chat_service(spark: SparkSession, data_dir: str) -> DataFrame:
     The calls go to the service at ``spark.feedflow.chat.url``. Without that setting they are built
     but not made, and have the status ``rehearsed``.
     """
-    url = spark.conf.get(CHAT_URL_SETTING, None)
-    results = _relay(spark, data_dir, chat.one_by_one(chat.BotApi(url) if url else chat.dry_run))
-    if not url:
-        results = results.replace("delivered", "rehearsed", "status")
+    if url := spark.conf.get(CHAT_URL_SETTING, None):
+        results = _relay(spark, data_dir, chat.one_by_one(chat.BotApi(url)))
+    else:
+        records, store = read_table(spark, data_dir, "topic_records"), new_store(spark, data_dir)
+        results = relay.rehearse(records, store, new_folder(spark, "relay")).read()
     return results.select(*SEND_KEY, "record_time", "kind", "status", "answer")
 
 
@@ -108,6 +110,17 @@ def stream_relay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_consumer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each bot connect a day after the first record and consume the rest; sum up its share."""
+    records = read_table(spark, data_dir, "topic_records")
+    first = records.agg(F.min(F.unix_micros("record_time"))).first()[0] or 0
+    connected = F.timestamp_micros(F.lit(first)) + F.expr("INTERVAL 24 HOURS")
+    consumer = Consumer(spark, new_folder(spark, "consumer"))
+    consumer.connect(records.where(F.col("record_time") < connected))
+    consumer.start(stream_table(spark, data_dir, "topic_records")).awaitTermination()
+    return consumer.report(records)
+
+
 def stream_bot_with_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole bot on streams of records and commands, and sum up each chat's sends."""
     sender = chat.recorded_sender(read_table(spark, data_dir, "send_failures"))

@@ -5,5 +5,6 @@ SELECT bot_id, topic, CAST(sum(copies) AS BIGINT) AS messages, count(*) AS disti
 FROM (
     SELECT bot_id, topic, text, count(*) AS copies FROM records WHERE text IS NOT NULL GROUP BY ALL
 )
-LEFT JOIN (SELECT bot_id, count(*) AS chats FROM subscribers GROUP BY bot_id) USING (bot_id)
+LEFT JOIN (SELECT bot_id, count(DISTINCT chat_id) AS chats FROM subscribers GROUP BY bot_id)
+    USING (bot_id)
 GROUP BY bot_id, topic, chats

@@ -55,6 +55,15 @@ def subscriber_restore_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.restore_effects(read_table(spark, data_dir, "subscriber_files"), current)
 
 
+def recover_subscriber_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore each bot's newest file, bring it up to date from the logs, and read it back."""
+    folder = new_folder(spark, "files")
+    saved_at = jobs.restore_files(read_table(spark, data_dir, "subscriber_files"), folder)
+    logs = read_tables(spark, data_dir, "bot_commands", "send_failures")
+    summary = jobs.recover_files(folder, *logs, saved_at)
+    return summary.join(jobs.read_files(spark, folder).select("bot_id", "file_text"), "bot_id")
+
+
 def export_subscriber_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each bot's subscribers as a sorted JSON array, and read that version back."""
     stored = read_table(spark, data_dir, "subscribers")

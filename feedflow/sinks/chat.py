@@ -1,12 +1,13 @@
 """Senders, which hand an outbox to the chat service and report its answers.
 
-A sender maps an outbox (one row per send, with the packaged message) to the same rows without the
-message, plus ``delivered`` and the ``answer`` text. A chat's sends with equal ``term`` belong to
-one unbroken subscription; a sender may leave out those that follow a permanent failure.
+A sender takes an outbox (one row per send) and the packaged messages that it refers to, and gives
+the outbox's rows with ``delivered`` and the ``answer`` text. A chat's sends with equal ``term``
+belong to one unbroken subscription; a sender may leave out those that follow a permanent failure.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from collections.abc import Callable, Iterator
@@ -15,19 +16,26 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedflow.functions.chat import PERMANENT_ERRORS, is_permanent
 from feedflow.operators.joins import attach
 from feedflow.operators.pick import last_by
-from feedflow.schemas import CHAT_KEY, RECORD_ORDER, SEND_KEY
+from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_KEY, RECORD_ORDER, SEND_KEY
 from feedflow.session import shuffle_partitions
 
-Sender = Callable[[DataFrame], DataFrame]
+Sender = Callable[[DataFrame, DataFrame], DataFrame]
 
 CONTENT = ("html", "file_name", "file_bytes")
 TERM_KEY = (*CHAT_KEY, "term")
 
+_MESSAGE = (*RECORD_KEY, "record_time", "kind")
+_ANSWERS = (
+    f"{RECORD_ID}, record_time timestamp, kind string, "
+    "chat_id bigint, term bigint, delivered boolean, answer string"
+)
+_LANE = ("bot_id", "lane")
+_TOO_MANY_REQUESTS = 429
+
 
 def recorded_sender(failures: DataFrame) -> Sender:
     """Answers from a log of failures instead of the service: a send fails if it is in the log."""
@@ -37,51 +45,62 @@ def recorded_sender(failures: DataFrame) -> Sender:
     )
     worst = last_by(logged, SEND_KEY, ["_permanent"]).withColumn("delivered", F.lit(False))
 
-    def answer(outbox: DataFrame) -> DataFrame:
-        answered = attach(outbox.drop(*CONTENT), worst.drop("_permanent"), SEND_KEY)
+    def answer(outbox: DataFrame, messages: DataFrame) -> DataFrame:
+        answered = attach(outbox, worst.drop("_permanent"), SEND_KEY)
         return answered.fillna({"delivered": True})
 
     return answer
 
 
-def one_by_one(send: Callable[[dict], str], tasks: int | None = None) -> Sender:
+def one_by_one(
+    send: Callable[[dict], str], tasks: int | None = None, sends_per_lane: int = 20_000
+) -> Sender:
     """A sender that calls ``send`` on the executors for each row, in every chat's own order.
 
-    ``send`` returns the service's answer or raises; an error affects no other send. Chats run in
-    parallel over ``tasks``, which thereby limits the request rate. A task that is retried sends its
-    share again, so a message can arrive twice but is never lost.
+    ``send`` returns the service's answer or raises; an error affects no other send. A bot's chats
+    are dealt into lanes of about ``sends_per_lane`` sends, and a message travels to each lane once,
+    with the list of its chats. Lanes run in parallel over ``tasks``, which thereby limits the
+    request rate. A task that is retried sends its share again, so a message can arrive twice but is
+    never lost.
     """
 
+    def attempt(row: dict) -> tuple[bool, str]:
+        try:
+            return True, send(row)
+        except Exception as error:
+            return False, str(error)
+
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gone = None
+        lane, gone = None, set()
         for batch in batches:
-            attempted, delivered, answers = [], [], []
+            places, outcomes = [], []
             # Timestamps are of no use to the service and are slow to convert.
-            for index, row in enumerate(batch.drop_columns("record_time").to_pylist()):
-                term = tuple(row[name] for name in TERM_KEY)
-                if term == gone:
-                    continue
-                try:
-                    answer, succeeded = send(row), True
-                except Exception as error:
-                    answer, succeeded = str(error), False
-                    if any(phrase in answer for phrase in PERMANENT_ERRORS.values()):
-                        gone = term
-                attempted.append(index)
-                delivered.append(succeeded)
-                answers.append(answer)
-            yield (
-                batch.drop_columns(list(CONTENT))
-                .take(pa.array(attempted, pa.int64()))
-                .append_column("delivered", pa.array(delivered, pa.bool_()))
-                .append_column("answer", pa.array(answers, pa.string()))
-            )
-
-    def send_all(outbox: DataFrame) -> DataFrame:
-        schema = StructType(list(outbox.drop(*CONTENT).schema))
-        schema.add("delivered", "boolean").add("answer", "string")
-        chats = outbox.repartition(tasks or shuffle_partitions(outbox.sparkSession), *CHAT_KEY)
-        return chats.sortWithinPartitions(*CHAT_KEY, *RECORD_ORDER).mapInArrow(send_batches, schema)
+            for place, message in enumerate(batch.drop_columns("record_time").to_pylist()):
+                if lane != (message["bot_id"], message["lane"]):
+                    lane, gone = (message["bot_id"], message["lane"]), set()
+                for chat in message.pop("chats"):
+                    term = (chat["chat_id"], chat["term"])
+                    if term in gone:
+                        continue
+                    delivered, answer = attempt(message | chat)
+                    if not delivered and any(text in answer for text in PERMANENT_ERRORS.values()):
+                        gone.add(term)
+                    places.append(place)
+                    outcomes.append(chat | {"delivered": delivered, "answer": answer})
+            answers = batch.select(_MESSAGE).take(pa.array(places, pa.int64()))
+            kinds = dict(chat_id="int64", term="int64", delivered="bool", answer="string")
+            for name, kind in kinds.items():
+                answers = answers.append_column(name, pa.array([o[name] for o in outcomes], kind))
+            yield answers
+
+    def send_all(outbox: DataFrame, messages: DataFrame) -> DataFrame:
+        lanes = outbox.groupBy("bot_id").agg(F.ceil(F.count("*") / sends_per_lane).alias("lanes"))
+        lane = F.pmod(F.xxhash64("chat_id"), F.col("lanes")).alias("lane")
+        chats = F.collect_list(F.struct("chat_id", "term")).alias("chats")
+        addressed = attach(outbox, lanes, ["bot_id"], "inner").groupBy(*_MESSAGE, lane).agg(chats)
+        loaded = addressed.join(messages.select(*RECORD_KEY, *CONTENT), list(RECORD_KEY))
+        dealt = loaded.repartition(tasks or shuffle_partitions(outbox.sparkSession), *_LANE)
+        return dealt.sortWithinPartitions(*_LANE, *RECORD_ORDER).mapInArrow(send_batches, _ANSWERS)
 
     return send_all
 
@@ -107,30 +126,59 @@ class BotApi:
     """A ``send`` function that posts to ``<base_url>/bot<token>/<method>``.
 
     Each bot's token is read on the executor from the environment variable that ``token_variable``
-    names, and is kept out of the recorded answers. Each task pauses between calls.
+    names, and is kept out of the recorded answers. Each task pauses between calls. After a rate
+    limit it waits as long as the service asks and calls again, up to ``attempts`` times in all.
     """
 
     base_url: str
     token_variable: str = "BOT_TOKEN_{bot_id}"
     pause_seconds: float = 0.05
     timeout_seconds: float = 30.0
+    attempts: int = 5
 
     def __post_init__(self) -> None:
         self._session = None
 
-    def __call__(self, row: dict) -> str:
+    def open_session(self):
+        """The HTTP session of one task. Override it to add proxies or certificates."""
         import requests
 
-        self._session = self._session or requests.Session()
+        return requests.Session()
+
+    def __call__(self, row: dict) -> str:
         token = os.environ[self.token_variable.format(bot_id=row["bot_id"])]
         method, fields, attached = bot_api_call(row)
-        url = f"{self.base_url.rstrip('/')}/bot{token}/{method}"
-        time.sleep(self.pause_seconds)
+        url, wait = f"{self.base_url.rstrip('/')}/bot{token}/{method}", self.pause_seconds
+        for _ in range(self.attempts):
+            time.sleep(wait)
+            reply = self._post(url, fields, attached)
+            body = _json_object(reply.text)
+            if reply.ok and body.get("ok") is not False:
+                return f"{reply.status_code} {reply.reason}"
+            if _TOO_MANY_REQUESTS not in (reply.status_code, body.get("error_code")):
+                break
+            wait = _requested_wait(body, otherwise=2 * wait + 1)
+        description = str(body.get("description", reply.text))
+        raise ConnectionError(f"{reply.status_code} {description.replace(token, '…')}")
+
+    def _post(self, url: str, fields: dict, attached: dict):
+        self._session = self._session or self.open_session()
         try:
-            reply = self._session.post(url, fields, files=attached, timeout=self.timeout_seconds)
-        except requests.RequestException as error:
+            return self._session.post(url, fields, files=attached, timeout=self.timeout_seconds)
+        except OSError as error:
             # The original message quotes the URL, and with it the token.
             raise ConnectionError(type(error).__name__) from None
-        if not reply.ok:
-            raise ConnectionError(f"{reply.status_code} {reply.text.replace(token, '…')}")
-        return f"{reply.status_code} {reply.reason}"
+
+
+def _json_object(text: str) -> dict:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def _requested_wait(body: dict, otherwise: float) -> float:
+    parameters = body.get("parameters")
+    seconds = parameters.get("retry_after") if isinstance(parameters, dict) else None
+    return seconds if isinstance(seconds, int | float) and seconds >= 0 else otherwise

@@ -5,7 +5,8 @@ Both take rows with a ``value`` and optional ``headers``. Records have no key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +53,14 @@ class KafkaTopic:
 
     name: str
     brokers: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+    """Kafka's own producer settings, such as ``security.protocol``."""
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
         writer = _keyless(messages, self.name).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.brokers).save()
+        for name, value in {**self.settings, "bootstrap.servers": self.brokers}.items():
+            writer = writer.option(f"kafka.{name}", value)
+        writer.save()
 
 
 class FolderTopic:
@@ -95,11 +100,15 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(
-    spark: SparkSession, name: str, folder: str | None = None, brokers: str | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str | None = None,
+    brokers: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> Topic:
     """The topic on ``brokers`` if they are given, else in ``folder``."""
     if brokers:
-        return KafkaTopic(name, brokers)
+        return KafkaTopic(name, brokers, settings or {})
     if not folder:
         raise ValueError("A topic needs either brokers or a folder.")
     return FolderTopic(spark, name, folder)

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+import math
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.functions import deep_json
 from feedflow.functions.strict_json import parse_strict, string_at
 from feedflow.operators.columns import with_column_once
 from feedflow.schemas import TABLES
 from feedflow.storage import files
 
+_DIGITS = r"\A *([+-]?)0*([0-9]{1,19}) *\Z"
+
 
 def read_subscriber_files(spark: SparkSession, path: str, bot_id: int | None = None) -> DataFrame:
     """The files that a path or glob matches, each read whole; none if there is no match.
 
-    They belong to ``bot_id`` if it is given, else to the bot that names their folder.
+    They belong to ``bot_id`` if it is given, else to the bot that names their folder. Reading a
+    file that belongs to no bot is an error.
     """
     if not files.glob(spark, path):
         return files.no_rows(spark, TABLES["subscriber_files"])
     location = F.col("_metadata.file_path")
     folder = F.regexp_extract(location, r"[/=](-?\d+)/[^/]+\z", 1)
-    saved = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    owner = (folder if bot_id is None else F.lit(bot_id)).try_cast("bigint")
+    stray = F.raise_error(F.concat(F.lit("No bot id is given or in the path: "), location))
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(location).alias("file_id"),
-        (folder if bot_id is None else F.lit(bot_id)).try_cast("bigint").alias("bot_id"),
+        F.coalesce(owner, stray).alias("bot_id"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("file_text"),
     )
-    return saved.where(F.col("bot_id").isNotNull())
 
 
 def _chat_id(element: Column) -> Column:
@@ -35,6 +44,32 @@ def _chat_id(element: Column) -> Column:
     return F.when(is_number, element.try_cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
+def _large_chat_id(element: object) -> int | None:
+    if isinstance(element, str) and (digits := re.match(_DIGITS, element)):
+        element = int(digits[1] + digits[2])
+    is_number = type(element) is int or type(element) is float and math.isfinite(element)
+    return int(element) if is_number and -(2**63) <= int(element) < 2**63 else None
+
+
+def _large_list(text: str | None) -> list[int | None] | None:
+    try:
+        document = deep_json.load(text or "")
+    except ValueError:
+        return None
+    elements = document.get("subscribers") if isinstance(document, dict) else document
+    return list(map(_large_chat_id, elements)) if isinstance(elements, list) else None
+
+
+def _refused_chat_ids(text: Column) -> Column:
+    """The ids of a file that Spark's parser refused, which it also does with very large ones."""
+
+    @F.arrow_udf("array<bigint>")
+    def read_ids(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_large_list, texts.to_pylist()), pa.list_(pa.int64()))
+
+    return read_ids(text)
+
+
 def with_chat_ids(saved: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``chat_ids`` and ``importable``; both are null without a list.
 
@@ -47,7 +82,9 @@ def with_chat_ids(saved: DataFrame) -> DataFrame:
         F.try_variant_get(document, "$.subscribers", "array<variant>"),
     )
     parsed = with_column_once(saved, "_document", parse_strict(F.col("file_text")))
-    listed = with_column_once(parsed, "chat_ids", F.transform(elements, _chat_id))
+    refused = _refused_chat_ids(F.when(document.isNull(), F.col("file_text")))
+    chat_ids = F.coalesce(F.transform(elements, _chat_id), refused)
+    listed = with_column_once(parsed, "chat_ids", chat_ids)
     first_bad = F.array_position(F.transform("chat_ids", lambda chat_id: chat_id.isNull()), True)
     importable = F.when(first_bad > 0, first_bad - 1).otherwise(F.array_size("chat_ids"))
     return listed.withColumn("importable", importable.cast("int")).drop("file_text", "_document")

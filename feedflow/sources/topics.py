@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,18 @@ def stream_kafka(
     bot_id: int,
     topics: Sequence[str] = (SUMMARY_TOPIC, PLAIN_TOPIC),
     starting_offsets: str = "latest",
+    group_id: str | None = None,
+    batch_records: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A bot's topics as one stream. ``starting_offsets`` applies until there is a checkpoint."""
+    """A bot's topics as one stream. ``starting_offsets`` applies until there is a checkpoint.
+
+    ``settings`` are Kafka's own, such as ``security.protocol``. They reach the client and no table.
+    """
+    optional = {"kafka.group.id": group_id, "maxOffsetsPerTrigger": batch_records}
     options = {
+        **{f"kafka.{name}": value for name, value in (settings or {}).items()},
+        **{name: value for name, value in optional.items() if value is not None},
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,

@@ -22,7 +22,7 @@ from feedflow.jobs.relay import RESULT, Mailroom, is_removed, send, send_replies
 from feedflow.jobs.subscribers import acknowledge, acknowledgement_table, subscriber_store
 from feedflow.operators.joins import join_within
 from feedflow.operators.ordered import following, in_order
-from feedflow.schemas import CHAT_KEY, RECORD_KEY, RECORD_ORDER, SEND_KEY
+from feedflow.schemas import CHAT_KEY, RECORD_ORDER, SEND_KEY
 from feedflow.sinks.chat import CONTENT, Sender
 from feedflow.storage.scratch import materialize, materialize_measured
 from feedflow.storage.tables import KeyedTable, Table
@@ -117,18 +117,15 @@ class Bot:
         )
         outbox = outbox.withColumn("term", F.unix_micros("starts_at")).drop("starts_at", "ends_at")
 
-        def answers_to(sends: DataFrame) -> DataFrame:
-            content = messages.select(*RECORD_KEY, *CONTENT)
-            return send(sends.join(content, list(RECORD_KEY)), self.sender)
-
         earlier = since_rewind(self.sends.read(), "record_time").drop("withdrawn")
         if earlier.isEmpty():
-            return until_removed(answers_to(outbox)).withColumn("withdrawn", F.lit(False))
+            answers = send(outbox, messages, self.sender)
+            return until_removed(answers).withColumn("withdrawn", F.lit(False))
 
         known = earlier.select(*SEND_KEY, "status", "answer")
         due = until_removed(materialize(outbox.join(known, list(SEND_KEY), "left")))
         is_answered = F.col("status").isNotNull()
-        answers = answers_to(due.where(~is_answered).drop("status", "answer"))
+        answers = send(due.where(~is_answered).drop("status", "answer"), messages, self.sender)
         valid = materialize(until_removed(answers.unionByName(due.where(is_answered))).drop("term"))
         withdrawn = earlier.join(valid, list(SEND_KEY), "left_anti")
         return valid.withColumn("withdrawn", F.lit(False)).unionByName(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import json
+import re
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 from itertools import groupby
 from operator import itemgetter
 
@@ -191,6 +193,91 @@ def author_influence_rank(database) -> list[dict]:
     ]
 
 
+def _dig(value, *path):
+    """The string at a path of keys and list positions, else None."""
+    for step in path:
+        if isinstance(value, dict) and isinstance(step, str):
+            value = value.get(step)
+        else:
+            value = value[0] if step == 0 and isinstance(value, list) and value else None
+    return value if isinstance(value, str) else None
+
+
+def _day(text: str | None) -> str | None:
+    shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+    try:
+        instant = datetime.fromisoformat(text if re.fullmatch(shape, text or "") else "")
+    except ValueError:
+        return None
+    return str((instant.astimezone(timezone.utc) if instant.tzinfo else instant).date())
+
+
+def _object(text: str | None) -> dict | None:
+    try:
+        value = json.loads(text or "", parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def publish_undeclared_calendars(database) -> list[dict]:
+    answered = "SELECT payload FROM {} WHERE http_status < 400"
+    both = " UNION ".join(map(answered.format, ["feed_responses", "other_responses"]))
+    values = set()
+    for row in query(database, both):
+        body = (_object(row["payload"]) or {}).get("body")
+        for event in body if isinstance(body, list) else []:
+            date, title = _dig(event, "date_event"), _dig(event, "title", "en")
+            symbol = _dig(event, "coins", 0, "symbol")
+            label = None if None in (title, symbol) else f"{title} ({symbol})"
+            summary = " — ".join(part for part in (_day(date), label) if part is not None)
+            message = without_nulls({"timestamp": date, "summary": summary})
+            values.add(json.dumps(message, ensure_ascii=False, separators=(",", ":")))
+    return [{"topic": "processed-data", "value": value} for value in values]
+
+
+def backfill_raw_archive(database) -> list[dict]:
+    polls = sorted(query(database, relation("polls")), key=itemgetter("fetched_at", "response_id"))
+    usable = (row for row in polls if row["document"] and row["api_name"] in ("calendar", "news"))
+    archive, equal = {row["object_key"]: row for row in usable}, defaultdict(list)
+    for row in archive.values():
+        if (envelope := _object(row["document"])) is not None:
+            if row["api_name"] == "calendar":
+                envelope.pop("source", None)
+            content = json.dumps(without_nulls(envelope), sort_keys=True)
+            place = (row["api_name"], row["endpoint"], row["hour_path"], content)
+            equal[place].append(row["fetched_at"].replace(microsecond=0))
+    newest = max(row["hour_path"] for row in archive.values())
+    return [
+        dict(run_no=run_no, api_name=api_name, endpoint=endpoint, hour_path=hour)
+        | dict(first_fetched_at=min(times), files=len(times))
+        for (api_name, endpoint, hour, _), times in equal.items()
+        for run_no in ((1, 2) if hour == newest else (1,))
+    ]
+
+
+def recover_subscriber_files(database) -> list[dict]:
+    newest = "SELECT bot_id, max(saved_at) AS saved_at FROM subscriber_files GROUP BY bot_id"
+    saved_at = {row["bot_id"]: row["saved_at"] for row in query(database, newest)}
+    before = defaultdict(set, {bot_id: set() for bot_id in saved_at})
+    for row in query(database, relation("saved_chats")):
+        before[row["bot_id"]].add(row["chat_id"])
+    after = defaultdict(set, {bot_id: set(chats) for bot_id, chats in before.items()})
+    changes = [
+        (row[time], removed, row["bot_id"], row["chat_id"])
+        for name, time, removed in [("signups", "sent_at", False), ("removals", "failed_at", True)]
+        for row in query(database, relation(name))
+    ]
+    for time, removed, bot_id, chat_id in sorted(changes):
+        if time >= saved_at.get(bot_id, time):
+            (after[bot_id].discard if removed else after[bot_id].add)(chat_id)
+    return [
+        dict(bot_id=bot_id, subscriber_count=len(chats), added=len(chats - before[bot_id]))
+        | dict(dropped=len(before[bot_id] - chats), file_text=json.dumps(sorted(chats), indent=2))
+        for bot_id, chats in after.items()
+    ]
+
+
 MODELS = {
     model.__name__: model
     for model in (
@@ -202,5 +289,8 @@ MODELS = {
         stream_bot_with_signups,
         daily_event_digest,
         author_influence_rank,
+        publish_undeclared_calendars,
+        backfill_raw_archive,
+        recover_subscriber_files,
     )
 }

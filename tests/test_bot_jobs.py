@@ -5,21 +5,25 @@ from __future__ import annotations
 import json
 import os
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 import requests
 
 from feedflow.jobs import subscribers
-from feedflow.jobs.relay import REPLY_TOPIC, Mailroom, relay
+from feedflow.jobs.relay import REPLY_TOPIC, Mailroom, rehearse, relay
+from feedflow.plans import delivery
 from feedflow.sinks import chat
 from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.streaming.bot import Bot
+from feedflow.streaming.consumer import Consumer
 from tests import odd_tables
-from tests.build import BLOCKED, command, failure, frame, record
+from tests.build import BLOCKED, at, command, failure, frame, record
 from tests.compare import assert_same_rows
 from tests.crashes import crash_once, crashes_possible, run_through_crashes
 from tests.inbox import Inbox
+from tests.runs import write_tables
 
 
 def new_store(spark, tmp_path, *chat_ids: int):
@@ -77,8 +81,7 @@ def test_exported_files_import_to_the_same_sets(spark, tmp_path, many_slices, mo
     subscribers.write_files(exports, f"{tmp_path}/saved")
     for row in subscribers.exported_files(exports).collect():
         assert row.file_text == json.dumps([c for bot, c in chats if bot == row.bot_id], indent=2)
-        [written] = (tmp_path / f"saved/bot_id={row.bot_id}").glob("part-*")
-        assert written.read_text() == row.file_text + "\n"
+        assert (tmp_path / f"saved/{row.bot_id}/subscribers.json").read_text() == row.file_text
     store = subscribers.subscriber_store(spark, f"{tmp_path}/store")
     subscribers.import_files(store, read_subscriber_files(spark, f"{tmp_path}/saved"))
     assert_same_rows(store.read().collect(), chats)
@@ -154,7 +157,7 @@ def test_bot_api_posts_each_kind_and_hides_the_token(monkeypatch):
     inline = dict(bot_id=1, chat_id=5, kind="inline", html="<pre>a</pre>")
     document = dict(bot_id=1, chat_id=5, kind="document", file_name="event.txt", file_bytes=b"a")
     with mock.patch.object(requests.Session, "post") as post:
-        post.return_value = mock.Mock(ok=True, status_code=200, reason="OK")
+        post.return_value = mock.Mock(ok=True, status_code=200, reason="OK", text='{"ok":true}')
         assert send(inline) == send(document) == "200 OK"
         message_call, document_call = post.call_args_list
         assert message_call.args == (
@@ -169,3 +172,114 @@ def test_bot_api_posts_each_kind_and_hides_the_token(monkeypatch):
         post.side_effect = requests.ConnectionError("no route to /botnot-a-real-token/")
         with pytest.raises(ConnectionError, match="^ConnectionError$"):
             send(inline)
+
+
+def test_exporting_again_replaces_the_files(spark, tmp_path):
+    exports = subscribers.export_table(spark, f"{tmp_path}/exports")
+    for chats in ([(1, 5), (2, 6)], [(1, 7)]):
+        subscribers.export(frame(spark, "subscribers", chats), exports)
+        subscribers.write_files(exports, f"{tmp_path}/saved")
+    texts = {path.parent.name: path.read_text() for path in tmp_path.glob("saved/*/*")}
+    assert texts == {"1": "[\n  7\n]", "2": "[]"}
+
+
+def test_a_file_beyond_the_parsers_limits_imports_in_full(spark, tmp_path):
+    store, deep = new_store(spark, tmp_path, 5), "[" * 3000 + "]" * 3000
+    text = f'{{"notes": {deep}, "subscribers": [7, " +08 ", -3.7, {"9" * 2000}, 4]}}'
+    subscribers.import_files(store, frame(spark, "subscriber_files", [(1, 1, at(), text)]))
+    assert members(store) == [-3, 7, 8]
+
+
+def test_a_file_of_no_bot_is_an_error(spark, tmp_path):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved/subscribers.json").write_text("[1]")
+    with pytest.raises(Exception, match="No bot id"):
+        read_subscriber_files(spark, f"{tmp_path}/saved").collect()
+
+
+def test_recovery_applies_what_came_after_the_save_and_can_be_repeated(spark, tmp_path):
+    saved = tmp_path / "1/subscribers.json"
+    saved.parent.mkdir()
+    saved.write_text('{"subscribers": [10, 11, 12]}')
+    os.utime(saved, (0, at(10).timestamp()))
+    commands = [command(1, 20, 9), command(2, 21, 10), command(3, 22, 15), command(4, 12, 30)]
+    removed_at = {10: 9, 11: 10, 12: 20, 22: 15}
+    failures = [failure(chat_id, 1, minutes=when) for chat_id, when in removed_at.items()]
+    logs = frame(spark, "bot_commands", commands), frame(spark, "send_failures", failures)
+    for expected in [(1, 3, 1, 1), (1, 3, 0, 0)]:
+        assert_same_rows(subscribers.recover_files(str(tmp_path), *logs).collect(), [expected])
+        assert saved.read_text() == "[\n  10,\n  12,\n  21\n]"
+
+
+def test_a_real_run_after_a_rehearsal_sends_everything(spark, tmp_path):
+    store, log = new_store(spark, tmp_path, 10), tmp_path / "log"
+    records = frame(spark, "topic_records", [record(1), record(2)])
+    rehearsed = rehearse(records, store, f"{tmp_path}/out").read().collect()
+    assert [row.status for row in rehearsed] == ["rehearsed"] * 2
+    relay(records, store, f"{tmp_path}/out", chat.one_by_one(logging_send(log, {})))
+    assert attempts(log, 10) == [1, 2]
+    assert rehearse(records, store, f"{tmp_path}/out").read().isEmpty()
+
+
+def test_a_crash_repeats_one_slice_at_most(spark, tmp_path):
+    store, log = new_store(spark, tmp_path, *range(30)), tmp_path / "log"
+    records = frame(spark, "topic_records", [record(1), record(2)])
+    send_all, calls = chat.one_by_one(logging_send(log, {(3, 1): BLOCKED}), sends_per_lane=8), []
+
+    def sender(outbox, messages):
+        calls.append(outbox)
+        if len(calls) == 3:
+            raise OSError("made-up crash")
+        return send_all(outbox, messages)
+
+    with pytest.raises(OSError, match="made-up"):
+        relay(records, store, f"{tmp_path}/out", sender, sends_per_slice=20)
+    results = relay(records, store, f"{tmp_path}/out", sender)
+    assert len(calls) == 4 and results.read().count() == 59 and len(members(store)) == 29
+    assert [attempts(log, n) for n in range(30)] == [[1] if n == 3 else [1, 2] for n in range(30)]
+
+
+def test_delivery_through_the_bot_api(spark, tmp_path, monkeypatch):
+    # The service's answers and the token are made up for the test.
+    answers = {
+        10: [(200, '{"ok":true}')] * 2,
+        11: [(429, '{"ok":false,"parameters":{"retry_after":0}}')] * 2 + [(200, '{"ok":true}')] * 2,
+        12: [(200, '{"ok":false,"description":"Forbidden: bot was \\u0062locked"}')],
+    }
+
+    class Session:
+        def post(self, url, fields, **_):
+            status, text = answers[fields["chat_id"]].pop(0)
+            return SimpleNamespace(ok=status < 400, status_code=status, reason="OK", text=text)
+
+    class MockedApi(chat.BotApi):
+        def open_session(self):
+            return Session()
+
+        def __call__(self, row):
+            os.environ["BOT_TOKEN_1"] = "not-a-real-token"
+            return super().__call__(row)
+
+    tables = {"topic_records": [record(1), record(2)], "subscribers": [(1, n) for n in answers]}
+    monkeypatch.setattr(delivery, "chat", SimpleNamespace(**vars(chat) | {"BotApi": MockedApi}))
+    spark.conf.set(delivery.CHAT_URL_SETTING, "https://chat.example")
+    try:
+        results = delivery.deliver_to_chat_service(spark, write_tables(tmp_path, tables))
+    finally:
+        spark.conf.unset(delivery.CHAT_URL_SETTING)
+    expected = [(chat_id, offset, "delivered") for chat_id in (10, 11) for offset in (1, 2)]
+    found = results.select("chat_id", "record_offset", "status").collect()
+    assert_same_rows(found, [*expected, (12, 1, "removed")])
+
+
+def test_a_restarted_consumer_resumes_and_never_jumps_again(spark, tmp_path):
+    inbox, seen = Inbox(spark, tmp_path), []
+    for arriving in ([record(1), record(3)], [record(2), record(5)], [record(4, None), record(5)]):
+        seen += arriving
+        inbox.add("topic_records", arriving)
+        consumer = Consumer(spark, f"{tmp_path}/group")
+        consumer.connect(frame(spark, "topic_records", seen))
+        consumer.start(inbox.stream("topic_records")).awaitTermination()
+    report = consumer.report(frame(spark, "topic_records", seen)).collect()
+    assert_same_rows(report, [(1, "x-stream-data", 0, 3, 2, 5, 4, 5)])
+    assert_same_rows(consumer.offsets.read().collect(), [(1, "x-stream-data", 0, 5)])

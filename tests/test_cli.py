@@ -32,7 +32,7 @@ def test_from_responses_and_posts_to_chats(spark, run, tmp_path, data_root, caps
     run("relay --topics {out}/topics --store {out}/store --output {out}/relay --dry-run")
 
     summaries = query(connect(f"{data_root}/sf0.001"), sql.statement("calendar_feed_to_chat"))
-    sends = spark.read.parquet(f"{tmp_path}/relay/results").groupBy("chat_id").count()
+    sends = spark.read.parquet(f"{tmp_path}/relay/rehearsal").groupBy("chat_id").count()
     assert dict(sends.collect()) == dict.fromkeys([9, 10], len(summaries) + 1)
 
 

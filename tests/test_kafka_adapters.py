@@ -51,3 +51,20 @@ def test_both_topics_are_read_as_one_stream_of_records(spark):
     }
     expected = frame(spark, "topic_records", [(5, "x-stream-data", 2, 2**40, at(), None, b"hi")])
     assert rows_of(records) == rows_of(expected)
+
+
+def test_the_callers_settings_reach_the_connector(spark):
+    settings, writer = {"security.protocol": "SSL"}, mock.Mock()
+    writer.format.return_value = writer.option.return_value = writer
+    with mock.patch.object(DataFrame, "write", property(lambda _: writer)):
+        KafkaTopic("news", "broker:9092", settings).publish(frame(spark, "value string", []))
+    writer.option.assert_any_call("kafka.security.protocol", "SSL")
+
+    with (
+        mock.patch.object(DataStreamReader, "options", autospec=True) as options,
+        mock.patch.object(DataStreamReader, "load", return_value=frame(spark, CONNECTOR_ROW, [])),
+    ):
+        options.side_effect = lambda reader, **_: reader
+        stream_kafka(spark, "broker:9092", 5, group_id="bot", batch_records=9, settings=settings)
+    given = {"kafka.group.id": "bot", "maxOffsetsPerTrigger": 9, "kafka.security.protocol": "SSL"}
+    assert options.call_args.kwargs.items() >= given.items()

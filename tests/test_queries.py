@@ -21,6 +21,9 @@ def _check(name: str, run: Run) -> None:
     if name in STAMPED_WITH_THE_CLOCK:
         stamps = {row.pop("processed_time") for row in actual}
         assert len(stamps) == 1 and None not in stamps
+    if name == "backfill_raw_archive":
+        runs = sorted({(row["run_no"], row.pop("processed_time")) for row in actual})
+        assert [run_no for run_no, _ in runs] == [1, 2] and runs[0][1] < runs[1][1]
     assert expected, "the data should give the query something to return"
     assert_same_rows(actual, expected)
 
