@@ -11,8 +11,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from feedflow.llm.shared_files import new_file
 from feedflow.llm.text import positions_in
+from feedflow.storage.shared_files import new_file
 
 
 def shard_bounds(sorted_hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from feedflow.llm.hash_arrays import MappedTable, shard_bounds, write_shard
 from feedflow.llm.rows import column, session_of, with_fields
-from feedflow.llm.shared_files import locate, new_file, open_file
 from feedflow.llm.text import hash_words, in_slices, scramble, utf8
 from feedflow.storage import files
 from feedflow.storage.scratch import materialize
+from feedflow.storage.shared_files import locate, new_file, open_file
 
 # Word numbers. The others start at 2, roughly from the most frequent on, so they compress well.
 _UNKNOWN, _START = 0, 1

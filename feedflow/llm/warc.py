@@ -24,12 +24,12 @@ from pyspark.sql.types import StructType
 
 from feedflow.llm.rows import column, one_per_key, session_of
 from feedflow.llm.seekable_zstd import SeekableReader, SeekableWriter
-from feedflow.llm.shared_files import new_file, open_file
 from feedflow.llm.text import digest, utf8
 from feedflow.operators.joins import attach
 from feedflow.session import shuffle_partitions
 from feedflow.storage import files
 from feedflow.storage.scratch import materialize
+from feedflow.storage.shared_files import new_file, open_file
 
 INDEX = "record_id string, bundle string, frame int, offset bigint, length bigint"
 RECORDS = (
