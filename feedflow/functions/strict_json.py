@@ -10,7 +10,6 @@ many megabytes. Where validity matters, the texts that it refuses get a second l
 from __future__ import annotations
 
 import uuid
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -182,9 +181,7 @@ def typed_paths(text: Column) -> Column:
 
     @F.arrow_udf("array<struct<path string, json_type string>>")
     def list_paths(texts: pa.Array) -> pa.Array:
-        # Most polls repeat a recent payload.
-        walk = lru_cache(maxsize=256)(_typed_paths)
-        results = [None if text is None else walk(text) for text in texts.to_pylist()]
+        results = [None if text is None else _typed_paths(text) for text in texts.to_pylist()]
         entry = pa.struct([("path", pa.string()), ("json_type", pa.string())])
         return pa.array(results, pa.list_(entry))
 

@@ -26,6 +26,11 @@ def event_messages(processed: DataFrame) -> DataFrame:
 
     Rows with a ``body`` are envelopes of events; other rows are events themselves.
     """
+    # Different (date, label) pairs never share a message, so only distinct ones are formatted.
+    return _messages(_announcements(processed).distinct())
+
+
+def _announcements(processed: DataFrame) -> DataFrame:
     if "body" in processed.columns:
         events = event_sightings(processed.select("body"), "date_event", "title_en", "coins")
     else:
@@ -34,11 +39,19 @@ def event_messages(processed: DataFrame) -> DataFrame:
             raise ValueError(f"Events need a body column, or else these: {', '.join(missing)}")
         events = processed.withColumn("title_en", F.col("title.en"))
     label = coin_label(F.col("title_en"), first_symbol(F.col("coins")))
-    # Different (date, label) pairs never share a message, so only distinct ones are formatted.
-    announced = events.select("date_event", label.alias("label")).distinct()
+    return events.select("date_event", label.alias("label"))
+
+
+def _messages(announced: DataFrame) -> DataFrame:
     return announced.select(summary_message(F.col("date_event"), F.col("label")).alias("value"))
 
 
+def streamed_event_messages(responses: DataFrame) -> DataFrame:
+    """The summaries in a stream of calendar responses, with repeats. No payload is parsed twice."""
+    keyed = answers_of(responses, CALENDAR).select("payload", fingerprint("payload").alias("key"))
+    return _messages(_announcements(envelopes(keyed.dropDuplicates(["key"]), CALENDAR)))
+
+
 def polled_event_messages(responses: DataFrame) -> DataFrame:
     """The distinct summaries in calendar responses. A repeated payload is parsed once."""
     payloads = answers_of(responses, CALENDAR).select("payload").distinct()

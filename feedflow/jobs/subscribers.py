@@ -1,4 +1,4 @@
-"""The subscriber store: which chats follow which bot. Every change replaces it atomically."""
+"""The subscriber store: which chats follow which bot. Every change is atomic."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from feedflow.schemas import CHAT_KEY, TABLES
 from feedflow.sources.subscriber_files import read_subscriber_files, with_chat_ids
 from feedflow.storage.scratch import materialize
 from feedflow.storage.shared_files import write_named_files
-from feedflow.storage.tables import Table
+from feedflow.storage.tables import KeyedTable, Table
 
 ACKNOWLEDGEMENT = "You are subscribed."
 FILE_NAME = "subscribers.json"
@@ -26,9 +26,11 @@ FILE_NAME = "subscribers.json"
 _CHATS_PER_PART = 100_000
 
 
-def subscriber_store(spark: SparkSession, folder: str, initial: DataFrame | None = None) -> Table:
+def subscriber_store(
+    spark: SparkSession, folder: str, initial: DataFrame | None = None
+) -> KeyedTable:
     """The store in ``folder``, filled with ``initial`` if it has never been written."""
-    store = Table(spark, folder, TABLES["subscribers"])
+    store = KeyedTable(spark, folder, TABLES["subscribers"], CHAT_KEY)
     if initial is not None and not store.commits():
         store.replace(subscriber_set(initial))
     return store

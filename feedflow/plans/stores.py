@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 from feedflow.jobs.subscribers import subscriber_store
 from feedflow.sources.tables import read_table
 from feedflow.storage.scratch import new_folder
-from feedflow.storage.tables import Table
+from feedflow.storage.tables import KeyedTable
 
 
-def new_store(spark: SparkSession, data_dir: str) -> Table:
+def new_store(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A subscriber store that starts as the folder's ``subscribers`` table."""
     stored = read_table(spark, data_dir, "subscribers")
     return subscriber_store(spark, new_folder(spark, "subscribers"), stored)

@@ -174,7 +174,7 @@ class KeyedTable(Table):
         return super().replace(rows.withColumn("_removed", F.lit(False)), label)
 
     def read(self) -> DataFrame:
-        return super().read().where(~F.col("_removed")).drop("_removed")
+        return super().read().where("_removed IS NOT TRUE").drop("_removed")
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         versions = self._scan(commits)

@@ -35,7 +35,7 @@ class Bot:
     Its members start as ``store`` has them on the first run; from then on the bot keeps the store.
     """
 
-    def __init__(self, store: Table, output: str, sender: Sender):
+    def __init__(self, store: KeyedTable, output: str, sender: Sender):
         spark = store.spark
         self.store, self.output, self.sender = store, output, sender
         self.founders = subscriber_store(spark, f"{output}/founders", store.read())
@@ -92,8 +92,12 @@ class Bot:
         sent = self.sends.find(label)
         if sent is None:
             sent = self.sends.upsert(self._replay(rewinds, overall["earliest"]), label)
-        self.removals.upsert(self.sends.read_commit(sent).where(is_removed()), label)
-        self.store.replace(current_membership(self._changes()).where("active"), label)
+        ended = self.removals.upsert(self.sends.read_commit(sent).where(is_removed()), label)
+        touched = self.removals.read_commit(ended).select(*CHAT_KEY)
+        touched = touched.union(signups.select(*CHAT_KEY))
+        history = self._changes().join(touched, list(CHAT_KEY), "left_semi")
+        states = materialize(current_membership(history))
+        self.store.upsert(states.where("active"), label, remove=states.where("NOT active"))
 
     def _changes(self) -> DataFrame:
         removals = self.removals.read().where(~F.col("withdrawn"))
@@ -110,7 +114,7 @@ class Bot:
             recent = rows.where(F.col(time) >= F.lit(from_micros(earliest)))
             return recent.join(rewinds, "bot_id").where(F.col(time) >= F.col("since")).drop("since")
 
-        terms = self._terms(rewinds, since_rewind(self.signups.read(), "sent_at"))
+        terms = self._terms(rewinds, materialize(since_rewind(self._changes(), "changed_at")))
         messages = since_rewind(self.mailroom.messages.read(), "record_time")
         outbox = join_within(
             messages.drop(*CONTENT), terms, ["bot_id"], RECORD_ORDER, "starts_at", "ends_at"
@@ -132,12 +136,17 @@ class Bot:
             withdrawn.withColumn("withdrawn", F.lit(True))
         )
 
-    def _terms(self, rewinds: DataFrame, signups: DataFrame) -> DataFrame:
-        """The terms from each bot's ``since`` on; its members by then start one at that time."""
-        time = F.col("changed_at")
-        before = self._changes().join(rewinds, "bot_id")
+    def _terms(self, rewinds: DataFrame, recent: DataFrame) -> DataFrame:
+        """The terms from each bot's ``since`` on; its members by then start one at that time.
+
+        The store has those members, but for chats with a ``recent`` change, which are looked up.
+        """
+        key, time = list(CHAT_KEY), F.col("changed_at")
+        stored = self.store.read().join(rewinds, "bot_id", "left_semi")
+        settled = stored.join(recent, key, "left_anti")
+        before = self._changes().join(recent, key, "left_semi").join(rewinds, "bot_id")
         before = before.where(time.isNull() | (time < F.col("since"))).drop("since")
-        members = current_membership(before).where("active").join(rewinds, "bot_id")
-        starts = members.select(*CHAT_KEY, F.col("since").alias("starts_at"))
-        starts = starts.union(signups.select(*CHAT_KEY, "sent_at")).distinct()
+        members = settled.union(current_membership(before).where("active").select(*key))
+        starts = members.join(rewinds, "bot_id").select(*key, F.col("since").alias("starts_at"))
+        starts = starts.union(recent.where("NOT removed").select(*key, "changed_at")).distinct()
         return in_order(starts, CHAT_KEY, ["starts_at"]).scan(ends_at=following("starts_at")).rows

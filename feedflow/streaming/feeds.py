@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.analytics.polls import POLL_ORDER
 from feedflow.functions.http import is_usable
+from feedflow.functions.text import fingerprint
 from feedflow.functions.times import object_key, read_instant
 from feedflow.jobs.curate import merge_new_files, processed_table
 from feedflow.jobs.ingest import LANDED, land, poll
-from feedflow.jobs.publish import PublishedLog, polled_event_messages
+from feedflow.jobs.publish import PublishedLog, streamed_event_messages
 from feedflow.operators.joins import within_span
 from feedflow.operators.pick import first_by
 from feedflow.sinks.topics import Topic
@@ -22,7 +23,7 @@ from feedflow.sources.http import Transport
 from feedflow.sources.landing import stream_raw
 from feedflow.sources.sightings import article_sightings, event_sightings, sighting_order
 from feedflow.storage.scratch import materialize
-from feedflow.storage.tables import KeyedTable
+from feedflow.storage.tables import KeyedTable, Table
 from feedflow.streaming.runner import for_each_batch, mirror, require_sole_writer
 
 
@@ -98,12 +99,30 @@ def curate_continuously(
 def publish_new_summaries(
     responses: DataFrame, log: PublishedLog, topic: Topic, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish each event summary the first time it is seen, and never again."""
+    """Publish each event summary the first time it is seen, and never again.
+
+    What ``log`` holds at the first start is loaded into the state store, so a batch looks up its
+    own messages and reads no history. From then on the stream must be the log's only publisher.
+    """
+    spark = responses.sparkSession
+    seed = Table(spark, f"{log.folder}/seed", log.known.schema)
+    commit = seed.find("seed") or seed.replace(log.known.read(), "seed")
+    known = spark.readStream.schema(seed.schema).parquet(f"{seed.root}/commit={commit.number}")
+    polled = streamed_event_messages(responses).withColumn("fingerprint", fingerprint("value"))
+    # The current time of a stream is that of its batch, also when the batch is replayed.
+    sightings = polled.withColumn("batch_time", F.current_timestamp()).unionByName(
+        known.withColumn("batch_time", F.timestamp_seconds(F.lit(0))), allowMissingColumns=True
+    )
+    in_one_batch = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    touched = sightings.groupBy("fingerprint").agg(F.max("value").alias("value"), in_one_batch)
 
     def step(batch: DataFrame, label: str) -> None:
-        log.publish_new(polled_event_messages(batch), topic)
+        fresh = materialize(batch.where("is_new AND value IS NOT NULL"))
+        if not log.known.find(label):
+            topic.publish(fresh, label)
+            log.known.append(fresh, label)
 
-    return for_each_batch(responses, step, log.folder, interval)
+    return for_each_batch(touched, step, log.folder, interval, "update")
 
 
 def first_sightings_table(spark: SparkSession, output: str) -> KeyedTable:

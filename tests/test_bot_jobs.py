@@ -283,3 +283,15 @@ def test_a_restarted_consumer_resumes_and_never_jumps_again(spark, tmp_path):
     report = consumer.report(frame(spark, "topic_records", seen)).collect()
     assert_same_rows(report, [(1, "x-stream-data", 0, 3, 2, 5, 4, 5)])
     assert_same_rows(consumer.offsets.read().collect(), [(1, "x-stream-data", 0, 5)])
+
+
+def test_a_batch_writes_only_the_chats_that_it_touches(spark, tmp_path):
+    store, inbox = new_store(spark, tmp_path, *range(50)), Inbox(spark, tmp_path)
+    inbox.add("topic_records", [record(5)])
+    inbox.add("bot_commands", [command(1, 99, 1)])
+    sender = chat.recorded_sender(frame(spark, "send_failures", [failure(7, 5)]))
+    bot = Bot(store, f"{tmp_path}/bot", sender)
+    bot.start(inbox.stream("topic_records"), inbox.stream("bot_commands")).awaitTermination()
+    written = store.read_commit(store.commits()[-1]).collect()
+    assert sorted(row.chat_id for row in written) == [7, 99]
+    assert members(store) == [*range(7), *range(8, 50), 99]

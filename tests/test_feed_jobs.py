@@ -24,10 +24,12 @@ from feedflow.sources.http import Answer, HttpTransport, fetch, standard_request
 from feedflow.sources.lake import read_processed_events, take_stock
 from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.posts import read_post_files
+from feedflow.streaming.feeds import publish_new_summaries
 from tests import odd_tables
 from tests.build import arrow_table, at, event, frame, response
 from tests.compare import assert_same_rows, rows_of
 from tests.crashes import crash_once, crashes_possible, run_through_crashes
+from tests.inbox import Inbox
 from tests.runs import write_tables
 
 
@@ -351,3 +353,16 @@ def test_a_story_is_announced_by_its_earliest_article(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"news_snapshots": [snapshot]})
     [row] = publish_story_summaries(spark, data_dir).collect()
     assert json.loads(row.value)["summary"] == "1970-01-01 — Same"
+
+
+def test_a_batch_of_the_publishing_stream_reads_no_history(spark, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path), FolderTopic(spark, "summaries", f"{tmp_path}/topics")
+    log = publish.PublishedLog(spark, f"{tmp_path}/log")
+    for number in range(3):
+        page = {"body": [event(n, title=f"Title {n}") for n in range(number + 1)]}
+        inbox.add("feed_responses", [response(number, page)])
+        publish_new_summaries(inbox.stream("feed_responses"), log, topic).awaitTermination()
+        assert topic.read().count() == number + 1
+        # Damages the record of earlier batches on purpose: reading it would fail.
+        for path in tmp_path.glob("log/known/*/*.parquet"):
+            path.write_bytes(b"damaged")
