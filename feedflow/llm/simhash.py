@@ -8,6 +8,7 @@ fingerprints within the radius agree under at least one mask. No link is lost.
 
 from __future__ import annotations
 
+import json
 import random
 from collections.abc import Iterator
 from functools import reduce
@@ -129,13 +130,15 @@ def _links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     The members of an oversize bucket differ only outside its mask, so covering masks over those
     bits split it without parting any close pair. Each round leaves about half the bits free.
     """
-    spark = fingerprints.sparkSession
+    tasks = shuffle_partitions(fingerprints.sparkSession)
     members, fixed_masks, found = fingerprints.withColumn("fixed", F.lit(0)), [0], []
     while fixed_masks:
         # The masks depend on the radius and the round alone, never on the size of the data.
-        pairs = [(fixed, mask) for fixed in fixed_masks for mask in covering_masks(radius, fixed)]
-        masks = spark.createDataFrame(pa.table(list(zip(*pairs)), ["fixed", "mask"])).distinct()
-        keyed = members.repartition(shuffle_partitions(spark)).join(F.broadcast(masks), "fixed")
+        family = {fixed: sorted(set(covering_masks(radius, fixed))) for fixed in fixed_masks}
+        masks = F.from_json(F.lit(json.dumps(family)), "map<string, array<bigint>>")
+        own_masks = F.element_at(masks, F.col("fixed").cast("string"))
+        # A split of fingerprints is small in bytes but explodes, so they are dealt out first.
+        keyed = members.repartition(tasks).withColumn("mask", F.explode(own_masks))
         keyed = keyed.select("fingerprint", "mask", F.expr("fingerprint & mask AS masked"))
 
         is_oversize = F.col("count") > bucket_size
