@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -53,6 +54,8 @@ class LanguageModel:
     """Where a model's arrays are, and the few numbers that go with them."""
 
     folder: str
+    name: str
+    """Starts the name of each table, since an executor keeps all fetched folders side by side."""
     shards: int
     tokens: int
     vocabulary: int
@@ -85,7 +88,8 @@ def train_language_model(
     spark = session_of(docs)
     if order < 1 or files.has_data(spark, folder):
         raise ValueError("Needs an order of at least 1 and a folder that is new or empty.")
-    folder = files.uri(spark, folder)
+    folder, name = files.uri(spark, folder), uuid.uuid4().hex
+    prefix = f"{folder}/{name}"
     texts = docs.select(utf8(column(text_col)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = math.ceil(size / text_bytes_per_shard)
@@ -99,18 +103,18 @@ def train_language_model(
         return stored.where("block IS NOT NULL"), list(stored.agg(*sums).first())
 
     words = texts.mapInArrow(_word_counter(shards), _BLOCKS)
-    _, (tokens, vocabulary) = gather(words, _word_store(folder, shards), 2)
+    _, (tokens, vocabulary) = gather(words, _word_store(prefix, shards), 2)
 
-    reach_words = _reach(spark, f"{folder}/words")
+    reach_words = _reach(spark, f"{prefix}-words")
     blocks = texts.mapInArrow(_ngram_counter(reach_words, shards, order), _BLOCKS)
     discounts = []
     for length in range(order, 0, -1):
-        store = _ngram_store(folder, shards, length, is_highest=length == order)
+        store = _ngram_store(prefix, shards, length, is_highest=length == order)
         blocks, (total, once, twice, thrice, four_times, all_grams) = gather(blocks, store, 6)
         discounts.insert(0, estimate_discounts([once, twice, thrice, four_times]))
 
     empty_context = [total, once, twice, all_grams - once - twice]
-    model = LanguageModel(folder, shards, tokens, vocabulary, discounts, empty_context)
+    model = LanguageModel(folder, name, shards, tokens, vocabulary, discounts, empty_context)
     with new_file(f"{folder}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
@@ -125,7 +129,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     """
     spark = session_of(docs)
     names = ["words", *(f"order-{length + 1}" for length in range(len(model.discounts)))]
-    places = [_reach(spark, f"{model.folder}/{name}") for name in names]
+    places = [_reach(spark, f"{model.folder}/{model.name}-{name}") for name in names]
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -240,13 +244,13 @@ def _word_counter(shards: int) -> Callable:
     return count
 
 
-def _word_store(folder: str, shards: int) -> Callable:
+def _word_store(prefix: str, shards: int) -> Callable:
     def store(key: tuple, blocks: pa.Table) -> pa.Table:
         shard = key[0].as_py()
         hashes, _, (counts,) = _from_blocks(blocks, 1, 1)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         numbers = _START + 1 + ranks * shards + shard
-        write_shard(f"{folder}/words", shard, hashes, np.stack([numbers, counts]))
+        write_shard(f"{prefix}-words", shard, hashes, np.stack([numbers, counts]))
         return pa.Table.from_batches([_rows([shard], [None], [[counts.sum(), len(counts)]])])
 
     return store
@@ -272,7 +276,7 @@ def _ngram_counter(reach_words: Callable[[], str], shards: int, order: int) -> C
     return count
 
 
-def _ngram_store(folder: str, shards: int, length: int, is_highest: bool) -> Callable:
+def _ngram_store(prefix: str, shards: int, length: int, is_highest: bool) -> Callable:
     """Writes a shard of one order, and passes on what the next lower order needs.
 
     An entry holds its count and, below the highest order, what it has as a context: the total count
@@ -284,7 +288,7 @@ def _ngram_store(folder: str, shards: int, length: int, is_highest: bool) -> Cal
         hashes, grams, values = _from_blocks(blocks, length, 1 if is_highest else 5)
         # An n-gram with two start tokens is a shorter one, on its way down to its own order.
         is_padded = (grams[1:2] == _START).any(axis=0)
-        write_shard(f"{folder}/order-{length}", shard, hashes[~is_padded], values[:, ~is_padded])
+        write_shard(f"{prefix}-order-{length}", shard, hashes[~is_padded], values[:, ~is_padded])
 
         is_own = (values[0] > 0) & ~is_padded
         own = values[0, is_own]
