@@ -22,15 +22,16 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the lines that ten or more documents hold, and update ``n_chars``. Every row stays."""
+    # The other columns travel in a struct, so that the operator's results replace none of them.
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = packed.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = line_dedup.drop_common_lines(packed)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         was_cut = F.col("n_dropped") > 0
         row = row.withField("n_chars", F.when(was_cut, size).otherwise(F.col("row.n_chars")))
-    # The struct only carries the other columns; with its own text it would be shuffled twice.
-    packed = packed.withColumn("row", F.col("row").withField("text", F.lit("")))
-    return line_dedup.drop_common_lines(packed).select(row.alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
