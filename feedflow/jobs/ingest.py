@@ -33,23 +33,29 @@ def ingest(responses: DataFrame, landing: str) -> None:
     Responses that the landing folder already has are skipped, so a retry completes an interrupted
     run and adds nothing to a finished one.
     """
-    land(responses.select(*_KEPT).distinct(), poll_outcome(LANDED), landing)
+    land(responses, poll_outcome(LANDED), landing)
 
 
 def land(responses: DataFrame, outcome: Column, landing: str) -> None:
-    """Store the distinct responses that the landing folder lacks, each with its ``outcome``."""
+    """Store once each response that the landing folder lacks, with its ``outcome``."""
+    lines = _new_lines(responses, outcome, landing)
+    hours.hourly_writer(lines, FOLDERS, rebalance=False).json(landing, timestampFormat=TIME_FORMAT)
+
+
+def _new_lines(responses: DataFrame, outcome: Column, landing: str) -> DataFrame:
     spark = responses.sparkSession
     fresh = responses.select(*_KEPT, hour_path("fetched_at").alias("hour_path"))
     if files.has_data(spark, landing):
         stored = read_landing(spark, landing, hour_paths=hours.hours_in(fresh))
         fresh = fresh.join(stored.select("response_id"), "response_id", "left_anti")
+    # One shuffle brings copies together, gives each folder few files and splits a very large one.
+    fresh = fresh.repartitionByRange("api_name", "endpoint", "fetched_at", "response_id").distinct()
     is_landed = F.col("outcome") == LANDED
     placed = {
         "zone": F.when(is_landed, RAW).otherwise(REJECTED),
         "object_key": F.when(is_landed, object_key()),
     }
-    judged = with_column_once(fresh, "outcome", outcome).withColumns(placed)
-    hours.hourly_writer(judged, FOLDERS).json(landing, timestampFormat=TIME_FORMAT)
+    return with_column_once(fresh, "outcome", outcome).withColumns(placed)
 
 
 def poll(

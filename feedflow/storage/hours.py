@@ -17,17 +17,18 @@ LEVELS_DDL = ", ".join(f"{level} string" for level in LEVELS)
 
 
 def hourly_writer(
-    rows: DataFrame, above: Sequence[str] = (), below: Sequence[str] = ()
+    rows: DataFrame, above: Sequence[str] = (), below: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrameWriter:
     """A writer that adds ``rows`` to hour folders, nested in ``above`` and around ``below``.
 
-    Rebalancing gives each folder few files, yet splits a very large hour over many tasks.
+    Rebalancing gives each folder few files, yet splits a very large hour over many tasks. Rows
+    that are partitioned by ranges of time have both already.
     """
     parts = F.split("hour_path", "/")
     levels = {level: parts[index] for index, level in enumerate(LEVELS)}
     folders = [*above, *LEVELS, *below]
     return (
-        rows.hint("rebalance", *above, "hour_path")
+        (rows.hint("rebalance", *above, "hour_path") if rebalance else rows)
         .withColumns(levels)
         .drop("hour_path")
         .write.mode("append")

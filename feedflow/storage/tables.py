@@ -50,6 +50,10 @@ def _live(commits: Sequence[Commit]) -> list[Commit]:
     return live
 
 
+def _labelled(commits: Sequence[Commit], label: str) -> Commit | None:
+    return next((commit for commit in commits if label and commit.label == label), None)
+
+
 class Table:
     """A table that is appended to or replaced as a whole.
 
@@ -72,16 +76,12 @@ class Table:
 
     def find(self, label: str) -> Commit | None:
         """The completed write that carried ``label``, if any."""
-        if not label:
-            return None
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        return _labelled(self.commits(), label) if label else None
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add ``rows``."""
-        if done := self.find(label):
-            return done
-        self._merge_small_commits()
-        return self._commit(rows, label)
+        commits = self.commits()
+        return _labelled(commits, label) or self._commit(rows, self._merged(commits), label)
 
     def append_unseen(
         self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, label: str = ""
@@ -95,7 +95,8 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the new content."""
-        return self.find(label) or self._commit(rows, label, since=0)
+        commits = self.commits()
+        return _labelled(commits, label) or self._commit(rows, commits, label, since=0)
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
@@ -116,9 +117,13 @@ class Table:
         return sorted(settled - set(_live_folders(folders, commits)))
 
     def _commit(
-        self, rows: DataFrame, label: str = "", since: int | None = None, times_merged: int = 0
+        self,
+        rows: DataFrame,
+        earlier: Sequence[Commit],
+        label: str = "",
+        since: int | None = None,
+        times_merged: int = 0,
     ) -> Commit:
-        earlier = self.commits()
         # Numbers follow the clock, so the folders of an interrupted write are never used again.
         number = max(time.time_ns() // 1000, earlier[-1].number + 1 if earlier else 0)
         self._write(rows.select(*self.schema.names).to(self.schema), number)
@@ -126,14 +131,15 @@ class Table:
         files.create_marker(self.spark, f"{self.root}/_commits/{'_'.join(map(str, commit))}")
         return commit
 
-    def _merge_small_commits(self) -> None:
+    def _merged(self, commits: list[Commit]) -> list[Commit]:
+        """Merge the runs of small commits that are due, and return all commits after that."""
         while True:
-            added = [commit for commit in _live(self.commits()) if commit.since]
+            added = [commit for commit in _live(commits) if commit.since]
             run = added[-self.COMMITS_PER_MERGE :]
             if len(run) < self.COMMITS_PER_MERGE or run[0].times_merged != run[-1].times_merged:
-                return
-            merged = self._combine(run).hint("rebalance")
-            self._commit(merged, since=run[0].since, times_merged=run[0].times_merged + 1)
+                return commits
+            rows, since = self._combine(run).hint("rebalance"), run[0].since
+            commits = [*commits, self._commit(rows, commits, "", since, run[0].times_merged + 1)]
 
     def _write(self, rows: DataFrame, number: int) -> None:
         rows.write.parquet(f"{self.root}/commit={number}")
@@ -194,10 +200,6 @@ class HourlyTable(Table):
         super().__init__(spark, root, schema)
         self.above = list(above)
 
-    def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add ``rows`` to their hours. Each hour sees few commits, so none are merged."""
-        return self.find(label) or self._commit(rows, label)
-
     def read(self, hour_paths: Sequence[str] | None = None) -> DataFrame:
         """The current content of all hours, or of the given ones without listing the others."""
         return self._scan(self.commits(), hour_paths).select(*self.schema.names)
@@ -206,6 +208,10 @@ class HourlyTable(Table):
         """The rows that one write stored. Naming its hours spares a listing of the others."""
         return self._scan([commit], hour_paths).select(*self.schema.names)
 
+    def _merged(self, commits: list[Commit]) -> list[Commit]:
+        """Each hour sees few commits, so none are merged."""
+        return commits
+
     def _write(self, rows: DataFrame, number: int) -> None:
         stamped = rows.withColumn("commit", F.lit(number))
         hours.hourly_writer(stamped, self.above, ["commit"]).parquet(self.root)

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from feedflow.analytics import articles, coins, events, polls
-from feedflow.jobs import publish
+from feedflow.functions.http import poll_outcome
+from feedflow.jobs import ingest, publish
 from feedflow.jobs.relay import address
 from feedflow.operators.joins import within_span
 from feedflow.sources.tables import read_table
@@ -58,6 +59,11 @@ def test_each_text_is_validated_once_and_parsed_once(table):
         assert "json_array_length" not in plan and "RoundRobin" not in plan
 
 
+def test_landing_shuffles_the_payloads_once(table, tmp_path):
+    plan = plan_of(ingest._new_lines(table("feed_responses"), poll_outcome(), str(tmp_path)))
+    assert plan.count("Exchange") == plan.count("parseJson") == 1
+
+
 def test_the_fan_out_is_an_equi_join_that_broadcasts_only_its_limited_grid(table):
     plan = plan_of(address(message_ids(table("topic_records")), table("subscribers")))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
