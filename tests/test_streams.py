@@ -34,6 +34,7 @@ from feedflow.sources.tables import read_table
 from feedflow.storage.tables import Table
 from feedflow.streaming import delivery, feeds, posts
 from feedflow.streaming.bot import Bot
+from feedflow.streaming.consumer import Consumer
 from tests import odd_tables
 from tests.brute_force import MODELS
 from tests.build import frame, in_parallel, response
@@ -83,7 +84,18 @@ def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
         store = subscriber_store(spark, f"{output}/store", table("subscribers"))
         return Bot(store, output, recorded_sender(table("send_failures")))
 
+    def consume(stream: DataFrame):
+        records, consumer = table("topic_records"), Consumer(spark, output)
+        connected = records.agg(F.min("record_time") + F.expr("INTERVAL 24 HOURS")).scalar()
+        consumer.connect(records.where(F.col("record_time") < connected))
+        return consumer.start(stream)
+
     return {
+        "stream_consumer_offsets": Case(
+            ("topic_records",),
+            consume,
+            lambda: Consumer(spark, output).report(table("topic_records")),
+        ),
         "stream_bot_with_signups": Case(
             ("topic_records", "bot_commands"), lambda *s: bot().start(*s), lambda: bot().report()
         ),
