@@ -97,20 +97,26 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group of :func:`find_near_duplicates`: the least id's."""
     key = unique_name("key")
     groups = _groups(docs, id_col, text_col, shingle_words, radius, bucket_size)
-    staying = groups.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    distinct = one_per_key(docs.withColumn(key, row_key(id_col, text_col)), key)
-    return distinct.join(staying, key, "left_semi").drop(key)
+    judged = groups.select(F.col("key").alias(key), F.expr("key = first AS stays"), "count")
+    # Stored, so that Spark knows their size and can spare the texts a shuffle if they are few.
+    exceptions = materialize(judged.where("NOT stays OR count > 1"))
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    kept, repeated = keyed.join(exceptions, key, "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(one_per_key(keyed.join(repeated, key, "left_semi"), key))
+    return kept.drop(key)
 
 
 def _groups(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int, bucket_size: int
 ) -> DataFrame:
-    """(key, fingerprint, first) for every document key; ``first`` is the least key of its group."""
+    """Each document ``key``: its ``count`` of rows, ``fingerprint`` and group's ``first`` key."""
     if shingle_words < 1 or not 0 <= radius <= 10 or bucket_size < 2 << radius:
         raise ValueError("Needs shingle_words >= 1, radius 0 to 10, bucket_size >= 2^(radius + 1).")
     session_of(docs)
     own = fingerprint(column(text_col), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(row_key(id_col, text_col).alias("key"), own).distinct())
+    prints = docs.select(row_key(id_col, text_col).alias("key"), own)
+    prints = materialize(prints.groupBy("key", "fingerprint").count())
 
     # Copies share a fingerprint, so only distinct fingerprints are searched.
     rank = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
