@@ -263,7 +263,8 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _chains(words: Words, known: np.ndarray) -> crf.Chains:
-    indices = [positions_in(known, kind).astype(np.int32) for kind in _attributes(words)]
+    index_type = np.min_scalar_type(-len(known) - 1)
+    indices = [positions_in(known, kind).astype(index_type) for kind in _attributes(words)]
     return crf.Chains(np.stack(indices), words.is_first)
 
 
