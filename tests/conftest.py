@@ -48,6 +48,19 @@ def on_given_tables(spark, data_root) -> Run:
     return Run(spark, f"{data_root}/sf0.01", EXACT)
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(data_root) -> str:
+    """The small copy of the tables that has nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(f"{data_root}/odd"):
+        pytest.skip("TEST_DATA_DIR has no folder named odd.")
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="session")
+def on_dirty_tables(spark, dirty_dir) -> Run:
+    return Run(spark, dirty_dir, named_queries())
+
+
 @pytest.fixture(scope="session")
 def on_odd_tables(spark, tmp_path_factory) -> Run:
     data_dir = write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)

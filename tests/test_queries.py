@@ -15,7 +15,7 @@ from tests.runs import EXACT, Run
 STAMPED_WITH_THE_CLOCK = ("curate_calendar_feed", "curate_news_feed")
 
 
-def _check(name: str, run: Run) -> None:
+def _check(name: str, run: Run, may_be_empty: bool = False) -> None:
     actual, database = run.result(name), run.database
     expected = MODELS[name](database) if name in MODELS else query(database, sql.statement(name))
     if name in STAMPED_WITH_THE_CLOCK:
@@ -24,7 +24,7 @@ def _check(name: str, run: Run) -> None:
     if name == "backfill_raw_archive":
         runs = sorted({(row["run_no"], row.pop("processed_time")) for row in actual})
         assert [run_no for run_no, _ in runs] == [1, 2] and runs[0][1] < runs[1][1]
-    assert expected, "the data should give the query something to return"
+    assert expected or may_be_empty, "the data should give the query something to return"
     assert_same_rows(actual, expected)
 
 
@@ -38,6 +38,14 @@ def test_result_on_odd_rows(on_odd_tables, name):
     _check(name, on_odd_tables)
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_result_on_the_dirty_copy_of_the_tables(on_dirty_tables, name):
+    if name in EXACT:
+        _check(name, on_dirty_tables, may_be_empty=True)
+    else:
+        on_dirty_tables.result(name)
+
+
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_no_rows(on_empty_tables, name):
     assert on_empty_tables.result(name) == []
