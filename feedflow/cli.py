@@ -84,7 +84,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _curate_stream(spark: SparkSession, options: Options) -> None:
     """Curate the declared feeds' raw files as they arrive."""
     feed_streams.curate_continuously(
-        spark, options.landing, options.processed, interval=options.every
+        spark, options.landing, options.processed, interval=options.every, rescan=options.rescan
     ).awaitTermination()
 
 
@@ -296,6 +296,7 @@ _OPTIONS = {
     "batch-records": dict(type=int, help="the most records that a batch takes from a broker"),
     "batch-bytes": dict(type=int, default=BYTES_PER_BATCH, help="the same for files, in bytes"),
     "clock": dict(type=datetime.fromisoformat, help="the time of a scheduled run, in ISO format"),
+    "rescan": dict(action="store_true", help="first look for raw files that no ingest announced"),
     "schemaless": dict(action="store_true", help="store whole documents, even of a declared feed"),
     "ignore": dict(action="append", default=[], help="also drop this field, such as body.source"),
     "append": dict(help="Parquet snapshots to add to the table first"),
@@ -319,7 +320,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "ingest": (_ingest, "responses|archive landing [hours]"),
     "curate": (_curate, "api landing processed [clock|mode] [schemaless] [ignore]"),
     "backfill": (_backfill, "archive processed [hours] [clock]"),
-    "curate-stream": (_curate_stream, "landing processed [every]"),
+    "curate-stream": (_curate_stream, "landing processed [every] [rescan]"),
     "compact": (_compact, "table [append] [hour]"),
     "superseded": (_superseded, "table"),
     "stock": (_stock, "root [rows]"),

@@ -9,7 +9,15 @@ from feedflow.functions.http import poll_outcome
 from feedflow.functions.times import hour_path, object_key
 from feedflow.operators.columns import with_column_once
 from feedflow.sources.http import Transport, fetch
-from feedflow.sources.landing import FOLDERS, RAW, REJECTED, TIME_FORMAT, read_landing
+from feedflow.sources.landing import (
+    FOLDERS,
+    RAW,
+    REJECTED,
+    TIME_FORMAT,
+    announce,
+    is_followed,
+    read_landing,
+)
 from feedflow.storage import files, hours
 from feedflow.storage.scratch import materialize
 
@@ -40,6 +48,11 @@ def land(responses: DataFrame, outcome: Column, landing: str) -> None:
     """Store once each response that the landing folder lacks, with its ``outcome``."""
     lines = _new_lines(responses, outcome, landing)
     hours.hourly_writer(lines, FOLDERS, rebalance=False).json(landing, timestampFormat=TIME_FORMAT)
+    if is_followed(responses.sparkSession, landing):
+        # Whole hours and the hour before, which takes in what an interrupted run left unannounced.
+        times = responses.selectExpr("explode(array(fetched_at, fetched_at - INTERVAL 1 HOUR)) at")
+        touched = hours.hours_in(times.select(hour_path("at").alias("hour_path")))
+        announce(responses.sparkSession, landing, touched)
 
 
 def _new_lines(responses: DataFrame, outcome: Column, landing: str) -> DataFrame:

@@ -101,6 +101,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{folder}/.{name}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not create {name} in {folder}.")
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -20,7 +20,7 @@ from feedflow.operators.pick import first_by
 from feedflow.sinks.topics import Topic
 from feedflow.sources.envelopes import DECLARED_FEEDS, NEWS, Feed, answers_of, envelopes
 from feedflow.sources.http import Transport
-from feedflow.sources.landing import stream_raw
+from feedflow.sources.landing import read_raw_files, stream_arrivals
 from feedflow.sources.sightings import article_sightings, event_sightings, sighting_order
 from feedflow.storage.scratch import materialize
 from feedflow.storage.tables import KeyedTable, Table
@@ -84,16 +84,24 @@ def curate_continuously(
     processed: str,
     feeds: Sequence[Feed] = DECLARED_FEEDS,
     interval: str | None = None,
+    rescan: bool = False,
 ) -> StreamingQuery:
-    """Fold each new raw file into the hour it belongs to, however long ago that hour was."""
+    """Fold each new raw file into the hour it belongs to, however long ago that hour was.
 
-    def step(raw: DataFrame, label: str) -> None:
+    A batch reads only its own files. ``rescan`` first looks for files that no ingest announced.
+    """
+
+    def step(arrivals: DataFrame, label: str) -> None:
+        names = [row.name for row in arrivals.collect()]
+        if not names:
+            return
+        raw = read_raw_files(spark, landing, names)
         for feed in feeds:
             # Files that another job has curated would be counted a second time.
             require_sole_writer(processed_table(spark, processed, feed), label)
             merge_new_files(raw, feed, processed, label)
 
-    return for_each_batch(stream_raw(spark, landing), step, processed, interval)
+    return for_each_batch(stream_arrivals(spark, landing, rescan), step, processed, interval)
 
 
 def publish_new_summaries(

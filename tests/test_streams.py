@@ -31,6 +31,7 @@ from feedflow.sources.envelopes import CALENDAR, NEWS
 from feedflow.sources.http import Answer
 from feedflow.sources.landing import read_landing
 from feedflow.sources.tables import read_table
+from feedflow.storage import files
 from feedflow.storage.tables import Table
 from feedflow.streaming import delivery, feeds, posts
 from feedflow.streaming.bot import Bot
@@ -236,6 +237,56 @@ def test_curating_a_new_file_leaves_other_hours_untouched(spark, tmp_path):
     assert (after[1].first_response_id, after[1].copies) == (4, 2)
 
 
+def test_a_batch_lists_and_reads_no_raw_file_of_earlier_hours(spark, tmp_path):
+    landing, processed = f"{tmp_path}/landing", f"{tmp_path}/processed"
+
+    def land_and_curate(*rows) -> tuple[int, int]:
+        """The numbers of raw files that were listed and that were read."""
+        listed, glob = [], files.glob
+
+        def recording_glob(session, pattern: str) -> list[str]:
+            found = glob(session, pattern)
+            listed.extend(path for path in found if "/part-" in path)
+            return found
+
+        with (
+            mock.patch.object(files, "glob", recording_glob),
+            mock.patch.object(feeds, "read_raw_files", wraps=feeds.read_raw_files) as read,
+        ):
+            ingest(frame(spark, "feed_responses", rows), landing)
+            feeds.curate_continuously(spark, landing, processed, [CALENDAR]).awaitTermination()
+        return len(listed), sum(len(call.args[2]) for call in read.call_args_list)
+
+    assert land_and_curate(*(response(n, {"page": n}, 60 * n) for n in range(12))) == (12, 12)
+    assert land_and_curate(response(20, {"page": 20}, 60 * 20)) == (1, 1)
+    assert land_and_curate(response(21, {"page": 20}, 60 * 20 + 1)) == (2, 1)
+    stored = curate.processed_table(spark, processed, CALENDAR).read()
+    assert dict(stored.select("page", "copies").collect()) == dict.fromkeys(range(12), 1) | {20: 2}
+
+
+def test_files_that_were_never_announced_are_caught_up_with(spark, tmp_path):
+    landing, processed = f"{tmp_path}/landing", f"{tmp_path}/processed"
+
+    def land(page: int, minutes: int) -> None:
+        odd_name = {"endpoint": "a/b [c]={d}*%"}
+        row = response(page, {"page": page}, minutes) | odd_name
+        ingest(frame(spark, "feed_responses", [row]), landing)
+
+    def curated(rescan: bool = False) -> dict:
+        stream = feeds.curate_continuously(spark, landing, processed, [CALENDAR], rescan=rescan)
+        stream.awaitTermination()
+        stored = curate.processed_table(spark, processed, CALENDAR).read()
+        return {row.page: row.copies for row in stored.collect()}
+
+    assert curated() == {}
+    with mock.patch.object(files, "create_text"):
+        land(1, 0)
+        land(2, 299)
+    land(3, 300)
+    assert curated() == {2: 1, 3: 1}
+    assert curated(rescan=True) == {1: 1, 2: 1, 3: 1}
+
+
 def test_the_curating_stream_refuses_a_table_that_batch_runs_keep(spark, tmp_path):
     landing, processed = f"{tmp_path}/landing", f"{tmp_path}/processed"
     ingest(frame(spark, "feed_responses", [response(1, {"page": 1})]), landing)
