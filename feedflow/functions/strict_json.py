@@ -23,6 +23,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # that look-alikes inside strings stay.
 _NULL_MEMBERS = rf"(?:,{_STRING}:null)|(?<=\{{)(?:{_STRING}:null,?)++|({_STRING})"
 
+_NUMBER = r"[-\d][-+.\deE]*+"
+# The start of a number that a variant may round: too many digits, or too large an exponent.
+_INEXACT = r"-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+_NEXT_INEXACT = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_INEXACT}){_NUMBER})*+)({_NUMBER})'
+
 # A string that no text can be expected to hold.
 _MARK = uuid.uuid4().hex
 
@@ -133,6 +138,15 @@ def canonical_text(document: Column) -> Column:
     return F.regexp_replace(F.to_json(document), _NULL_MEMBERS, "$1")
 
 
+def parse_unrounded(text: Column) -> Column:
+    """For comparing valid JSON: its variant, with marked strings for numbers that would be rounded.
+
+    Null if the text has no such number, as nearly all do not.
+    """
+    quoted = F.regexp_replace(text, _NEXT_INEXACT, r'$1"\\u0000$2"')
+    return F.when(quoted != text, F.try_parse_json(quoted))
+
+
 def _encodable(text: str) -> str:
     """Escape halves of surrogate pairs, which JSON can name but UTF-8 cannot hold."""
     return text.encode("utf-8", "backslashreplace").decode("utf-8")

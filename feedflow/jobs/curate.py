@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.http import is_answered
-from feedflow.functions.strict_json import canonical_text
+from feedflow.functions.strict_json import canonical_text, parse_unrounded
 from feedflow.functions.text import fingerprint
 from feedflow.functions.times import as_utc, hour_path, lookback_hour
 from feedflow.operators.columns import drop_fields, with_column_once
@@ -93,21 +93,28 @@ def _collapse(rows: DataFrame) -> DataFrame:
 
 
 def _checked_texts(raw: DataFrame, misfit: Column, *more: Column | str) -> DataFrame:
-    """The distinct payloads of each endpoint and hour, parsed. Only unreadable ones keep a text."""
+    """The distinct payloads of each endpoint and hour, parsed."""
     first = F.col("response_id").alias("first_response_id")
     # Most polls repeat the last one letter for letter, and those are parsed only once.
     texts = _collapse(raw.select(*more, *_PLACE, "payload", first, F.lit(1).alias("copies")))
-    checked = check_payloads(texts, misfit)
+    return check_payloads(texts, misfit)
+
+
+def _without_readable_texts(checked: DataFrame) -> DataFrame:
     return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def _whole_envelopes(checked: DataFrame, ignored: Sequence[str], where: Column) -> DataFrame:
     """Collapse equal documents, after dropping the ``ignored`` members from some."""
-    document = F.col("document")
+
+    def trimmed(whole: Column) -> Column:
+        return F.when(where, without_members(whole, ignored)).otherwise(whole) if ignored else whole
+
     if ignored:
-        trimmed = F.when(where, without_members(document, ignored)).otherwise(document)
-        checked = with_column_once(checked, "document", trimmed)
-    return _collapse(checked.withColumn("document_key", fingerprint(canonical_text(document))))
+        checked = with_column_once(checked, "document", trimmed(F.col("document")))
+    unrounded = F.when(F.col("reason").isNull(), trimmed(parse_unrounded(F.col("payload"))))
+    key = fingerprint(canonical_text(F.coalesce(unrounded, "document")))
+    return _collapse(_without_readable_texts(checked.withColumn("document_key", key)))
 
 
 def _set_aside(envelopes: DataFrame, table: Table, label: str = "") -> DataFrame:
@@ -124,7 +131,8 @@ def _read_and_set_aside(raw: DataFrame, feed: Feed, processed: str, label: str =
     if feed.shape is None:
         envelopes = _whole_envelopes(checked, feed.ignored, F.lit(True))
     else:
-        envelopes = _collapse(drop_fields(typed_fields(checked, feed), feed.ignored))
+        typed = typed_fields(_without_readable_texts(checked), feed)
+        envelopes = _collapse(drop_fields(typed, feed.ignored))
     return _set_aside(envelopes, set_aside_table(raw.sparkSession, processed, feed), label)
 
 

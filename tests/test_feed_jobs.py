@@ -366,3 +366,16 @@ def test_a_batch_of_the_publishing_stream_reads_no_history(spark, tmp_path):
         # Damages the record of earlier batches on purpose: reading it would fail.
         for path in tmp_path.glob("log/known/*/*.parquet"):
             path.write_bytes(b"damaged")
+
+
+def test_envelopes_that_differ_only_in_what_a_double_would_lose_stay_apart(spark, tmp_path):
+    long = "0." + "1" * 40
+    values = ["1e999", "2e999", '"Infinity"', '"1e999"', f"{long}2", f"{long}3", "1e-999", "0e0"]
+    texts = [f'{{"a":[true,-1.5,{value}],"b":"\\"1e999"}}' for value in values]
+    respelled = '{"source": 7e999, "b": "\\"1e999", "a": [true, -1.5, 1e999]}'
+    rows = [response(number, text) for number, text in enumerate([*texts, respelled])]
+    ingest(frame(spark, "feed_responses", rows), f"{tmp_path}/landing")
+    feed = Feed("calendar", ignored=("source",))
+    stored = curate.curate(spark, feed, f"{tmp_path}/landing", f"{tmp_path}/processed").read()
+    copies = dict(stored.select("first_response_id", "copies").collect())
+    assert copies == {0: 2} | dict.fromkeys(range(1, len(values)), 1)
