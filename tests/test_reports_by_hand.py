@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from functools import partial
 
 import pytest
@@ -143,6 +144,22 @@ EXPECTED = {
         "bot_id bigint, day date, joined bigint, lost bigint, members bigint",
         [(1, DAY, 1, 1, 2), (1, NEXT_DAY, 1, 0, 3)],
     ),
+    "subscriber_retention_cohorts": (
+        "cohort_day date, age_days int, cohort_size bigint, retained bigint, share double",
+        [(DAY, 0, 2, 1, 0.5), (DAY, 1, 2, 1, 0.5)],
+    ),
+    "message_audience_size": (
+        "bot_id bigint, topic string, partition_no int, record_offset bigint, audience bigint",
+        [(*PLAIN, 2, 2), (*PLAIN, 7, 2), (*PLAIN, 9, 2)],
+    ),
+    "payload_schema_drift": (
+        "api_name string, path string, json_type string, responses bigint, first_seen timestamp, "
+        "last_seen timestamp",
+        [
+            ("calendar", "$", "object", 3, at(0), at(61)),
+            ("calendar", "$.page", "number", 3, at(0), at(61)),
+        ],
+    ),
     "recover_subscriber_files": (
         "bot_id bigint, subscriber_count bigint, added bigint, dropped bigint, file_text string",
         [(1, 2, 2, 0, "[\n  10,\n  13\n]")],
@@ -155,20 +172,133 @@ EXPECTED = {
 }
 
 
+def line(line_id: int, minutes: int, raw_line: str | None = None, **data) -> dict:
+    text = raw_line or json.dumps({"data": data})
+    return dict(line_id=line_id, stream_id=1, received_at=at(minutes), raw_line=text)
+
+
+def article(article_id: int, lang: str, symbols: list, sentiment: str | None, **when) -> dict:
+    published_on = int(at(**when).timestamp()) if when else None
+    content = dict(lang=lang, title=f"Title {article_id}", symbols=symbols, sentiment=sentiment)
+    return dict(id=article_id, published_on=published_on, **content)
+
+
+# Posts, events and articles about the same coins, with times on the edges of the windows.
+THREE_COINS = [{"symbol": "aaa"}, {"symbol": "BBB"}, {"symbol": "AAA"}]
+COIN_TABLES = {
+    "post_lines": [
+        line(1, 0, id="p1", text="$aaa $AAA and $bbb"),
+        line(1, 0, id="p1", text="$aaa $AAA and $bbb"),
+        line(2, 10, id="p2", text="$AAA!", created_at="2025-03-01T07:00:00Z"),
+        line(3, 20, id="p2", text="$CCC"),
+        line(4, 30, " \t"),
+        line(5, 40, id=7, text="$AAA"),
+        line(6, 60, id="p3", text="$AAA $1x", created_at="2025-03-01T09:00:00Z"),
+        line(7, 70, id="p4", text="$aaa"),
+        line(8, 25 * 60, id="p5", text="$AAA"),
+    ],
+    "calendar_snapshots": [
+        snapshot(1, 0, body=[event(1, date="2025-03-09"), event(2, None, " bbb", "soon")]),
+        snapshot(2, 1, body=[event(1, date="2025-03-01T11:00:00+01:00", coins=THREE_COINS)]),
+        snapshot(3, 2, body=[event(3, "Past", "CCC", "2025-02-01"), event(4, date=None, coins=[])]),
+    ],
+    "news_snapshots": [
+        snapshot(1, 0, articles=[article(1, "es", ["BBB"], "negative", hours=-1)]),
+        snapshot(2, 1, articles=[article(1, "en", ["AAA", "aaa"], "positive", hours=-1)]),
+        snapshot(3, 2, articles=[article(2, "EN", [" aaa"], "negative", hours=1)]),
+        snapshot(4, 3, articles=[article(3, "es", ["BBB"], None, days=-7)]),
+        snapshot(5, 4, articles=[article(4, "en", ["AAA"], "negative", days=6)]),
+        snapshot(6, 5, articles=[article(5, "en", ["AAA"], "neutral")]),
+    ],
+}
+COINS_EXPECTED = {
+    "coin_activity_daily": (
+        "symbol string, day date, events bigint, articles bigint, posts bigint",
+        [
+            ("AAA", DAY, 1, 2, 4),
+            ("AAA", NEXT_DAY, 0, 0, 1),
+            ("AAA", date(2025, 3, 7), 0, 1, 0),
+            ("BBB", DAY, 1, 0, 1),
+            ("BBB", date(2025, 2, 22), 0, 1, 0),
+            ("CCC", date(2025, 2, 1), 1, 0, 0),
+        ],
+    ),
+    "trending_coins": (
+        "hour_start timestamp, position int, symbol string, mentions bigint, "
+        "prior_mentions bigint, score double",
+        [(at(0), 1, "AAA", 2, 0, 2.0), (at(60), 1, "AAA", 2, 2, 48 / 26)],
+    ),
+    "event_buzz": (
+        "event_id bigint, symbol string, event_time timestamp, posts_before bigint, "
+        "posts_after bigint",
+        [(1, "AAA", at(60), 2, 2), (3, "CCC", at(days=-28, hours=-9), 0, 0)],
+    ),
+    "post_latest_news": (
+        "post_id string, symbol string, received_at timestamp, article_id bigint, sentiment string",
+        [
+            ("p1", "AAA", at(0), 1, "positive"),
+            ("p1", "BBB", at(0), None, None),
+            ("p2", "AAA", at(10), 1, "positive"),
+            ("p3", "AAA", at(60), 2, "negative"),
+            ("p4", "AAA", at(70), 2, "negative"),
+            ("p5", "AAA", at(hours=25), 2, "negative"),
+        ],
+    ),
+    "coin_sentiment_trend": (
+        "symbol string, day date, articles bigint, positive bigint, neutral bigint, "
+        "negative bigint, score_7d double",
+        [
+            ("AAA", DAY, 2, 1, 0, 1, 0.0),
+            ("AAA", date(2025, 3, 7), 1, 0, 0, 1, -1 / 3),
+            ("BBB", date(2025, 2, 22), 1, 0, 0, 0, None),
+        ],
+    ),
+    "post_stream_health": (
+        "stream_id bigint, hour_start timestamp, lines bigint, blank bigint, broken bigint, "
+        "new_posts bigint, repeats bigint, late_posts bigint",
+        [
+            (1, at(0), 5, 1, 1, 2, 1, 1),
+            (1, at(60), 2, 0, 0, 2, 0, 0),
+            (1, at(hours=25), 1, 0, 0, 1, 0, 0),
+        ],
+    ),
+    "upcoming_events_by_coin": (
+        "symbol string, position int, event_id bigint, event_time timestamp, title_en string",
+        [("AAA", 1, 1, at(60), "Launch"), ("BBB", 1, 1, at(60), "Launch")],
+    ),
+    "summary_quality_report": (
+        "feed_id bigint, events bigint, no_date bigint, bad_date bigint, no_title bigint, "
+        "no_symbol bigint, empty_summary bigint, several_coins bigint",
+        [(1, 4, 1, 1, 1, 1, 2, 1)],
+    ),
+    "latest_news_by_language": (
+        "lang string, position int, article_id bigint, published_on bigint, title string",
+        [
+            ("EN", 1, 4, int(at(days=6).timestamp()), "Title 4"),
+            ("EN", 2, 2, int(at(hours=1).timestamp()), "Title 2"),
+            ("EN", 3, 1, int(at(hours=-1).timestamp()), "Title 1"),
+            ("ES", 1, 3, int(at(days=-7).timestamp()), "Title 3"),
+        ],
+    ),
+}
+ALL_EXPECTED = EXPECTED | COINS_EXPECTED
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory) -> dict:
     data_dir = write_tables(tmp_path_factory.mktemp("by-hand"), TABLES)
+    coin_dir = write_tables(tmp_path_factory.mktemp("coins-by-hand"), COIN_TABLES)
 
     def run(name: str) -> tuple[str, list[tuple]]:
-        result = named_queries()[name](spark, data_dir)
+        result = named_queries()[name](spark, coin_dir if name in COINS_EXPECTED else data_dir)
         rows = [tuple(row.values()) for row in result.toArrow().to_pylist()]
         return ", ".join(" ".join(column) for column in result.dtypes), rows
 
-    return in_parallel({name: partial(run, name) for name in EXPECTED})
+    return in_parallel({name: partial(run, name) for name in ALL_EXPECTED})
 
 
-@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("name", ALL_EXPECTED)
 def test_columns_and_rows(results, name):
-    (columns, rows), (expected_columns, expected_rows) = results[name].result(), EXPECTED[name]
+    (columns, rows), (expected_columns, expected_rows) = results[name].result(), ALL_EXPECTED[name]
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
