@@ -9,7 +9,7 @@ found equal. Only hits are shuffled.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,10 @@ class BenchmarkWindows:
     lengths: list[int]
     parts: int
 
+    def unnamed(self) -> BenchmarkWindows:
+        """Without item ids, which every hit on a window that many items share would repeat."""
+        return replace(self, rows=self.rows.withColumn("item", F.lit(None).cast("string")))
+
 
 def benchmark_windows(
     benchmark: DataFrame,
@@ -93,7 +97,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` finds clean."""
     key = unique_name("key")
-    findings = _findings(docs, windows, id_col, text_col, one_word_in)
+    findings = _findings(docs, windows.unnamed(), id_col, text_col, one_word_in)
     dropped = materialize(findings.where("contaminated").select(F.col("key").alias(key)))
     return docs.withColumn(key, row_key(id_col, text_col)).join(dropped, key, "left_anti").drop(key)
 
@@ -106,7 +110,7 @@ def remove_spans(
     Texts without hits, null ones too, stay as they are.
     """
     hit_words, text = unique_name("hit_words"), column(text_col)
-    findings = _findings(docs, windows, id_col, text_col, 1).where(F.size("hit_words") > 0)
+    findings = _findings(docs, windows.unnamed(), id_col, text_col, 1).where("size(hit_words) > 0")
     hits = materialize(findings.select("key", F.col("hit_words").alias(hit_words)))
 
     def kept(pieces: Column) -> Column:
