@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from functools import partial
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from feedflow.llm import queries, sql
 from feedflow.storage.scratch import materialize
+from tests.build import in_parallel
 from tests.llm.corpus import ODD_ROWS, collect, documents, in_order, prose
 
 COLUMNS = {
@@ -65,6 +67,24 @@ def test_results_equal_their_sql(data_dir, results, name):
     assert in_order(map(tuple, results[name].collect())) == in_order(expected)
 
 
+@pytest.fixture(scope="module")
+def dirty_results(spark, dirty_dir) -> dict:
+    def run(name: str) -> list[tuple]:
+        return [tuple(row) for row in getattr(queries, name)(spark, dirty_dir).collect()]
+
+    return in_parallel({name: partial(run, name) for name in COLUMNS})
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_every_row_of_the_dirty_tables_has_a_result(spark, dirty_dir, dirty_results, name):
+    key = COLUMNS[name].split()[0]
+    table = queries.read_input(spark, dirty_dir, "pages" if key == "page_id" else "documents")
+    if name == "archived_pages":
+        table = table.distinct()
+    found = [row[0] for row in dirty_results[name].result()]
+    assert in_order(found) == in_order(row[0] for row in table.select(key).collect())
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir, results):
     labels = queries.read_input(spark, data_dir, "labels")
     rows = results["toxicity_scores"].where("held_out").join(labels, "doc_id").collect()
