@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import Counter
 from functools import partial
 
 import duckdb
@@ -14,7 +15,7 @@ import corpus_pipeline
 from feedflow.llm import queries, sql
 from feedflow.storage.scratch import materialize
 from tests.build import in_parallel
-from tests.llm.corpus import ODD_ROWS, collect, documents, in_order, prose
+from tests.llm.corpus import ODD_ROWS, ascii_lower, collect, documents, in_order, prose
 
 COLUMNS = {
     "toxicity_scores": "doc_id bigint, held_out boolean, score double, predicted int",
@@ -85,6 +86,26 @@ def test_every_row_of_the_dirty_tables_has_a_result(spark, dirty_dir, dirty_resu
     assert in_order(found) == in_order(row[0] for row in table.select(key).collect())
 
 
+def test_the_mix_of_the_dirty_tables_repeats_whole_rows_in_key_order(spark, dirty_dir):
+    given = Counter(map(tuple, queries.read_input(spark, dirty_dir, "documents").collect()))
+    mixed = queries.mixed_corpus(spark, dirty_dir).collect()
+    keys = [row.shuffle_key for row in mixed]
+    assert mixed and keys == sorted(keys)
+    copies = Counter((row[:-2], row.copy_no) for row in mixed)
+    for (row, copy_no), count in copies.items():
+        assert count == given[row]
+        assert copy_no == 0 or (row, copy_no - 1) in copies
+
+
+def test_the_pipeline_keeps_one_row_of_each_text_of_the_dirty_tables(spark, dirty_dir):
+    given = queries.read_input(spark, dirty_dir, "documents")
+    firsts = corpus_pipeline.run(spark, dirty_dir).where("copy_no = 0").collect()
+    texts = [tuple(ascii_lower(row.text).encode().split()) for row in firsts]
+    assert texts and len(set(texts)) == len(texts)
+    origins = set(given.select("doc_id", "lang", "source").collect())
+    assert {(row.doc_id, row.lang, row.source) for row in firsts} <= origins
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir, results):
     labels = queries.read_input(spark, data_dir, "labels")
     rows = results["toxicity_scores"].where("held_out").join(labels, "doc_id").collect()
