@@ -281,16 +281,133 @@ COINS_EXPECTED = {
         ],
     ),
 }
-ALL_EXPECTED = EXPECTED | COINS_EXPECTED
+
+FIRST_PAGE = {"page": 1, "body": [event(1, source="a")]}
+RELINKED_PAGE = {"body": [event(1, source="b")], "page": 1}
+FIRST_SNAPSHOT = snapshot(1, 0, body=[event(1, "Old"), None, event(2, coins=[None, *THREE_COINS])])
+# Short enough for a message as it stands, but too long once it is escaped.
+AMPERSANDS = "&" * 800
+EVENT_TIME = at(days=4, hours=-9)
+EVENT_DATE = ("2025-03-05", EVENT_TIME)
+REPEAT_TABLES = {
+    "feed_responses": [
+        response(1, FIRST_PAGE, 0, elapsed_ms=10),
+        response(2, RELINKED_PAGE, 0.005, feed_id=2, elapsed_ms=20),
+        response(2, RELINKED_PAGE, 0.005, feed_id=2, elapsed_ms=20),
+        response(3, FIRST_PAGE, 0.01, http_status=500, elapsed_ms=30),
+        response(4, {"page": 1, "body": [event(1, source="a"), event(2)]}, 1),
+        response(5, FIRST_PAGE, 60, elapsed_ms=40),
+    ],
+    "calendar_snapshots": [
+        FIRST_SNAPSHOT,
+        FIRST_SNAPSHOT,
+        snapshot(2, 1, body=[event(1, "New"), event(3, AMPERSANDS), event(4, date="soon")]),
+        snapshot(3, 2, body=[event(5, "Fork"), event(6, "Fork")]),
+        snapshot(4, 30, body=[]) | {"processed_time": at(70)},
+    ],
+    "news_snapshots": [
+        snapshot(
+            1,
+            0,
+            articles=[
+                dict(id=1, url="site/a?from=feed", title="Other words", publisher="P"),
+                dict(id=2, url="site/a#top", title=" Big  news", publisher="P"),
+                dict(id=3, url="site/c", title="big news", publisher="Q"),
+                dict(id=4, url="site/A", title=""),
+                dict(id=5, url="site/a", title=""),
+            ],
+        ),
+        snapshot(2, 1, articles=[dict(id=5, url="?from=feed", title="", publisher="P")]),
+    ],
+    "post_lines": [
+        line(1, 0, id="a", text="#Btc #btc $btc", author_id="x"),
+        line(2, 1, id="a", text="#resent $BTC", author_id="y"),
+        line(3, 2, id="b", text="#BTC #1 #up_2 $1", author_id="x"),
+        line(4, 6 * 24 * 60, id="c", text="$BTC", author_id="z"),
+        line(5, 7 * 24 * 60, id="d", text="$Btc", author_id="z"),
+    ],
+}
+
+REPEATS_EXPECTED = {
+    "dedup_without_nested_source": (
+        "endpoint string, hour_path string, first_response_id bigint, copies bigint, "
+        "variants bigint",
+        [
+            ("events", "2025/03/01/09", 1, 2, 2),
+            ("events", "2025/03/01/09", 4, 1, 1),
+            ("events", "2025/03/01/10", 5, 1, 1),
+        ],
+    ),
+    "object_key_collisions": (
+        "object_key string, responses bigint, feeds bigint, surviving_response_id bigint, "
+        "lost_payloads bigint",
+        [("raw_data/calendar/events/2025/03/01/09/data_20250301090000.json", 2, 2, 2, 1)],
+    ),
+    "approx_fetch_latency": (
+        "api_name string, hour_start timestamp, responses bigint, p50_ms int, p95_ms int, "
+        "p99_ms int",
+        [("calendar", at(0), 3, 20, 30, 30), ("calendar", at(60), 1, 40, 40, 40)],
+    ),
+    "poll_yield_by_feed": (
+        "feed_id bigint, polls bigint, fruitful_polls bigint, items bigint, fruitful_share double",
+        [(1, 4, 2, 2, 0.5), (2, 1, 1, 1, 1.0)],
+    ),
+    "curation_lag_hourly": (
+        "api_name string, hour_path string, snapshots bigint, shortest_wait_seconds double, "
+        "longest_wait_seconds double, past_lookback bigint",
+        [
+            ("calendar", "2025/03/01/09", 4, 120.0, 2400.0, 1),
+            ("news", "2025/03/01/09", 2, 120.0, 120.0, 0),
+        ],
+    ),
+    "unnest_calendar_events": (
+        "snapshot_id bigint, processed_time timestamp, position int, event_id bigint, "
+        "date_event string, event_time timestamp, title_en string, symbol string",
+        [
+            (1, at(2), 0, 1, *EVENT_DATE, "Old", "AAA"),
+            (1, at(2), 1, None, None, None, None, None),
+            (1, at(2), 2, 2, *EVENT_DATE, "Launch", None),
+            (2, at(3), 0, 1, *EVENT_DATE, "New", "AAA"),
+            (2, at(3), 1, 3, *EVENT_DATE, AMPERSANDS, "AAA"),
+            (2, at(3), 2, 4, "soon", None, "Launch", "AAA"),
+            (3, at(4), 0, 5, *EVENT_DATE, "Fork", "AAA"),
+            (3, at(4), 1, 6, *EVENT_DATE, "Fork", "AAA"),
+        ],
+    ),
+    "daily_event_digest": (
+        "event_day date, message_no int, line_count int, kind string, text string",
+        [
+            (EVENT_TIME.date(), 1, 1, "document", f"{AMPERSANDS} (AAA)"),
+            (EVENT_TIME.date(), 2, 2, "inline", "Fork (AAA)\nNew (AAA)"),
+        ],
+    ),
+    "link_syndicated_articles": (
+        "article_id bigint, story_id bigint, story_articles bigint, story_publishers bigint",
+        [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0), (5, 5, 1, 1)],
+    ),
+    "approx_top_hashtags": (
+        "day date, tag string, uses bigint",
+        [(DAY, "btc", 2), (DAY, "up_2", 1)],
+    ),
+    "approx_coin_reach": (
+        "symbol string, day date, authors bigint, authors_7d bigint",
+        [("BTC", DAY, 2, 2), ("BTC", at(days=6).date(), 1, 3), ("BTC", at(days=7).date(), 1, 1)],
+    ),
+}
+
+CASES = [(TABLES, EXPECTED), (COIN_TABLES, COINS_EXPECTED), (REPEAT_TABLES, REPEATS_EXPECTED)]
+ALL_EXPECTED = EXPECTED | COINS_EXPECTED | REPEATS_EXPECTED
 
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory) -> dict:
-    data_dir = write_tables(tmp_path_factory.mktemp("by-hand"), TABLES)
-    coin_dir = write_tables(tmp_path_factory.mktemp("coins-by-hand"), COIN_TABLES)
+    data_dirs = {}
+    for tables, expected in CASES:
+        data_dir = write_tables(tmp_path_factory.mktemp("by-hand"), tables)
+        data_dirs |= dict.fromkeys(expected, data_dir)
 
     def run(name: str) -> tuple[str, list[tuple]]:
-        result = named_queries()[name](spark, coin_dir if name in COINS_EXPECTED else data_dir)
+        result = named_queries()[name](spark, data_dirs[name])
         rows = [tuple(row.values()) for row in result.toArrow().to_pylist()]
         return ", ".join(" ".join(column) for column in result.dtypes), rows
 
