@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedflow.llm import (
     decontamination,
+    embedding_dedup,
     exact_dedup,
     kneser_ney,
     licenses,
@@ -159,3 +160,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.when(is_revisit, F.col("response_page")).alias("refers_to"),
     )
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the least id of its group."""
+    linked = embedding_dedup.find_near_duplicates(read_input(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept", "recall")

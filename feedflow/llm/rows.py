@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.session import prepare
+from feedflow.storage.scratch import materialize
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 8 << 20
+# Any group beyond the largest so many has less than one ten-thousandth of the rows.
+_LARGEST_GROUPS = 10_000
 
 
 def session_of(rows: DataFrame) -> SparkSession:
@@ -56,6 +59,26 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame, how: str = "l
     return joined.withColumns({name: F.col(holder)[name] for name in names}).drop(key_name, holder)
 
 
+def with_group_results(
+    rows: DataFrame, key: Column, spread: Column, groups: DataFrame, size: str, name: str
+) -> DataFrame:
+    """Add the struct ``name``: the row of ``groups`` with the same ``key``, or null.
+
+    The largest groups by ``size`` are broadcast. Their rows, and those with a null key, cross the
+    join with the other groups dealt out by ``spread``, so no group's rows meet in one task.
+    """
+    key_name, salt, large = unique_name("key"), unique_name("salt"), unique_name("large")
+    packed = materialize(groups).select(F.col("key").alias(key_name), F.struct("*").alias(name))
+    largest = packed.orderBy(F.col(name)[size].desc(), key_name).limit(_LARGEST_GROUPS)
+    keyed = rows.withColumn(key_name, key)
+    keyed = keyed.join(F.broadcast(largest.toDF(key_name, large)), key_name, "left")
+    is_settled = F.col(large).isNotNull() | F.col(key_name).isNull()
+    unsalted = F.xxhash64(key_name)
+    salted = keyed.withColumn(salt, F.when(is_settled, F.xxhash64(spread)).otherwise(unsalted))
+    joined = salted.join(packed.withColumn(salt, unsalted), [key_name, salt], "left")
+    return joined.withColumn(name, F.coalesce(large, name)).drop(key_name, salt, large)
+
+
 def one_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     """The first row of each ``key``; ties fall to a hash of the row, so the choice is repeatable.
 
