@@ -12,6 +12,7 @@ from feedflow.functions.text import cashtags, clean_symbol, clean_symbols, first
 from feedflow.functions.times import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
+    epoch_day,
     epoch_instant,
     hour_start,
     read_instant,
@@ -33,7 +34,8 @@ def _one_day() -> Column:
 
 
 def _trailing_week() -> WindowSpec:
-    return Window.partitionBy("symbol").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    day_number = F.unix_date("day").cast("bigint")
+    return Window.partitionBy("symbol").orderBy(day_number).rangeBetween(-6, 0)
 
 
 def post_mentions(lines: DataFrame) -> DataFrame:
@@ -43,14 +45,15 @@ def post_mentions(lines: DataFrame) -> DataFrame:
 
 
 def article_mentions(snapshots: DataFrame) -> DataFrame:
-    """One row (article_id, symbol, published_at, sentiment) for each coin a dated article names."""
+    """(article_id, symbol, day, published_at, sentiment) for each coin a dated article names."""
     articles = latest_articles(snapshots, "symbols", "published_on", "sentiment")
     return articles.select(
         "article_id",
         F.explode(clean_symbols(F.col("symbols"))).alias("symbol"),
+        epoch_day(F.col("published_on")).alias("day"),
         epoch_instant(F.col("published_on")).alias("published_at"),
         "sentiment",
-    ).dropna(subset=["published_at"])
+    ).dropna(subset=["day"])
 
 
 def daily_activity(calendar: DataFrame, news: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def daily_activity(calendar: DataFrame, news: DataFrame, lines: DataFrame) -> Da
 
     mentions = (
         counted_as(events.dropna(), "event_time", "events")
-        .unionByName(counted_as(article_mentions(news), "published_at", "articles"))
+        .unionByName(counted_as(article_mentions(news), "day", "articles"))
         .unionByName(counted_as(post_mentions(lines), "received_at", "posts"))
     )
     return mentions.groupBy("symbol", "day").agg(
@@ -121,7 +124,8 @@ def buzz_around_events(calendar: DataFrame, lines: DataFrame) -> DataFrame:
 
 def latest_news_for_posts(lines: DataFrame, news: DataFrame) -> DataFrame:
     """For each coin a post names, the newest article about it from the preceding 24 hours."""
-    articles = article_mentions(news).withColumnRenamed("published_at", "received_at")
+    articles = article_mentions(news).dropna(subset=["published_at"]).drop("day")
+    articles = articles.withColumnRenamed("published_at", "received_at")
     matched = join_latest(
         post_mentions(lines), articles, ["symbol"], "received_at", "post_id", "article_id", "latest"
     )
@@ -140,7 +144,7 @@ def sentiment_trend(news: DataFrame) -> DataFrame:
     """Per coin and day, articles by sentiment and the balance of the trailing seven days."""
     daily = (
         article_mentions(news)
-        .groupBy("symbol", F.to_date("published_at").alias("day"))
+        .groupBy("symbol", "day")
         .agg(
             F.count("*").alias("articles"),
             *[F.count_if(F.col("sentiment") == label).alias(label) for label in SENTIMENTS],

@@ -18,7 +18,7 @@ from feedflow.schemas import PLAIN_TOPIC, SUMMARY_TOPIC
 from feedflow.session import get_session
 from feedflow.sinks import chat
 from feedflow.sinks.topics import FolderTopic, Topic, open_topic
-from feedflow.sources.archive import FIRST_HOUR, LAST_HOUR, read_payload_objects
+from feedflow.sources.archive import read_payload_objects
 from feedflow.sources.envelopes import DECLARED_FEEDS, Feed
 from feedflow.sources.http import HttpTransport, standard_requests
 from feedflow.sources.lake import read_processed_events, take_stock
@@ -26,13 +26,15 @@ from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.posts import read_post_files
 from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.sources.tables import BYTES_PER_BATCH, read_rows, stream_rows
-from feedflow.sources.topics import as_topic_records, stream_kafka
+from feedflow.sources.topics import as_topic_records, stream_folder, stream_kafka
+from feedflow.storage.listing import FIRST_HOUR, LAST_HOUR
 from feedflow.storage.scratch import scratch_scope
 from feedflow.storage.tables import HourlyTable, Table
 from feedflow.streaming import feeds as feed_streams
 from feedflow.streaming.bot import Bot
 from feedflow.streaming.consumer import Consumer
 from feedflow.streaming.posts import forward_continuously
+from feedflow.streaming.publisher import publish_and_relay, publish_by_feed, publish_lake
 
 Options = argparse.Namespace
 
@@ -108,7 +110,12 @@ def _superseded(spark: SparkSession, options: Options) -> None:
 
 def _stock(spark: SparkSession, options: Options) -> None:
     """Show the rows and items that each feed and hour holds below a folder."""
-    take_stock(spark, options.root).orderBy("api_name", "hour_path").show(options.rows, False)
+    stock = take_stock(spark, options.root, *options.hours)
+    stock.orderBy("api_name", "hour_path").show(options.rows, False)
+
+
+def _summaries(spark: SparkSession, options: Options) -> DataFrame:
+    return publish.event_messages(read_processed_events(spark, options.processed, *options.hours))
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
@@ -116,8 +123,8 @@ def _preview(spark: SparkSession, options: Options) -> None:
     if options.landing:
         read_landing(spark, options.landing, RAW).show(options.rows or 10)
     else:
-        messages = publish.event_messages(read_processed_events(spark, options.processed))
-        publish.preview(messages, options.rows or 5).show(options.rows or 5, False)
+        count = options.rows or 5
+        publish.preview(_summaries(spark, options), count).show(count, False)
 
 
 def _kafka_settings(options: Options) -> dict[str, str]:
@@ -131,12 +138,17 @@ def _topic(spark: SparkSession, options: Options) -> Topic:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the summaries of all processed events, or only those never published."""
-    topic = _topic(spark, options)
+    messages, topic = _summaries(spark, options), _topic(spark, options)
     if options.only_new:
-        messages = publish.event_messages(read_processed_events(spark, options.processed))
         publish.PublishedLog(spark, options.only_new).publish_new(messages, topic)
     else:
-        publish.publish_summaries(spark, options.processed, topic)
+        topic.publish(messages)
+
+
+def _publish_stream(spark: SparkSession, options: Options) -> None:
+    """Follow a processed folder, whatever writes to it, and publish each summary once."""
+    topic = _topic(spark, options)
+    publish_lake(spark, options.processed, topic, options.output, options.every).awaitTermination()
 
 
 def _forward_posts(spark: SparkSession, options: Options) -> None:
@@ -195,8 +207,10 @@ def _prune(spark: SparkSession, options: Options) -> None:
 
 
 def _sender(options: Options) -> chat.Sender:
-    send = chat.dry_run if options.dry_run else chat.BotApi(options.chat_url)
-    return chat.one_by_one(send, options.tasks)
+    if options.dry_run:
+        return chat.one_by_one(chat.dry_run, options.tasks)
+    limits = replace(chat.SERVICE_LIMITS, calls_per_second=options.calls_per_second)
+    return chat.one_by_one(chat.BotApi(options.chat_url), options.tasks, limits=limits)
 
 
 def _folder_records(spark: SparkSession, options: Options) -> DataFrame:
@@ -218,17 +232,14 @@ def _relay(spark: SparkSession, options: Options) -> None:
         relay.relay(records, store, options.output, _sender(options))
 
 
-def _record_stream(spark: SparkSession, options: Options) -> DataFrame:
+def _record_stream(spark: SparkSession, options: Options, output: str) -> DataFrame:
+    bounds = dict(starting_offsets=options.start, batch_records=options.batch_records)
+    if options.topics:
+        return stream_folder(spark, options.topics, output, options.bot_id, **bounds)
     if options.records:
         return stream_rows(spark, options.records, "topic_records", options.batch_bytes)
-    return stream_kafka(
-        spark,
-        options.brokers,
-        options.bot_id,
-        group_id=options.group,
-        batch_records=options.batch_records,
-        settings=_kafka_settings(options),
-    )
+    client = dict(group_id=options.group, settings=_kafka_settings(options))
+    return stream_kafka(spark, options.brokers, options.bot_id, **bounds, **client)
 
 
 def _consume(spark: SparkSession, options: Options) -> None:
@@ -236,19 +247,44 @@ def _consume(spark: SparkSession, options: Options) -> None:
     consumer = Consumer(spark, f"{options.output}/{options.group}")
     if options.records:
         consumer.connect(read_rows(spark, options.records, "topic_records"))
-    consumer.start(_record_stream(spark, options), options.every).awaitTermination()
+    records = _record_stream(spark, options, consumer.output)
+    consumer.start(records, options.every).awaitTermination()
+
+
+def _open_bot(spark: SparkSession, options: Options) -> Bot:
+    store = subscribers.subscriber_store(spark, options.store)
+    if not options.dry_run:
+        return Bot(store, options.output, _sender(options), options.files)
+    # A rehearsal has its own checkpoint and its own copy of the store, and touches no files.
+    output = f"{options.output}/rehearsal"
+    copy = subscribers.subscriber_store(spark, f"{output}/store", store.read())
+    return Bot(copy, output, _sender(options))
+
+
+def _command_stream(spark: SparkSession, options: Options) -> DataFrame | None:
+    return stream_rows(spark, options.commands, "bot_commands") if options.commands else None
 
 
 def _bot(spark: SparkSession, options: Options) -> None:
-    """Run the bot: take sign-ups and relay both topics."""
-    commands = stream_rows(spark, options.commands, "bot_commands")
-    store, output = subscribers.subscriber_store(spark, options.store), options.output
-    if options.dry_run:
-        # A rehearsal has its own checkpoint and its own copy of the store.
-        output = f"{output}/rehearsal"
-        store = subscribers.subscriber_store(spark, f"{output}/store", store.read())
-    bot = Bot(store, output, _sender(options))
-    bot.start(_record_stream(spark, options), commands, options.every).awaitTermination()
+    """Run the bot: take sign-ups, relay both topics and keep the subscriber files current."""
+    bot = _open_bot(spark, options)
+    records = _record_stream(spark, options, bot.output)
+    bot.start(records, _command_stream(spark, options), options.every).awaitTermination()
+
+
+def _publish_feeds(spark: SparkSession, options: Options) -> None:
+    """Publish the summaries of each feed's snapshots to the topic of that feed's own bot."""
+    snapshots = stream_rows(spark, options.snapshots, "calendar_snapshots")
+    topic = FolderTopic(spark, SUMMARY_TOPIC, options.topics)
+    publish_by_feed(snapshots, topic, options.output, options.every).awaitTermination()
+
+
+def _publish_and_relay(spark: SparkSession, options: Options) -> None:
+    """Run publish-feeds and the bot together, without a broker."""
+    snapshots = stream_rows(spark, options.snapshots, "calendar_snapshots")
+    topic, bot = FolderTopic(spark, SUMMARY_TOPIC, options.topics), _open_bot(spark, options)
+    commands = _command_stream(spark, options)
+    publish_and_relay(snapshots, topic, bot, commands, options.batch_records, options.every)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -281,7 +317,7 @@ _OPTIONS = {
         nargs=2,
         default=[FIRST_HOUR, LAST_HOUR],
         metavar=("FIRST", "LAST"),
-        help="only this range of the archive's hours, each as yyyy/MM/dd/HH",
+        help="only this range of hours, each as yyyy/MM/dd/HH",
     ),
     "mode": dict(choices=["replace", "append"], help="append keeps the rows of earlier runs"),
     "kafka": dict(nargs=2, action="append", default=[], metavar=("SETTING", "VALUE")),
@@ -293,7 +329,11 @@ _OPTIONS = {
         help="a Kafka setting whose value is in an environment variable",
     ),
     "group": dict(help="the consumer group's id"),
-    "batch-records": dict(type=int, help="the most records that a batch takes from a broker"),
+    "batch-records": dict(type=int, help="the most records that a batch takes from the topics"),
+    "start": dict(choices=["latest", "earliest"], default="latest", help="for the first run"),
+    "calls-per-second": dict(
+        type=float, default=chat.SERVICE_LIMITS.calls_per_second, help="the limit for each bot"
+    ),
     "batch-bytes": dict(type=int, default=BYTES_PER_BATCH, help="the same for files, in bytes"),
     "clock": dict(type=datetime.fromisoformat, help="the time of a scheduled run, in ISO format"),
     "rescan": dict(action="store_true", help="first look for raw files that no ingest announced"),
@@ -312,7 +352,8 @@ _OPTIONS = {
 }
 
 _BROKER = "[kafka] [kafka-secret]"
-_STREAM = f"[bot-id] [batch-records|batch-bytes] [every] {_BROKER}"
+_STREAM = f"records|topics|brokers [bot-id] [start] [batch-records|batch-bytes] [every] {_BROKER}"
+_SENDING = "store output chat-url|dry-run [tasks] [calls-per-second]"
 
 # Each command with its options: "a" is required, "[a]" is optional and "a|b" takes one of the two.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
@@ -323,9 +364,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "curate-stream": (_curate_stream, "landing processed [every] [rescan]"),
     "compact": (_compact, "table [append] [hour]"),
     "superseded": (_superseded, "table"),
-    "stock": (_stock, "root [rows]"),
-    "preview": (_preview, "processed|landing [rows]"),
-    "publish": (_publish, f"processed topics|brokers [topic] [only-new] {_BROKER}"),
+    "stock": (_stock, "root [hours] [rows]"),
+    "preview": (_preview, "processed|landing [hours] [rows]"),
+    "publish": (_publish, f"processed topics|brokers [topic] [hours] [only-new] {_BROKER}"),
+    "publish-stream": (_publish_stream, f"processed topics|brokers output [every] {_BROKER}"),
+    "publish-feeds": (_publish_feeds, "snapshots topics output [every]"),
+    "publish-and-relay": (
+        _publish_and_relay,
+        f"snapshots topics {_SENDING} [commands] [files] [batch-records] [every]",
+    ),
     "publish-undeclared": (_publish_undeclared, f"responses output topics|brokers {_BROKER}"),
     "forward-posts": (_forward_posts, f"lines topics|brokers output [topic] [every] {_BROKER}"),
     "calendar": (_calendar, "responses output"),
@@ -334,17 +381,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "recover-subscribers": (_recover_subscribers, "files commands failures"),
     "register": (_register, "commands store acknowledgements"),
     "prune": (_prune, "failures store"),
-    "relay": (_relay, "records|topics store output chat-url|dry-run [bot-id] [tasks]"),
-    "bot": (
-        _bot,
-        f"records|brokers commands store output chat-url|dry-run [tasks] [group] {_STREAM}",
-    ),
-    "consume": (_consume, f"records|brokers group output {_STREAM}"),
+    "relay": (_relay, f"records|topics {_SENDING} [bot-id]"),
+    "bot": (_bot, f"{_STREAM} {_SENDING} [commands] [files] [group]"),
+    "consume": (_consume, f"{_STREAM} group output"),
     "query": (_query, "data [output] [rows]"),
 }
 _DEFAULTS = {
     "preview": dict(rows=None),
     "publish": dict(topic=SUMMARY_TOPIC),
+    "publish-stream": dict(topic=SUMMARY_TOPIC),
     "publish-undeclared": dict(topic=SUMMARY_TOPIC),
     "consume": dict(bot_id=1),
     "forward-posts": dict(topic=PLAIN_TOPIC),

@@ -1,9 +1,10 @@
-"""Reading and indenting JSON of any depth and with integers of any length, inside a task."""
+"""Reading and writing JSON of any depth and with numbers of any length, inside a task."""
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 # Python refuses to convert integers of some thousands of digits.
@@ -11,31 +12,56 @@ _LONGEST_CONVERTED = 600
 _SPACE = re.compile(r"[ \t\r\n]*")
 _BRACKETS = {list: "[]", dict: "{}"}
 
+# The start of a number that a variant may round: too many digits, or too large an exponent.
+INEXACT_NUMBER = r"-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+
 
 @dataclass(frozen=True)
-class LongInteger:
-    """An integer that is kept as it was written."""
+class Number:
+    """A number that is kept as it was written."""
 
     digits: str
 
+    def normalized(self) -> str:
+        """The spelling that a variant gives it, unless that could lose a digit."""
+        if re.match(INEXACT_NUMBER, self.digits):
+            return self.digits
+        if "e" in self.digits.lower():
+            return f"{float(self.digits):.16e}"
+        return self.digits.rstrip("0").rstrip(".") if float(self.digits) else "0"
+
 
-def _integer(digits: str) -> int | LongInteger:
-    return int(digits) if len(digits) <= _LONGEST_CONVERTED else LongInteger(digits)
+def _integer(digits: str) -> int | Number:
+    return int(digits) if len(digits) <= _LONGEST_CONVERTED else Number(digits)
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def load(text: str) -> object:
-    """The value of a strict JSON text. Raises ``ValueError`` only if it is not one."""
-    decoder = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse_constant)
+def load(text: str, exact: bool = False) -> object:
+    """The value of a strict JSON text. Raises ``ValueError`` only if it is not one.
+
+    With ``exact``, no number is rounded to a float.
+    """
+    decoder = json.JSONDecoder(
+        parse_int=_integer, parse_float=Number if exact else float, parse_constant=_refuse_constant
+    )
     try:
         return decoder.decode(text)
     except RecursionError:
         return _load_nested(text, decoder)
 
 
+def is_valid(text: str) -> bool:
+    """Whether a text is exactly one strict JSON value."""
+    try:
+        load(text)
+    except ValueError:
+        return False
+    return True
+
+
 def _load_nested(text: str, decoder: json.JSONDecoder) -> object:
     """Keeps the open lists and objects on a stack, and leaves all else to the decoder."""
     at = _SPACE.match(text).end()
@@ -86,7 +112,7 @@ def indent(value: object) -> str:
         value, margin = pending.pop()
         if margin is None:
             pieces.append(value)
-        elif isinstance(value, LongInteger):
+        elif isinstance(value, Number):
             pieces.append(value.digits)
         elif type(value) not in _BRACKETS or not value:
             pieces.append(json.dumps(value, ensure_ascii=False))
@@ -99,3 +125,45 @@ def indent(value: object) -> str:
                 lead = f"{',' if place else opening}{margin}  {name}"
                 pending += [(member, f"{margin}  "), (lead, None)]
     return "".join(pieces)
+
+
+def compact(value: object, canonical: bool = False) -> str:
+    """An exactly loaded value without white space.
+
+    The ``canonical`` form is equal for values that differ only in the order of their keys, in null
+    versus absent members, or in how a number or a string is spelled.
+    """
+    quote = json.JSONEncoder(ensure_ascii=False).encode
+    pieces, open_values = [], [(iter([("", value)]), "")]
+    while open_values:
+        members, closing = open_values[-1]
+        for lead, member in members:
+            if isinstance(member, Number):
+                pieces += lead, member.normalized() if canonical else member.digits
+            elif type(member) not in _BRACKETS:
+                pieces += lead, quote(member)
+            else:
+                opening, inner_closing = _BRACKETS[type(member)]
+                pieces += lead, opening
+                open_values.append((_members(member, canonical, quote), inner_closing))
+                break
+        else:
+            pieces.append(closing)
+            open_values.pop()
+    return encodable("".join(pieces))
+
+
+def _members(value: list | dict, canonical: bool, quote: Callable) -> Iterator[tuple[str, object]]:
+    """Each member of a list or an object, with the text that goes before it."""
+    if isinstance(value, list):
+        named = (("", element) for element in value)
+    else:
+        keys = sorted(key for key in value if value[key] is not None) if canonical else value
+        named = ((f"{quote(key)}:", value[key]) for key in keys)
+    for place, (name, member) in enumerate(named):
+        yield f",{name}" if place else name, member
+
+
+def encodable(text: str) -> str:
+    """Escape halves of surrogate pairs, which JSON can name but UTF-8 cannot hold."""
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")

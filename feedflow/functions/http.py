@@ -32,12 +32,16 @@ def is_answered() -> Column:
     return F.col("http_status") < 400
 
 
-def poll_outcome(usable: str = "ok") -> Column:
-    """The first of ``FAILED_OUTCOMES`` that applies to a response, else ``usable``."""
+def poll_outcome(usable: str = "ok", is_checked: bool = False) -> Column:
+    """The first of ``FAILED_OUTCOMES`` that applies to a response, else ``usable``.
+
+    A response that ``is_checked`` by the task that fetched it has the column ``is_json``.
+    """
+    is_valid = F.col("is_json") if is_checked else is_json(F.col("payload"))
     return (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(~is_answered(), "http_error")
-        .when(~is_json(F.col("payload")), "not_json")
+        .when(~is_valid, "not_json")
         .otherwise(usable)
     )
 

@@ -3,8 +3,7 @@
 ``from_json`` forgives too much to validate a feed: it ignores text after the value and reads any
 number or object into a string field.
 
-Spark's parser refuses some valid JSON: a depth or a number's length of about 1,000, and values of
-many megabytes. Where validity matters, the texts that it refuses get a second look in Python.
+Spark's parser refuses valid JSON beyond certain sizes, which ``large_json`` then reads.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
-from feedflow.functions import deep_json
+from feedflow.functions import deep_json, large_json
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Matches the null members of compact JSON. The last branch steps over every other string, so
@@ -24,10 +23,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NULL_MEMBERS = rf"(?:,{_STRING}:null)|(?<=\{{)(?:{_STRING}:null,?)++|({_STRING})"
 
 _NUMBER = r"[-\d][-+.\deE]*+"
-# The start of a number that a variant may round: too many digits, or too large an exponent.
-_INEXACT = r"-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+_INEXACT = deep_json.INEXACT_NUMBER
 _NEXT_INEXACT = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_INEXACT}){_NUMBER})*+)({_NUMBER})'
 
+_PARSER_DEPTH = 1000
+
 # A string that no text can be expected to hold.
 _MARK = uuid.uuid4().hex
 
@@ -39,25 +39,32 @@ def parse_strict(text: Column) -> Column:
     # The variant parser stops after the first value. If nothing follows that value, the mark is
     # the second element of this list.
     marked = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
-    return F.when(F.get_json_object(marked, "$[1]") == _MARK, F.try_parse_json(text))
+    is_one_value = F.get_json_object(marked, "$[1]") == _MARK
+    return F.when(is_one_value & _is_shallow(text), F.try_parse_json(text))
 
 
-def _is_valid(text: str) -> bool:
-    try:
-        deep_json.load(text)
-    except ValueError:
-        return False
-    return True
+def parse_valid(text: Column) -> Column:
+    """Like :func:`parse_strict`, for a text that is known to be one JSON value."""
+    return F.when(_is_shallow(text), F.try_parse_json(text))
 
 
-def is_json(text: Column) -> Column:
-    """Whether a text is exactly one JSON value, of whatever size. False for null."""
+def _is_shallow(text: Column) -> Column:
+    """Whether JSON nests less than half as deep as the parser allows.
 
-    @F.arrow_udf("boolean")
-    def second_look(refused: pa.Array) -> pa.Array:
-        return pa.array([own is None or _is_valid(own) for own in refused.to_pylist()], pa.bool_())
+    Spark's functions on variants recurse, and near the parser's limit they overflow the stack,
+    which ends the executor. Only a text with enough brackets is put to the test.
+    """
+    size, half = F.octet_length(text), _PARSER_DEPTH // 2
+    brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    deepened = F.concat(F.lit('{"":' + "[" * half), text, F.lit("]" * half + "}"))
+    return (size < 2 * half) | (brackets < half) | F.json_object_keys(deepened).isNotNull()
 
-    return second_look(F.when(parse_strict(text).isNull(), F.coalesce(text, F.lit(""))))
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, of whatever size. False for null."""
+    # The parse may be named only once, so its success travels as a null and its failure as a text.
+    doubtful = F.coalesce(large_json.refused(text, F.lit(None)), F.lit(b""))
+    return large_json.is_valid_or_null(F.when(parse_strict(text).isNull(), doubtful))
 
 
 def is_blank(text: Column) -> Column:
@@ -147,14 +154,9 @@ def parse_unrounded(text: Column) -> Column:
     return F.when(quoted != text, F.try_parse_json(quoted))
 
 
-def _encodable(text: str) -> str:
-    """Escape halves of surrogate pairs, which JSON can name but UTF-8 cannot hold."""
-    return text.encode("utf-8", "backslashreplace").decode("utf-8")
-
-
 def _indent(text: str) -> str | None:
     try:
-        return _encodable(deep_json.indent(deep_json.load(text)))
+        return deep_json.encodable(deep_json.indent(deep_json.load(text)))
     except ValueError:
         return None
 
@@ -186,8 +188,8 @@ def _typed_paths(text: str) -> list[dict[str, str]] | None:
             pending.extend((f"{path}.{key}", member) for key, member in value.items())
         elif isinstance(value, list):
             pending.extend((f"{path}[]", element) for element in value)
-    named = sorted((_encodable(path), _JSON_TYPES.get(kind, "number")) for path, kind in found)
-    return [{"path": path, "json_type": json_type} for path, json_type in named]
+    named = ((deep_json.encodable(path), _JSON_TYPES.get(kind, "number")) for path, kind in found)
+    return [{"path": path, "json_type": json_type} for path, json_type in sorted(named)]
 
 
 def typed_paths(text: Column) -> Column:

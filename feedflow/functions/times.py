@@ -30,6 +30,11 @@ def epoch_instant(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
 
 
+def epoch_day(seconds: Column) -> Column:
+    """The UTC day of epoch seconds; null only beyond the millions of years that a date can hold."""
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
+
+
 def hour_start(instant: Column | str) -> Column:
     """The start of the hour that holds an instant."""
     return F.date_trunc("hour", instant)

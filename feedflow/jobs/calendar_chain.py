@@ -42,12 +42,16 @@ def calendar_to_chat(responses: DataFrame, folder: str) -> Table:
     return ready
 
 
+def land_and_curate(responses: DataFrame, landing: str, processed: str) -> None:
+    """Land the answered responses of any APIs, and curate them without a schema."""
+    ingest(responses.where(is_answered()), landing)
+    curate_undeclared(read_landing(responses.sparkSession, landing, RAW), processed)
+
+
 def publish_undeclared(responses: DataFrame, folder: str, topic: Topic) -> None:
     """Land and curate every API without a schema, and publish the events of the stored lake.
 
     Whatever its API is called, each element of a top-level list named ``body`` is an event.
     """
-    spark = responses.sparkSession
-    ingest(responses.where(is_answered()), f"{folder}/landing")
-    curate_undeclared(read_landing(spark, f"{folder}/landing", RAW), f"{folder}/processed")
-    publish_summaries(spark, f"{folder}/processed", topic)
+    land_and_curate(responses, f"{folder}/landing", f"{folder}/processed")
+    publish_summaries(responses.sparkSession, f"{folder}/processed", topic)

@@ -1,7 +1,8 @@
 """Raw JSON to the processed tables, which hold each envelope once per endpoint and hour.
 
 A feed with a declared shape is stored in typed columns. Any other is stored whole in a variant
-column, which stays readable however its fields and their types drift.
+column, which stays readable however its fields and their types drift. An envelope that is too deep
+or too large for a variant is stored beside it as text.
 """
 
 from __future__ import annotations
@@ -15,24 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.http import is_answered
-from feedflow.functions.strict_json import canonical_text, parse_unrounded
-from feedflow.functions.text import fingerprint
 from feedflow.functions.times import as_utc, hour_path, lookback_hour
-from feedflow.operators.columns import drop_fields, with_column_once
+from feedflow.operators.columns import drop_fields
 from feedflow.sources import archive
 from feedflow.sources.envelopes import (
     DECLARED_FEEDS,
     NEWS,
     Feed,
-    check_payloads,
-    misfits,
-    misfits_own_feed,
-    typed_fields,
-    with_true_reason,
-    without_members,
+    with_document,
+    with_fields,
+    with_reason,
 )
 from feedflow.sources.landing import RAW, read_landing
 from feedflow.storage import files, hours
+from feedflow.storage.listing import FIRST_HOUR, LAST_HOUR
 from feedflow.storage.scratch import materialize_measured
 from feedflow.storage.tables import Commit, HourlyTable, Table
 
@@ -40,7 +37,8 @@ LOOKBACK = timedelta(minutes=2)
 
 _PLACE = ["endpoint", "hour_path"]
 _ORIGIN = "endpoint string, hour_path string, first_response_id bigint"
-_WHOLE_DOCUMENT = "document_key binary, document variant"
+_WHOLE_DOCUMENT = "document_key binary, document variant, document_text string"
+_SPELLINGS = ("document", "document_text")
 _EARLIEST = ("first_response_id", "first_fetched_at")
 
 # The inferred type names that DDL spells differently. The pattern steps over field names.
@@ -86,35 +84,23 @@ def _collapse(rows: DataFrame) -> DataFrame:
     """Merge the rows that agree in everything but their responses."""
     totals = [F.min(name).alias(name) for name in _EARLIEST if name in rows.columns]
     totals.append(F.sum("copies").alias("copies"))
-    if "document" in rows.columns:
-        totals.append(F.min_by("document", "first_response_id").alias("document"))
-    identity = rows.drop(*_EARLIEST, "copies", "document").columns
+    spellings = [name for name in _SPELLINGS if name in rows.columns]
+    totals += [F.min_by(name, "first_response_id").alias(name) for name in spellings]
+    identity = rows.drop(*_EARLIEST, "copies", *spellings).columns
     return rows.groupBy(*identity).agg(*totals)
 
 
-def _checked_texts(raw: DataFrame, misfit: Column, *more: Column | str) -> DataFrame:
-    """The distinct payloads of each endpoint and hour, parsed."""
+def _distinct_texts(raw: DataFrame, *more: Column | str) -> DataFrame:
+    """The distinct payloads of each endpoint and hour."""
     first = F.col("response_id").alias("first_response_id")
     # Most polls repeat the last one letter for letter, and those are parsed only once.
-    texts = _collapse(raw.select(*more, *_PLACE, "payload", first, F.lit(1).alias("copies")))
-    return check_payloads(texts, misfit)
+    return _collapse(raw.select(*more, *_PLACE, "payload", first, F.lit(1).alias("copies")))
 
 
-def _without_readable_texts(checked: DataFrame) -> DataFrame:
-    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-
-
-def _whole_envelopes(checked: DataFrame, ignored: Sequence[str], where: Column) -> DataFrame:
-    """Collapse equal documents, after dropping the ``ignored`` members from some."""
-
-    def trimmed(whole: Column) -> Column:
-        return F.when(where, without_members(whole, ignored)).otherwise(whole) if ignored else whole
-
-    if ignored:
-        checked = with_column_once(checked, "document", trimmed(F.col("document")))
-    unrounded = F.when(F.col("reason").isNull(), trimmed(parse_unrounded(F.col("payload"))))
-    key = fingerprint(canonical_text(F.coalesce(unrounded, "document")))
-    return _collapse(_without_readable_texts(checked.withColumn("document_key", key)))
+def _distinct_envelopes(parsed: DataFrame) -> DataFrame:
+    """Collapse equal envelopes. Only the unreadable keep their payload."""
+    unreadable = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return _collapse(parsed.withColumn("payload", unreadable))
 
 
 def _set_aside(envelopes: DataFrame, table: Table, label: str = "") -> DataFrame:
@@ -122,18 +108,17 @@ def _set_aside(envelopes: DataFrame, table: Table, label: str = "") -> DataFrame
     found, counts = materialize_measured(envelopes, unreadable=F.count("reason"))
     if counts["unreadable"]:
         unreadable = found.where(F.col("reason").isNotNull()).select(*table.schema.names)
-        table.append_unseen(with_true_reason(unreadable), ["first_response_id"], label=label)
+        table.append_unseen(unreadable, ["first_response_id"], label=label)
     return found.where(F.col("reason").isNull()).drop("reason", "payload")
 
 
 def _read_and_set_aside(raw: DataFrame, feed: Feed, processed: str, label: str = "") -> DataFrame:
-    checked = _checked_texts(raw, misfits(feed))
     if feed.shape is None:
-        envelopes = _whole_envelopes(checked, feed.ignored, F.lit(True))
+        parsed = with_document(_distinct_texts(raw), feed.ignored, F.lit(True))
     else:
-        typed = typed_fields(_without_readable_texts(checked), feed)
-        envelopes = _collapse(drop_fields(typed, feed.ignored))
-    return _set_aside(envelopes, set_aside_table(raw.sparkSession, processed, feed), label)
+        parsed = drop_fields(with_fields(_distinct_texts(raw), feed), feed.ignored)
+    table = set_aside_table(raw.sparkSession, processed, feed)
+    return _set_aside(_distinct_envelopes(parsed), table, label)
 
 
 def _store(
@@ -206,9 +191,10 @@ def curate_undeclared(
     """
     spark = raw.sparkSession
     first_fetched_at = F.col("fetched_at").alias("first_fetched_at")
-    checked = _checked_texts(raw, F.lit(False), "api_name", first_fetched_at)
-    found = _whole_envelopes(checked, ignored, ~F.col("api_name").isin(list(complete_apis)))
-    envelopes = _set_aside(found, undeclared_set_aside_table(spark, processed))
+    texts = _distinct_texts(raw, "api_name", first_fetched_at)
+    parsed = with_document(texts, ignored, ~F.col("api_name").isin(list(complete_apis)))
+    set_aside = undeclared_set_aside_table(spark, processed)
+    envelopes = _set_aside(_distinct_envelopes(parsed), set_aside)
     return _store(envelopes, undeclared_table(spark, processed), clock, append)
 
 
@@ -216,8 +202,8 @@ def backfill(
     spark: SparkSession,
     root: str,
     processed: str,
-    first_hour: str = archive.FIRST_HOUR,
-    last_hour: str = archive.LAST_HOUR,
+    first_hour: str = FIRST_HOUR,
+    last_hour: str = LAST_HOUR,
     clock: datetime | None = None,
 ) -> Commit:
     """Append the envelopes of a range of an archive's hours, without reading the other hours."""
@@ -244,6 +230,7 @@ def with_inferred_types(stored: DataFrame) -> DataFrame:
     """Replace the ``document`` of an undeclared feed by a struct inferred from all given rows.
 
     A field whose type has drifted stays a variant, and one that was always null becomes a string.
+    An envelope that is stored as ``document_text`` stays there.
     """
     [[inferred]] = stored.agg(F.schema_of_variant_agg("document")).collect()
     ddl = _INFERRED_TYPE.sub(lambda match: _DDL_TYPES.get(match[0], match[0]), inferred)
@@ -257,9 +244,8 @@ def quarantine(
     answered = responses.where(is_answered()).select(
         "response_id", "api_name", hour_path("fetched_at").alias("hour_path"), "payload"
     )
-    checked = check_payloads(answered, misfits_own_feed(feeds))
-    unreadable = checked.where(F.col("reason").isNotNull()).drop("document").distinct()
+    unreadable = with_reason(answered, feeds).where(F.col("reason").isNotNull()).distinct()
     schema = "response_id bigint, api_name string, hour_path string, reason string, payload string"
     table = Table(responses.sparkSession, folder, schema)
-    table.append_unseen(with_true_reason(unreadable), ["response_id"])
+    table.append_unseen(unreadable, ["response_id"])
     return table

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.http import poll_outcome
-from feedflow.functions.times import hour_path, object_key
+from feedflow.functions.times import hour_path, lookback_hour, object_key
 from feedflow.operators.columns import with_column_once
+from feedflow.sources.arrivals import announce, is_followed
 from feedflow.sources.http import Transport, fetch
-from feedflow.sources.landing import (
-    FOLDERS,
-    RAW,
-    REJECTED,
-    TIME_FORMAT,
-    announce,
-    is_followed,
-    read_landing,
-)
+from feedflow.sources.landing import FOLDERS, RAW, REJECTED, TIME_FORMAT, read_landing
 from feedflow.storage import files, hours
 from feedflow.storage.scratch import materialize
 
@@ -44,22 +39,42 @@ def ingest(responses: DataFrame, landing: str) -> None:
     land(responses, poll_outcome(LANDED), landing)
 
 
-def land(responses: DataFrame, outcome: Column, landing: str) -> None:
-    """Store once each response that the landing folder lacks, with its ``outcome``."""
-    lines = _new_lines(responses, outcome, landing)
+def land(responses: DataFrame, outcome: Column, landing: str, label: str = "") -> None:
+    """Store once each response that the landing folder lacks, with its ``outcome``.
+
+    A ``label`` promises that only an earlier attempt under that label can have landed these
+    responses. A first attempt then reads nothing, and another only the files written since.
+    """
+    lines = _new_lines(responses, outcome, landing, label)
     hours.hourly_writer(lines, FOLDERS, rebalance=False).json(landing, timestampFormat=TIME_FORMAT)
     if is_followed(responses.sparkSession, landing):
-        # Whole hours and the hour before, which takes in what an interrupted run left unannounced.
+        # The hour before too, which takes in what an interrupted run left unannounced.
         times = responses.selectExpr("explode(array(fetched_at, fetched_at - INTERVAL 1 HOUR)) at")
         touched = hours.hours_in(times.select(hour_path("at").alias("hour_path")))
         announce(responses.sparkSession, landing, touched)
 
 
-def _new_lines(responses: DataFrame, outcome: Column, landing: str) -> DataFrame:
-    spark = responses.sparkSession
-    fresh = responses.select(*_KEPT, hour_path("fetched_at").alias("hour_path"))
-    if files.has_data(spark, landing):
-        stored = read_landing(spark, landing, hour_paths=hours.hours_in(fresh))
+def _landed_before(fresh: DataFrame, landing: str, label: str) -> DataFrame | None:
+    """The stored responses among which some of ``fresh`` may be."""
+    spark, marker = fresh.sparkSession, f"{landing}/_attempts/{label}"
+    if not label:
+        has_data = files.has_data(spark, landing)
+        return read_landing(spark, landing, hour_paths=hours.hours_in(fresh)) if has_data else None
+    begun = files.modified_at(spark, marker)
+    if begun is None:
+        files.create_marker(spark, marker)
+        return None
+    # A poll that is made again may fall in a later hour than the first.
+    first_hours = {lookback_hour(begun, timedelta(hours=back)) for back in (0, 1)}
+    hour_paths = sorted({*hours.hours_in(fresh), *first_hours})
+    since = begun - timedelta(seconds=1)
+    return read_landing(spark, landing, hour_paths=hour_paths, written_after=since)
+
+
+def _new_lines(responses: DataFrame, outcome: Column, landing: str, label: str = "") -> DataFrame:
+    checked = ["is_json"] if "is_json" in responses.columns else []
+    fresh = responses.select(*_KEPT, *checked, hour_path("fetched_at").alias("hour_path"))
+    if stored := _landed_before(fresh, landing, label):
         fresh = fresh.join(stored.select("response_id"), "response_id", "left_anti")
     # One shuffle brings copies together, gives each folder few files and splits a very large one.
     fresh = fresh.repartitionByRange("api_name", "endpoint", "fetched_at", "response_id").distinct()
@@ -68,7 +83,7 @@ def _new_lines(responses: DataFrame, outcome: Column, landing: str) -> DataFrame
         "zone": F.when(is_landed, RAW).otherwise(REJECTED),
         "object_key": F.when(is_landed, object_key()),
     }
-    return with_column_once(fresh, "outcome", outcome).withColumns(placed)
+    return with_column_once(fresh, "outcome", outcome).withColumns(placed).drop(*checked)
 
 
 def poll(
@@ -80,5 +95,5 @@ def poll(
     )
     # A live answer cannot be fetched again, so it is stored before anything depends on it.
     responses = materialize(responses)
-    ingest(responses, landing)
+    land(responses, poll_outcome(LANDED, is_checked=True), landing)
     return responses

@@ -30,26 +30,33 @@ def event_messages(processed: DataFrame) -> DataFrame:
     return _messages(_announcements(processed).distinct())
 
 
-def _announcements(processed: DataFrame) -> DataFrame:
+def sighted_messages(processed: DataFrame, *carried: str) -> DataFrame:
+    """The summary of every event as ``value``, with repeats, beside the ``carried`` columns."""
+    return _messages(_announcements(processed, *carried))
+
+
+def _announcements(processed: DataFrame, *carried: str) -> DataFrame:
     if "body" in processed.columns:
-        events = event_sightings(processed.select("body"), "date_event", "title_en", "coins")
+        enveloped = processed.select("body", *carried)
+        events = event_sightings(enveloped, "date_event", "title_en", "coins", *carried)
     else:
         missing = [name for name in FLAT_EVENT_COLUMNS if name not in processed.columns]
         if missing:
             raise ValueError(f"Events need a body column, or else these: {', '.join(missing)}")
         events = processed.withColumn("title_en", F.col("title.en"))
     label = coin_label(F.col("title_en"), first_symbol(F.col("coins")))
-    return events.select("date_event", label.alias("label"))
+    return events.select(*carried, "date_event", label.alias("label"))
 
 
 def _messages(announced: DataFrame) -> DataFrame:
-    return announced.select(summary_message(F.col("date_event"), F.col("label")).alias("value"))
+    message = summary_message(F.col("date_event"), F.col("label"))
+    return announced.withColumn("value", message).drop("date_event", "label")
 
 
 def streamed_event_messages(responses: DataFrame) -> DataFrame:
     """The summaries in a stream of calendar responses, with repeats. No payload is parsed twice."""
     keyed = answers_of(responses, CALENDAR).select("payload", fingerprint("payload").alias("key"))
-    return _messages(_announcements(envelopes(keyed.dropDuplicates(["key"]), CALENDAR)))
+    return sighted_messages(envelopes(keyed.dropDuplicates(["key"]), CALENDAR))
 
 
 def polled_event_messages(responses: DataFrame) -> DataFrame:

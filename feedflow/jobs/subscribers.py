@@ -17,7 +17,7 @@ from feedflow.operators.pick import last_by
 from feedflow.schemas import CHAT_KEY, TABLES
 from feedflow.sources.subscriber_files import read_subscriber_files, with_chat_ids
 from feedflow.storage.scratch import materialize
-from feedflow.storage.shared_files import write_named_files
+from feedflow.storage.shared_files import read_named_files, write_named_files
 from feedflow.storage.tables import KeyedTable, Table
 
 ACKNOWLEDGEMENT = "You are subscribed."
@@ -87,8 +87,11 @@ def saved_subscribers(saved: DataFrame) -> DataFrame:
     files are no fallback.
     """
     newest = with_chat_ids(last_by(saved, ["bot_id"], ["saved_at", "file_id"]))
-    chat_ids = F.array_distinct(F.slice("chat_ids", 1, F.col("importable")))
-    return newest.select("bot_id", F.explode(chat_ids).alias("chat_id"), "file_id")
+    return newest.select("bot_id", _imported_ids(), "file_id")
+
+
+def _imported_ids() -> Column:
+    return F.explode(F.array_distinct(F.slice("chat_ids", 1, F.col("importable")))).alias("chat_id")
 
 
 def restore_effects(saved: DataFrame, membership: DataFrame) -> DataFrame:
@@ -223,6 +226,40 @@ def recover_files(
     return summary
 
 
+def create_files(subscribers: DataFrame, folder: str) -> None:
+    """Give each bot of ``subscribers`` that has no file one that holds its chats."""
+    saved = materialize(read_files(subscribers.sparkSession, folder).select("bot_id"))
+    unsaved = subscriber_set(subscribers).join(saved, "bot_id", "left_anti")
+    _write_files(_parts(unsaved), saved.limit(0), folder)
+
+
+def adopt_files(stored: DataFrame, folder: str) -> DataFrame:
+    """(bot_id, chat_id, active) where the files contradict ``stored``. Missing ones are created."""
+    create_files(stored, folder)
+    saved = saved_subscribers(read_files(stored.sparkSession, folder))
+    both = saved.join(stored.withColumn("is_stored", F.lit(True)), list(CHAT_KEY), "full")
+    differences = both.where("file_id IS NULL OR is_stored IS NULL")
+    return materialize(differences.select(*CHAT_KEY, F.col("is_stored").isNull().alias("active")))
+
+
+def update_files(states: DataFrame, folder: str) -> None:
+    """Bring the files up to date with one (bot_id, chat_id, active, signed_up) row per chat.
+
+    Only these bots' files are read, and only those whose set changes are replaced, each in one
+    step. A bot without a file gets one if any of its chats signed up. Repeating changes nothing.
+    """
+    bots = states.groupBy("bot_id").agg(F.bool_or("signed_up").alias("signed_up"))
+    saved = materialize(read_named_files(bots.select("*", _file_name()), folder))
+    listed = with_chat_ids(saved.select("bot_id", F.col("text").alias("file_text")))
+    before = listed.select("bot_id", _imported_ids(), F.lit(True).alias("was_active"))
+    chats = before.join(states.select(*CHAT_KEY, "active"), list(CHAT_KEY), "full")
+    chats = materialize(chats.fillna({"was_active": False, "active": True}))
+    unsaved = saved.where("text IS NULL AND signed_up").select("bot_id")
+    changed = chats.where("active != was_active").select("bot_id").union(unsaved).distinct()
+    members = chats.where("active").join(changed, "bot_id", "left_semi").select(*CHAT_KEY)
+    _write_files(_parts(members), changed, folder)
+
+
 def _file_name() -> Column:
     return F.concat_ws("/", "bot_id", F.lit(FILE_NAME)).alias("name")
 

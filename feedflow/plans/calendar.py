@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.analytics import events
 from feedflow.jobs import catalog, publish
-from feedflow.jobs.calendar_chain import calendar_to_chat, publish_undeclared
+from feedflow.jobs.calendar_chain import calendar_to_chat, land_and_curate, publish_undeclared
 from feedflow.models.labels import event_categories
+from feedflow.plans.stores import new_lake
 from feedflow.schemas import SUMMARY_TOPIC
 from feedflow.session import prepare
 from feedflow.sinks.topics import FolderTopic
 from feedflow.sources.tables import read_table, read_tables, stream_table, table_path
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import feeds as streams
+from feedflow.streaming.publisher import publish_lake
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "calendar_snapshots")
 
 
+def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    known, others = read_tables(spark, data_dir, "feed_responses", "other_responses")
+    return known.unionByName(others, allowMissingColumns=True)
+
+
 def _publish_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     topic = FolderTopic(prepare(spark), SUMMARY_TOPIC, new_folder(spark, "topics"))
     publish.publish_summaries(spark, table_path(data_dir, name), topic)
@@ -38,10 +45,9 @@ def publish_flat_event_summaries(spark: SparkSession, data_dir: str) -> DataFram
 
 def publish_undeclared_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate all polled APIs without a schema, and publish the events of those that have any."""
-    known, others = read_tables(spark, data_dir, "feed_responses", "other_responses")
-    folder = new_folder(spark, "undeclared")
+    responses, folder = _all_responses(spark, data_dir), new_folder(spark, "undeclared")
     topic = FolderTopic(spark, SUMMARY_TOPIC, f"{folder}/topics")
-    publish_undeclared(known.unionByName(others, allowMissingColumns=True), folder, topic)
+    publish_undeclared(responses, folder, topic)
     return topic.texts()
 
 
@@ -68,6 +74,16 @@ def stream_publish_new_summaries(spark: SparkSession, data_dir: str) -> DataFram
     return topic.texts()
 
 
+def stream_publish_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a lake of the stored history while curation adds all polled APIs to it."""
+    root, folder = new_lake(spark, data_dir), new_folder(spark, "follow")
+    topic = FolderTopic(spark, SUMMARY_TOPIC, f"{folder}/topics")
+    publish_lake(spark, root, topic, folder).awaitTermination()
+    land_and_curate(_all_responses(spark, data_dir), f"{folder}/landing", root)
+    publish_lake(spark, root, topic, folder).awaitTermination()
+    return topic.texts()
+
+
 def approx_unseen_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled summaries that a small digest of the stored history shows to be new."""
     history = publish.event_messages(_snapshots(spark, data_dir))

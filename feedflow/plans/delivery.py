@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from feedflow.analytics import traffic
 from feedflow.jobs import relay
 from feedflow.plans.stores import new_store
-from feedflow.schemas import CHAT_KEY, RECORD_KEY, SEND_KEY
+from feedflow.schemas import CHAT_KEY, RECORD_KEY, SEND_KEY, SUMMARY_TOPIC
 from feedflow.sinks import chat
+from feedflow.sinks.topics import FolderTopic
 from feedflow.sources import topics
 from feedflow.sources.tables import read_table, read_tables, stream_table
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import delivery as streams
 from feedflow.streaming.bot import Bot
 from feedflow.streaming.consumer import Consumer
+from feedflow.streaming.publisher import publish_and_relay
 
 CHAT_URL_SETTING = "spark.feedflow.chat.url"
 
@@ -63,14 +65,14 @@ def relay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_to_chat_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every message to its chats from the executors, in order, and list the answers.
 
-    The calls go to the service at ``spark.feedflow.chat.url``. Without that setting they are built
-    but not made, and have the status ``rehearsed``.
+    The calls go to the service at ``spark.feedflow.chat.url``. Without that setting, its recorded
+    replies answer them.
     """
     if url := spark.conf.get(CHAT_URL_SETTING, None):
-        results = _relay(spark, data_dir, chat.one_by_one(chat.BotApi(url)))
+        sender = chat.one_by_one(chat.BotApi(url), limits=chat.SERVICE_LIMITS)
     else:
-        records, store = read_table(spark, data_dir, "topic_records"), new_store(spark, data_dir)
-        results = relay.rehearse(records, store, new_folder(spark, "relay")).read()
+        sender = chat.replayed_service(read_table(spark, data_dir, "chat_replies"))
+    results = _relay(spark, data_dir, sender)
     return results.select(*SEND_KEY, "record_time", "kind", "status", "answer")
 
 
@@ -130,6 +132,21 @@ def stream_bot_with_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return bot.report()
 
 
+def stream_publisher_to_bot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each feed's summaries to a folder, and let that feed's bot relay them from there."""
+    folder, store = new_folder(spark, "service"), new_store(spark, data_dir)
+    topic = FolderTopic(spark, SUMMARY_TOPIC, f"{folder}/topics")
+    bot = Bot(store, f"{folder}/bot", chat.one_by_one(chat.dry_run))
+    publish_and_relay(stream_table(spark, data_dir, "calendar_snapshots"), topic, bot)
+
+    value = F.col("record_value").cast("string").alias("value")
+    content = F.coalesce("html", F.col("file_bytes").cast("string")).alias("content")
+    published = topics.as_topic_records(topic.read(), bot_id=0).select(*RECORD_KEY, value)
+    packaged = bot.mailroom.messages.read().select(*RECORD_KEY, content)
+    sent = bot.results().join(published.join(packaged, list(RECORD_KEY)), list(RECORD_KEY))
+    return sent.select(*CHAT_KEY, "value", "record_offset", "kind", "content")
+
+
 def stream_match_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failure in the stream with its record, or flagged if none came shortly before it."""
     output = new_folder(spark, "matches")

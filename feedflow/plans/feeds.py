@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedflow.analytics import polls
 from feedflow.functions.http import is_answered, poll_outcome
+from feedflow.functions.large_json import declared_fields
 from feedflow.functions.strict_json import integer_at, string_at
-from feedflow.functions.times import as_utc, from_micros, hour_path
+from feedflow.functions.times import as_utc, from_micros
 from feedflow.jobs import compact, curate
 from feedflow.jobs.ingest import ingest
+from feedflow.plans.stores import new_lake
 from feedflow.sources import http
 from feedflow.sources.archive import write_payload_objects
 from feedflow.sources.envelopes import CALENDAR, DECLARED_FEEDS, NEWS, Feed, answers_of
 from feedflow.sources.lake import take_stock
 from feedflow.sources.landing import RAW, read_landing
-from feedflow.sources.tables import read_table, stream_table
-from feedflow.storage.hours import hourly_writer
+from feedflow.sources.tables import read_table, read_tables, stream_table
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import feeds as streams
 
@@ -35,10 +37,10 @@ def _with_api_name(feed: Feed) -> Column:
 
 def fetch_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every feed's request, answered from its latest recording, and tell if that is usable."""
-    requests = http.with_recorded_answers(
-        read_table(spark, data_dir, "feed_requests"), read_table(spark, data_dir, "feed_responses")
-    )
-    answers = http.fetch(requests, http.replay_transport).withColumn("outcome", poll_outcome())
+    requests, responses = read_tables(spark, data_dir, "feed_requests", "feed_responses")
+    recorded = http.with_recorded_answers(requests, responses)
+    answers = http.fetch(recorded, http.replay_transport, http.tasks_for(requests))
+    answers = answers.withColumn("outcome", poll_outcome(is_checked=True))
     usable = F.when(F.col("outcome") == "ok", F.col("payload")).alias("payload")
     return answers.select("feed_id", "request_url", "response_id", "http_status", "outcome", usable)
 
@@ -59,13 +61,16 @@ def curate_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news feed's distinct envelopes per hour, stored whole without assuming a schema."""
     stored = _land_and_curate(read_table(spark, data_dir, "feed_responses"), Feed(NEWS.api_name))
     articles = F.try_variant_get("document", "$.articles", "array<variant>")
+    ids = F.transform(articles, lambda article: integer_at(article, "$.id"))
+    shown = StructType.fromDDL("source string, articles array<struct<id bigint>>")
+    oversize = declared_fields(F.col("document_text").cast("binary"), shown)["fields"]
     return stored.select(
         "endpoint",
         "hour_path",
         "first_response_id",
         "copies",
-        string_at(F.col("document"), "$.source").alias("source"),
-        F.transform(articles, lambda article: integer_at(article, "$.id")).alias("article_ids"),
+        F.coalesce(string_at(F.col("document"), "$.source"), oversize["source"]).alias("source"),
+        F.coalesce(ids, oversize["articles"]["id"]).alias("article_ids"),
         "processed_time",
     )
 
@@ -110,7 +115,7 @@ def curate_unknown_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_response_id",
         "copies",
         F.schema_of_variant("document").alias("document_type"),
-        F.to_json("document").alias("document"),
+        F.coalesce(F.to_json("document"), "document_text").alias("document"),
     )
 
 
@@ -156,12 +161,7 @@ def compact_calendar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_processed_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both processed tables in hour folders under one root, and take stock of that root."""
-    root = new_folder(spark, "lake")
-    for feed in DECLARED_FEEDS:
-        snapshots = read_table(spark, data_dir, f"{feed.api_name}_snapshots")
-        hourly = snapshots.withColumn("hour_path", hour_path("fetched_at"))
-        hourly_writer(hourly).parquet(f"{root}/{feed.api_name}")
-    return take_stock(spark, root)
+    return take_stock(spark, new_lake(spark, data_dir))
 
 
 def object_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from feedflow.functions.times import hour_path
 from feedflow.jobs.subscribers import subscriber_store
+from feedflow.sources.http import STANDARD_QUERIES
 from feedflow.sources.tables import read_table
+from feedflow.storage.hours import hourly_writer
 from feedflow.storage.scratch import new_folder
 from feedflow.storage.tables import KeyedTable
 
@@ -14,3 +17,13 @@ def new_store(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A subscriber store that starts as the folder's ``subscribers`` table."""
     stored = read_table(spark, data_dir, "subscribers")
     return subscriber_store(spark, new_folder(spark, "subscribers"), stored)
+
+
+def new_lake(spark: SparkSession, data_dir: str) -> str:
+    """The root of a lake that starts as the folder's two processed tables, in hour folders."""
+    root = new_folder(spark, "lake")
+    for api_name, (endpoint, _) in STANDARD_QUERIES.items():
+        snapshots = read_table(spark, data_dir, f"{api_name}_snapshots")
+        hourly = snapshots.withColumn("hour_path", hour_path("fetched_at"))
+        hourly_writer(hourly).parquet(f"{root}/{api_name}/{endpoint}")
+    return root

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedflow.analytics import membership
 from feedflow.jobs import subscribers as jobs
@@ -106,3 +107,15 @@ def stream_subscriber_state(spark: SparkSession, data_dir: str) -> DataFrame:
     failures = stream_table(spark, data_dir, "send_failures")
     streams.track_membership(stored, commands, failures, output).awaitTermination()
     return streams.membership_table(spark, output).read()
+
+
+def stream_save_subscriber_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each bot's subscriber file current as chats come and go, and read the files back."""
+    output = new_folder(spark, "saving")
+    folder = f"{output}/files"
+    jobs.create_files(read_table(spark, data_dir, "subscribers"), folder)
+    commands = stream_table(spark, data_dir, "bot_commands")
+    failures = stream_table(spark, data_dir, "send_failures")
+    streams.save_subscriber_files(commands, failures, folder, output).awaitTermination()
+    count = F.json_array_length("file_text").cast("bigint").alias("subscriber_count")
+    return jobs.read_files(spark, folder).select("bot_id", count, "file_text")

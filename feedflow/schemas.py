@@ -52,6 +52,9 @@ TABLES = {
         "bot_id bigint, chat_id bigint, topic string, partition_no int, record_offset bigint, "
         "failed_at timestamp, error_text string"
     ),
+    "chat_replies": (
+        "bot_id bigint, chat_id bigint, call_no bigint, http_status int, reply_text string"
+    ),
 }
 
 # The topic of JSON summaries and the topic of plain post texts.

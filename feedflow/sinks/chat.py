@@ -9,31 +9,49 @@ from __future__ import annotations
 
 import json
 import os
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from feedflow.functions.chat import PERMANENT_ERRORS, is_permanent
+from feedflow.functions.chat import is_permanent
+from feedflow.functions.deep_json import encodable
 from feedflow.operators.joins import attach
 from feedflow.operators.pick import last_by
 from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_KEY, RECORD_ORDER, SEND_KEY
 from feedflow.session import shuffle_partitions
+from feedflow.sinks.pacing import (
+    Chat,
+    Clock,
+    Limits,
+    RateLimited,
+    SkippingClock,
+    TokenBucket,
+    paced,
+)
 
 Sender = Callable[[DataFrame, DataFrame], DataFrame]
 
 CONTENT = ("html", "file_name", "file_bytes")
 TERM_KEY = (*CHAT_KEY, "term")
 
+# What bot APIs commonly allow: thirty calls a second for a bot, and one a second for a chat.
+SERVICE_LIMITS = Limits(calls_per_second=30, chat_pause_seconds=1)
+
 _MESSAGE = (*RECORD_KEY, "record_time", "kind")
 _ANSWERS = (
-    f"{RECORD_ID}, record_time timestamp, kind string, "
+    f"{RECORD_ID}, record_time bigint, kind string, "
     "chat_id bigint, term bigint, delivered boolean, answer string"
 )
 _LANE = ("bot_id", "lane")
+_BYTES_PER_SEND = 1000
+_ANSWERS_AT_ONCE = 10_000
 _TOO_MANY_REQUESTS = 429
 
 
@@ -53,58 +71,96 @@ def recorded_sender(failures: DataFrame) -> Sender:
 
 
 def one_by_one(
-    send: Callable[[dict], str], tasks: int | None = None, sends_per_lane: int = 20_000
+    send: Callable[[dict], str],
+    tasks: int | None = None,
+    sends_per_lane: int = 20_000,
+    limits: Limits = Limits(),
+    replies: DataFrame | None = None,
 ) -> Sender:
     """A sender that calls ``send`` on the executors for each row, in every chat's own order.
 
-    ``send`` returns the service's answer or raises; an error affects no other send. A bot's chats
-    are dealt into lanes of about ``sends_per_lane`` sends, and a message travels to each lane once,
-    with the list of its chats. Lanes run in parallel over ``tasks``, which thereby limits the
-    request rate. A task that is retried sends its share again, so a message can arrive twice but is
-    never lost.
-    """
+    ``send`` returns the service's answer or raises; an error affects no other send. If it raises
+    ``RateLimited``, that chat alone waits and is tried again, and no bot exceeds its ``limits``.
 
-    def attempt(row: dict) -> tuple[bool, str]:
-        try:
-            return True, send(row)
-        except Exception as error:
-            return False, str(error)
-
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, gone = None, set()
-        for batch in batches:
-            places, outcomes = [], []
-            # Timestamps are of no use to the service and are slow to convert.
-            for place, message in enumerate(batch.drop_columns("record_time").to_pylist()):
-                if lane != (message["bot_id"], message["lane"]):
-                    lane, gone = (message["bot_id"], message["lane"]), set()
-                for chat in message.pop("chats"):
-                    term = (chat["chat_id"], chat["term"])
-                    if term in gone:
-                        continue
-                    delivered, answer = attempt(message | chat)
-                    if not delivered and any(text in answer for text in PERMANENT_ERRORS.values()):
-                        gone.add(term)
-                    places.append(place)
-                    outcomes.append(chat | {"delivered": delivered, "answer": answer})
-            answers = batch.select(_MESSAGE).take(pa.array(places, pa.int64()))
-            kinds = dict(chat_id="int64", term="int64", delivered="bool", answer="string")
-            for name, kind in kinds.items():
-                answers = answers.append_column(name, pa.array([o[name] for o in outcomes], kind))
-            yield answers
+    A bot's chats are dealt into lanes of about ``sends_per_lane`` sends, and a message travels to
+    each lane once, with the list of its chats. Lanes run in parallel over ``tasks``. A task that is
+    retried sends its share again, so a message can arrive twice but is never lost.
+
+    With a table of recorded ``replies``, each row brings those of its lane as ``recorded``, by chat
+    and call number, and waits take no time.
+    """
 
     def send_all(outbox: DataFrame, messages: DataFrame) -> DataFrame:
-        lanes = outbox.groupBy("bot_id").agg(F.ceil(F.count("*") / sends_per_lane).alias("lanes"))
-        lane = F.pmod(F.xxhash64("chat_id"), F.col("lanes")).alias("lane")
-        chats = F.collect_list(F.struct("chat_id", "term")).alias("chats")
-        addressed = attach(outbox, lanes, ["bot_id"], "inner").groupBy(*_MESSAGE, lane).agg(chats)
-        loaded = addressed.join(messages.select(*RECORD_KEY, *CONTENT), list(RECORD_KEY))
-        dealt = loaded.repartition(tasks or shuffle_partitions(outbox.sparkSession), *_LANE)
-        return dealt.sortWithinPartitions(*_LANE, *RECORD_ORDER).mapInArrow(send_batches, _ANSWERS)
+        task_count = tasks or shuffle_partitions(outbox.sparkSession)
+        schema = StructType.fromDDL(_ANSWERS)
+        arrow_schema = to_arrow_schema(schema)
+        clock = Clock if replies is None else SkippingClock
+
+        def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            outcomes = paced(_sends_in(rows, limits, task_count), send, limits, clock())
+            answers = (row | dict(delivered=ok, answer=text) for row, ok, text in outcomes)
+            while some := list(islice(answers, _ANSWERS_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+        dealt = _lanes(outbox, messages, sends_per_lane, replies).repartition(task_count, *_LANE)
+        ordered = dealt.sortWithinPartitions(*_LANE, *RECORD_ORDER)
+        answered = ordered.mapInArrow(send_batches, schema)
+        return answered.withColumn("record_time", F.timestamp_micros("record_time"))
 
     return send_all
 
 
+def _lanes(
+    outbox: DataFrame, messages: DataFrame, sends_per_lane: int, replies: DataFrame | None
+) -> DataFrame:
+    """Each message once per lane, with its ``chats``; and in rows of their own, each ``reply``."""
+    lanes = outbox.groupBy("bot_id").agg(F.ceil(F.count("*") / sends_per_lane).alias("lanes"))
+    lane = F.pmod(F.xxhash64("chat_id"), F.col("lanes")).alias("lane")
+    chats = F.collect_list(F.struct("chat_id", "term")).alias("chats")
+    in_lanes = attach(outbox, lanes, ["bot_id"], "inner").groupBy(*_MESSAGE, "lanes", lane)
+    loaded = in_lanes.agg(chats).join(messages.select(*RECORD_KEY, *CONTENT), list(RECORD_KEY))
+    # Timestamps are of no use to the service and are slow to convert.
+    loaded = loaded.withColumn("record_time", F.unix_micros("record_time"))
+    if replies is None:
+        return loaded
+    called = replies.join(outbox.select(*CHAT_KEY).distinct(), list(CHAT_KEY), "left_semi")
+    reply = F.struct("chat_id", "call_no", "http_status", "reply_text").alias("reply")
+    recorded = attach(called, lanes, ["bot_id"], "inner").select("bot_id", "lanes", lane, reply)
+    return loaded.unionByName(recorded, allowMissingColumns=True)
+
+
+def _sends_in(rows: Iterator[dict], limits: Limits, tasks: int) -> Iterator[tuple[Chat, dict, int]]:
+    """The sends of a task's sorted lanes. The tasks that may serve a bot share its rate evenly."""
+    for (_, lanes), of_bot in groupby(rows, itemgetter("bot_id", "lanes")):
+        bucket = TokenBucket(limits.calls_per_second / min(lanes, tasks))
+        for _, of_lane in groupby(of_bot, itemgetter("lane")):
+            chats, recorded = {}, {}
+            for message in of_lane:
+                if reply := message.pop("reply", None):
+                    recorded[reply["chat_id"], reply["call_no"]] = reply
+                    continue
+                addressed, message["recorded"] = message.pop("chats"), recorded
+                size = len(message["html"] or message["file_bytes"] or "") // len(addressed)
+                for own in addressed:
+                    chat = chats.get(own["chat_id"]) or Chat(bucket)
+                    chats[own["chat_id"]] = chat
+                    yield chat, message | own, size + _BYTES_PER_SEND
+
+
+def replayed_service(replies: DataFrame, limits: Limits = SERVICE_LIMITS) -> Sender:
+    """Paces and reads calls as for the real service, but answers from a recording of its replies.
+
+    Calls are counted from 1 for each outbox, and one that has no recorded reply succeeds.
+    """
+
+    def answer(row: dict) -> str:
+        reply = row["recorded"].get((row["chat_id"], row["call_no"]))
+        return read_reply(reply["http_status"], reply["reply_text"]) if reply else "200 OK"
+
+    return one_by_one(answer, limits=limits, replies=replies)
+
+
 def bot_api_call(row: dict) -> tuple[str, dict, dict]:
     """The method, form fields and files with which the bot API takes one send."""
     if row["kind"] == "inline":
@@ -126,15 +182,13 @@ class BotApi:
     """A ``send`` function that posts to ``<base_url>/bot<token>/<method>``.
 
     Each bot's token is read on the executor from the environment variable that ``token_variable``
-    names, and is kept out of the recorded answers. Each task pauses between calls. After a rate
-    limit it waits as long as the service asks and calls again, up to ``attempts`` times in all.
+    names, and is kept out of the recorded answers. It never waits: a rate limit is raised, for
+    :func:`one_by_one` to come back to.
     """
 
     base_url: str
     token_variable: str = "BOT_TOKEN_{bot_id}"
-    pause_seconds: float = 0.05
     timeout_seconds: float = 30.0
-    attempts: int = 5
 
     def __post_init__(self) -> None:
         self._session = None
@@ -148,18 +202,8 @@ class BotApi:
     def __call__(self, row: dict) -> str:
         token = os.environ[self.token_variable.format(bot_id=row["bot_id"])]
         method, fields, attached = bot_api_call(row)
-        url, wait = f"{self.base_url.rstrip('/')}/bot{token}/{method}", self.pause_seconds
-        for _ in range(self.attempts):
-            time.sleep(wait)
-            reply = self._post(url, fields, attached)
-            body = _json_object(reply.text)
-            if reply.ok and body.get("ok") is not False:
-                return f"{reply.status_code} {reply.reason}"
-            if _TOO_MANY_REQUESTS not in (reply.status_code, body.get("error_code")):
-                break
-            wait = _requested_wait(body, otherwise=2 * wait + 1)
-        description = str(body.get("description", reply.text))
-        raise ConnectionError(f"{reply.status_code} {description.replace(token, '…')}")
+        reply = self._post(f"{self.base_url.rstrip('/')}/bot{token}/{method}", fields, attached)
+        return read_reply(reply.status_code, reply.text, secret=token)
 
     def _post(self, url: str, fields: dict, attached: dict):
         self._session = self._session or self.open_session()
@@ -170,6 +214,25 @@ class BotApi:
             raise ConnectionError(type(error).__name__) from None
 
 
+def read_reply(status: int | None, text: str | None, secret: str | None = None) -> str:
+    """The answer to record for a reply that accepts a call. Raises with it for any other.
+
+    A refusal may come with a good status, and an acceptance with a body that is cut off.
+    """
+    if status is None:
+        raise ConnectionError("no answer")
+    body = _json_object(text or "")
+    if status < 400 and body.get("ok") is not False:
+        message_id = _member(body, "result", "message_id")
+        return f"{status} OK" if message_id is None else f"{status} OK, message {message_id}"
+    answer = f"{status} {body.get('description', text or '')}"
+    answer = encodable(answer.replace(secret, "…") if secret else answer)
+    if _TOO_MANY_REQUESTS not in (status, body.get("error_code")):
+        raise ConnectionError(answer)
+    seconds = _member(body, "parameters", "retry_after")
+    raise RateLimited(answer, seconds if type(seconds) in (int, float) and seconds >= 0 else None)
+
+
 def _json_object(text: str) -> dict:
     try:
         value = json.loads(text)
@@ -178,7 +241,5 @@ def _json_object(text: str) -> dict:
     return value if isinstance(value, dict) else {}
 
 
-def _requested_wait(body: dict, otherwise: float) -> float:
-    parameters = body.get("parameters")
-    seconds = parameters.get("retry_after") if isinstance(parameters, dict) else None
-    return seconds if isinstance(seconds, int | float) and seconds >= 0 else otherwise
+def _member(body: dict, outer: str, inner: str) -> object:
+    return body[outer].get(inner) if isinstance(body.get(outer), dict) else None

@@ -11,13 +11,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.storage.tables import Commit, Table
+from feedflow.operators.ordered import in_order, row_number
+from feedflow.storage.tables import Commit, KeyedTable, Table
 
 _HEADERS = "array<struct<key string, value binary>>"
 _KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     f"headers {_HEADERS}"
 )
+_NEXT_OFFSETS = "bot_id bigint, next_offset bigint"
 # The low bits of a monotonically increasing id count the rows of a task.
 _ROWS_PER_TASK = 1 << 33
 
@@ -37,13 +39,14 @@ def header(name: str) -> Column:
     return F.try_element_at(F.map_from_entries("headers"), F.lit(name)).cast("string")
 
 
-def _keyless(messages: DataFrame, topic: str) -> DataFrame:
+def _keyless(messages: DataFrame, topic: str, *more: Column | str) -> DataFrame:
     carried = F.col("headers") if "headers" in messages.columns else F.lit(None)
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         carried.cast(_HEADERS).alias("headers"),
+        *more,
     )
 
 
@@ -64,11 +67,15 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as a table. Publishing under a label that was used before adds nothing."""
+    """A topic kept as a table. Publishing under a label that was used before adds nothing.
+
+    The folder holds either one bot's topic, or through :meth:`publish_in_order` one topic for each
+    of many bots. Within a publication, each partition's records are stored in order of offset.
+    """
 
     def __init__(self, spark: SparkSession, name: str, folder: str):
-        self.name = name
-        self.table = Table(spark, f"{folder}/{name}", _KAFKA_ROW)
+        self.name, self.folder = name, folder
+        self.table = Table(spark, f"{folder}/{name}", f"{_KAFKA_ROW}, bot_id bigint")
 
     def publish(self, messages: DataFrame, label: str = "") -> Commit:
         """Append the messages. Each task fills the partition of its own number."""
@@ -77,9 +84,26 @@ class FolderTopic:
             "partition": F.spark_partition_id(),
             "offset": within_task + self._next_offset(),
             "timestamp": F.current_timestamp(),
+            "bot_id": F.lit(None),
         }
         return self.table.append(_keyless(messages, self.name).withColumns(placed), label)
 
+    def publish_in_order(self, messages: DataFrame, label: str = "") -> Commit:
+        """Append the messages to the one partition of each ``bot_id``, leaving no offset out.
+
+        A bot with many messages is numbered by many tasks.
+        """
+        if commit := self.table.find(label):
+            return commit
+        numbered = in_order(messages, ["bot_id"], ["value"]).scan(number=row_number()).rows
+        offset = F.zeroifnull("next_offset") + F.col("number") - 1
+        continued = numbered.join(self._next_offsets(), "bot_id", "left")
+        records = _keyless(continued, self.name, "bot_id", offset.alias("offset"))
+        ordered = records.repartitionByRange("bot_id", "offset")
+        placed = {"partition": F.lit(0), "timestamp": F.current_timestamp()}
+        stored = ordered.sortWithinPartitions("bot_id", "offset").withColumns(placed)
+        return self.table.append(stored, label)
+
     def read(self, commit: Commit | None = None) -> DataFrame:
         """All records, or those of one publication, in the columns of Spark's Kafka source."""
         return self.table.read() if commit is None else self.table.read_commit(commit)
@@ -88,6 +112,14 @@ class FolderTopic:
         """The topic and the decoded value of every record."""
         return self.read().select("topic", F.col("value").cast("string"))
 
+    def _next_offsets(self) -> DataFrame:
+        """Each bot's next offset. Of the records, only the last publication is read for this."""
+        ends = KeyedTable(self.table.spark, f"{self.table.root}/_ends", _NEXT_OFFSETS, ["bot_id"])
+        for last in [commit for commit in self.table.commits() if commit.is_append][-1:]:
+            per_bot = self.table.read_commit(last).groupBy("bot_id")
+            ends.upsert(per_bot.agg((F.max("offset") + 1).alias("next_offset")), str(last.number))
+        return ends.read()
+
     def _next_offset(self) -> int:
         for commit in reversed(self.table.commits()):
             last = self.table.read_commit(commit).agg(F.max("offset")).first()[0]

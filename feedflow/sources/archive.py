@@ -5,23 +5,16 @@ A file is ``raw_data/<api>/<endpoint>/yyyy/MM/dd/HH/data_yyyyMMddHHmmss.json``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.functions.http import is_usable
 from feedflow.functions.times import object_key
 from feedflow.operators.pick import last_by
-from feedflow.schemas import TABLES
-from feedflow.storage import files
-from feedflow.storage.shared_files import write_named_files
-
-FIRST_HOUR, LAST_HOUR = "0000/00/00/00", "9999/99/99/99"
+from feedflow.storage.listing import FIRST_HOUR, LAST_HOUR, list_files
+from feedflow.storage.shared_files import read_named_files, write_named_files
 
-_PART_OF_HOUR = re.compile(r"\d{4}(/\d\d){0,3}")
-_PLACE = r"\A([^/]+)/(.+)/(\d{4}/\d\d/\d\d/\d\d)/(?:data_(\d{14})\.json|[^/]+)\z"
+_PLACE = r"(?s)\A([^/]+)(?:/(.+))?/(\d{4}/\d\d/\d\d/\d\d)/(?:data_(\d{14})\.json|[^/]+)\z"
 
 
 def write_payload_objects(responses: DataFrame, root: str) -> None:
@@ -33,21 +26,6 @@ def write_payload_objects(responses: DataFrame, root: str) -> None:
     write_named_files(survivors.withColumn("part_no", F.lit(0)), root)
 
 
-def _hour_folders(
-    spark: SparkSession, folder: str, first: str, last: str, hour: str = ""
-) -> Iterator[str]:
-    """The hour folders in a range. Years, months and days outside it are not listed."""
-    for name in files.list_folders(spark, folder):
-        inner = f"{hour}/{name}" if hour else name
-        if not _PART_OF_HOUR.fullmatch(inner):
-            yield from _hour_folders(spark, f"{folder}/{name}", first, last)
-        elif first[: len(inner)] <= inner <= last[: len(inner)]:
-            if len(inner) == len(FIRST_HOUR):
-                yield f"{folder}/{name}"
-            else:
-                yield from _hour_folders(spark, f"{folder}/{name}", first, last, inner)
-
-
 def read_payload_objects(
     spark: SparkSession, root: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
 ) -> DataFrame:
@@ -55,22 +33,17 @@ def read_payload_objects(
 
     ``root`` is the folder that holds ``raw_data``. API, endpoint and time come from a file's path,
     and its id is a hash of that, so the result can be ingested any number of times. A file of
-    another name counts as fetched at the start of its hour. Missing hours give no rows.
+    another name counts as fetched at the start of its hour. Missing hours give no rows. The
+    executors both list and read the files.
     """
     top = f"{root.rstrip('/')}/raw_data"
-    folders = [files.literal(path) for path in _hour_folders(spark, top, first_hour, last_hour)]
-    if not folders:
-        return files.no_rows(spark, TABLES["feed_responses"])
-    objects = spark.read.text(folders, wholetext=True)
-    encoded = F.substring(F.col("_metadata.file_path"), len(files.uri(spark, top)) + 2, 1 << 20)
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    api_name, endpoint, hour, stamp = (F.regexp_extract(path, _PLACE, n) for n in range(1, 5))
-    fetched_at = F.coalesce(
-        F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")),
-        F.to_timestamp(hour, "yyyy/MM/dd/HH"),
-    )
-    name = F.when(stamp != "", stamp).otherwise(path)
-    return objects.select(
+    listed = list_files(spark, top, first_hour, last_hour)
+    paths = listed.select(F.substr(F.concat_ws("/", "folder", "name"), F.lit(2)).alias("name"))
+    api_name, endpoint, hour, stamp = (F.regexp_extract("name", _PLACE, n) for n in range(1, 5))
+    hour_start = F.try_to_timestamp(hour, F.lit("yyyy/MM/dd/HH"))
+    fetched_at = F.coalesce(F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")), hour_start)
+    name = F.when(stamp != "", stamp).otherwise(F.col("name"))
+    return read_named_files(paths.where(hour_start.isNotNull()), top).select(
         F.xxhash64(api_name, endpoint, name).alias("response_id"),
         F.xxhash64(api_name, endpoint).alias("feed_id"),
         api_name.alias("api_name"),
@@ -78,6 +51,6 @@ def read_payload_objects(
         fetched_at.alias("fetched_at"),
         F.lit(None).cast("int").alias("elapsed_ms"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("payload"),
+        F.col("text").alias("payload"),
         F.lit(None).cast("string").alias("error_text"),
     )

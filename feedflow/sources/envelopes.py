@@ -1,4 +1,7 @@
-"""From the text of a response to the envelope it carries."""
+"""From the text of a response to the envelope it carries, whatever its size or depth.
+
+A payload that carries none has a ``reason``: empty, invalid_json, not_object or wrong_shape.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedflow.functions import large_json
 from feedflow.functions.http import is_answered
-from feedflow.functions.strict_json import fits, is_blank, is_json, opens_object, parse_strict
+from feedflow.functions.strict_json import (
+    canonical_text,
+    fits,
+    is_blank,
+    opens_object,
+    parse_strict,
+    parse_unrounded,
+    parse_valid,
+)
+from feedflow.functions.text import fingerprint
 from feedflow.operators.columns import with_column_once
 from feedflow.schemas import CALENDAR_PAYLOAD, NEWS_PAYLOAD
 
@@ -51,54 +64,81 @@ def answers_of(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where((F.col("api_name") == feed.api_name) & is_answered())
 
 
-def check_payloads(responses: DataFrame, misfit: Column) -> DataFrame:
-    """Add the parsed ``document`` and the ``reason`` why it cannot be curated, null if it can."""
+def _parsed(responses: DataFrame) -> DataFrame:
+    return with_column_once(responses, "document", parse_strict(F.col("payload")))
+
+
+def _refused() -> Column:
+    return large_json.refused(F.col("payload"), F.col("document"))
+
+
+def _judged(parsed: DataFrame, second_look: Column, fitting: Column) -> DataFrame:
+    """Add the ``reason``, and as ``_large`` what a second look made of a refused payload."""
     payload = F.col("payload")
     reason = (
         F.when(is_blank(payload), "empty")
-        .when(F.col("document").isNull(), "invalid_json")
+        .when(F.col("document").isNull() & F.col("_large").isNull(), "invalid_json")
         .when(~opens_object(payload), "not_object")
-        .when(misfit, "wrong_shape")
+        .when(~fitting, "wrong_shape")
     )
-    parsed = with_column_once(responses, "document", parse_strict(payload))
-    return with_column_once(parsed, "reason", reason)
+    return with_column_once(parsed.withColumn("_large", second_look), "reason", reason)
 
 
-def with_true_reason(unreadable: DataFrame) -> DataFrame:
-    """Tell valid JSON that Spark cannot hold, ``too_large``, from what is really invalid."""
-    reason, payload = F.col("reason"), F.col("payload")
-    is_valid = is_json(F.when(reason == "invalid_json", payload))
-    why = F.when(opens_object(payload), "too_large").otherwise("not_object")
-    return unreadable.withColumn("reason", F.when(is_valid, why).otherwise(reason))
+def with_reason(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the ``reason`` to rows of several APIs. Other APIs have no shape to contradict."""
+    is_large = _refused().isNotNull() & large_json.is_valid_or_null(_refused())
+    large_fits, small_fits = F.when(is_large, True), F.lit(True)
+    for feed in (feed for feed in feeds if feed.shape):
+        is_own = F.col("api_name") == feed.api_name
+        fields = large_json.declared_fields(F.when(is_own, _refused()), feed.schema)
+        large_fits = F.coalesce(fields["fits"], large_fits)
+        small_fits = F.when(is_own, fits("document", feed.schema)).otherwise(small_fits)
+    judged = _judged(_parsed(responses), large_fits, F.coalesce("_large", small_fits))
+    return judged.select(*responses.columns, "reason")
 
 
-def without_members(document: Column, names: Sequence[str]) -> Column:
-    """A parsed object without these top-level members; null if it is no object."""
-    members = document.try_cast("map<string, variant>")
-    return F.to_variant_object(F.map_filter(members, lambda name, _: ~name.isin(list(names))))
+def with_fields(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Add the ``reason`` and the feed's declared fields, which are null where there is one."""
+    large = large_json.declared_fields(_refused(), feed.schema)
+    fitting = F.coalesce("_large.fits", fits("document", feed.schema))
+    fields = F.coalesce("_large.fields", F.col("document").cast(feed.schema))
+    judged = _judged(_parsed(responses), large, fitting)
+    typed = with_column_once(judged, "_envelope", F.when(F.col("reason").isNull(), fields))
+    return typed.select(*responses.columns, "reason", "_envelope.*")
 
 
-def misfits(feed: Feed) -> Column:
-    """Whether ``document`` contradicts the feed's declared shape."""
-    return ~fits("document", feed.schema) if feed.shape else F.lit(False)
+def with_document(responses: DataFrame, ignored: Sequence[str], where: Column) -> DataFrame:
+    """Add the ``reason`` and each whole object, less the ``ignored`` members ``where`` that holds.
 
-
-def misfits_own_feed(feeds: Sequence[Feed]) -> Column:
-    """Like :func:`misfits`, for rows of several APIs; other APIs have no shape to contradict."""
-    verdict = F.lit(False)
-    for feed in feeds:
-        verdict = F.when(F.col("api_name") == feed.api_name, misfits(feed)).otherwise(verdict)
-    return verdict
-
-
-def typed_fields(checked: DataFrame, feed: Feed) -> DataFrame:
-    """Replace ``document`` by the feed's declared fields, all null where there is a ``reason``."""
-    envelope = F.when(F.col("reason").isNull(), F.col("document").cast(feed.schema))
-    typed = with_column_once(checked, "_envelope", envelope)
-    return typed.select(*[name for name in checked.columns if name != "document"], "_envelope.*")
+    The object is the variant ``document`` or, if a variant cannot hold it, ``document_text``.
+    ``document_key`` is equal for objects that differ only in spelling, in whichever they are kept.
+    """
+    document, is_read = F.col("document"), F.col("reason").isNull()
+
+    def trimmed(whole: Column) -> Column:
+        if not ignored:
+            return whole
+        members = whole.try_cast("map<string, variant>")
+        kept = F.map_filter(members, lambda name, _: ~name.isin(list(ignored)))
+        return F.when(where, F.to_variant_object(kept)).otherwise(whole)
+
+    names = F.when(where, F.lit(list(ignored)).cast("array<string>"))
+    judged = _judged(_parsed(responses), large_json.rewritten(_refused(), names), F.lit(True))
+    # What made a payload too large may have been dropped, so its rewritten forms are tried again.
+    text, canonical = F.col("_large.text"), F.col("_large.canonical")
+    held = F.when(text.isNull(), trimmed(document)).otherwise(parse_valid(text))
+    compared = F.when(text.isNull(), document).otherwise(parse_valid(canonical))
+    unrounded = trimmed(parse_unrounded(F.coalesce(canonical, "payload")))
+    spelling = F.when(compared.isNotNull(), canonical_text(F.coalesce(unrounded, compared)))
+    return with_column_once(judged, "document", held).select(
+        *responses.columns,
+        "reason",
+        F.when(is_read, fingerprint(spelling.otherwise(canonical))).alias("document_key"),
+        "document",
+        F.when(is_read & document.isNull(), text).alias("document_text"),
+    )
 
 
 def envelopes(responses: DataFrame, feed: Feed) -> DataFrame:
     """The rows whose payload fits the feed's shape, with its fields in place of ``payload``."""
-    fitting = check_payloads(responses, misfits(feed)).where(F.col("reason").isNull())
-    return typed_fields(fitting, feed).drop("payload", "reason")
+    return with_fields(responses, feed).where(F.col("reason").isNull()).drop("payload", "reason")

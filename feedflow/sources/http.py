@@ -6,12 +6,14 @@ an :class:`Answer`. It may raise; the error is then recorded for that request al
 
 from __future__ import annotations
 
+import math
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedflow.functions.deep_json import is_valid
 from feedflow.functions.http import request_url
 from feedflow.operators.joins import attach
 from feedflow.operators.pick import last_by
 from feedflow.schemas import TABLES
 from feedflow.session import shuffle_partitions
 
+FETCHED = f"{TABLES['feed_responses']}, request_url string, is_json boolean"
+
+_REQUESTS_PER_TASK = 128
+
 
 class Answer(NamedTuple):
     http_status: int | None
@@ -102,27 +109,43 @@ def _poll(request: dict, transport: Transport) -> dict:
     except Exception as error:
         result = {"error_text": f"{type(error).__name__}: {error}"}
     elapsed_ms = round((time.monotonic() - started) * 1000)
-    return {**request, **result, "fetched_at": fetched_at, "elapsed_ms": elapsed_ms}
+    timed = {"fetched_at": fetched_at, "elapsed_ms": elapsed_ms}
+    return request | result | timed | {"is_json": is_valid(result.get("payload") or "")}
+
+
+def poll_all(
+    batches: Iterator[pa.RecordBatch], transport: Transport, schema: pa.Schema, threads: int = 8
+) -> Iterator[pa.RecordBatch]:
+    """The responses to a task's requests, of which ``threads`` are open at a time."""
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            polls = pool.map(lambda request: _poll(request, transport), batch.to_pylist())
+            yield pa.RecordBatch.from_pylist(list(polls), schema)
+
+
+def tasks_for(requests: DataFrame) -> int:
+    """How many tasks these requests keep busy: two at least, and at most those of a shuffle."""
+    wanted = max(2, math.ceil(requests.count() / _REQUESTS_PER_TASK))
+    return min(wanted, shuffle_partitions(requests.sparkSession))
+
+
+def dealt_out(requests: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The requests with their ``request_url``, in ``tasks`` shares.
+
+    A request table is small in bytes however slow it is to poll, so Spark would not split it.
+    """
+    dealt = requests.repartition(tasks or tasks_for(requests), "feed_id")
+    return dealt.withColumn("request_url", request_url(F.col("url"), F.col("params")))
 
 
 def fetch(
     requests: DataFrame, transport: Transport, tasks: int | None = None, threads: int = 8
 ) -> DataFrame:
-    """Send one GET per request row; gives the columns of a response and ``request_url``.
+    """Send one GET per request row, from ``tasks`` tasks with ``threads`` open requests each.
 
-    A request table is small in bytes however slow it is to poll, so it is dealt out by feed over
-    ``tasks``, by default as many as a shuffle has. Each keeps ``threads`` requests open at most.
-    Every evaluation polls again, so store the result before using it twice.
+    Gives the columns of a response, its ``request_url`` and whether the payload ``is_json``. Every
+    evaluation polls again, so store the result before using it twice.
     """
-    schema = StructType.fromDDL(f"{TABLES['feed_responses']}, request_url string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def poll_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                polls = pool.map(lambda request: _poll(request, transport), batch.to_pylist())
-                yield pa.RecordBatch.from_pylist(list(polls), arrow_schema)
-
-    dealt = requests.repartition(tasks or shuffle_partitions(requests.sparkSession), "feed_id")
-    addressed = dealt.withColumn("request_url", request_url(F.col("url"), F.col("params")))
-    return addressed.mapInArrow(poll_all, schema)
+    schema = StructType.fromDDL(FETCHED)
+    poll = partial(poll_all, transport=transport, schema=to_arrow_schema(schema), threads=threads)
+    return dealt_out(requests, tasks).mapInArrow(poll, schema)

@@ -1,52 +1,164 @@
 """Reading processed Parquet from nested folders, whatever wrote them.
 
 Of the library's own tables only the current content is read: neither what an unfinished write left
-behind, nor what a later write has replaced. Any other file counts as it is.
+behind, nor what a later write has replaced. Spark works out the current commit folders and joins
+each table to them, which prunes the others from the scan. Any other file counts as it is. Python
+learns only the root of each table or feed, never the names of files.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedflow.functions import large_json
 from feedflow.functions.strict_json import string_at
+from feedflow.session import prepare
+from feedflow.sources.tables import BYTES_PER_BATCH
 from feedflow.storage import files
-from feedflow.storage.tables import current_folders
+from feedflow.storage.listing import FIRST_HOUR, LAST_HOUR, list_files
+from feedflow.storage.scratch import materialize
+from feedflow.storage.tables import Table
 
 FLAT_EVENT_COLUMNS = ("date_event", "title", "coins")
 
 _ANNOUNCED = "date_event string, title struct<en string>, coins array<struct<symbol string>>"
 _ENVELOPED = f"body array<struct<{_ANNOUNCED}>>"
+_ANY_ENVELOPE = f"{_ENVELOPED}, document variant, document_text string"
 
 # What a stocktaking needs of either feed. A file that lacks a column yields nulls for it.
 _EITHER_FEED = (
     "snapshot_id bigint, first_response_id bigint, processed_time timestamp, "
     "body array<struct<id bigint>>, articles array<struct<id bigint>>"
 )
-_IN_COMMIT = re.compile(r"(.*/commit=\d+)/[^/]+", re.DOTALL)
+# A table's folder, then those of its partitions and of a commit.
+_IN_COMMIT = r"(?s)\A(.*?)((?:/(?:api_name|endpoint|year|month|day|hour)=[^/]*)*)/commit=(\d+)\z"
 # <feed>/…/yyyy/MM/dd/HH/…, where any folder may be written as name=value.
 _NAME = r"(?:\w+=)?"
+_IN_HOUR = rf"(?s)\A(.*)/({_NAME}\d{{4}}(?:/{_NAME}\d\d){{3}})(?:/.*)?\z"
 _FEED_AND_HOUR = (
     rf"\A{_NAME}([^/]+)/(?:.*/)?{_NAME}(\d{{4}})/{_NAME}(\d\d)/{_NAME}(\d\d)/{_NAME}(\d\d)/.*"
 )
-
-
-def _current_paths(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    """What to read below ``root``: the current folders of tables, and all files outside tables."""
-    if not files.has_data(spark, root):
-        return [], []
-    found = {path: _IN_COMMIT.fullmatch(path) for path in files.list_tree(spark, root)}
-    folders = sorted({match[1] for match in found.values() if match})
-    if not folders:
-        return [], [root] if found else []
-    plain = [files.literal(path) for path, match in found.items() if not match]
-    return [files.literal(folder) for folder in current_folders(spark, folders)], plain
-
-
-def _events_in(document: Column) -> Column:
-    """The ``body`` of an envelope that is stored whole. What is no JSON string counts as null."""
+# The folder name that Spark gives a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_of(file: Column) -> Column:
+    return _unescaped(F.regexp_replace(file, r"/[^/]*\z", ""))
+
+
+def _write_of(folder: Column) -> list[Column]:
+    """The ``table`` and ``commit_no`` that a folder belongs to; the latter is null if none."""
+    table, _, commit = (F.regexp_extract(folder, _IN_COMMIT, group) for group in (1, 2, 3))
+    return [table.alias("table"), commit.try_cast("bigint").alias("commit_no")]
+
+
+def completed_writes(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """(table, commit_no, since) for each finished write to these tables."""
+    listed = [(root, Table(spark, root, StructType()).commits()) for root in tables]
+    rows = [(root, commit.number, commit.since) for root, commits in listed for commit in commits]
+    return files.small_table(spark, rows, "table string, commit_no bigint, since bigint")
+
+
+class Lake:
+    """What is current below a root. With a range of hours, no other hour's folder is opened."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        first_hour: str = FIRST_HOUR,
+        last_hour: str = LAST_HOUR,
+    ):
+        self.spark, self.tables, self.plain_paths = prepare(spark), [], []
+        is_ranged = (first_hour, last_hour) != (FIRST_HOUR, LAST_HOUR)
+        if not files.is_folder(spark, root):
+            self.plain_paths = [files.literal(root)] if files.exists(spark, root) else []
+            return
+        if is_ranged:
+            listed = list_files(spark, root, first_hour, last_hour)
+            folder = F.concat(F.lit(root.rstrip("/")), "folder")
+            listed = listed.where(F.col("folder").rlike(_IN_HOUR))
+        else:
+            reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            listed = reader.load(files.literal(root))
+            folder = _folder_of(F.col("_metadata.file_path"))
+        folders = listed.select(folder.alias("folder")).distinct()
+        for series in _series(folders, is_ranged).collect():
+            if series.is_table:
+                self.tables.append(series)
+            else:
+                self.plain_paths.append(files.literal(series.root) + _any_of(series.hours))
+        if self.tables:
+            writes = completed_writes(spark, [series.root for series in self.tables])
+            self.current = materialize(_current(folders, writes))
+
+    def committed(self, schema: str) -> DataFrame:
+        """The current rows of all tables, each with its ``file``."""
+        nothing = files.no_rows(self.spark, f"{schema}, file string")
+        return reduce(DataFrame.union, (self._table(own, schema) for own in self.tables), nothing)
+
+    def plain(self, schema: str | None = None, merge_schemas: bool = False) -> DataFrame:
+        """The rows of the files outside tables, each with its ``file``."""
+        if not self.plain_paths:
+            return files.no_rows(self.spark, f"{schema or _ENVELOPED}, file string")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        options = dict(recursiveFileLookup=True, mergeSchema=merge_schemas)
+        file = F.col("_metadata.file_path")
+        rows = reader.parquet(*self.plain_paths, **options)
+        return rows.where(~file.rlike(r"/commit=\d+/[^/]+\z")).withColumn("file", file)
+
+    def _table(self, series: Row, schema: str) -> DataFrame:
+        levels = [*re.findall(r"/(\w+)=", series.layout), "commit"]
+        above = series.layout.partition("/year=")[0]
+        below = above + _any_of(series.hours) if series.hours else f"/{levels[0]}=*"
+        reader = self.spark.read.schema(", ".join([schema, *(f"{own} string" for own in levels)]))
+        rows = reader.option("basePath", series.root).parquet(files.literal(series.root) + below)
+        values = [F.coalesce(level, F.lit(_NO_VALUE)) for level in levels]
+        place = F.format_string("".join(f"/{level}=%s" for level in levels), *values)
+        placed = rows.withColumns({"file": F.col("_metadata.file_path"), "place": place})
+        current = self.current.where(F.col("table") == series.root)
+        return placed.join(current, "place", "left_semi").drop("place", *levels)
+
+
+def _series(folders: DataFrame, with_hours: bool) -> DataFrame:
+    """One row per table or feed: its ``root``, the ``layout`` of its partitions and its hours."""
+    folder = F.col("folder")
+    is_table = folder.rlike(_IN_COMMIT)
+    feed = F.regexp_replace(folder, _IN_HOUR, "$1")
+    root = F.when(is_table, F.regexp_extract(folder, _IN_COMMIT, 1)).otherwise(feed)
+    layout = F.regexp_replace(F.regexp_extract(folder, _IN_COMMIT, 2), "=[^/]*", "=*")
+    hours = F.collect_set(F.when(F.lit(with_hours), F.regexp_extract(folder, _IN_HOUR, 2)))
+    series = root.alias("root"), is_table.alias("is_table"), layout.alias("layout")
+    return folders.groupBy(*series).agg(hours.alias("hours"))
+
+
+def _any_of(hours: list[str]) -> str:
+    return "/{" + ",".join(hours) + "}" if hours else ""
+
+
+def _current(folders: DataFrame, writes: DataFrame) -> DataFrame:
+    """(table, place) of the commit folders that are finished and that no later one replaces."""
+    parent = F.regexp_extract("folder", _IN_COMMIT, 2).alias("parent")
+    begun = folders.select(*_write_of(F.col("folder")), parent)
+    finished = begun.join(writes, ["table", "commit_no"])
+    newest_first = Window.partitionBy("table", "parent").orderBy(F.desc("commit_no"))
+    replaced_from = F.min("since").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    judged = finished.withColumn("is_replaced", F.col("commit_no") >= replaced_from)
+    place = F.concat(_unescaped(F.col("parent")), F.lit("/commit="), "commit_no")
+    return judged.where("is_replaced IS NOT TRUE").select("table", place.alias("place"))
+
+
+def _body() -> Column:
+    """The events of an envelope, typed or stored whole. What is no JSON string counts as null."""
 
     def announced(event: Column) -> Column:
         return F.struct(
@@ -55,50 +167,64 @@ def _events_in(document: Column) -> Column:
             F.array(F.struct(string_at(event, "$.coins[0].symbol").alias("symbol"))).alias("coins"),
         )
 
-    return F.transform(F.try_variant_get(document, "$.body", "array<variant>"), announced)
+    parsed = F.transform(F.try_variant_get("document", "$.body", "array<variant>"), announced)
+    text = F.col("document_text").cast("binary")
+    oversize = large_json.declared_fields(text, StructType.fromDDL(_ENVELOPED))["fields"]["body"]
+    return F.coalesce("body", parsed, oversize).alias("body")
 
 
-def _read_plain(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return files.no_rows(spark, _ENVELOPED)
-    reader = spark.read.option("recursiveFileLookup", True)
-    found = reader.parquet(*paths)
+def _plain_events(lake: Lake) -> DataFrame:
+    found = lake.plain()
     if "body" not in found.columns and not set(FLAT_EVENT_COLUMNS) <= set(found.columns):
         # The sampled file may belong to another feed.
-        found = reader.parquet(*paths, mergeSchema=True)
-    if "body" in found.columns:
-        return reader.schema(_ENVELOPED).parquet(*paths, mergeSchema=False)
-    return found
+        found = lake.plain(merge_schemas=True)
+    return (lake.plain(_ENVELOPED) if "body" in found.columns else found).drop("file")
 
 
-def read_processed_events(spark: SparkSession, root: str) -> DataFrame:
+def read_processed_events(
+    spark: SparkSession, root: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
+) -> DataFrame:
     """All processed calendar rows below ``root``: envelopes if there is a ``body``, else events.
 
     Feeds that were curated without a schema count too, under any API name. Only the fields that a
     summary needs are read from the others. Files of other feeds contribute nothing.
     """
-    committed, plain = _current_paths(spark, root)
-    others = _read_plain(spark, plain)
-    if not committed:
+    lake = Lake(spark, root, first_hour, last_hour)
+    others = _plain_events(lake)
+    if not lake.tables:
         return others
-    reader = spark.read.schema(f"{_ENVELOPED}, document variant")
-    stored = reader.parquet(*committed, recursiveFileLookup=True)
-    enveloped = stored.select(F.coalesce("body", _events_in(F.col("document"))).alias("body"))
+    enveloped = lake.committed(_ANY_ENVELOPE).select(_body())
     if "body" in others.columns:
         return enveloped.union(others)
     if not set(FLAT_EVENT_COLUMNS) <= set(others.columns):
         return enveloped
-    flat = spark.read.schema(_ANNOUNCED).parquet(*plain)
-    return enveloped.union(flat.select(F.array(F.struct(*FLAT_EVENT_COLUMNS))))
+    return enveloped.union(lake.plain(_ANNOUNCED).select(F.array(F.struct(*FLAT_EVENT_COLUMNS))))
+
 
+def stream_envelopes(
+    spark: SparkSession, root: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The ``body`` of each envelope in every file that is or comes below ``root``, once.
 
-def take_stock(spark: SparkSession, root: str) -> DataFrame:
+    A file shows before its write is finished, so each row names its ``table`` and ``commit_no``, to
+    be held against :func:`completed_writes`.
+    """
+    files.make_folder(spark, root)
+    reader = prepare(spark).readStream.schema(_ANY_ENVELOPE)
+    # A file that was copied in may carry any date, and a replaced one may be deleted unread.
+    reader = reader.options(maxFileAge="36500d", ignoreMissingFiles=True)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+    folder = _folder_of(F.col("_metadata.file_path"))
+    return reader.parquet(files.literal(root)).select(_body(), *_write_of(folder))
+
+
+def take_stock(
+    spark: SparkSession, root: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
+) -> DataFrame:
     """Rows, snapshots and items per feed and hour in all that is current below ``root``."""
-    if paths := sum(_current_paths(spark, root), []):
-        stored = spark.read.schema(_EITHER_FEED).parquet(*paths, recursiveFileLookup=True)
-        path = F.substring(F.col("_metadata.file_path"), len(files.uri(spark, root)) + 2, 1 << 20)
-    else:
-        stored, path = files.no_rows(spark, _EITHER_FEED), F.lit("")
+    lake = Lake(spark, root, first_hour, last_hour)
+    stored = lake.committed(_EITHER_FEED).union(lake.plain(_EITHER_FEED))
+    path = F.substring("file", len(files.uri(spark, root)) + 2, 1 << 20)
     place = F.split(F.regexp_replace(path, _FEED_AND_HOUR, "$2/$3/$4/$5 $1"), " ", 2)
     items = F.coalesce(F.array_size("body"), F.array_size("articles"), F.lit(0))
     snapshot_id = F.coalesce("snapshot_id", "first_response_id").alias("snapshot_id")

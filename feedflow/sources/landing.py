@@ -1,14 +1,13 @@
 """Reading the landing folder.
 
 It holds one JSON line per response, with the payload as received, under
-``zone=<raw|rejected>/api_name=…/endpoint=…/year=…/month=…/day=…/hour=…``. Once a stream
-follows the folder, manifests in ``_arrivals`` tell it of new raw files.
+``zone=<raw|rejected>/api_name=…/endpoint=…/year=…/month=…/day=…/hour=…``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ RAW, REJECTED = "raw", "rejected"
 FOLDERS = ("zone", "api_name", "endpoint")
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_ARRIVALS = "_arrivals/raw"
-_FILES_PER_MANIFEST = 1000
-# A backlog is worked off in batches of about 10,000 file names.
-_MANIFEST_BYTES_PER_BATCH = 1 << 20
-
 _LINE = (
     "response_id bigint, feed_id bigint, fetched_at timestamp, http_status int, outcome string, "
     "object_key string, payload string, error_text string, _corrupt_record string"
@@ -48,6 +42,7 @@ def read_landing(
     zone: str = "*",
     api_name: str = "*",
     hour_paths: Sequence[str] | None = None,
+    written_after: datetime | None = None,
 ) -> DataFrame:
     """The stored responses. Only the selected folders are listed; missing ones give no rows."""
     schema = f"{_LINE}, zone string, {_BELOW_ZONE}"
@@ -57,46 +52,23 @@ def read_landing(
     if hour_paths == [] or not files.glob(spark, source):
         return _restore(files.no_rows(spark, schema))
     reader = spark.read.schema(schema).option("basePath", landing)
+    if written_after:
+        reader = reader.option("modifiedAfter", written_after.strftime("%Y-%m-%dT%H:%M:%S"))
     return _restore(reader.json(source, timestampFormat=TIME_FORMAT))
 
 
+def list_raw_files(spark: SparkSession, landing: str, hour_paths: Sequence[str]) -> DataFrame:
+    """The ``name`` and ``hour_path`` of each raw file of a few hours."""
+    zone = f"zone={RAW}/"
+    pattern = f"{landing}/{zone}api_name=*/endpoint=*/{hours.hours_glob(hour_paths)}/[^_.]*"
+    names = [(path.rpartition(zone)[2],) for path in files.glob(spark, pattern)]
+    listed = files.small_table(spark, names, "name string")
+    return listed.withColumn("hour_path", hours.hour_of(F.col("name")))
+
+
 def read_raw_files(spark: SparkSession, landing: str, names: Sequence[str]) -> DataFrame:
-    """The responses in these files of the raw zone, as :func:`stream_arrivals` names them."""
+    """The responses in these files of the raw zone, as :func:`list_raw_files` names them."""
     zone = f"{landing}/zone={RAW}"
     reader = spark.read.schema(f"{_LINE}, {_BELOW_ZONE}").option("basePath", zone)
     paths = [f"{zone}/{files.literal(name)}" for name in names]
     return _restore(reader.json(paths, timestampFormat=TIME_FORMAT))
-
-
-def is_followed(spark: SparkSession, landing: str) -> bool:
-    """Whether a stream has ever followed this folder, so that new files must be announced."""
-    return files.exists(spark, f"{landing}/{_ARRIVALS}")
-
-
-def announce(spark: SparkSession, landing: str, hour_paths: Sequence[str] | None = None) -> None:
-    """Name the raw files of these hours, or of all, in new manifests. Repeats are harmless."""
-    zone = f"zone={RAW}/"
-    pattern = f"{landing}/{zone}api_name=*/endpoint=*/{hours.hours_glob(hour_paths)}/part-*"
-    found = [] if hour_paths == [] else files.glob(spark, pattern)
-    names = [path.rpartition(zone)[2] for path in found]
-    for start in range(0, len(names), _FILES_PER_MANIFEST):
-        text = "\n".join(names[start : start + _FILES_PER_MANIFEST])
-        files.create_text(spark, f"{landing}/{_ARRIVALS}", uuid.uuid4().hex, text)
-
-
-def stream_arrivals(spark: SparkSession, landing: str, rescan: bool = False) -> DataFrame:
-    """The ``name`` of each raw file, once, whichever hour it belongs to.
-
-    The stream reads manifests, so no trigger lists the raw tree. That is listed when the folder is
-    first followed, and with ``rescan``, which finds files that were put there by other means.
-    """
-    manifests = f"{landing}/{_ARRIVALS}"
-    # The folder comes first: a concurrent write either sees it or is seen by the listing.
-    files.make_folder(spark, manifests)
-    is_listed = files.exists(spark, f"{manifests}/_listed")
-    if rescan or not is_listed:
-        announce(spark, landing)
-    if not is_listed:
-        files.create_marker(spark, f"{manifests}/_listed")
-    reader = spark.readStream.option("maxBytesPerTrigger", _MANIFEST_BYTES_PER_BATCH)
-    return reader.text(manifests).toDF("name").dropDuplicates()

@@ -6,47 +6,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedflow.functions import large_json
 from feedflow.functions.strict_json import parse_strict, strings_of
 from feedflow.functions.times import read_instant
 from feedflow.operators.columns import with_column_once
 from feedflow.operators.pick import first_by
 from feedflow.schemas import POST_LINE
+from feedflow.sources.line_files import SPLIT_BYTES, read_lines
 
 ARRIVAL_ORDER = ("received_at", "line_id")
 
 
 def read_post_files(
-    spark: SparkSession, folder: str, stream_id: int = 0, streaming: bool = False
+    spark: SparkSession,
+    folder: str,
+    stream_id: int = 0,
+    streaming: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """Files captured from one connection, as post lines, each known by its file and its position.
+    """Files captured from one connection, as post lines.
 
-    One task reads a file whole, so the capture should start a new file every so often.
+    A large file is read by many tasks. A line's id comes from its file and its byte offset, so it
+    is the same for any ``split_bytes``.
     """
-    captured = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
-    unterminated = F.regexp_replace("value", r"\r?\n\z", "")
-    lines = captured.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(unterminated, r"\r?\n")).alias("position", "raw_line"),
-    )
     # Ids rise within a file, so of two lines with one post, the earlier one arrived first.
     first_id = F.shiftright(F.xxhash64("file"), 1)
-    return lines.select(
-        (first_id + F.col("position")).alias("line_id"),
+    return read_lines(spark, folder, streaming, split_bytes).select(
+        (first_id + F.col("byte_offset")).alias("line_id"),
         F.lit(stream_id).cast("bigint").alias("stream_id"),
-        "received_at",
-        "raw_line",
+        F.col("modified_at").alias("received_at"),
+        F.col("line").alias("raw_line"),
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``post_id``, ``text``, ``author_id``, ``created_at`` and ``reply_to`` to every line.
 
-    ``post_id`` is null unless the line is one JSON object with a string id and text.
+    ``post_id`` is null unless the line is one JSON object, of any size, with a string id and text.
     """
-    fields = strings_of(parse_strict(F.col("raw_line")), StructType.fromDDL(POST_LINE))
+    line, shape = F.col("raw_line"), StructType.fromDDL(POST_LINE)
+    parsed = with_column_once(lines, "_fields", strings_of(parse_strict(line), shape))
+    large = large_json.declared_fields(large_json.refused(line, F.col("_fields")), shape)
     post = F.col("_post")
-    return with_column_once(lines, "_post", fields["data"]).select(
+    return with_column_once(parsed, "_post", F.coalesce("_fields", large["fields"])["data"]).select(
         *lines.columns,
         F.when(post["text"].isNotNull(), post["id"]).alias("post_id"),
         post["text"].alias("text"),

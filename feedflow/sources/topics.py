@@ -1,4 +1,4 @@
-"""Topic records: reading them from Kafka, decoding them and making chat messages of them."""
+"""Topic records: streaming them, decoding them and making chat messages of them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.chat import ATTACHMENT_NAME, escape_html, message_kind, readable_json
 from feedflow.schemas import PLAIN_TOPIC, RECORD_KEY, SUMMARY_TOPIC
+from feedflow.sinks.topics import FolderTopic
+from feedflow.sources.appends import stream_appends
 
 
 def as_topic_records(kafka_rows: DataFrame, bot_id: int) -> DataFrame:
-    """Rows with the columns of Spark's Kafka source, as the records of one bot."""
+    """Rows in the shape of Spark's Kafka source, as records of this bot unless they name one."""
+    named = ["bot_id"] if "bot_id" in kafka_rows.columns else []
     return kafka_rows.select(
-        F.lit(bot_id).cast("bigint").alias("bot_id"),
+        F.coalesce(*named, F.lit(bot_id).cast("bigint")).alias("bot_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("record_offset"),
@@ -24,6 +27,29 @@ def as_topic_records(kafka_rows: DataFrame, bot_id: int) -> DataFrame:
     )
 
 
+def stream_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    bot_id: int = 1,
+    topics: Sequence[str] = (SUMMARY_TOPIC, PLAIN_TOPIC),
+    starting_offsets: str = "earliest",
+    batch_records: int | None = None,
+) -> DataFrame:
+    """The topics that publishers write to ``folder``, as one stream for the job in ``output``.
+
+    Each batch takes the next range of offsets of some partitions, ``batch_records`` at most in all
+    and only from finished publications. ``starting_offsets`` applies to the job's first start. A
+    topic that has no records yet is no error.
+    """
+    if starting_offsets not in ("earliest", "latest"):
+        raise ValueError("A folder of topics is read from the earliest or the latest records.")
+    tables = [FolderTopic(spark, name, folder).table for name in topics]
+    progress = f"{output}/_checkpoint/topics.json"
+    rows = stream_appends(tables, progress, batch_records, starting_offsets == "latest")
+    return as_topic_records(rows, bot_id)
+
+
 def stream_kafka(
     spark: SparkSession,
     brokers: str,

@@ -6,10 +6,13 @@ They go through Hadoop, so every URI that Spark can read works here too.
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -25,11 +28,7 @@ def _locate(spark: SparkSession, path: str):
 def _paths(spark: SparkSession, statuses) -> list[str]:
     # One call into the JVM for the whole listing, rather than several for each entry.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    return _texts(spark, paths)
-
-
-def _texts(spark: SparkSession, array) -> list[str]:
-    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\n")
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return joined.split("\n") if joined else []
 
 
@@ -60,23 +59,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rsplit("/", 1)[-1] for path in _paths(spark, file_system.listStatus(location))]
 
 
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders in a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
-def list_tree(spark: SparkSession, root: str) -> list[str]:
-    """The visible files below a path or glob. Spark lists a large tree on the executors."""
-    tree = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return sorted(map(unquote, _texts(spark, tree._jdf.inputFiles())))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
+def modified_at(spark: SparkSession, path: str) -> datetime | None:
+    """When a file was last written, by the clock of its storage; ``None`` if it is missing."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    if not file_system.exists(location):
+        return None
+    millis = file_system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(millis / 1000, timezone.utc)
 
 
 def literal(path: str) -> str:
@@ -117,3 +118,10 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows from the driver, as a relation of known size that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

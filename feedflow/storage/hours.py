@@ -9,7 +9,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 LEVELS = ("year", "month", "day", "hour")
@@ -44,6 +44,12 @@ def with_hour_path(stored: DataFrame, above: Sequence[str] = ()) -> DataFrame:
     return stored.withColumns({**names, "hour_path": F.concat_ws("/", *LEVELS)}).drop(*LEVELS)
 
 
+def hour_of(path: Column) -> Column:
+    """The ``hour_path`` of a path in or of an hour folder, else null."""
+    folders = F.regexp_substr(path, F.lit("".join(rf"/{level}=\d+" for level in LEVELS)))
+    return F.substr(F.regexp_replace(folders, r"\w+=", ""), F.lit(2))
+
+
 def hours_glob(hour_paths: Sequence[str] | None = None) -> str:
     """A glob that matches the folders of exactly these hours, or of all hours."""
     if hour_paths is None:

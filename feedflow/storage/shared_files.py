@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import posixpath
 import re
+import string
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
@@ -18,14 +20,24 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedflow.session import shuffle_partitions
 from feedflow.storage import files
 
+_FILES_AT_ONCE = 16
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI as Hadoop spells it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), string.punctuation))
+
+
+def names_in(uri: str) -> list[str]:
+    """The sorted names in a folder, but for drafts and checksums; none if it is missing."""
+    file_system, path = locate(uri)
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -49,6 +61,36 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def read_named_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``text`` of the file that each row's ``name`` gives below ``folder``, or null.
+
+    Nothing is listed, and the names never pass through the driver.
+    """
+    spark = rows.sparkSession
+    root = files.uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(root)
+
+        def content(name: str) -> bytes | None:
+            try:
+                with file_system.open_input_stream(f"{base}/{name}") as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    some = batch.slice(start, _FILES_AT_ONCE)
+                    contents = pool.map(content, some["name"].to_pylist())
+                    yield some.append_column("text", pa.array(contents, pa.binary()))
+
+    schema = StructType(list(rows.schema)).add("text", "binary")
+    filled = rows.repartition(shuffle_partitions(spark), "name").mapInArrow(read, schema)
+    return filled.withColumn("text", F.col("text").cast("string"))
+
+
 def write_named_files(parts: DataFrame, folder: str) -> None:
     """Write (name, part_no, text) rows as one file per ``name``, a path below ``folder``.
 

@@ -8,7 +8,6 @@ repeating a label does nothing, which makes replays harmless. A table has one wr
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,11 +20,6 @@ from feedflow.operators.joins import unseen
 from feedflow.operators.pick import last_by
 from feedflow.storage import files, hours
 
-# A table's folder, then those of its partitions and of a commit.
-_TABLE_ROOT = re.compile(
-    r"(.*?)(?:/(?:api_name|endpoint|year|month|day|hour)=[^/]*)*/commit=\d+", re.DOTALL
-)
-
 
 class Commit(NamedTuple):
     """A completed write. It takes the place of the earlier commits from number ``since`` on."""
@@ -35,6 +29,11 @@ class Commit(NamedTuple):
     times_merged: int
     label: str
 
+    @classmethod
+    def named(cls, marker: str) -> Commit:
+        *numbers, label = marker.split("_", 3)
+        return cls(*map(int, numbers), label)
+
     @property
     def is_append(self) -> bool:
         return self.since == self.number
@@ -70,9 +69,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The completed writes, oldest first."""
-        names = files.list_names(self.spark, f"{self.root}/_commits")
-        parts = (name.split("_", 3) for name in names)
-        return sorted(Commit(*map(int, numbers), label) for *numbers, label in parts)
+        return sorted(map(Commit.named, files.list_names(self.spark, f"{self.root}/_commits")))
 
     def find(self, label: str) -> Commit | None:
         """The completed write that carried ``label``, if any."""
@@ -230,18 +227,6 @@ class HourlyTable(Table):
         return hours.with_hour_path(self._read_folders(folders, fields), self.above)
 
 
-def current_folders(spark: SparkSession, folders: Sequence[str]) -> list[str]:
-    """Of ``commit=<number>`` folders of any tables, those that hold their current content."""
-    by_table: dict[str, list[str]] = {}
-    for folder in folders:
-        by_table.setdefault(_TABLE_ROOT.fullmatch(folder)[1], []).append(folder)
-    return [
-        folder
-        for root, own in by_table.items()
-        for folder in _live_folders(own, Table(spark, root, StructType()).commits())
-    ]
-
-
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

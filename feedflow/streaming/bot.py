@@ -4,68 +4,106 @@ A sign-up makes a chat a member whatever happened before, so it starts a *term*
 chat's next sign-up. Within a term, messages go out in order until one fails for good. Terms are
 independent of each other, which lets all of them be sent in parallel.
 
-Each batch rewinds every bot it touches to the earliest time it brings for that bot. For input that
+Each batch rewinds every bot it touches to the earliest row it brings for that bot. For input that
 comes in order this covers just the new rows. Late input replays the stretch after it: sends that
 were answered keep their answer and are not made again, and those that turn out to follow a removal
 are marked ``withdrawn``. The outcome is thus the same in whatever order the rows arrive.
+
+Nothing before that stretch is read. The current members come from keyed state (see ``roster``),
+and each change in the stretch says whether its chat was a member before, so it can be undone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedflow.analytics.membership import as_changes, current_membership
-from feedflow.functions.times import from_micros
+from feedflow.analytics.membership import signups
+from feedflow.jobs import subscribers
 from feedflow.jobs.relay import RESULT, Mailroom, is_removed, send, send_replies, until_removed
-from feedflow.jobs.subscribers import acknowledge, acknowledgement_table, subscriber_store
 from feedflow.operators.joins import join_within
 from feedflow.operators.ordered import following, in_order
-from feedflow.schemas import CHAT_KEY, RECORD_ORDER, SEND_KEY
-from feedflow.sinks.chat import CONTENT, Sender
-from feedflow.storage.scratch import materialize, materialize_measured
+from feedflow.operators.pick import first_by
+from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_ORDER, SEND_KEY
+from feedflow.sinks.chat import CONTENT, TERM_KEY, Sender
+from feedflow.sources.appends import stream_appends
+from feedflow.storage.files import no_rows
+from feedflow.storage.scratch import materialize, materialize_measured, scratch_scope
 from feedflow.storage.tables import KeyedTable, Table
+from feedflow.streaming.roster import look_up_members
 from feedflow.streaming.runner import for_each_batch
 
+_MEMBERS_PER_SHARD = 100_000
+_LEAST_SHARDS = 4
+_CHAT = list(CHAT_KEY)
+
 
 class Bot:
     """The tables of a running bot, or of many bots that are told apart by ``bot_id``.
 
     Its members start as ``store`` has them on the first run; from then on the bot keeps the store.
+    Given a folder of ``files``, it loads each bot's ``subscribers.json`` whenever it starts, and
+    replaces that file in every batch that changes the set.
+
+    Each bot's members are kept in ``shards``. Their number is fixed on the first run, by default
+    so that the largest bot has 100,000 in each; a shard can hold a hundred times as many.
     """
 
-    def __init__(self, store: KeyedTable, output: str, sender: Sender):
+    def __init__(
+        self,
+        store: KeyedTable,
+        output: str,
+        sender: Sender,
+        files: str | None = None,
+        shards: int | None = None,
+    ):
         spark = store.spark
         self.store, self.output, self.sender = store, output, sender
-        self.founders = subscriber_store(spark, f"{output}/founders", store.read())
-        self.signups = acknowledgement_table(spark, f"{output}/acknowledgements")
+        self.files, self.shards = files, shards
+        self.signups = subscribers.acknowledgement_table(spark, f"{output}/acknowledgements")
         self.replies = Table(spark, f"{output}/replies", RESULT)
         self.mailroom = Mailroom(spark, output)
         # With the time in the key, a filter on it skips files before versions are merged.
-        schema, key = f"{RESULT}, withdrawn boolean", [*SEND_KEY, "record_time"]
-        self.sends = KeyedTable(spark, f"{output}/sends", schema, key)
-        # The few sends that ended a term, so that membership never needs a scan of all sends.
-        self.removals = KeyedTable(spark, f"{output}/removals", schema, key)
+        key = [*SEND_KEY, "record_time"]
+        sent = f"{RESULT}, term bigint, withdrawn boolean"
+        self.sends = KeyedTable(spark, f"{output}/sends", sent, key)
+        change = f"{RECORD_ID}, chat_id bigint, record_time timestamp, was_member boolean"
+        self.changes = KeyedTable(spark, f"{output}/changes", change, key)
+        # How each batch leaves the chats that it changes. The next batch feeds it to the state.
+        outcome = "bot_id bigint, chat_id bigint, active boolean"
+        self.outcomes = Table(spark, f"{output}/outcomes", outcome)
 
     def start(
-        self, records: DataFrame, commands: DataFrame, interval: str | None = None
+        self, records: DataFrame, commands: DataFrame | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Serve streams of topic records and of commands."""
-        both = records.unionByName(commands, allowMissingColumns=True)
-        return for_each_batch(both, self._step, self.output, interval)
+        """Serve streams of topic records and of commands; without an interval, until both rest."""
+        with scratch_scope(self.store.spark):
+            shards = self._load_members()
+        progress = f"{self.output}/_checkpoint/outcomes.json"
+        # A batch must see all earlier outcomes, however many they are.
+        outcomes = stream_appends([self.outcomes], progress, batch_rows=2**62)
+        joining = None if commands is None else signups(commands)
+        parts = {"record": records, "signup": joining}
+        parts["member"] = look_up_members(outcomes, records, joining, shards)
+        tagged = [rows.withColumn("part", F.lit(name)) for name, rows in parts.items() if rows]
+        stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+        return for_each_batch(stream, self._step, self.output, interval, until_idle=True)
 
     def results(self) -> DataFrame:
         """One row per send, with its ``status``."""
-        return self.sends.read().where(~F.col("withdrawn")).drop("withdrawn")
+        return self.sends.read().where(~F.col("withdrawn")).drop("term", "withdrawn")
 
     def report(self) -> DataFrame:
         """For each chat that was ever a member: its sends, and whether it still is one."""
-        ever = self.founders.read().union(self.signups.read().select(*CHAT_KEY))
         facts = (
             self.results()
             .select(*CHAT_KEY, "status")
-            .unionByName(ever, allowMissingColumns=True)
+            .unionByName(self.outcomes.read().select(*CHAT_KEY), allowMissingColumns=True)
             .unionByName(self.store.read().withColumn("status", F.lit("member")))
         )
         status = F.col("status")
@@ -76,52 +114,70 @@ class Bot:
             (F.count_if(status == "member") > 0).alias("active"),
         )
 
-    def _step(self, batch: DataFrame, label: str) -> None:
-        is_record = F.col("topic").isNotNull()
-        messages = self.mailroom.receive(batch.where(is_record), label)
-        signups = acknowledge(batch.where(~is_record), self.signups, label=label)
-        if not self.replies.find(label):
-            self.replies.append(send_replies(signups, self.sender), label)
-        times = messages.select("bot_id", "record_time").union(signups.select("bot_id", "sent_at"))
-        rewinds, overall = materialize_measured(
-            times.groupBy("bot_id").agg(F.min("record_time").alias("since")),
-            earliest=F.min(F.unix_micros("since")),
-        )
-        if overall["earliest"] is None:
-            return
-        sent = self.sends.find(label)
-        if sent is None:
-            sent = self.sends.upsert(self._replay(rewinds, overall["earliest"]), label)
-        ended = self.removals.upsert(self.sends.read_commit(sent).where(is_removed()), label)
-        touched = self.removals.read_commit(ended).select(*CHAT_KEY)
-        touched = touched.union(signups.select(*CHAT_KEY))
-        history = self._changes().join(touched, list(CHAT_KEY), "left_semi")
-        states = materialize(current_membership(history))
+    def _load_members(self) -> int:
+        """Give the state the stored set and what the files change in it. Returns the shards."""
+        if not self.outcomes.commits():
+            founders = self.store.read().withColumn("active", F.lit(True))
+            largest = founders.groupBy("bot_id").count().agg(F.max("count")).first()[0] or 0
+            shards = self.shards or max(_LEAST_SHARDS, math.ceil(largest / _MEMBERS_PER_SHARD))
+            self.outcomes.append(founders, f"shards-{shards}")
+        if self.files:
+            differences = subscribers.adopt_files(self.store.read(), self.files)
+            if not differences.isEmpty():
+                self._record(differences)
+        return int(self.outcomes.commits()[0].label.removeprefix("shards-"))
+
+    def _record(self, states: DataFrame, label: str = "") -> None:
+        self.outcomes.append(states, label)
         self.store.upsert(states.where("active"), label, remove=states.where("NOT active"))
 
-    def _changes(self) -> DataFrame:
-        removals = self.removals.read().where(~F.col("withdrawn"))
-        return (
-            as_changes(self.founders.read(), None, False)
-            .union(as_changes(self.signups.read(), "sent_at", False))
-            .union(as_changes(removals, "record_time", True))
+    def _step(self, batch: DataFrame, label: str) -> None:
+        # The state advances only if the batch is computed, so even a replay starts with this.
+        part = F.col("part")
+        arrived, counts = materialize_measured(
+            batch, records=F.count_if(part == "record"), signups=F.count_if(part == "signup")
         )
+        if not any(counts.values()) or self.changes.find(label):
+            return
+        messages = no_rows(batch.sparkSession, self.mailroom.messages.schema)
+        joining = no_rows(batch.sparkSession, self.signups.schema)
+        if counts["records"]:
+            messages = self.mailroom.receive(arrived.where(part == "record"), label)
+        if counts["signups"]:
+            joining = subscribers.acknowledge(arrived, self.signups, label=label)
+            if not self.replies.find(label):
+                self.replies.append(send_replies(joining, self.sender), label)
+        joining = joining.select(*CHAT_KEY, *_place_of_signup(F.col("sent_at")))
+        if stretch := _Stretch.of(messages, joining):
+            self._serve(stretch, arrived.where(part == "member").select(*CHAT_KEY), label)
 
-    def _replay(self, rewinds: DataFrame, earliest: int) -> DataFrame:
-        """All sends of the touched bots from their ``since`` on, new and revised."""
+    def _serve(self, stretch: _Stretch, members: DataFrame, label: str) -> None:
+        undone = materialize(stretch.of_chats(self.changes.read()))
+        terms = materialize(_terms(stretch, members, undone))
+        sent = self.sends.find(label) or self.sends.upsert(self._replay(stretch, terms), label)
+        removals = self.sends.read_commit(sent).where(is_removed() & ~F.col("withdrawn"))
+        ended = terms.join(removals.select(*TERM_KEY, *RECORD_ORDER), list(TERM_KEY), "left")
+        ended = materialize(ended.withColumn("active", F.col("topic").isNull()))
 
-        def since_rewind(rows: DataFrame, time: str) -> DataFrame:
-            recent = rows.where(F.col(time) >= F.lit(from_micros(earliest)))
-            return recent.join(rewinds, "bot_id").where(F.col(time) >= F.col("since")).drop("since")
+        states = ended.where("ends_at IS NULL AND (signed_up OR NOT active)")
+        if states.isEmpty():
+            return
+        if self.files:
+            subscribers.update_files(states.withColumn("signed_up", F.lit(True)), self.files)
+        self._record(states, label)
+        changes = _changes(ended)
+        void = undone.join(changes, self.changes.key, "left_anti")
+        self.changes.upsert(changes, label, remove=void)
 
-        terms = self._terms(rewinds, materialize(since_rewind(self._changes(), "changed_at")))
-        messages = since_rewind(self.mailroom.messages.read(), "record_time")
+    def _replay(self, stretch: _Stretch, terms: DataFrame) -> DataFrame:
+        """All sends of the stretch, new and revised."""
+        messages = stretch.of_bots(self.mailroom.messages.read())
+        spans = terms.select(*TERM_KEY, "starts_at", "ends_at")
         outbox = join_within(
-            messages.drop(*CONTENT), terms, ["bot_id"], RECORD_ORDER, "starts_at", "ends_at"
-        )
-        outbox = outbox.withColumn("term", F.unix_micros("starts_at")).drop("starts_at", "ends_at")
+            messages.drop(*CONTENT), spans, ["bot_id"], RECORD_ORDER, "starts_at", "ends_at"
+        ).drop("starts_at", "ends_at")
 
-        earlier = since_rewind(self.sends.read(), "record_time").drop("withdrawn")
+        earlier = stretch.of_chats(self.sends.read()).drop("withdrawn")
         if earlier.isEmpty():
             answers = send(outbox, messages, self.sender)
             return until_removed(answers).withColumn("withdrawn", F.lit(False))
@@ -130,23 +186,82 @@ class Bot:
         due = until_removed(materialize(outbox.join(known, list(SEND_KEY), "left")))
         is_answered = F.col("status").isNotNull()
         answers = send(due.where(~is_answered).drop("status", "answer"), messages, self.sender)
-        valid = materialize(until_removed(answers.unionByName(due.where(is_answered))).drop("term"))
+        valid = materialize(until_removed(answers.unionByName(due.where(is_answered))))
         withdrawn = earlier.join(valid, list(SEND_KEY), "left_anti")
         return valid.withColumn("withdrawn", F.lit(False)).unionByName(
             withdrawn.withColumn("withdrawn", F.lit(True))
         )
 
-    def _terms(self, rewinds: DataFrame, recent: DataFrame) -> DataFrame:
-        """The terms from each bot's ``since`` on; its members by then start one at that time.
-
-        The store has those members, but for chats with a ``recent`` change, which are looked up.
-        """
-        key, time = list(CHAT_KEY), F.col("changed_at")
-        stored = self.store.read().join(rewinds, "bot_id", "left_semi")
-        settled = stored.join(recent, key, "left_anti")
-        before = self._changes().join(recent, key, "left_semi").join(rewinds, "bot_id")
-        before = before.where(time.isNull() | (time < F.col("since"))).drop("since")
-        members = settled.union(current_membership(before).where("active").select(*key))
-        starts = members.join(rewinds, "bot_id").select(*key, F.col("since").alias("starts_at"))
-        starts = starts.union(recent.where("NOT removed").select(*key, "changed_at")).distinct()
-        return in_order(starts, CHAT_KEY, ["starts_at"]).scan(ends_at=following("starts_at")).rows
+
+def _place_of_signup(time: Column) -> list[Column]:
+    """Where a sign-up stands in the order of records: before all those of its instant."""
+    place = (time, F.lit(""), F.lit(-1), F.lit(-1).cast("bigint"))
+    return [value.alias(name) for name, value in zip(RECORD_ORDER, place)]
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """What a batch must work out: each bot's rows from ``since`` on, and of which chats.
+
+    A bot with new messages has all of its chats affected, any other only those that are joining.
+    """
+
+    rewinds: DataFrame
+    earliest: Column
+    joining: DataFrame
+
+    @classmethod
+    def of(cls, messages: DataFrame, joining: DataFrame) -> _Stretch | None:
+        news = joining.unionByName(messages.select("bot_id", *RECORD_ORDER), True)
+        per_bot = news.groupBy("bot_id").agg(
+            F.min(F.struct(*RECORD_ORDER)).alias("since"),
+            F.bool_or(F.col("chat_id").isNull()).alias("has_messages"),
+        )
+        rewinds, found = materialize_measured(
+            per_bot, earliest=F.min(F.unix_micros("since.record_time"))
+        )
+        if found["earliest"] is None:
+            return None
+        return cls(rewinds, F.timestamp_micros(F.lit(found["earliest"])), joining)
+
+    def of_bots(self, rows: DataFrame) -> DataFrame:
+        return self._since(rows).select(*rows.columns)
+
+    def of_chats(self, rows: DataFrame) -> DataFrame:
+        return self.affected(self._since(rows)).select(*rows.columns)
+
+    def affected(self, rewound: DataFrame) -> DataFrame:
+        joining = self.joining.select(*CHAT_KEY, F.lit(True).alias("is_joining")).distinct()
+        return rewound.join(joining, _CHAT, "left").where("has_messages OR is_joining")
+
+    def _since(self, rows: DataFrame) -> DataFrame:
+        # A literal bound lets Parquet statistics rule out the files of earlier times.
+        recent = rows.where(F.col("record_time") >= self.earliest).join(self.rewinds, "bot_id")
+        return recent.where(F.struct(*RECORD_ORDER) >= F.col("since"))
+
+
+def _terms(stretch: _Stretch, members: DataFrame, undone: DataFrame) -> DataFrame:
+    """The terms of a stretch. Those who are members as it begins start one just before it."""
+    restored = first_by(undone, CHAT_KEY, RECORD_ORDER).where("was_member").select(*CHAT_KEY)
+    members = members.join(undone, _CHAT, "left_anti").union(restored)
+    just_before = F.col("since.record_time") - F.expr("INTERVAL 1 MICROSECOND")
+    continued = stretch.affected(members.join(stretch.rewinds, "bot_id")).select(
+        *CHAT_KEY, just_before.alias("starts_at"), F.lit(False).alias("signed_up")
+    )
+    joined = stretch.joining.unionByName(undone.where("topic = ''").drop("was_member"))
+    starts = continued.union(joined.select(*CHAT_KEY, "record_time", F.lit(True)).distinct())
+    terms = in_order(starts, CHAT_KEY, ["starts_at"]).scan(ends_at=following("starts_at")).rows
+    return terms.withColumn("term", F.unix_micros("starts_at"))
+
+
+def _changes(ended: DataFrame) -> DataFrame:
+    """The sign-ups and removals that bound some terms, and whether each found a member."""
+    opened = ended.where("signed_up").select(
+        *CHAT_KEY, *_place_of_signup(F.col("starts_at")), F.lit(False).alias("was_member")
+    )
+    renewed = ended.where("active AND ends_at IS NOT NULL").select(
+        *CHAT_KEY, *_place_of_signup(F.col("ends_at")), F.lit(True)
+    )
+    removed = ended.where("NOT active").select(*CHAT_KEY, *RECORD_ORDER, F.lit(True))
+    changes = opened.union(renewed).union(removed).groupBy(*CHAT_KEY, *RECORD_ORDER)
+    return changes.agg(F.max("was_member").alias("was_member"))

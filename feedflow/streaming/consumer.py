@@ -25,14 +25,14 @@ class Consumer:
     def connect(self, present: DataFrame) -> None:
         """Skip every offset up to the greatest of the ``present`` records, the first time only.
 
-        A stream from a broker starts at the latest by itself and needs no such call.
+        A stream from a broker or a folder of topics can start at the latest without this.
         """
         if not self.skipped.commits() and not self.consumed.commits():
             self.skipped.replace(_last_offsets(present))
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store each record that is not skipped once, and the offsets reached after each batch."""
-        return for_each_batch(records, self._step, self.output, interval)
+        return for_each_batch(records, self._step, self.output, interval, until_idle=True)
 
     def report(self, records: DataFrame) -> DataFrame:
         """Per partition of ``records``, how many were skipped and what was consumed."""

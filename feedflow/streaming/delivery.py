@@ -14,6 +14,7 @@ from feedflow.analytics.membership import (
 )
 from feedflow.functions.times import MICROS_PER_SECOND
 from feedflow.jobs.relay import SEND, Mailroom, address
+from feedflow.jobs.subscribers import update_files
 from feedflow.operators.joins import within_span
 from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_KEY, SEND_KEY
 from feedflow.storage.scratch import materialize
@@ -44,6 +45,25 @@ def track_membership(
     return mirror(current_membership(timed_changes(commands, failures)), table, interval)
 
 
+def save_subscriber_files(
+    commands: DataFrame, failures: DataFrame, folder: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each ``<folder>/<bot id>/subscribers.json`` current from sign-ups and failures.
+
+    A set starts as its file has it. The state store knows each chat's latest change, so a late one
+    undoes no newer one, and a batch touches only the files of its own bots.
+    """
+    latest = F.max(F.struct("changed_at", "removed"))
+    states = timed_changes(commands, failures).groupBy(*CHAT_KEY).agg(
+        (~latest["removed"]).alias("active"), F.bool_or(~F.col("removed")).alias("signed_up")
+    )
+
+    def step(changed: DataFrame, label: str) -> None:
+        update_files(materialize(changed), folder)
+
+    return for_each_batch(states, step, output, interval, "update")
+
+
 def outbox_table(spark: SparkSession, output: str) -> Table:
     """One entry per message and chat. The content is stored once, in the mailroom beside it."""
     return Table(spark, f"{output}/outbox", SEND)

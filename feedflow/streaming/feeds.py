@@ -9,23 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.analytics.polls import POLL_ORDER
-from feedflow.functions.http import is_usable
+from feedflow.functions.http import is_usable, poll_outcome
 from feedflow.functions.text import fingerprint
 from feedflow.functions.times import object_key, read_instant
 from feedflow.jobs.curate import merge_new_files, processed_table
-from feedflow.jobs.ingest import LANDED, land, poll
+from feedflow.jobs.ingest import LANDED, land
 from feedflow.jobs.publish import PublishedLog, streamed_event_messages
 from feedflow.operators.joins import within_span
 from feedflow.operators.pick import first_by
 from feedflow.sinks.topics import Topic
+from feedflow.sources.arrivals import stream_arrivals
 from feedflow.sources.envelopes import DECLARED_FEEDS, NEWS, Feed, answers_of, envelopes
 from feedflow.sources.http import Transport
-from feedflow.sources.landing import read_raw_files, stream_arrivals
+from feedflow.sources.landing import list_raw_files, read_raw_files
+from feedflow.sources.poll_stream import stream_polls
 from feedflow.sources.sightings import article_sightings, event_sightings, sighting_order
+from feedflow.storage import hours
 from feedflow.storage.scratch import materialize
-from feedflow.storage.tables import KeyedTable, Table
+from feedflow.storage.tables import HourlyTable, KeyedTable, Table
 from feedflow.streaming.runner import for_each_batch, mirror, require_sole_writer
 
+# A backlog of announced hours is listed and curated so many at a time.
+_HOURS_AT_ONCE = 72
+
 
 def poll_continuously(
     requests: DataFrame,
@@ -36,14 +42,16 @@ def poll_continuously(
 ) -> StreamingQuery:
     """Poll every feed once per interval and land the answers.
 
-    The clock yields one tick per batch, so polls missed during a pause are not made up for.
+    Polls that were missed during a pause are not made up for. A tick that is replayed lands only
+    the feeds that its first attempt did not, and reads no file that was there before it.
     """
-    clock = requests.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
 
-    def step(tick: DataFrame, label: str) -> None:
-        poll(requests, transport, landing, tasks)
+    def step(responses: DataFrame, label: str) -> None:
+        # A live answer cannot be fetched again, so it is stored before anything depends on it.
+        land(materialize(responses), poll_outcome(LANDED, is_checked=True), landing, label)
 
-    return for_each_batch(clock.load(), step, landing, interval)
+    polls = stream_polls(requests, transport, interval, tasks)
+    return for_each_batch(polls, step, landing, interval)
 
 
 def snapshot_index(spark: SparkSession, output: str) -> KeyedTable:
@@ -70,7 +78,7 @@ def land_minute_snapshots(
         holders = indexed.select(*index.key, F.struct(*POLL_ORDER).alias("holder"))
         is_earlier = F.col("holder").isNull() | (F.struct(*POLL_ORDER) < F.col("holder"))
         winners = firsts.join(holders, index.key, "left").where(is_earlier)
-        land(winners, F.lit(LANDED), f"{output}/landing")
+        land(winners, F.lit(LANDED), f"{output}/landing", label)
         index.upsert(winners.withColumn("object_key", object_key()), label)
 
     usable = responses.where(is_usable())
@@ -88,20 +96,32 @@ def curate_continuously(
 ) -> StreamingQuery:
     """Fold each new raw file into the hour it belongs to, however long ago that hour was.
 
-    A batch reads only its own files. ``rescan`` first looks for files that no ingest announced.
+    A batch lists only the hours that were announced, and reads only their new files. The names of
+    curated files are kept by hour, so there is no state that grows, and none that a late file could
+    outlive. All hours are looked at on the first start, and with ``rescan``, which finds files that
+    no ingest announced.
     """
+    taken = HourlyTable(spark, f"{processed}/_raw_files", "name string, hour_path string")
 
     def step(arrivals: DataFrame, label: str) -> None:
-        names = [row.name for row in arrivals.collect()]
-        if not names:
-            return
-        raw = read_raw_files(spark, landing, names)
         for feed in feeds:
             # Files that another job has curated would be counted a second time.
             require_sole_writer(processed_table(spark, processed, feed), label)
-            merge_new_files(raw, feed, processed, label)
-
-    return for_each_batch(stream_arrivals(spark, landing, rescan), step, processed, interval)
+        announced = hours.hours_in(arrivals)
+        for first in range(0, len(announced), _HOURS_AT_ONCE):
+            curate_hours(announced[first : first + _HOURS_AT_ONCE], f"{label}.{first}")
+
+    def curate_hours(hour_paths: list[str], label: str) -> None:
+        listed = list_raw_files(spark, landing, hour_paths)
+        # The files are claimed first, so that a replay takes the same ones even if more have come.
+        claim = taken.append(listed.join(taken.read(hour_paths), "name", "left_anti"), label)
+        if names := [row.name for row in taken.read_commit(claim, hour_paths).collect()]:
+            raw = read_raw_files(spark, landing, names)
+            for feed in feeds:
+                merge_new_files(raw, feed, processed, label)
+
+    arrivals = stream_arrivals(spark, landing, rescan or not taken.commits())
+    return for_each_batch(arrivals, step, processed, interval)
 
 
 def publish_new_summaries(

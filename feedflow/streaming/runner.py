@@ -19,10 +19,13 @@ def for_each_batch(
     output: str,
     interval: str | None = None,
     output_mode: str = "append",
+    until_idle: bool = False,
 ) -> StreamingQuery:
     """Call ``step(batch, label)`` for every micro-batch.
 
     A batch that is replayed after a failure has the same label, under which tables write once.
+    Without an interval, the query takes what its sources hold when it starts. With ``until_idle``
+    it instead runs here until they have nothing more, as sources that bound their own batches need.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -32,14 +35,28 @@ def for_each_batch(
         with scratch_scope(spark):
             step(batch, f"{query_id}-{batch_id}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(run)
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    writer = writer.option("checkpointLocation", f"{output}/_checkpoint")
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    if not until_idle:
+        return writer.trigger(availableNow=True).start()
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def require_sole_writer(table: Table, label: str) -> None:

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from itertools import groupby
 from operator import itemgetter
 
-from feedflow.plans.sql import relation
+from feedflow.plans.sql import relation, statement
 from tests.compare import query
 
 RECORD = ("bot_id", "topic", "partition_no", "record_offset")
@@ -100,17 +100,35 @@ def relay_messages(database) -> list[dict]:
     return _sends(database, [])[0]
 
 
+def _call(reply: dict | None) -> tuple[str, str]:
+    """How a call with this recorded reply ends, and what is noted of it."""
+    if reply is None or reply["http_status"] is None:
+        return ("failed", "no answer") if reply else ("delivered", "200 OK")
+    status, body = reply["http_status"], _object(reply["reply_text"]) or {}
+    if status < 400 and body.get("ok", True):
+        sent = f", message {body['result']['message_id']}" if "result" in body else ""
+        return "delivered", f"{status} OK{sent}"
+    answer = f"{status} {body.get('description', reply['reply_text'] or '')}"
+    if 429 in (status, body.get("error_code")):
+        return "limited", answer
+    return "removed" if re.search("bot was blocked|chat not found", answer) else "failed", answer
+
+
 def deliver_to_chat_service(database) -> list[dict]:
-    members, sends = _members(database), []
+    key = itemgetter("bot_id", "chat_id", "call_no")
+    replies = {key(row): row for row in query(database, "FROM chat_replies")}
+    members, calls, sends = _members(database), Counter(), []
     for row in _messages(database):
-        if row["html"] is None:
-            answer = f"dry run: sendDocument, {len(row['file_bytes'])} bytes"
-        else:
-            answer = f"dry run: sendMessage, {len(row['html'].encode())} bytes"
-        send = {
-            **_pick(row, *RECORD, "record_time", "kind"), "status": "rehearsed", "answer": answer
-        }
-        sends += [{**send, "chat_id": chat_id} for chat_id in members[row["bot_id"]]]
+        for chat in [(row["bot_id"], chat_id) for chat_id in members[row["bot_id"]]]:
+            for _ in range(5):
+                calls[chat] += 1
+                status, answer = _call(replies.get((*chat, calls[chat])))
+                if status != "limited":
+                    break
+            if status == "removed":
+                members[row["bot_id"]].remove(chat[1])
+            send = _pick(row, *RECORD, "record_time", "kind") | {"chat_id": chat[1]}
+            sends.append(send | {"status": status.replace("limited", "failed"), "answer": answer})
     return sends
 
 
@@ -236,6 +254,12 @@ def publish_undeclared_calendars(database) -> list[dict]:
     return [{"topic": "processed-data", "value": value} for value in values]
 
 
+def stream_publish_lake(database) -> list[dict]:
+    stored = query(database, statement("publish_event_summaries"))
+    both = stored + publish_undeclared_calendars(database)
+    return list({row["value"]: row for row in both}.values())
+
+
 def backfill_raw_archive(database) -> list[dict]:
     polls = sorted(query(database, relation("polls")), key=itemgetter("fetched_at", "response_id"))
     usable = (row for row in polls if row["document"] and row["api_name"] in ("calendar", "news"))
@@ -290,6 +314,7 @@ MODELS = {
         daily_event_digest,
         author_influence_rank,
         publish_undeclared_calendars,
+        stream_publish_lake,
         backfill_raw_archive,
         recover_subscriber_files,
     )

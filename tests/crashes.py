@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from feedflow.jobs import subscribers
 from feedflow.storage import files
+from feedflow.storage.shared_files import write_named_files
 
 _CRASH = "made-up crash before a commit"
 _lock = threading.Lock()
@@ -15,19 +17,31 @@ _failing: dict[str, set[str]] = {}
 _create_marker = files.create_marker
 
 
-def _create_or_crash(spark, path: str) -> None:
-    table = path.partition("/_commits/")[0]
+def _crash_the_first_time(table: str) -> None:
     with _lock:
         for folder, interrupted in _failing.items():
             if table.startswith(folder) and table not in interrupted:
                 interrupted.add(table)
                 raise OSError(_CRASH)
+
+
+def _create_or_crash(spark, path: str) -> None:
+    _crash_the_first_time(path.partition("/_commits/")[0])
     _create_marker(spark, path)
 
 
+def _save_half_or_all(parts, folder: str) -> None:
+    write_named_files(parts.where("hash(name) % 2 = 0"), folder)
+    _crash_the_first_time(folder)
+    write_named_files(parts.where("hash(name) % 2 != 0"), folder)
+
+
 @contextmanager
 def crashes_possible() -> Iterator[None]:
-    with mock.patch.object(files, "create_marker", _create_or_crash):
+    with (
+        mock.patch.object(files, "create_marker", _create_or_crash),
+        mock.patch.object(subscribers, "write_named_files", _save_half_or_all),
+    ):
         yield
 
 

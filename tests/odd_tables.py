@@ -209,4 +209,16 @@ TABLES = {
         failure(20, 0, minutes=2 * _DAY),
         failure(77, 0),
     ],
+    "chat_replies": [
+        *[(1, 9, call_no, 429, "Too many requests") for call_no in range(2, 8)],
+        (1, 9, 8, 200, '{"ok":true,"result":{"message_id":4,"text":"chat not found"}}'),
+        (1, 10, 1, 429, '{"ok":false,"description":"wait","parameters":{"retry_after":3000}}'),
+        (1, 10, 3, 200, '{"ok":false,"description":"bot was \\u0062locked"}'),
+        (1, 10, 3, 200, '{"ok":false,"description":"bot was \\u0062locked"}'),
+        (1, 11, 1, None, None),
+        (1, 11, 2, 200, '{"ok":true,"res'),
+        (1, 11, 3, 502, None),
+        (1, 11, 4, 400, '{"ok":false,"description":"Chat Not Found"}'),
+        (1, 77, 1, 403, "chat not found"),
+    ],
 }

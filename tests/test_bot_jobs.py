@@ -153,7 +153,7 @@ def test_the_bot_revises_for_late_input_without_sending_anything_twice(spark, tm
 def test_bot_api_posts_each_kind_and_hides_the_token(monkeypatch):
     # The token is made up for the test.
     monkeypatch.setenv("BOT_TOKEN_1", "not-a-real-token")
-    send = chat.BotApi("https://chat.example/", pause_seconds=0)
+    send = chat.BotApi("https://chat.example/")
     inline = dict(bot_id=1, chat_id=5, kind="inline", html="<pre>a</pre>")
     document = dict(bot_id=1, chat_id=5, kind="document", file_name="event.txt", file_bytes=b"a")
     with mock.patch.object(requests.Session, "post") as post:

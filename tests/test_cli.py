@@ -35,6 +35,14 @@ def test_from_responses_and_posts_to_chats(spark, run, tmp_path, data_root, caps
     sends = spark.read.parquet(f"{tmp_path}/relay/rehearsal").groupBy("chat_id").count()
     assert dict(sends.collect()) == dict.fromkeys([9, 10], len(summaries) + 1)
 
+    bot = "--store {out}/store --output {out}/bot --dry-run"
+    run(f"bot --topics {{out}}/topics --start earliest --batch-records {len(summaries)} {bot}")
+    sends = spark.read.parquet(f"{tmp_path}/bot/rehearsal/sends").groupBy("commit").count()
+    assert [count for _, count in sorted(sends.collect())] == [2 * len(summaries), 2]
+
+    run("publish-stream --processed {out}/processed --topics {out}/followed --output {out}/follow")
+    assert spark.read.parquet(f"{tmp_path}/followed/processed-data").count() == len(summaries)
+
 
 def test_keeping_the_subscriber_store(spark, run, tmp_path, data_root, capsys):
     commands = "--commands {data}/bot_commands.parquet"

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from feedflow.functions import deep_json
 from feedflow.functions.strict_json import indented, is_json
+from tests.brute_force import without_nulls
 from tests.build import evaluate
 
 VALUES = st.recursive(
@@ -45,3 +46,20 @@ def test_validity_has_no_limits(spark, text):
 def test_long_integers_keep_their_digits(spark):
     digits = "7" * 5000
     assert evaluate(spark, indented, [f"[{digits}]"]) == [f"[\n  {digits}\n]"]
+
+
+@given(VALUES)
+def test_compact_text_loses_nothing_and_the_canonical_form_only_spelling(value):
+    def canonical(text: str) -> str:
+        return deep_json.compact(deep_json.load(text, exact=True), canonical=True)
+
+    compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    assert deep_json.compact(deep_json.load(json.dumps(value, indent=1), exact=True)) == compact
+    assert canonical(compact) == canonical(json.dumps(without_nulls(value), sort_keys=True))
+    assert json.loads(canonical(compact)) == without_nulls(value)
+
+
+def test_the_canonical_form_has_no_limit_of_depth():
+    text = '{"b":null,"a":[' * 50_000 + "]}" * 50_000
+    expected = text.replace('"b":null,', "")
+    assert deep_json.compact(deep_json.load(text, exact=True), canonical=True) == expected

@@ -13,6 +13,7 @@ import requests
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from feedflow.analytics import coins
 from feedflow.jobs import catalog, compact, curate, publish
 from feedflow.jobs.calendar_chain import calendar_to_chat, publish_undeclared
 from feedflow.jobs.ingest import ingest, poll
@@ -24,6 +25,7 @@ from feedflow.sources.http import Answer, HttpTransport, fetch, standard_request
 from feedflow.sources.lake import read_processed_events, take_stock
 from feedflow.sources.landing import RAW, read_landing
 from feedflow.sources.posts import read_post_files
+from feedflow.storage.listing import list_files
 from feedflow.streaming.feeds import publish_new_summaries
 from tests import odd_tables
 from tests.build import arrow_table, at, event, frame, response
@@ -318,8 +320,8 @@ def test_a_backfill_opens_only_its_hours_and_sets_broken_files_aside(spark, tmp_
     polls = [response(1, {"page": 1}), response(2, {"page": 2}, 60), response(3, [], 61)]
     write_payload_objects(responses(spark, *polls), str(tmp_path))
     hour, processed = "2025/03/01/10", f"{tmp_path}/processed"
-    opened = read_payload_objects(spark, str(tmp_path), hour).inputFiles()
-    assert len(opened) == 2 and all(hour in path for path in opened)
+    opened = list_files(spark, str(tmp_path), hour).collect()
+    assert len(opened) == 2 and all(hour in row.folder for row in opened)
     for first, last in [(hour, hour), ("2030/01/01/00", "2030/01/01/05")]:
         curate.backfill(spark, str(tmp_path), processed, first, last)
     [stored] = curate.undeclared_table(spark, processed).read().collect()
@@ -328,15 +330,16 @@ def test_a_backfill_opens_only_its_hours_and_sets_broken_files_aside(spark, tmp_
     assert (aside.reason, aside.payload) == ("not_object", "[]")
 
 
-def test_valid_json_beyond_the_parsers_limits_lands_and_is_reported(spark, folders):
+def test_valid_json_beyond_the_parsers_limits_lands_and_is_curated(spark, folders):
     landing, processed = folders
     texts = [f'{{"page": {"7" * 1001}}}', f'{{"a": {"[" * 1500}{"]" * 1500}}}']
     broken = response(9, texts[1][:-2])
     ingest(responses(spark, broken, *(response(n, text) for n, text in enumerate(texts))), landing)
     assert {row.payload for row in read_landing(spark, landing, RAW).collect()} == set(texts)
-    curate.curate(spark, CALENDAR, landing, processed)
+    stored = curate.curate(spark, CALENDAR, landing, processed).read().collect()
+    assert [row.first_response_id for row in stored] == [1]
     aside = curate.set_aside_table(spark, processed, CALENDAR).read().collect()
-    assert [row.reason for row in aside] == ["too_large"] * 2
+    assert [(row.first_response_id, row.reason) for row in aside] == [(0, "wrong_shape")]
 
 
 def test_equal_lines_of_a_captured_file_are_different_lines(spark, tmp_path):
@@ -379,3 +382,12 @@ def test_envelopes_that_differ_only_in_what_a_double_would_lose_stay_apart(spark
     stored = curate.curate(spark, feed, f"{tmp_path}/landing", f"{tmp_path}/processed").read()
     copies = dict(stored.select("first_response_id", "copies").collect())
     assert copies == {0: 2} | dict.fromkeys(range(1, len(values)), 1)
+
+
+def test_an_article_counts_on_any_day_that_a_date_can_hold(spark):
+    seconds = [1_740_820_000_000, -(10**12), -1, 2**62, None]
+    articles = [dict(id=n, symbols=["AAA"], published_on=own) for n, own in enumerate(seconds)]
+    snapshot = dict(snapshot_id=1, fetched_at=at(), processed_time=at(), articles=articles)
+    trend = coins.sentiment_trend(frame(spark, "news_snapshots", [snapshot]))
+    days = [day for day, in trend.select(F.unix_date("day")).collect()]
+    assert sorted(days) == sorted(own // 86_400 for own in seconds[:3])

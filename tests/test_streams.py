@@ -11,7 +11,7 @@ import random
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 from unittest import mock
 
@@ -21,19 +21,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.jobs import curate, publish
+from feedflow.functions.times import hour_path
+from feedflow.jobs import compact, curate, publish
 from feedflow.jobs.ingest import ingest
-from feedflow.jobs.subscribers import subscriber_store
+from feedflow.jobs.subscribers import create_files, read_files, subscriber_store
 from feedflow.plans import sql
 from feedflow.sinks.chat import recorded_sender
 from feedflow.sinks.topics import FolderTopic, header
 from feedflow.sources.envelopes import CALENDAR, NEWS
 from feedflow.sources.http import Answer
 from feedflow.sources.landing import read_landing
-from feedflow.sources.tables import read_table
+from feedflow.sources.tables import read_table, read_tables
 from feedflow.storage import files
 from feedflow.storage.tables import Table
-from feedflow.streaming import delivery, feeds, posts
+from feedflow.streaming import delivery, feeds, posts, publisher
 from feedflow.streaming.bot import Bot
 from feedflow.streaming.consumer import Consumer
 from tests import odd_tables
@@ -81,9 +82,9 @@ def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
             F.max("record_time").alias("last_record_time"),
         )
 
-    def bot() -> Bot:
+    def bot(fails: bool = True) -> Bot:
         store = subscriber_store(spark, f"{output}/store", table("subscribers"))
-        return Bot(store, output, recorded_sender(table("send_failures")))
+        return Bot(store, output, recorded_sender(table("send_failures").where(F.lit(fails))))
 
     def consume(stream: DataFrame):
         records, consumer = table("topic_records"), Consumer(spark, output)
@@ -91,7 +92,46 @@ def _cases(spark, data_dir: str, inbox: Inbox, output: str) -> dict[str, Case]:
         consumer.connect(records.where(F.col("record_time") < connected))
         return consumer.start(stream)
 
+    @cache
+    def grow_lake(parts: int) -> None:
+        names = ("calendar_snapshots", "feed_responses", "other_responses")
+        snapshots, known, others = read_tables(spark, str(inbox.root), *names)
+        compact.append_snapshots(snapshots, compact.snapshot_table(spark, f"{output}/lake/stored"))
+        raw = known.unionByName(others, True).withColumn("hour_path", hour_path("fetched_at"))
+        curate.curate_undeclared(raw.where("http_status < 400"), f"{output}/lake")
+
+    def follow_lake(*_):
+        grow_lake(len(list(inbox.root.glob("*/*"))))
+        return publisher.publish_lake(spark, f"{output}/lake", topic, output)
+
+    def relay_own_summaries(snapshots: DataFrame):
+        publisher.publish_and_relay(snapshots, topic, bot(fails=False))
+        return mock.Mock()
+
+    def relayed() -> DataFrame:
+        published = topic.read().selectExpr("bot_id", "offset record_offset", "string(value) value")
+        content = F.coalesce("html", F.col("file_bytes").cast("string")).alias("content")
+        key = ["bot_id", "record_offset"]
+        packaged = bot().mailroom.messages.read().select(*key, content).join(published, key)
+        return bot().results().select(*key, "chat_id", "kind").join(packaged, key)
+
+    def save_files(*streams: DataFrame):
+        if not Path(output, "files").exists():
+            create_files(table("subscribers"), f"{output}/files")
+        return delivery.save_subscriber_files(*streams, f"{output}/files", output)
+
+    def saved_files() -> DataFrame:
+        count = F.json_array_length("file_text").alias("subscriber_count")
+        return read_files(spark, f"{output}/files").select("bot_id", count, "file_text")
+
     return {
+        "stream_publish_lake": Case(
+            ("calendar_snapshots", "feed_responses", "other_responses"), follow_lake, topic.texts
+        ),
+        "stream_publisher_to_bot": Case(("calendar_snapshots",), relay_own_summaries, relayed),
+        "stream_save_subscriber_files": Case(
+            ("bot_commands", "send_failures"), save_files, saved_files
+        ),
         "stream_consumer_offsets": Case(
             ("topic_records",),
             consume,
@@ -205,7 +245,12 @@ def outcomes(spark, data_root, tmp_path_factory):
 def test_the_final_result_equals_the_batch_result(outcomes, name):
     database, finished = outcomes
     expected = MODELS[name](database) if name in MODELS else query(database, sql.statement(name))
-    assert_same_rows(finished[name].result()[0], expected)
+    found = finished[name].result()[0]
+    # Which summary gets which offset depends on the batches, so the two are compared apart.
+    is_numbered = name == "stream_publisher_to_bot"
+    for ignored in [{"record_offset"}, {"value", "kind", "content"}] if is_numbered else [set()]:
+        blank = dict.fromkeys(ignored)
+        assert_same_rows([row | blank for row in found], [row | blank for row in expected])
 
 
 def test_late_lines_reach_the_side_output_once(spark, outcomes):
