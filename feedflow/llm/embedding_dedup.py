@@ -4,10 +4,11 @@ Copies are merged first. Each distinct vector lives in its nearest cell of the i
 many further cells as the target recall needs. Of two cells, only the vectors of the lesser visit
 the greater, so a pair meets once at most and its exact cosine decides.
 
-Neighbouring cells form a *block*, to which a vector travels once. A large block is split into
-parts, and each two parts meet in a *tile* of bounded size. A tile gives a count of links and one
-link of a spanning forest per vector, never the pairs. The members of a *crowd*, within half the
-angle of a link from one centre, are linked by the triangle inequality and need not meet at all.
+Neighbouring cells form a *block*, to which a visitor travels once. Its residents and visitors are
+split into parts of bounded size, and two parts that may have links meet in a *tile*. A tile gives a
+count of links and one link of a spanning forest per vector, never the pairs. The members of a
+*crowd*, within half the angle of a link from one centre, are linked by the triangle inequality, so
+the parts of a large one need not meet at all.
 """
 
 from __future__ import annotations
@@ -46,8 +47,8 @@ class Search:
     """How many of those are compared with all vectors, to measure the recall."""
     cell_size: int = 128
     """The number of vectors that a cell should hold."""
-    part_size: int = 8192
-    """The number of vectors above which a block is split. A task holds two such parts."""
+    part_components: int = 1 << 21
+    """How many components the vectors of a part may have in all. A task holds two parts."""
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall <= 1):
@@ -162,8 +163,8 @@ def _place(vectors: DataFrame, indexes: Mapping[int, MultiIndex], search: Search
             cells = index.nearest_cells(units)
             is_visited = cells >= cells[:, :1]
             offsets = np.concatenate([[0], np.cumsum(is_visited.sum(axis=1))]).astype(np.int32)
-            arrivals = search.cell_size * (index.visits + 1) / 2
-            width = min(index.words, math.ceil(2 * search.part_size / arrivals))
+            # Residents meet every part of visitors, so they fill only a quarter of one.
+            width = math.ceil(search.part_components / length / search.cell_size / 4)
             added = {
                 "cells": pa.ListArray.from_arrays(offsets, cells[is_visited]),
                 "crowd": pa.array(index.crowd_of(units), pa.int32()),
@@ -216,14 +217,25 @@ class _Placed:
         return np.isin(places << 32 | cells, self.visitors << 32 | self.cells)
 
 
-def _tiles(indexed: DataFrame, part_size: int) -> DataFrame:
+def _tiles(indexed: DataFrame, part_components: int) -> DataFrame:
     """Each vector once for every tile (block, low, high) that needs it, with its ``side``."""
 
     def block_of(cell: Column) -> Column:
         return F.floor(cell / F.col("block_width"))
 
+    def first_part(group: Column) -> Column:
+        return F.shiftleft(2 * group["crowd"] + group["is_resident"].cast("bigint"), 32)
+
     def parts_of(group: Column) -> Column:
-        return F.sequence(group["first"], group["first"] + group["count"] - 1)
+        return F.sequence(first_part(group), first_part(group) + group["parts"] - 1)
+
+    def is_own(group: Column) -> Column:
+        is_alike = group["is_resident"] == F.col("is_resident")
+        return is_alike & group["crowd"].isin(0, F.col("crowd"))
+
+    def may_link(group: Column) -> Column:
+        is_apart = (group["crowd"] != F.col("group.crowd")) | (group["crowd"] == 0)
+        return is_apart & (group["is_resident"] | F.col("is_resident"))
 
     def is_needed(cell: Column, place: Column) -> Column:
         return (place == 0) | (block_of(cell) == F.col("number"))
@@ -236,17 +248,18 @@ def _tiles(indexed: DataFrame, part_size: int) -> DataFrame:
         *["key", "copies", "vector", "crowd"],
     )
 
-    # The parts of a block are numbered by crowd, and then by a hash within the crowd.
-    first = F.shiftleft(F.col("crowd").cast("bigint"), 32)
-    group = F.struct(first.alias("first"), F.ceil(F.col("count") / part_size).alias("count"))
-    sizes = visits.groupBy("block", "crowd").count()
-    layouts = materialize(sizes.groupBy("block").agg(F.collect_list(group).alias("layout")))
-    own_group = F.filter("layout", lambda group: group["first"] == first)[0]
-    partners = F.filter("layout", lambda group: (group["first"] != first) | (first == 0))
-    paired = visits.join(layouts, "block").select(
+    # A crowd gets parts of its own in a block only if it fills one. The rest mix, as crowd 0.
+    filled = (F.sum(F.size("vector")) / part_components).alias("parts")
+    sizes = visits.groupBy("block", "is_resident", "crowd").agg(filled)
+    crowd = F.when(F.col("parts") > 1, F.col("crowd")).otherwise(0).alias("crowd")
+    groups = sizes.groupBy("block", "is_resident", crowd).agg(F.ceil(F.sum("parts")).alias("parts"))
+    layout = F.collect_list(F.struct("crowd", "is_resident", "parts")).alias("layout")
+    laid_out = visits.join(materialize(groups.groupBy("block").agg(layout)), "block")
+    group = F.col("group")
+    paired = laid_out.withColumn("group", F.array_max(F.filter("layout", is_own))).select(
         *visits.columns,
-        (first + F.pmod(F.xxhash64("key"), own_group["count"])).alias("own"),
-        F.explode(F.flatten(F.transform(partners, parts_of))).alias("other"),
+        (first_part(group) + F.pmod(F.xxhash64("key"), group["parts"])).alias("own"),
+        F.explode(F.flatten(F.transform(F.filter("layout", may_link), parts_of))).alias("other"),
     )
     placed = {
         "low": F.least("own", "other"),
@@ -273,7 +286,7 @@ def _search(indexed: DataFrame, search: Search) -> DataFrame:
     tile = ["block", "low", "high"]
     # Tiles are small in bytes for the work they make, so Spark must not merge their partitions.
     tasks = shuffle_partitions(indexed.sparkSession)
-    tiles = _tiles(indexed, search.part_size).repartition(tasks, *tile)
+    tiles = _tiles(indexed, search.part_components).repartition(tasks, *tile)
     return tiles.groupBy(*tile).applyInArrow(link_tile, "key binary, links bigint, root binary")
 
 
@@ -293,7 +306,8 @@ def _verified_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarr
             rows, columns = np.nonzero(cosines >= threshold)
             left, right = some[rows], residents[columns]
             is_once = (placed.homes[left] != cell) | (left < right)
-            is_due = is_once & (sides[left] + sides[right] == 0)
+            is_apart = (placed.crowds[left] != placed.crowds[right]) | (placed.crowds[left] == 0)
+            is_due = is_once & is_apart & (sides[left] + sides[right] == 0)
             yield left[is_due], right[is_due]
 
 

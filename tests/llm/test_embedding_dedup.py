@@ -80,7 +80,7 @@ def test_full_recall_gives_exact_counts_through_crowds_copies_and_tiles(spark, p
     for step in range(12):
         chain.append(turned(chain[-1], 0.92, 10 + step))
     vectors = np.concatenate([base, crowd, crowd[:20], fringe, loose, *chain, 4 * base[[3] * 300]])
-    search = Search(recall=1.0, cell_size=16, part_size=part_size)
+    search = Search(recall=1.0, cell_size=16, part_components=32 * part_size)
     found = find_near_duplicates(embeddings(spark, vectors), search=search)
     assert collect(found, *RESULT) == in_order(all_pairs(vectors))
 
@@ -89,7 +89,7 @@ def test_the_members_of_a_crowd_are_not_sent_to_meet_each_other(spark):
     crowd = embeddings(spark, turned(scattered(8, 1)[[0] * 2000], 0.995, 9))
     usable = crowd.selectExpr("unhex(md5(string(vec_id))) key", "vec_id id", "embedding vector")
     indexed, _ = embedding_dedup._index(usable, Search())
-    assert indexed.count() == 2000 and embedding_dedup._tiles(indexed, 50).isEmpty()
+    assert indexed.count() == 2000 and embedding_dedup._tiles(indexed, 32 * 50).isEmpty()
 
 
 def test_a_search_that_misses_its_target_is_widened(spark):
