@@ -27,7 +27,7 @@ from feedflow.sources.sightings import article_sightings, event_sightings, sight
 from feedflow.storage import hours
 from feedflow.storage.scratch import materialize
 from feedflow.storage.tables import HourlyTable, KeyedTable, Table
-from feedflow.streaming.runner import for_each_batch, mirror, require_sole_writer
+from feedflow.streaming.runner import for_each_batch, has_run, mirror, require_sole_writer
 
 # A backlog of announced hours is listed and curated so many at a time.
 _HOURS_AT_ONCE = 72
@@ -120,7 +120,7 @@ def curate_continuously(
             for feed in feeds:
                 merge_new_files(raw, feed, processed, label)
 
-    arrivals = stream_arrivals(spark, landing, rescan or not taken.commits())
+    arrivals = stream_arrivals(spark, landing, rescan or not has_run(spark, processed))
     return for_each_batch(arrivals, step, processed, interval)
 
 

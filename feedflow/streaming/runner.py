@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedflow.storage.files import has_data
 from feedflow.storage.scratch import scratch_scope
 from feedflow.storage.tables import KeyedTable, Table
 
@@ -49,6 +50,11 @@ def for_each_batch(
     return query
 
 
+def has_run(spark: SparkSession, output: str) -> bool:
+    """Whether the query of this output folder has ever begun a batch."""
+    return has_data(spark, f"{output}/_checkpoint/offsets")
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
