@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,21 @@ def session_of(rows: DataFrame) -> SparkSession:
     return spark
 
 
+class _WithItsClasses:
+    """Pickles a value as a task's function is pickled, and unpickles as that value."""
+
+    def __init__(self, value: object):
+        self.data = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
+def share(rows: DataFrame, value: object) -> Broadcast:
+    """Broadcast an object of the library to workers that need not have the library installed."""
+    return session_of(rows).sparkContext.broadcast(_WithItsClasses(value))
+
+
 def unique_name(purpose: str) -> str:
     """A name for a working column that no input column has."""
     return f"_{purpose}_{uuid.uuid4().hex[:12]}"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.llm import crf
-from feedflow.llm.rows import column, session_of, with_fields
+from feedflow.llm.rows import column, session_of, share, with_fields
 from feedflow.llm.samples import SampleBound, fetch_texts, text_sizes
 from feedflow.llm.text import Words, characters_before, in_slices, positions_in, scramble, utf8
 from feedflow.storage.scratch import materialize
@@ -33,6 +33,8 @@ _FALSE_DISCOVERIES = 0.05
 _LEAST_DOCUMENTS = 3
 # Before calibration, a text's odds of being toxic are twice its soft count of toxic words.
 _PRIOR_CALIBRATION = (math.log(2), 1.0, 0.0)
+# For a field that rests on too little evidence to condemn a text: scores rank, but stay near 0.
+_RANKING_ONLY = (-7.0, 0.1, -0.1)
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,10 @@ def score_toxicity(
     The squared marginals of the words add up to a soft count of toxic ones. The score, from 0 to
     1, weighs that number against the length of the text. A span is a run of words whose marginals
     reach ``threshold``, as code point offsets from 0 with the end excluded. A null or wordless text
-    scores 0 and has no spans. Only the text counts, so repeated rows get equal results.
+    scores 0 and has no spans. Only the text counts, so repeated rows get equal results. A text of
+    any length is one chain, and an empty table stays empty.
     """
-    model = session_of(docs).sparkContext.broadcast(tagger)
+    model = share(docs, tagger)
 
     @F.arrow_udf(_RESULT)
     def tag(texts: pa.Array) -> pa.Array:
@@ -147,8 +150,8 @@ def train_on_documents(
     the evidence for inflected forms. Near copies count once.
 
     ``sample`` bounds the toxic texts, and likewise the clean ones. Null ids, texts and labels are
-    not learned from, and a text labelled both ways is toxic. Without evidence for any toxic word,
-    the tagger scores every text close to 0.
+    not learned from, and a text labelled both ways is toxic. If chance explains every word, the
+    most suspect ones still rank the texts, but all scores are close to 0. So they are without rows.
     """
     session_of(docs)
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("boolean").alias("is"))
@@ -162,13 +165,20 @@ def train_on_documents(
     batches = [Words.of(part) for part in in_slices(table["text"], _BATCH_BYTES)]
     cuts = np.cumsum([len(words.text_starts) for words in batches])
     in_toxic = [flags[words.owners] for flags, words in zip(np.split(is_toxic, cuts), batches)]
-    tags = [np.zeros_like(flags) for flags in in_toxic]
-    for stem_bytes in (None, *_STEM_BYTES):
-        stems = [_stems(words, stem_bytes) for words in batches]
-        telling = _telling(batches, stems, in_toxic, least_lift)
-        for own_tags, own_stems, flags in zip(tags, stems, in_toxic):
-            own_tags |= flags & (positions_in(telling, own_stems) >= 0)
-    return _fit(list(zip(batches, tags)), is_toxic)
+
+    def tagged(false_discoveries: float) -> list[tuple[Words, np.ndarray]]:
+        tags = [np.zeros_like(flags) for flags in in_toxic]
+        for stem_bytes in (None, *_STEM_BYTES):
+            stems = [_stems(words, stem_bytes) for words in batches]
+            telling = _telling(batches, stems, in_toxic, least_lift, false_discoveries)
+            for own_tags, own_stems, flags in zip(tags, stems, in_toxic):
+                own_tags |= flags & (positions_in(telling, own_stems) >= 0)
+        return list(zip(batches, tags))
+
+    certain = tagged(_FALSE_DISCOVERIES)
+    if any(tags.any() for _, tags in certain):
+        return _fit(certain, is_toxic)
+    return replace(_fit(tagged(math.inf), is_toxic), calibration=np.array(_RANKING_ONLY))
 
 
 def _sample(docs: DataFrame, text_col: str, sizes: DataFrame, bound: SampleBound) -> pa.Table:
@@ -199,6 +209,7 @@ def _telling(
     stems: Sequence[np.ndarray],
     in_toxic: Sequence[np.ndarray],
     least_lift: float,
+    false_discoveries: float,
 ) -> np.ndarray:
     """The stems that mark documents as toxic, by a likelihood-ratio test on their uses.
 
@@ -226,7 +237,7 @@ def _telling(
     surprise += clean * np.log(np.maximum(clean, 1) / (uses * (1 - share)))
     by_chance = np.bincount(all_uses)[uses] * np.exp(-surprise)
     is_frequent = toxic / share >= least_lift * clean / (1 - share)
-    return candidates[is_frequent & (by_chance <= _FALSE_DISCOVERIES)]
+    return candidates[is_frequent & (by_chance <= false_discoveries)]
 
 
 def _fit(batches: Sequence[tuple[Words, np.ndarray]], is_toxic: np.ndarray) -> ToxicityTagger:

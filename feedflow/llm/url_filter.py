@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.llm.rows import column, session_of, unique_name
+from feedflow.llm.rows import column, session_of, share, unique_name
 from feedflow.llm.text import ascii_lower, digest, digest_halves, scramble
 from feedflow.storage.scratch import materialize, materialize_measured
 
@@ -95,7 +95,8 @@ def judge_urls(
     A rule fits its host and all subdomains if the URL's path starts with its own; a null path is
     empty. The longest fitting rule wins, then that with the longer host. Of equal rules ``block``
     wins over ``allow``, and rules without a host or a verdict are ignored. Where none fits,
-    ``rule`` is null and the verdict is ``default``. Repeated rows each get the same result.
+    ``rule`` is null and the verdict is ``default``. Repeated rows each get the same result, URLs
+    may be of any length, and an empty table stays empty.
 
     ``pages`` is read more than once and must not change meanwhile. ``rules_per_cascade`` bounds
     what is gathered and broadcast: a longer list is applied in parts, one after another.
@@ -170,12 +171,8 @@ def _matcher(rules: DataFrame, universe: DataFrame, universe_size: int):
     listed, is_block = digest_halves(table["key"]), table["blocked"].to_numpy()
     first, passing = _first_level(listed, universe, universe_size)
     is_mistake = ~np.isin(passing.view("V16").ravel(), listed.view("V16").ravel())
-    cascades = rules.sparkSession.sparkContext.broadcast(
-        (
-            Cascade.of(listed, passing[is_mistake], first),
-            Cascade.of(listed[is_block], listed[~is_block]),
-        )
-    )
+    is_listed = Cascade.of(listed, passing[is_mistake], first)
+    cascades = share(rules, (is_listed, Cascade.of(listed[is_block], listed[~is_block])))
 
     @F.arrow_udf(_MATCH)
     def first_listed(candidates: pa.Array) -> pa.Array:
@@ -199,7 +196,7 @@ def _first_level(
     error_rate = min(0.5, (len(listed) + 1) / (math.sqrt(2) * max(universe_size, 1)))
     while True:
         level = BloomFilter.of(listed, error_rate, salt=0)
-        shared = universe.sparkSession.sparkContext.broadcast(level)
+        shared = share(universe, level)
 
         @F.arrow_udf("boolean")
         def passes(keys: pa.Array) -> pa.Array:
