@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,26 +39,29 @@ class CuckooFilter:
         return (both == marks[:, None]).any(axis=1)
 
     def add(self, hashes: np.ndarray) -> bool:
-        """Add absent keys. False means that the filter is full, lost a key and must be rebuilt."""
-        chooser = random.Random(0)
-        for mark, home in zip(*(part.tolist() for part in self._place(hashes))):
-            if self._replace(home, 0, mark):
-                continue
-            for _ in range(_MOST_KICKS):
-                home = self._other(home, mark)
-                if self._replace(home, 0, mark):
-                    break
-                slot = chooser.randrange(_SLOTS)
-                mark, self.buckets[home, slot] = int(self.buckets[home, slot]), mark
-            else:
-                return False
-        return True
+        """Add absent keys. False means that the filter is full, lost a key and must be rebuilt.
+
+        All keys move at once. In each round one key per bucket takes a free slot there, or else
+        pushes out another, and all that are still without a slot go on to their other bucket.
+        """
+        chooser, (marks, homes) = np.random.default_rng(0), self._place(hashes)
+        for _ in range(_MOST_KICKS):
+            if not len(marks):
+                return True
+            buckets, chosen = np.unique(homes, return_index=True)
+            is_free = self.buckets[buckets] == 0
+            any_slot = chooser.integers(_SLOTS, size=len(buckets))
+            slots = np.where(is_free.any(axis=1), is_free.argmax(axis=1), any_slot)
+            pushed_out = self.buckets[buckets, slots]
+            self.buckets[buckets, slots], marks[chosen] = marks[chosen], pushed_out
+            marks, homes = marks[marks > 0], self._other(homes, marks)[marks > 0]
+        return False
 
     def remove(self, hashes: np.ndarray) -> None:
         """Remove keys that were added. Removing another could take out a key that resembles it."""
         for mark, home in zip(*(part.tolist() for part in self._place(hashes))):
-            if not self._replace(home, mark, 0):
-                self._replace(self._other(home, mark), mark, 0)
+            if not self._clear(home, mark):
+                self._clear(self._other(home, mark), mark)
 
     def _place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (hashes >> 48) % 0xFFFF + 1, hashes & (len(self.buckets) - 1)
@@ -67,8 +69,8 @@ class CuckooFilter:
     def _other(self, home, mark):
         return (home ^ (mark * 0x5BD1E995 >> 8)) & (len(self.buckets) - 1)
 
-    def _replace(self, home: int, old: int, new: int) -> bool:
+    def _clear(self, home: int, mark: int) -> bool:
         slots = self.buckets[home].tolist()
-        if old in slots:
-            self.buckets[home, slots.index(old)] = new
-        return old in slots
+        if mark in slots:
+            self.buckets[home, slots.index(mark)] = 0
+        return mark in slots

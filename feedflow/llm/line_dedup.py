@@ -13,21 +13,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm.cuckoo import CuckooFilter
-from feedflow.llm.rows import column, row_key, session_of, unique_name, with_results
-from feedflow.llm.text import ascii_lower, digest, digest_halves
+from feedflow.llm.rows import (
+    column,
+    row_key,
+    session_of,
+    unique_name,
+    with_group_results,
+    with_results,
+)
+from feedflow.llm.sharded_filters import BROADCAST_BYTES, KEYS_PER_SHARD, ShardedFilters
+from feedflow.llm.text import ascii_lower, digest
 from feedflow.storage.files import no_rows
 from feedflow.storage.scratch import materialize
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_COUNTS = "line binary, shard int, documents bigint"
-_FILTERS = "shard int, filter binary"
-_TABLES = ("members", "counts", "filters")
 
 
 @dataclass(frozen=True)
@@ -41,33 +43,37 @@ class LineIndex:
 
     members: DataFrame
     counts: DataFrame
-    filters: DataFrame
+    filters: ShardedFilters
     min_documents: int
-    shards: int
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_documents: int = 10, shards: int = 256) -> LineIndex:
-        """An index in which a line is common from ``min_documents`` on.
-
-        One task updates one shard, so allow a shard for every million common lines.
-        """
-        if min_documents < 1 or shards < 1:
-            raise ValueError("min_documents and shards must be at least 1.")
-        tables = (no_rows(spark, schema) for schema in ("member binary", _COUNTS, _FILTERS))
-        return cls(*tables, min_documents, shards)
+    def empty(
+        cls, spark: SparkSession, min_documents: int = 10, lines_per_shard: int = KEYS_PER_SHARD
+    ) -> LineIndex:
+        """An index in which a line is common from ``min_documents`` on."""
+        if min_documents < 1 or lines_per_shard < 1:
+            raise ValueError("min_documents and lines_per_shard must be at least 1.")
+        tables = (no_rows(spark, own) for own in ("member binary", "line binary, documents bigint"))
+        return cls(*tables, ShardedFilters.empty(spark, lines_per_shard), min_documents)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         """The index that :meth:`save` wrote."""
-        settings = spark.read.parquet(f"{folder}/settings").first()
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), *settings)
+        names = ("settings", "members", "counts", "filters")
+        settings, members, counts, filters = (spark.read.parquet(f"{folder}/{n}") for n in names)
+        min_documents, *sharding = settings.first()
+        return cls(members, counts, ShardedFilters(filters, *sharding), min_documents)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. The settings come last and mark it as complete."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = (F.lit(getattr(self, name)).alias(name) for name in ("min_documents", "shards"))
-        self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
+        settings = self.counts.sparkSession.range(1).select(
+            F.lit(self.min_documents).alias("min_documents"),
+            F.lit(self.filters.shards).alias("shards"),
+            F.lit(self.filters.keys_per_shard).alias("lines_per_shard"),
+        )
+        tables = dict(members=self.members, counts=self.counts, filters=self.filters.table)
+        for name, rows in (tables | {"settings": settings}).items():
+            rows.write.parquet(f"{folder}/{name}")
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
         """The index with these documents counted."""
@@ -86,15 +92,17 @@ class LineIndex:
         docs: DataFrame,
         id_col: str = "doc_id",
         text_col: str = "text",
-        broadcast_bytes: int = 128 << 20,
+        broadcast_bytes: int = BROADCAST_BYTES,
     ) -> DataFrame:
         """Every row with the common lines cut from its text, and ``n_lines`` and ``n_dropped``.
 
         The other lines are joined by ``\\n``; if none is left, the text is empty. A null or empty
-        text is one blank line and stays as it is. Repeated rows each get the same result.
+        text is one blank line and stays as it is, and texts and lines may be of any length.
+        Repeated rows each get the same result, and an empty table stays empty.
 
-        Filters of over ``broadcast_bytes`` in all stay where they are, and every line's digest goes
-        to the exact counts instead.
+        Filters of up to ``broadcast_bytes`` in all go to the lines; to larger ones, the lines'
+        digests go. A filter of the texts that lose a line, if it is as small, spares all others a
+        shuffle.
         """
         session_of(docs)
         text, dropped = column(text_col), unique_name("dropped")
@@ -102,11 +110,12 @@ class LineIndex:
         key = row_key(id_col, text_col)
         keyed = docs.select(key.alias("key"), _line_digests(text).alias("all"))
         lines = keyed.select("key", F.posexplode_outer("all").alias("position", "line"))
-        suspects = lines.where("line IS NOT NULL")
-        if (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= broadcast_bytes:
-            suspects = suspects.where(self._probe()("line", self._shard()))
-        common = self.counts.where(F.col("documents") >= self.min_documents).select("line")
-        verified = suspects.join(materialize(common), "line", "left_semi").groupBy("key")
+        suspects = self.filters.passing(lines.where("line IS NOT NULL"), "line", broadcast_bytes)
+        common = self.counts.where(F.col("documents") >= self.min_documents)
+        common = common.select(F.col("line").alias("key"), "documents")
+        line, spread = F.col("line"), F.struct("key", "position")
+        counted = with_group_results(suspects, line, spread, common, "documents", "count")
+        verified = counted.where("count IS NOT NULL").groupBy("key")
         positions = materialize(verified.agg(F.collect_set("position").alias(dropped)))
 
         def kept(parts: Column) -> Column:
@@ -121,49 +130,26 @@ class LineIndex:
             "n_lines": F.size(parts).cast("bigint"),
             "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
         }
-        marked = with_results(docs, key, positions)
+        marked = _with_few_results(docs, key, positions, broadcast_bytes)
         return marked.withColumns(results).drop(dropped)
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int")
-
     def _changed(self, documents: DataFrame, sign: int, members: DataFrame) -> LineIndex:
         """Add ``sign`` to the counts of the documents' lines, and follow up in the filters."""
         changes = documents.select(F.explode("lines").alias("line"), F.lit(sign).alias("change"))
-        merged = changes.unionByName(self.counts.drop("shard"), allowMissingColumns=True)
+        merged = changes.unionByName(self.counts, allowMissingColumns=True)
         before, change = (F.coalesce(F.sum(name), F.lit(0)) for name in ("documents", "change"))
         sums = [before.alias("before"), (before + change).alias("documents")]
-        totals = materialize(merged.groupBy("line").agg(*sums).withColumn("shard", self._shard()))
+        totals = materialize(merged.groupBy("line").agg(*sums))
 
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
-        common = totals.where(was | now).select("shard", "line", was.alias("was"), now.alias("now"))
-        shards = common.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        common = totals.where(was | now).select("line", was, now).toDF("key", "was", "now")
         return replace(
             self,
             members=materialize(members),
-            counts=totals.where("documents > 0").select("line", "shard", "documents"),
-            filters=materialize(shards.applyInArrow(_update_filter, _FILTERS)),
+            counts=totals.where("documents > 0").select("line", "documents"),
+            filters=self.filters.updated(common),
         )
 
-    def _probe(self):
-        stored = dict(self.filters.select("shard", "filter").collect())
-        shared = self.filters.sparkSession.sparkContext.broadcast(
-            {shard: CuckooFilter.from_bytes(data) for shard, data in stored.items()}
-        )
-
-        @F.arrow_udf("boolean")
-        def may_be_common(lines: pa.Array, shards: pa.Array) -> pa.Array:
-            hashes, shards = digest_halves(lines)[:, 0], shards.to_numpy()
-            passes, order = np.zeros(len(hashes), bool), np.argsort(shards)
-            present, starts = np.unique(shards[order], return_index=True)
-            for shard, rows in zip(present.tolist(), np.split(order, starts[1:])):
-                if shard in shared.value:
-                    passes[rows] = shared.value[shard].contains(hashes[rows])
-            return pa.array(passes)
-
-        # Otherwise Spark may run it before the filter that takes out blank lines.
-        return may_be_common.asNondeterministic()
-
 
 def drop_common_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 10
@@ -188,14 +174,19 @@ def _lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(member.alias("member"), lines.alias("lines")).distinct()
 
 
-def _update_filter(common: pa.Table, stored: pa.Table) -> pa.Table:
-    """A shard's filter after lines crossed the threshold. A full one is rebuilt from the counts."""
-    hashes = digest_halves(common["line"])[:, 0]
-    was, now = common["was"].to_numpy(), common["now"].to_numpy()
-    cuckoo = CuckooFilter.from_bytes(stored["filter"][0].as_py()) if len(stored) else None
-    if cuckoo:
-        cuckoo.remove(hashes[was & ~now])
-    if not cuckoo or not cuckoo.add(hashes[now & ~was]):
-        cuckoo = CuckooFilter.of(hashes[now])
-    shard = (common if len(common) else stored)["shard"].slice(0, 1)
-    return pa.table({"shard": shard, "filter": pa.array([cuckoo.to_bytes()], pa.binary())})
+def _with_few_results(
+    docs: DataFrame, key: Column, results: DataFrame, broadcast_bytes: int
+) -> DataFrame:
+    """Like ``with_results``, but a filter of the results' keys lets other rows pass by the join."""
+
+    def identity(of: Column) -> Column:
+        return digest(F.to_json(of))
+
+    keys = results.select(identity(F.col("key")), F.lit(False), F.lit(True))
+    concerned = ShardedFilters.empty(docs.sparkSession).updated(keys.toDF("key", "was", "now"))
+    if concerned.size() > broadcast_bytes:
+        return with_results(docs, key, results)
+    may_have = concerned.may_hold(identity(key))
+    nothing = [F.lit(None).cast(field.dataType) for field in results.drop("key").schema]
+    joined = with_results(docs.where(may_have), key, results)
+    return joined.union(docs.where(~may_have).select("*", *nothing))

@@ -4,9 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedflow.llm.cuckoo import CuckooFilter
 from feedflow.llm.line_dedup import LineIndex, drop_common_lines
+from feedflow.llm.sharded_filters import ShardedFilters
+from feedflow.llm.text import digest
 from tests.llm.corpus import ODD_ROWS, ascii_lower, collect, documents, in_order
 
 FIRST = [(n, f"own {n}\nshared {n % 5}\n\n \tMENU{' ' * n}\r\npair {n // 2}") for n in range(12)]
@@ -51,16 +54,27 @@ def test_cleaning_equals_brute_force(spark, least):
 
 def test_deleting_documents_brings_their_lines_back(spark, tmp_path):
     first, second, both = (documents(spark, rows) for rows in (FIRST, SECOND, FIRST + SECOND))
-    LineIndex.empty(spark, min_documents=3, shards=2).insert(first).save(str(tmp_path))
+    LineIndex.empty(spark, min_documents=3, lines_per_shard=50).insert(first).save(str(tmp_path))
     grown = LineIndex.load(spark, str(tmp_path)).insert(both).insert(second)
     assert cleaned(grown.clean(both)) == brute_force(FIRST + SECOND, FIRST + SECOND, 3)
     assert cleaned(grown.clean(both, broadcast_bytes=0)) == cleaned(grown.clean(both))
+    assert grown.filters.shards == 8
 
     shrunk = grown.delete(second).delete(documents(spark, SECOND + TRICKY))
     assert cleaned(shrunk.clean(both)) == brute_force(FIRST, FIRST + SECOND, 3)
     emptied = shrunk.delete(first)
     assert emptied.counts.count() == emptied.members.count() == 0
-    assert not any(any(row["filter"]) for row in emptied.filters.collect())
+    assert not any(any(row["filter"]) for row in emptied.filters.table.collect())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_filters_decide_at_any_size(spark, settings, broadcast_bytes):
+    rows = spark.range(4000).select("id", digest(F.col("id").cast("string")).alias("key"))
+    keys = rows.where("id < 1000").selectExpr("key", "false AS was", "true AS now")
+    filters = ShardedFilters.empty(spark, keys_per_shard=100).updated(keys)
+    with settings({"execution.arrow.maxRecordsPerBatch": 77}):
+        passed = sorted(row.id for row in filters.passing(rows, "key", broadcast_bytes).collect())
+    assert filters.shards == 16 and passed[:1000] == [*range(1000)] and len(passed) < 1005
 
 
 def test_an_empty_table(spark):
