@@ -1,54 +1,107 @@
-"""Tables stored as sorted arrays of 64-bit hashes, one Arrow file per range of hashes.
+"""Tables stored as sorted arrays of 64-bit hashes, one file per range of hashes.
 
 Workers map the files into memory, so all tasks of a machine share one copy in its page cache and
-a table may be larger than the memory.
+a table may be larger than the memory. A file holds its numbers of rows and columns, each column's
+width in bytes, and then the columns: the hashes first, all unsigned and padded to eight bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from feedflow.llm.text import positions_in
-from feedflow.storage.shared_files import new_file
+from feedflow.storage.shared_files import new_file, open_file
 
 
-def shard_bounds(sorted_hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's hashes start, and where the last ends."""
-    least = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
-    return np.append(np.searchsorted(sorted_hashes, least), len(sorted_hashes))
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash. With k times fewer shards, each covers k consecutive ones."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
 def write_shard(folder: str, shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> None:
     """Store hashes with their columns of counts, each in the narrowest type that holds it."""
-    narrow = [row.astype(np.min_scalar_type(row.max(initial=0))) for row in values]
-    names = ["hash", *(f"value_{number}" for number in range(len(narrow)))]
-    batch = pa.record_batch([sorted_hashes, *narrow], names)
-    with new_file(f"{folder}/{shard}.arrow") as stream:
-        with pa.ipc.new_file(stream, batch.schema) as writer:
-            writer.write_batch(batch)
+    columns = [sorted_hashes, *values]
+    widths = [8, *(np.min_scalar_type(row.max(initial=0)).itemsize for row in values)]
+    _write(f"{folder}/{shard}", len(sorted_hashes), widths, lambda number: [columns[number]])
+
+
+def merge_shards(spark: SparkSession, source: str, target: str, files: int, per_file: int) -> None:
+    """Join every ``per_file`` shards into one. A task holds one column of one shard at a time."""
+
+    def merge(number: int) -> None:
+        parts = [f"{source}/{number * per_file + place}" for place in range(per_file)]
+
+        def from_each(read: Callable) -> Iterator:
+            for part in parts:
+                with open_file(part) as stored:
+                    yield read(stored)
+
+        sizes, widths = zip(*from_each(_header))
+
+        def pieces(column: int) -> Iterator[np.ndarray]:
+            return from_each(lambda stored: _column(stored, column))
+
+        _write(f"{target}/{number}", sum(sizes), np.max(widths, axis=0).tolist(), pieces)
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                merge(number)
+            yield batch
+
+    merged = spark.range(files, numPartitions=files).mapInArrow(merge_all, "id bigint")
+    merged.write.format("noop").mode("append").save()
+
+
+def _write(uri: str, rows: int, widths: Sequence[int], pieces: Callable) -> None:
+    with new_file(uri) as stream:
+        stream.write(np.array([rows, len(widths), *widths], "<u8").tobytes())
+        for number, width in enumerate(widths):
+            for piece in pieces(number):
+                stream.write(piece.astype(f"<u{width}").tobytes())
+            stream.write(bytes(-rows * width % 8))
+
+
+def _header(stored: pa.NativeFile) -> tuple[int, list[int]]:
+    rows, columns = np.frombuffer(stored.read_at(16, 0), "<u8").tolist()
+    return rows, np.frombuffer(stored.read_at(8 * columns, 16), "<u8").tolist()
+
+
+def _column(stored: pa.NativeFile, number: int) -> np.ndarray:
+    """One column of a file. Of a mapped file, nothing is copied."""
+    rows, widths = _header(stored)
+    before = sum(rows * width + -rows * width % 8 for width in widths[:number])
+    stored.seek(16 + 8 * len(widths) + before)
+    return np.frombuffer(stored.read_buffer(rows * widths[number]), f"<u{widths[number]}")
 
 
 class MappedTable:
-    """The shards of a table in a local or mounted folder."""
+    """The files of a table in a local or mounted folder, each mapped when it is first needed."""
 
     def __init__(self, folder: str, shards: int):
-        self._shards = []
-        for shard in range(shards):
-            with pa.memory_map(f"{folder}/{shard}.arrow") as mapped:
-                batch = pa.ipc.open_file(mapped).get_batch(0)
-            self._shards.append([values.to_numpy() for values in batch.columns])
+        self._folder, self._shards, self._mapped = folder, shards, {}
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row per column of counts, with 0 for absent hashes."""
         # In sorted order each file is walked once, from front to back.
         wanted, slots = np.unique(hashes, return_inverse=True)
-        found = np.zeros((len(self._shards[0]) - 1, len(wanted)), np.int64)
-        ranges = pairwise(shard_bounds(wanted, len(self._shards)))
-        for (known, *columns), (start, end) in zip(self._shards, ranges):
+        found = np.zeros((len(self._columns(0)) - 1, len(wanted)), np.int64)
+        shards = shard_of(wanted, self._shards)
+        for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(wanted)]):
+            known, *columns = self._columns(shards[start])
             places = positions_in(known, wanted[start:end])
             present = np.flatnonzero(places >= 0)
             found[:, start + present] = [values[places[present]] for values in columns]
         return found.take(slots, axis=1)
+
+    def _columns(self, shard: int) -> list[np.ndarray]:
+        if shard not in self._mapped:
+            with pa.memory_map(f"{self._folder}/{shard}") as mapped:
+                count = len(_header(mapped)[1])
+                self._mapped[shard] = [_column(mapped, number) for number in range(count)]
+        return self._mapped[shard]

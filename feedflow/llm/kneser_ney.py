@@ -5,6 +5,10 @@ shuffle it in compressed blocks by the n-gram's hash, which no frequent word or
 and write each range of hashes as a sorted array. Each order then passes continuation counts and
 context totals down to the next. Scoring maps the arrays into memory and needs no shuffle.
 
+With many shards, a block from every task to every shard would make their number quadratic. Blocks
+then go to ranges of shards, and are added up and split further in each of a few rounds. The shards
+are also merged into a bounded number of files, so that a worker needs few mappings.
+
 Tokens are words split at ASCII white space, with A-Z lower-cased, and one end token per text.
 """
 
@@ -15,7 +19,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,11 +29,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm.hash_arrays import MappedTable, shard_bounds, write_shard
+from feedflow.llm.hash_arrays import MappedTable, merge_shards, shard_of, write_shard
 from feedflow.llm.rows import column, session_of, with_fields
 from feedflow.llm.text import hash_words, in_slices, scramble, utf8
 from feedflow.storage import files
-from feedflow.storage.scratch import materialize
+from feedflow.storage.scratch import materialize, new_folder
 from feedflow.storage.shared_files import locate, new_file, open_file
 
 # Word numbers. The others start at 2, roughly from the most frequent on, so they compress well.
@@ -78,43 +82,59 @@ def train_language_model(
     order: int = 3,
     text_col: str = "text",
     text_bytes_per_shard: int = 6 << 20,
+    fan_out: int = 128,
+    most_files: int = 1024,
 ) -> LanguageModel:
     """Count all of ``docs`` and write the model to ``folder``, a new one that executors share.
 
     A null text counts as empty, and repeated rows count as often as they occur. Without any row,
     the model knows only the unknown word, and gives every token the probability 1. One task holds
-    the n-grams of about ``text_bytes_per_shard`` of text at a time.
+    the n-grams of about ``text_bytes_per_shard`` of text at a time, or of one longer text, and cuts
+    them into ``fan_out`` blocks at most. Each table is stored in ``most_files`` files at most.
     """
     spark = session_of(docs)
-    if order < 1 or files.has_data(spark, folder):
-        raise ValueError("Needs an order of at least 1 and a folder that is new or empty.")
+    if order < 1 or fan_out < 2 or files.has_data(spark, folder):
+        raise ValueError("Needs an order from 1, a fan-out from 2 and a new or empty folder.")
     folder, name = files.uri(spark, folder), uuid.uuid4().hex
     prefix = f"{folder}/{name}"
     texts = docs.select(utf8(column(text_col)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = math.ceil(size / text_bytes_per_shard)
+    shards_per_file = math.ceil(size / text_bytes_per_shard / most_files)
+    file_count = math.ceil(size / text_bytes_per_shard / shards_per_file)
+    routes = _Routes(file_count * shards_per_file, fan_out)
 
-    def gather(blocks: DataFrame, store: Callable, width: int) -> tuple[DataFrame, list[int]]:
+    def gather(
+        blocks: DataFrame, table: str, store: Callable, length: int, counts: int, width: int
+    ) -> tuple[DataFrame, list[int]]:
         """Run ``store`` on every shard. Returns the blocks it passes on, and its summaries' sum."""
-        every_shard = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-        grouped = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-        stored = materialize(grouped.applyInArrow(store, _BLOCKS))
+        final = f"{prefix}-{table}"
+        written = final if shards_per_file == 1 else files.uri(spark, new_folder(spark, "shards"))
+
+        def store_shard(key: tuple, own: pa.Table) -> pa.Table:
+            return store(written, key[0].as_py(), *_from_blocks(own, length, counts))
+
+        every_shard = spark.range(routes.shards).select(F.col("id").cast("int").alias("shard"))
+        delivered = routes.deliver(blocks, length, counts).unionByName(every_shard, True)
+        stored = materialize(delivered.groupBy("shard").applyInArrow(store_shard, _BLOCKS))
+        if written != final:
+            merge_shards(spark, written, final, file_count, shards_per_file)
         sums = [F.sum(F.get("summary", place)) for place in range(width)]
         return stored.where("block IS NOT NULL"), list(stored.agg(*sums).first())
 
-    words = texts.mapInArrow(_word_counter(shards), _BLOCKS)
-    _, (tokens, vocabulary) = gather(words, _word_store(prefix, shards), 2)
+    words = texts.mapInArrow(_word_counter(routes), _BLOCKS)
+    _, (tokens, vocabulary) = gather(words, "words", partial(_store_words, routes), 1, 1, 2)
 
     reach_words = _reach(spark, f"{prefix}-words")
-    blocks = texts.mapInArrow(_ngram_counter(reach_words, shards, order), _BLOCKS)
-    discounts = []
+    blocks = texts.mapInArrow(_ngram_counter(reach_words, file_count, routes, order), _BLOCKS)
+    discounts, store = [], partial(_store_ngrams, routes)
     for length in range(order, 0, -1):
-        store = _ngram_store(prefix, shards, length, is_highest=length == order)
-        blocks, (total, once, twice, thrice, four_times, all_grams) = gather(blocks, store, 6)
+        counts = 1 if length == order else 5
+        blocks, summary = gather(blocks, f"order-{length}", store, length, counts, 6)
+        total, once, twice, thrice, four_times, all_grams = summary
         discounts.insert(0, estimate_discounts([once, twice, thrice, four_times]))
 
     empty_context = [total, once, twice, all_grams - once - twice]
-    model = LanguageModel(folder, name, shards, tokens, vocabulary, discounts, empty_context)
+    model = LanguageModel(folder, name, file_count, tokens, vocabulary, discounts, empty_context)
     with new_file(f"{folder}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
@@ -192,16 +212,44 @@ def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[firsts], grams.take(order[firsts], axis=1), sums
 
 
-def _to_blocks(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Counts, added up and cut into one block per shard. Bytes of like weight lie together."""
-    hashes, grams, counts = _add_up(grams, counts)
-    compressor, blocks = zstandard.ZstdCompressor(level=1), {}
-    for shard, (start, end) in enumerate(pairwise(shard_bounds(hashes, shards))):
-        if start < end:
+@dataclass(frozen=True)
+class _Routes:
+    """The way of counts to their shards: to ever narrower ranges of them, named by their first."""
+
+    shards: int
+    fan_out: int
+
+    @property
+    def widths(self) -> list[int]:
+        powers = (self.fan_out**level for level in range(64, 0, -1))
+        return [*(width for width in powers if width < self.shards), 1]
+
+    def to_blocks(self, grams: np.ndarray, counts: np.ndarray, level: int = 0) -> pa.RecordBatch:
+        """Counts, added up and cut into one block per range. Bytes of like weight lie together."""
+        hashes, grams, counts = _add_up(grams, counts)
+        compressor, blocks, width = zstandard.ZstdCompressor(level=1), [], self.widths[level]
+        ranges = shard_of(hashes, self.shards) // width * width
+        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+        for start, end in pairwise([*starts, len(hashes)]):
             rows = np.vstack([grams[:, start:end], counts[:, start:end]], dtype="<i8")
             planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
-            blocks[shard] = compressor.compress(planes.tobytes())
-    return _rows(list(blocks), list(blocks.values()), [None] * len(blocks))
+            blocks.append(compressor.compress(planes.tobytes()))
+        return _rows(ranges[starts].tolist(), blocks, [None] * len(blocks))
+
+    def deliver(self, blocks: DataFrame, length: int, counts: int) -> DataFrame:
+        """Split blocks until each is for one shard. A range of n shards is split by n tasks."""
+
+        def splitter(level: int) -> Callable:
+            def split(own: pa.Table) -> pa.Table:
+                _, grams, sums = _from_blocks(own, length, counts)
+                return pa.Table.from_batches([self.to_blocks(grams, sums, level)])
+
+            return split
+
+        for level, width in enumerate(self.widths[:-1], 1):
+            salted = blocks.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(width)))
+            blocks = salted.groupBy("shard", "salt").applyInArrow(splitter(level), _BLOCKS)
+        return blocks
 
 
 def _from_blocks(blocks: pa.Table, length: int, counts: int) -> tuple[np.ndarray, ...]:
@@ -236,24 +284,20 @@ def _flushes(batches: Iterable[pa.RecordBatch], keys_of: Callable) -> Iterator[n
         yield np.hstack(lot)
 
 
-def _word_counter(shards: int) -> Callable:
+def _word_counter(routes: _Routes) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _flushes(batches, lambda hashes, _: hashes[None].view(np.int64)):
-            yield _to_blocks(words, np.ones(words.shape, np.int8), shards)
+            yield routes.to_blocks(words, np.ones(words.shape, np.int8))
 
     return count
 
 
-def _word_store(prefix: str, shards: int) -> Callable:
-    def store(key: tuple, blocks: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        hashes, _, (counts,) = _from_blocks(blocks, 1, 1)
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        numbers = _START + 1 + ranks * shards + shard
-        write_shard(f"{prefix}-words", shard, hashes, np.stack([numbers, counts]))
-        return pa.Table.from_batches([_rows([shard], [None], [[counts.sum(), len(counts)]])])
-
-    return store
+def _store_words(routes: _Routes, folder: str, shard: int, *entries: np.ndarray) -> pa.Table:
+    hashes, _, (counts,) = entries
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    numbers = _START + 1 + ranks * routes.shards + shard
+    write_shard(folder, shard, hashes, np.stack([numbers, counts]))
+    return pa.Table.from_batches([_rows([shard], [None], [[counts.sum(), len(counts)]])])
 
 
 def _number_words(words: MappedTable, hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -263,48 +307,45 @@ def _number_words(words: MappedTable, hashes: np.ndarray, positions: np.ndarray)
     return found
 
 
-def _ngram_counter(reach_words: Callable[[], str], shards: int, order: int) -> Callable:
+def _ngram_counter(
+    reach_words: Callable[[], str], file_count: int, routes: _Routes, order: int
+) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = MappedTable(reach_words(), shards)
+        words = MappedTable(reach_words(), file_count)
 
         def ngrams(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
             return _ngrams(_number_words(words, hashes, positions)[0], positions, order)
 
         for grams in _flushes(batches, ngrams):
-            yield _to_blocks(grams, np.ones((1, grams.shape[1]), np.int8), shards)
+            yield routes.to_blocks(grams, np.ones((1, grams.shape[1]), np.int8))
 
     return count
 
 
-def _ngram_store(prefix: str, shards: int, length: int, is_highest: bool) -> Callable:
-    """Writes a shard of one order, and passes on what the next lower order needs.
+def _store_ngrams(routes: _Routes, folder: str, shard: int, *entries: np.ndarray) -> pa.Table:
+    """Write a shard of one order, and pass on what the next lower order needs.
 
     An entry holds its count and, below the highest order, what it has as a context: the total count
     of its continuations, and how many of them have a count of 1, 2, and 3 or more.
     """
-
-    def store(key: tuple, blocks: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        hashes, grams, values = _from_blocks(blocks, length, 1 if is_highest else 5)
-        # An n-gram with two start tokens is a shorter one, on its way down to its own order.
-        is_padded = (grams[1:2] == _START).any(axis=0)
-        write_shard(f"{prefix}-order-{length}", shard, hashes[~is_padded], values[:, ~is_padded])
-
-        is_own = (values[0] > 0) & ~is_padded
-        own = values[0, is_own]
-        summary = [own.sum(), *(np.sum(own == count) for count in (1, 2, 3, 4)), len(own)]
-        batches = [_rows([shard], [None], [summary])]
-        if length > 1:
-            # Lower orders count the different words before an n-gram, unless it opens the text.
-            continued = np.where(is_padded, values[0], values[0] > 0)
-            _, suffixes, continued = _add_up(grams[1:], continued[None])
-            totals = [own, own == 1, own == 2, own > 2]
-            _, contexts, totals = _add_up(grams[:-1].compress(is_own, axis=1), totals)
-            counts = [np.pad(continued, [(0, 4), (0, 0)]), np.pad(totals, [(1, 0), (0, 0)])]
-            batches.append(_to_blocks(np.hstack([suffixes, contexts]), np.hstack(counts), shards))
-        return pa.Table.from_batches(batches)
-
-    return store
+    hashes, grams, values = entries
+    # An n-gram with two start tokens is a shorter one, on its way down to its own order.
+    is_padded = (grams[1:2] == _START).any(axis=0)
+    write_shard(folder, shard, hashes[~is_padded], values[:, ~is_padded])
+
+    is_own = (values[0] > 0) & ~is_padded
+    own = values[0, is_own]
+    summary = [own.sum(), *(np.sum(own == count) for count in (1, 2, 3, 4)), len(own)]
+    batches = [_rows([shard], [None], [summary])]
+    if len(grams) > 1:
+        # Lower orders count the different words before an n-gram, unless it opens the text.
+        continued = np.where(is_padded, values[0], values[0] > 0)
+        _, suffixes, continued = _add_up(grams[1:], continued[None])
+        totals = [own, own == 1, own == 2, own > 2]
+        _, contexts, totals = _add_up(grams[:-1].compress(is_own, axis=1), totals)
+        counts = [np.pad(continued, [(0, 4), (0, 0)]), np.pad(totals, [(1, 0), (0, 0)])]
+        batches.append(routes.to_blocks(np.hstack([suffixes, contexts]), np.hstack(counts)))
+    return pa.Table.from_batches(batches)
 
 
 def _score(model: LanguageModel, tables: list[MappedTable], texts: list[bytes]) -> pa.StructArray:

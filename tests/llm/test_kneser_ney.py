@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from feedflow.llm import kneser_ney
@@ -93,6 +94,24 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
         assert scores == pytest.approx(textbook.scores(text))
 
 
+def test_a_thousand_shards_take_few_files_and_give_the_same_scores(spark, tmp_path):
+    rows = TRAINING[:200]
+    size = sum(len((text or "").encode()) + 1 for _, text in rows)
+    bounds = dict(text_bytes_per_shard=size // 1000, fan_out=16, most_files=3)
+    model = kneser_ney.train_language_model(documents(spark, rows), str(tmp_path), 2, **bounds)
+    assert model.shards == 3 and len(list(tmp_path.glob("*/*"))) == 3 * 3
+    textbook = Textbook([text for _, text in rows], 2)
+    scored = kneser_ney.score_texts(documents(spark, rows + UNSEEN), model)
+    for text, *scores in collect(scored, "text", "n_tokens", "n_known", "base_score", "score"):
+        assert scores == pytest.approx(textbook.scores(text))
+
+
+@pytest.mark.parametrize("shards", [128, 10_000, 20_000_000])
+def test_a_task_makes_no_more_blocks_as_the_corpus_grows(shards):
+    grams = np.arange(100_000)[None]
+    assert 1 < len(kneser_ney._Routes(shards, 128).to_blocks(grams, np.ones_like(grams))) <= 128
+
+
 def test_a_model_of_nothing(spark, tmp_path):
     model = kneser_ney.train_language_model(documents(spark, []), str(tmp_path), 2)
     scored = kneser_ney.score_texts(documents(spark, [(1, "a b")]), model)
