@@ -25,10 +25,12 @@ TEMPLATES = {
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
@@ -36,11 +38,13 @@ TEMPLATES = {
     ],
     "CC-BY-ND": [
         "Licensed under CC BY-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
         "International License.",
     ],
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
     ],
     "GPL": [
@@ -54,6 +58,7 @@ TEMPLATES = {
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
@@ -81,9 +86,13 @@ TEMPLATES = {
         "This work is dedicated to the public domain.",
         "Released under CC0 1.0 Universal.",
         "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
 }
 
+# The SPDX identifiers that do not start with the name of their family.
+FAMILY_ALIASES = {"CC0": "public-domain", "Unlicense": "public-domain", "0BSD": "BSD"}
+
 # Ways to name a license. Filled with the names below, they are examples of the unknown class.
 NOTICE_FORMS = [
     "Licensed under the {} License.",
@@ -99,6 +108,15 @@ OTHER_LICENSES = ["Artistic", "Boost", "Eclipse", "European Union", "Open Font",
 # Openings that any family's notice may have.
 OPENINGS = ["Licensed", "Released", "Distributed", "Available", "This work is licensed"]
 
+# Openings that turn a notice into its opposite.
+DENIALS = [
+    "Not licensed",
+    "This work is not licensed",
+    "This code is not released",
+    "It is no longer available",
+    "It was never distributed",
+]
+
 # Made-up sentences that use the words of licenses and grant nothing.
 LOOK_ALIKES = [
     "She lost her driving license and now takes public transport to work.",

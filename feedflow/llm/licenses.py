@@ -1,17 +1,18 @@
 """License scans by a trained paragraph classifier.
 
-A multinomial logistic regression over the words and word pairs of each paragraph tells apart the
-license families, licenses of no known family, and ordinary text. Its probabilities are calibrated
-on held-out examples. A family is reported only if the paragraph resembles one of its templates.
+The classifier (see ``license_model``) tells apart the license families, licenses of no known
+family, and ordinary text. A family is reported only if the paragraph also resembles one of that
+family's templates: its notices and the paragraphs of its full texts.
 """
 
 from __future__ import annotations
 
-import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +22,41 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from feedflow.llm import license_texts
-from feedflow.llm.rows import column, session_of
+from feedflow.llm.license_model import (
+    LEGAL_WORDS,
+    UNKNOWN,
+    LicenseClassifier,
+    fit_license_classifier,
+    paragraphs,
+    present,
+)
+from feedflow.llm.rows import column, session_of, share
 from feedflow.llm.samples import SampleBound, fetch_texts, text_sizes
-from feedflow.llm.text import Words, characters_before, in_slices, positions_in, scramble, utf8
+from feedflow.llm.text import characters_before, in_slices, utf8
 
-UNKNOWN = "unknown"
 BACKGROUND_SAMPLE = SampleBound(total_bytes=1 << 20)
 
 _FINDINGS = (
     "array<struct<family: string, predicted: string, probability: double, similarity: double, "
     "start: int, end: int>>"
 )
-# A paragraph ends at a blank line, or at a line break after a sentence. Wrapped lines continue.
-_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)")
-_LEGAL_WORDS = re.compile(rb"(?i)licen[cs]|copyright|rights|permi[st]|public domain|spdx")
-_EXAMPLES_PER_CLASS = 160
-_WORD_LOSS = 0.04
-
-
-@dataclass(frozen=True)
-class LicenseClassifier:
-    """Class 0 is ordinary text, class 1 an unknown license, and the others are families."""
-
-    classes: list[str | None]
-    ngrams: np.ndarray
-    weights: np.ndarray
-    """One row per n-gram and a last for the bias, already divided by the calibrated temperature."""
-    templates: np.ndarray
-    """One row per template: its n-grams' weights, greater for those that few classes use."""
-    template_classes: np.ndarray
-
-    def scan(self, texts: Sequence[bytes], confidence: float, similarity: float) -> list[list]:
-        """The findings of each text."""
-        places = [(owner, *span) for owner, text in enumerate(texts) for span in _paragraphs(text)]
-        paragraphs = [texts[owner][start:end] for owner, start, end in places]
-        rows, features = _present(paragraphs, self.ngrams)
-        sums = [np.bincount(rows, weights[features], len(places)) for weights in self.weights.T]
-        probabilities = _softmax(np.stack(sums, axis=1) + self.weights[-1])
-
-        findings = [[] for _ in texts]
-        for row in np.flatnonzero(probabilities[:, 0] < 0.5):
-            best = 1 + int(probabilities[row, 1:].argmax())
-            own = features[slice(*np.searchsorted(rows, [row, row + 1]))]
-            shares = self.templates[self.template_classes == best][:, own].sum(axis=1)
-            probability, share = float(probabilities[row, best]), float(shares.max(initial=0))
-            is_confirmed = probability >= confidence and share >= similarity
-            owner, *span = places[row]
-            start, end = characters_before(texts[owner], span).tolist()
-            family = self.classes[best] if is_confirmed else UNKNOWN
-            findings[owner].append((family, self.classes[best], probability, share, start, end))
-        return findings
+# An SPDX expression of several licenses, after its tag or as a whole paragraph.
+_EXPRESSION = re.compile(
+    rb"\W*+(SPDX-License-Identifier:\W*+)?([\w.+-]++(?:\)? (?:OR|AND) \(?[\w.+-]++)++)(?(1)|\W*\Z)"
+)
+# The share of some template that any finding holds, and that of one which a quotation holds.
+_LEAST_SHARE, _QUOTED_SHARE = 0.3, 0.8
+
+
+class _Reading(NamedTuple):
+    """A paragraph that states terms, as the classifier sees it."""
+
+    owner: int
+    start: int
+    end: int
+    predicted: int
+    probability: float
+    similarities: np.ndarray
 
 
 def scan_licenses(
@@ -84,29 +70,46 @@ def scan_licenses(
 
     A finding has the ``predicted`` class, its ``probability``, the weighted share of the closest
     template of that class that the paragraph holds, and the paragraph's code point offsets. Its
-    ``family`` is ``unknown`` unless these reach ``confidence`` and ``similarity``. Every paragraph
-    is classified, without a shuffle. Null and empty texts have no findings, and repeated rows get
-    equal results.
+    ``family`` is ``unknown`` unless these reach ``confidence`` and ``similarity``. Licenses share
+    clauses and name each other, so a paragraph that is also in the text of the document's leading
+    family counts for that. Each license of an SPDX expression is a finding of its own.
+
+    Every paragraph of a text of any length is classified, without a shuffle. Null and empty texts
+    have no findings, repeated rows get equal results, and an empty table stays empty.
     """
-    model = session_of(docs).sparkContext.broadcast(classifier)
+    model = share(docs, classifier)
     arrow_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     @F.arrow_udf(_FINDINGS)
     def scan(texts: pa.Array) -> pa.Array:
-        parts = (model.value.scan(part, confidence, similarity) for part in in_slices(texts))
-        return pa.array([findings for part in parts for findings in part], arrow_type)
+        parts = (findings(model.value, part, confidence, similarity) for part in in_slices(texts))
+        return pa.array([own for part in parts for own in part], arrow_type)
 
     scanned = docs.withColumn("licenses", scan.asNondeterministic()(utf8(column(text_col))))
     return scanned.withColumn("families", F.array_sort(F.array_distinct("licenses.family")))
 
 
+def read_license_texts(folder: str) -> list[tuple[str, bytes]]:
+    """(family, text) of each distinct license in a local folder; none if it is missing.
+
+    Files are named by their SPDX identifiers, as in the SPDX list and in Debian's common licenses.
+    """
+    families = sorted([*license_texts.TEMPLATES, *license_texts.FAMILY_ALIASES], key=len)
+    texts = {}
+    for path in sorted(filter(Path.is_file, Path(folder).glob("*"))):
+        named = [name for name in families if re.match(rf"{name}\b", path.name)] or [UNKNOWN]
+        texts[path.read_bytes()] = license_texts.FAMILY_ALIASES.get(named[-1], named[-1])
+    return [(family, text) for text, family in texts.items()]
+
+
 def train_license_classifier(
     docs: DataFrame,
+    full_texts: Sequence[tuple[str, bytes]] = (),
     text_col: str = "text",
-    templates: Mapping[str, Sequence[str]] = license_texts.TEMPLATES,
+    notices: Mapping[str, Sequence[str]] = license_texts.TEMPLATES,
     sample: SampleBound = BACKGROUND_SAMPLE,
 ) -> LicenseClassifier:
-    """Fit on reworded ``templates``, set among paragraphs from a ``sample`` of the corpus.
+    """Fit on whole licenses and on reworded ``notices``, among paragraphs of a corpus ``sample``.
 
     Those paragraphs, unless they have legal words, are also the examples of ordinary text. A corpus
     without any text leaves a few built-in sentences in their place.
@@ -114,106 +117,58 @@ def train_license_classifier(
     session_of(docs)
     text = column(text_col)
     table = fetch_texts(docs, text, sample.choose(docs.select(*text_sizes(text)).distinct()))
-    sampled = [own[slice(*span)] for own in table["text"].to_pylist() for span in _paragraphs(own)]
-    background = [own.decode(errors="replace") for own in sampled if not _LEGAL_WORDS.search(own)]
-    return fit_license_classifier(templates, background)
-
-
-def fit_license_classifier(
-    templates: Mapping[str, Sequence[str]], background: Sequence[str]
-) -> LicenseClassifier:
-    """Fit on three quarters of the examples, and calibrate the temperature on the rest."""
-    forms, names = license_texts.NOTICE_FORMS, license_texts.OTHER_LICENSES
-    others = [form.format(name) for form in forms for name in names]
-    wordings = {None: license_texts.LOOK_ALIKES, UNKNOWN: others, **templates}
-    source_texts = [text.encode() for own in wordings.values() for text in own]
-    source_classes = np.repeat(range(len(wordings)), [len(own) for own in wordings.values()])
-    ngrams = np.unique(_ngrams(source_texts)[1])
-
-    labels, examples = zip(*_examples(list(wordings.values()), background))
-    inputs = _dense([text.encode() for text in examples], ngrams)
-    inputs = np.pad(inputs, [(0, 0), (0, 1)], constant_values=1)
-    targets = np.eye(len(wordings), dtype=np.float32)[list(labels)]
-    held_out = np.arange(len(labels)) % 4 == 0
-    weights = _logistic_regression(inputs[~held_out], targets[~held_out])
-    logits = inputs[held_out] @ weights
-
-    def loss(temperature: float) -> float:
-        of_truth = (_softmax(logits / temperature) * targets[held_out]).sum(axis=1)
-        return -np.log(of_truth + 1e-12).mean()
-
-    present = _dense(source_texts, ngrams)
-    users = sum(present[source_classes == number].any(axis=0) for number in range(len(wordings)))
-    present /= users**2
-    shares = present / np.maximum(present.sum(axis=1, keepdims=True), 1e-9)
-    temperature = min(np.geomspace(0.25, 4, 33), key=loss)
-    return LicenseClassifier(list(wordings), ngrams, weights / temperature, shares, source_classes)
-
-
-def _examples(wordings: list[Sequence[str]], background: Sequence[str]) -> Iterator[tuple]:
-    """(class, text): wordings with other openings and versions, lost words and text around them."""
-    chooser = random.Random(0)
-    surroundings = [*background, *license_texts.LOOK_ALIKES]
-    for number, own in enumerate(wordings):
-        for _ in range(_EXAMPLES_PER_CLASS * (1 if number > 1 else 3)):
-            text = chooser.choice(own)
-            opening = chooser.choice(license_texts.OPENINGS)
-            text = re.sub("^(Licensed|Released|Distributed)(?= under)", opening, text)
-            if chooser.random() < 0.3:
-                text = re.sub(r"\d(\.\d)?", chooser.choice(["", "1.0", "2", "2.0", "3.0"]), text)
-            if number == 1 and chooser.random() < 0.5:
-                text = chooser.choice(license_texts.NOTICE_FORMS).format("Unheard")
-            words = text.split()
-            kept = [word for word in words if len(words) < 10 or chooser.random() > _WORD_LOSS]
-            around = chooser.choice(surroundings) if chooser.random() < 0.5 else ""
-            yield number, " ".join([around, *kept])
-    for text in chooser.choices(surroundings, k=8 * _EXAMPLES_PER_CLASS):
-        yield 0, text
-    # Part of a notice is no notice: one word of it, or several harmless ones in another order.
-    for _ in range(4 * _EXAMPLES_PER_CLASS):
-        words = chooser.choice(chooser.choice(wordings)).split()
-        harmless = [word for word in words if not _LEGAL_WORDS.search(word.encode())]
-        yield 0, chooser.choice(words)
-        yield 0, " ".join(chooser.sample(harmless, min(len(harmless), chooser.randint(2, 8))))
-
-
-def _logistic_regression(inputs: np.ndarray, targets: np.ndarray, l2: float = 1e-4) -> np.ndarray:
-    """Gradient descent with momentum on the regularised cross-entropy."""
-    weights = np.zeros((inputs.shape[1], targets.shape[1]), np.float32)
-    velocity = np.zeros_like(weights)
-    for _ in range(300):
-        gradient = inputs.T @ (_softmax(inputs @ weights) - targets) / len(inputs) + l2 * weights
-        velocity = 0.95 * velocity - gradient
-        weights += velocity
-    return weights
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
-
-
-def _paragraphs(text: bytes) -> list[tuple[int, int]]:
-    edges = [0, *(edge for found in _BREAK.finditer(text) for edge in found.span()), len(text)]
-    return [(start, end) for start, end in list(pairwise(edges))[::2] if start < end]
-
-
-def _ngrams(paragraphs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The paragraph and hash of every word and of every pair of neighbouring words."""
-    words = Words.of([text.replace(b"icenc", b"icens") for text in paragraphs])
-    has_pair = ~words.is_first
-    pairs = (scramble(np.roll(words.hashes, 1)) + words.hashes)[has_pair]
-    return np.append(words.owners, words.owners[has_pair]), np.append(words.hashes, pairs)
-
-
-def _present(paragraphs: Sequence[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sparse features, sorted: each paragraph with each known n-gram that it holds."""
-    owners, hashes = _ngrams(paragraphs)
-    features = positions_in(known, hashes)
-    return np.divmod(np.unique((owners * len(known) + features)[features >= 0]), len(known))
-
-
-def _dense(paragraphs: Sequence[bytes], known: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((len(paragraphs), len(known)), np.float32)
-    matrix[_present(paragraphs, known)] = 1
-    return matrix
+    sampled = [own[slice(*span)] for own in table["text"].to_pylist() for span in paragraphs(own)]
+    background = [own.decode(errors="replace") for own in sampled if not LEGAL_WORDS.search(own)]
+    return fit_license_classifier(notices, background, full_texts)
+
+
+def findings(
+    model: LicenseClassifier, texts: Sequence[bytes], confidence: float, similarity: float
+) -> list[list[tuple]]:
+    """The findings of each text."""
+
+    def confirmed(reading: _Reading) -> int:
+        is_similar = reading.similarities[reading.predicted] >= similarity
+        return reading.predicted if is_similar and reading.probability >= confidence else 1
+
+    found = [[] for _ in texts]
+    for owner, group in groupby(_readings(model, texts), lambda reading: reading.owner):
+        readings, sizes = list(group), Counter()
+        for reading in readings:
+            sizes[confirmed(reading)] += reading.end - reading.start
+        [(leading, _)] = sizes.most_common(1)
+        spans = characters_before(texts[owner], [reading[1:3] for reading in readings]).tolist()
+        for reading, span in zip(readings, spans):
+            is_quoted = reading.similarities[leading] >= _QUOTED_SHARE
+            family = model.classes[leading if is_quoted else confirmed(reading)]
+            measures = reading.probability, reading.similarities[reading.predicted]
+            found[owner].append((family, model.classes[reading.predicted], *measures, *span))
+    return found
+
+
+def _readings(model: LicenseClassifier, texts: Sequence[bytes]) -> Iterator[_Reading]:
+    places, statements = [], []
+    for owner, text in enumerate(texts):
+        may_have_expression = b" OR " in text or b" AND " in text
+        for start, end in paragraphs(text):
+            own = _statements(text[start:end]) if may_have_expression else [text[start:end]]
+            places += [(owner, start, end)] * len(own)
+            statements += own
+    rows, features = present(statements, model.ngrams)
+    probabilities = model.probabilities(rows, features, len(places))
+    for row in np.flatnonzero(probabilities[:, 0] < 0.5):
+        best = 1 + int(probabilities[row, 1:].argmax())
+        own = features[slice(*np.searchsorted(rows, [row, row + 1]))]
+        similarities = model.similarities(own)
+        if similarities[1:].max() >= _LEAST_SHARE:
+            yield _Reading(*places[row], best, probabilities[row, best], similarities)
+
+
+def _statements(paragraph: bytes) -> list[bytes]:
+    """A paragraph, or one SPDX tag for each license of its expression."""
+    found = _EXPRESSION.match(paragraph)
+    # Without its tag, only a version number tells an expression from a headline.
+    if not found or not (found[1] or re.search(rb"-\d", found[2])):
+        return [paragraph]
+    names = re.findall(rb"[\w.+-]+", found[2])[::2]
+    return [b"SPDX-License-Identifier: " + name for name in names]

@@ -32,6 +32,7 @@ URL_RULES = [
 # Target weights follow the square root of each source's size, which lifts the small sources.
 MIXING_EXPONENT = 0.5
 LANGUAGE_MODEL_ORDER = 2
+SYSTEM_LICENSES = "/usr/share/common-licenses"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,9 +97,15 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The license families that each document states, and the paragraphs that do so."""
+    """The license families that each document states, and the paragraphs that do so.
+
+    Beside the built-in notices it learns the full texts in ``spark.feedflow.licenses.dir``, a
+    folder on the driver's machine that defaults to the system's own.
+    """
     docs = read_input(spark, data_dir, "documents")
-    return licenses.scan_licenses(docs, licenses.train_license_classifier(docs)).select(
+    folder = spark.conf.get("spark.feedflow.licenses.dir", SYSTEM_LICENSES)
+    classifier = licenses.train_license_classifier(docs, licenses.read_license_texts(folder))
+    return licenses.scan_licenses(docs, classifier).select(
         "doc_id",
         F.array_join("families", ",").alias("families"),
         F.size("licenses").cast("bigint").alias("n_findings"),
