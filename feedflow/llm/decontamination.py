@@ -82,7 +82,8 @@ def find_contamination(
     ``hit_words`` are the positions, from 0, of the words inside any occurrence of a window, and
     ``item_ids`` the items that those windows are from, sorted as strings. A text is contaminated if
     it has hits and they make up at least one word in ``one_word_in``. A null or empty text has no
-    words and is clean. Repeated rows each get the same result.
+    words and is clean, and one of any length is searched whole. Repeated rows each get the same
+    result, an empty table stays empty, and an empty benchmark hits nothing.
     """
     findings = _findings(docs, windows, id_col, text_col, one_word_in)
     return with_results(docs, row_key(id_col, text_col), findings)
@@ -130,8 +131,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
-def _window_hash(words: str, start: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(words, start + offset) for offset in range(length)])
+def _window_hash(words: str, start: Column, lengths: list[int], length: Column) -> Column:
+    """A hash of the ``length`` words from ``start`` on. Nulls leave a hash as it is."""
+    parts = [F.get(words, start + offset) for offset in range(max(lengths))]
+    for offset in range(min(lengths), max(lengths)):
+        parts[offset] = F.when(length > offset, parts[offset])
+    return F.xxhash64(*parts)
 
 
 def _findings(
@@ -162,15 +167,21 @@ def _scan(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame
     """A row for every verified hit, and one for the start of every text.
 
     Positions are generated, hashed and probed in one compiled loop, so the array of words that each
-    of them refers to is never copied.
+    of them refers to is never copied. If windows differ in length, a position looks up its word
+    first, and hashes only the lengths of the windows that start with it.
     """
     table = windows.groupBy("window").agg(F.collect_set("item").alias("item_ids"))
-    table = table.withColumn("window_hash", _window_hash("window", F.lit(0), max(lengths)))
+    length = F.size("window")
+    table = table.withColumn("window_hash", _window_hash("window", F.lit(0), lengths, length))
 
     start = F.col("start")
     positions = texts.select("key", "words", F.posexplode_outer("words").alias("start", "word"))
-    hashes = [_window_hash("words", start, length) for length in lengths]
-    probe = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
+    if len(lengths) > 1:
+        by_word = windows.groupBy(F.col("window")[0].alias("word"))
+        openers = F.broadcast(by_word.agg(F.collect_set(length).alias("lengths")))
+        positions = positions.join(openers, "word", "left")
+        positions = positions.withColumn("length", F.explode_outer("lengths"))
+    probe = _window_hash("words", start, lengths, F.col("length"))
     is_hit = (F.col("probe") == F.col("window_hash")) & (
         F.slice("words", start + 1, F.size("window")) == F.col("window")
     )
