@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models.
 
-Every operator takes DataFrames and the names of the columns to use. Those that judge rows return
-the input with result columns added: other columns pass through untouched, whatever their names,
-except that one named like a result is replaced by it. Ids may be null or repeated. Memory in a
-task grows with the longest text, never with the corpus.
+Every operator takes DataFrames and the names of the columns to use. Those that *add* columns return
+the input with them: other columns pass through untouched, whatever their names, except that one
+named like a result is replaced by it. The others say which columns they give. Ids may be null or
+repeated. What a task allocates grows with the longest text and with stated bounds, not with the
+corpus; a language model is mapped, not loaded.
 """

@@ -28,7 +28,8 @@ def find_exact_duplicates(
 
     Texts are equal if they are identical with A-Z lower-cased; null counts as empty. The greatest
     id of a group is kept, and a null id only if there is no other. Repeated rows each count in
-    ``group_size`` and get the same result.
+    ``group_size`` and get the same result. Texts of any length are compared whole, and an empty
+    table gives no rows. No text or other column is carried, so that only digests are shuffled.
 
     At most ``counters`` winners are broadcast, and no shuffled group holds more than one row in
     ``counters`` + 1. The result does not depend on it.

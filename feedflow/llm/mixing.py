@@ -71,6 +71,7 @@ def mix_sources(
     the characters is its weight. Counts and order come from hashes of ``seed``, id and text, so
     they survive retries and do not depend on partitioning. Null ids and texts are drawn like any
     others, and repeated rows each get the same count. Copies are spread over the whole output.
+    A text of any length is repeated whole, and an empty table stays empty.
     """
     law = unique_name("law")
     rates = repetition_rates(docs, weights, source_col, text_col, epochs).where("rate > 0")

@@ -79,7 +79,8 @@ def find_near_duplicates(
     Fingerprints link if they differ in at most ``radius`` bits. Null and blank texts have the
     fingerprint 0, which links like any other. Null ids are never the least while there is another,
     and repeated rows each get the same result. ``bucket_size`` bounds the fingerprints that one
-    task compares at a time and does not affect the result.
+    task compares at a time and does not affect the result. Every shingle of a text of any length
+    votes, and an empty table stays empty.
     """
     groups = _groups(docs, id_col, text_col, shingle_words, radius, bucket_size)
     results = groups.select("key", "fingerprint", F.col("first.id").alias("component_id"))

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +136,7 @@ def _format_record(page: dict, date: str) -> bytes:
         "WARC-Record-ID": f"<{_urn(page['record'])}>",
         "WARC-Date": date,
         "WARC-Target-URI": _escaped(page["url"]),
-        "WARC-Page-ID": page["id"] and _escaped(page["id"]),
+        "WARC-Page-ID": page["id"] and _escaped(page["id"].replace("%", "%25")),
         "WARC-Payload-Digest": f"sha1:{_sha1(payload)}",
         "WARC-Profile": original and _REVISIT_PROFILE,
         "WARC-Refers-To": original and f"<{_urn(original)}>",
@@ -152,7 +153,7 @@ def _parse_record(data: bytes) -> dict:
     record = {
         "record_id": headers["WARC-Record-ID"].strip("<>"),
         "record_type": headers["WARC-Type"],
-        "page_id": headers.get("WARC-Page-ID"),
+        "page_id": headers.get("WARC-Page-ID") and unquote(headers["WARC-Page-ID"]),
         "url": headers["WARC-Target-URI"],
         "date": headers["WARC-Date"],
         "refers_to": headers.get("WARC-Refers-To", "").strip("<>") or None,

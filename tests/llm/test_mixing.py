@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import accumulate, count
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,15 @@ def test_nothing_to_mix(docs):
     assert mixing.mix_sources(docs, {}).count() == 0
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"web": -1})
+
+
+def test_each_count_is_the_poisson_quantile_of_its_hash(docs):
+    def quantile(uniform: float, rate: float) -> int:
+        logs = (n * math.log(rate) - rate - math.lgamma(n + 1) for n in count())
+        return next(n for n, total in enumerate(accumulate(map(math.exp, logs))) if total > uniform)
+
+    rates = {"web": 0.5 * 20_000 / 18_000, "books": 0.4 * 20_000 / 1990, None: 0.1 * 20_000 / 10}
+    drawn = docs.select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    expected = {n: quantile(draw % 2**64 / 2**64, rates[source]) for n, source, draw in drawn}
+    mixed = mixing.mix_sources(docs, {"web": 0.5, "books": 0.4, None: 0.1})
+    assert Counter(row.doc_id for row in mixed.collect()) == +Counter(expected)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import zlib
 from collections import Counter
 from functools import partial
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from feedflow.llm import queries, sql
 from feedflow.storage.scratch import materialize
 from tests.build import in_parallel
 from tests.llm.corpus import ODD_ROWS, ascii_lower, collect, documents, in_order, prose
+from tests.llm.test_kneser_ney import Textbook
+from tests.llm.test_simhash import fingerprint
 
 COLUMNS = {
     "toxicity_scores": "doc_id bigint, held_out boolean, score double, predicted int",
@@ -113,6 +117,54 @@ def test_toxicity_is_right_on_held_out_labels(spark, data_dir, results):
     assert sum(row.predicted and row.toxic for row in rows) >= 0.7 * sum(row.toxic for row in rows)
 
 
+def test_few_labels_still_rank_and_held_out_ones_change_no_score(spark, data_root, tmp_path):
+    smallest = f"{data_root}/sf0.001"
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    flipped = F.when(is_held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_input(spark, smallest, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{smallest}/documents.parquet")
+    scores = sorted(queries.toxicity_scores(spark, smallest).collect())
+    assert scores == sorted(queries.toxicity_scores(spark, str(tmp_path)).collect())
+    assert len({row.score for row in scores}) > len(scores) / 2
+
+
+@pytest.fixture(scope="module")
+def texts(spark, data_dir) -> dict:
+    docs = queries.read_input(spark, data_dir, "documents")
+    return dict(sorted(docs.select("doc_id", "text").collect()))
+
+
+def test_near_duplicate_groups_equal_comparing_all_pairs(results, texts):
+    prints = np.array([fingerprint(text) for text in texts.values()], np.uint64)
+    linked, least = np.bitwise_count(prints[:, None] ^ prints) <= 4, np.array(list(texts))
+    while ((lesser := np.where(linked, least, least.max()).min(axis=1)) != least).any():
+        least = lesser
+    expected = list(zip(texts, map("{:016x}".format, prints), least))
+    assert sorted(map(tuple, results["near_duplicate_groups"].collect())) == expected
+
+
+def test_language_model_scores_equal_the_textbook(results, texts):
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
+    training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
+    model = Textbook(training, queries.LANGUAGE_MODEL_ORDER)
+    for row in results["language_model_scores"].collect():
+        assert (row.held_out, row.train_tokens) == (held_out[row.doc_id], model.words.total())
+        scores = row.n_tokens, row.n_known, row.base_score, row.score
+        assert scores == pytest.approx(model.scores(texts[row.doc_id]))
+
+
+def test_archived_pages_equal_grouping_their_payloads(spark, data_dir, results):
+    pages, firsts, expected = queries.read_input(spark, data_dir, "pages"), {}, []
+    for page_id, html in sorted(pages.select("page_id", "html").collect()):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *kind))
+    assert sorted(map(tuple, results["archived_pages"].collect())) == expected
+
+
 def test_the_language_model_beats_word_frequencies_on_held_out_texts(results):
     held_out = results["language_model_scores"].where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()

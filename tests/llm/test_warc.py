@@ -99,3 +99,11 @@ def test_small_payloads_can_be_left_as_responses(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     warc.write_archive(pages(spark, []), str(tmp_path))
     assert warc.read_archive(spark, str(tmp_path)).count() == 0
+
+
+def test_text_ids_come_back_as_they_were(spark, tmp_path):
+    ids = ["a b", "a%20b", "100%", "é\r\n", "%25"]
+    rows = spark.createDataFrame([(own, "u", own) for own in ids], ["page_id", "url", "html"])
+    warc.write_archive(rows, str(tmp_path))
+    records = warc.read_archive(spark, str(tmp_path)).collect()
+    assert {row.page_id: row.payload.decode() for row in records} == dict(zip(ids, ids))
