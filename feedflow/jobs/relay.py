@@ -25,7 +25,7 @@ from feedflow.sources.topics import (
 )
 from feedflow.storage.files import no_rows
 from feedflow.storage.scratch import materialize
-from feedflow.storage.tables import Commit, Table
+from feedflow.storage.tables import Commit, KeyedTable, Table
 
 SEND = f"{RECORD_ID}, chat_id bigint, record_time timestamp, kind string"
 RESULT = f"{SEND}, status string, answer string"
@@ -81,14 +81,16 @@ def is_removed() -> Column:
 
 
 def send(outbox: DataFrame, messages: DataFrame, sender: Sender) -> DataFrame:
-    """Send an outbox and give each answered row a ``status``: delivered, failed or removed."""
+    """Send an outbox and give each answered row a ``status``: delivered, failed or removed.
+
+    Every evaluation sends again, so the result must be stored, once, before it is used.
+    """
     status = (
         F.when(F.col("delivered"), "delivered")
         .when(is_permanent(F.col("answer")), "removed")
         .otherwise("failed")
     )
-    # Sending has effects, so it must happen once however often the answers are used.
-    return materialize(sender(outbox, messages).withColumn("status", status).drop("delivered"))
+    return sender(outbox, messages).withColumn("status", status).drop("delivered")
 
 
 def send_replies(acknowledgements: DataFrame, sender: Sender) -> DataFrame:
@@ -118,7 +120,11 @@ def until_removed(sends: DataFrame) -> DataFrame:
 
 
 def relay(
-    records: DataFrame, store: Table, output: str, sender: Sender, sends_per_slice: int = 10_000_000
+    records: DataFrame,
+    store: KeyedTable,
+    output: str,
+    sender: Sender,
+    sends_per_slice: int = 10_000_000,
 ) -> Table:
     """Send every new record to its bot's subscribers, and drop the chats that are gone.
 
@@ -138,11 +144,10 @@ def relay(
             commit = results.find(slice_label)
             if commit is None:
                 chats = subscribers.where(F.pmod(F.xxhash64(*CHAT_KEY), F.lit(slices)) == number)
-                answers = until_removed(_send_to(messages, chats, sender))
-                commit = results.append(answers, slice_label)
+                commit = results.append(_send_to(messages, chats, sender), slice_label)
             sent.append(results.read_commit(commit))
         gone = reduce(DataFrame.union, sent).where(is_removed())
-        store.replace(subscribers.join(gone, list(CHAT_KEY), "left_anti"), label)
+        store.upsert(subscribers.limit(0), label, remove=gone)
     return results
 
 

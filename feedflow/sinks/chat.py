@@ -2,7 +2,7 @@
 
 A sender takes an outbox (one row per send) and the packaged messages that it refers to, and gives
 the outbox's rows with ``delivered`` and the ``answer`` text. A chat's sends with equal ``term``
-belong to one unbroken subscription; a sender may leave out those that follow a permanent failure.
+belong to one unbroken subscription; a sender leaves out those that follow a permanent failure.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,8 +64,11 @@ def recorded_sender(failures: DataFrame) -> Sender:
     worst = last_by(logged, SEND_KEY, ["_permanent"]).withColumn("delivered", F.lit(False))
 
     def answer(outbox: DataFrame, messages: DataFrame) -> DataFrame:
-        answered = attach(outbox, worst.drop("_permanent"), SEND_KEY)
-        return answered.fillna({"delivered": True})
+        # As with the real service, a term's sends pass through one task in order.
+        in_term = Window.partitionBy(*TERM_KEY).orderBy(*RECORD_ORDER)
+        ends = F.count_if("_permanent").over(in_term.rowsBetween(Window.unboundedPreceding, -1))
+        answered = attach(outbox, worst, SEND_KEY).withColumn("_ends", ends)
+        return answered.where("_ends = 0").drop("_permanent", "_ends").fillna({"delivered": True})
 
     return answer
 

@@ -32,7 +32,7 @@ from feedflow.operators.pick import first_by
 from feedflow.schemas import CHAT_KEY, RECORD_ID, RECORD_ORDER, SEND_KEY
 from feedflow.sinks.chat import CONTENT, TERM_KEY, Sender
 from feedflow.sources.appends import stream_appends
-from feedflow.storage.files import no_rows
+from feedflow.storage.files import count_input_files, no_rows
 from feedflow.storage.scratch import materialize, materialize_measured, scratch_scope
 from feedflow.storage.tables import KeyedTable, Table
 from feedflow.streaming.roster import look_up_members
@@ -152,7 +152,8 @@ class Bot:
             self._serve(stretch, arrived.where(part == "member").select(*CHAT_KEY), label)
 
     def _serve(self, stretch: _Stretch, members: DataFrame, label: str) -> None:
-        undone = materialize(stretch.of_chats(self.changes.read()))
+        logged = self.changes.read()
+        undone = materialize(stretch.of_chats(logged)) if count_input_files(logged) else logged
         terms = materialize(_terms(stretch, members, undone))
         sent = self.sends.find(label) or self.sends.upsert(self._replay(stretch, terms), label)
         removals = self.sends.read_commit(sent).where(is_removed() & ~F.col("withdrawn"))
@@ -179,14 +180,13 @@ class Bot:
 
         earlier = stretch.of_chats(self.sends.read()).drop("withdrawn")
         if earlier.isEmpty():
-            answers = send(outbox, messages, self.sender)
-            return until_removed(answers).withColumn("withdrawn", F.lit(False))
+            return send(outbox, messages, self.sender).withColumn("withdrawn", F.lit(False))
 
         known = earlier.select(*SEND_KEY, "status", "answer")
         due = until_removed(materialize(outbox.join(known, list(SEND_KEY), "left")))
         is_answered = F.col("status").isNotNull()
         answers = send(due.where(~is_answered).drop("status", "answer"), messages, self.sender)
-        valid = materialize(until_removed(answers.unionByName(due.where(is_answered))))
+        valid = materialize(until_removed(materialize(answers).unionByName(due.where(is_answered))))
         withdrawn = earlier.join(valid, list(SEND_KEY), "left_anti")
         return valid.withColumn("withdrawn", F.lit(False)).unionByName(
             withdrawn.withColumn("withdrawn", F.lit(True))

@@ -10,6 +10,7 @@ from unittest import mock
 
 import pytest
 import requests
+from pyspark.sql import DataFrameWriter
 
 from feedflow.jobs import subscribers
 from feedflow.jobs.relay import REPLY_TOPIC, Mailroom, rehearse, relay
@@ -295,3 +296,15 @@ def test_a_batch_writes_only_the_chats_that_it_touches(spark, tmp_path):
     written = store.read_commit(store.commits()[-1]).collect()
     assert sorted(row.chat_id for row in written) == [7, 99]
     assert members(store) == [*range(7), *range(8, 50), 99]
+
+
+def test_a_relay_stores_its_sends_once_and_only_the_removals_in_the_store(spark, tmp_path):
+    store = new_store(spark, tmp_path, *range(20))
+    records = frame(spark, "topic_records", [record(1), record(2)])
+    sender = chat.recorded_sender(frame(spark, "send_failures", [failure(7, 1)]))
+    spy = dict(autospec=True, side_effect=DataFrameWriter.parquet)
+    with mock.patch.object(DataFrameWriter, "parquet", **spy) as write:
+        assert relay(records, store, f"{tmp_path}/out", sender).read().count() == 39
+    written = [Path(call.args[1]).parent.name for call in write.call_args_list]
+    assert written == ["undecodable", "messages", "results", "store"]
+    assert [row.chat_id for row in store.read_commit(store.commits()[-1]).collect()] == [7]
