@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,9 +84,10 @@ class Lake:
         if not files.is_folder(spark, root):
             self.plain_paths = [files.literal(root)] if files.exists(spark, root) else []
             return
+        top = unquote(files.uri(spark, root))
         if is_ranged:
             listed = list_files(spark, root, first_hour, last_hour)
-            folder = F.concat(F.lit(root.rstrip("/")), "folder")
+            folder = F.concat(F.lit(top), "folder")
             listed = listed.where(F.col("folder").rlike(_IN_HOUR))
         else:
             reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -95,8 +97,11 @@ class Lake:
         for series in _series(folders, is_ranged).collect():
             if series.is_table:
                 self.tables.append(series)
-            else:
+            elif is_ranged or len(series.root) > len(top):
                 self.plain_paths.append(files.literal(series.root) + _any_of(series.hours))
+            else:
+                # The root may itself be a year, a month, a day or an hour of its feed.
+                self.plain_paths.append(files.literal(top))
         if self.tables:
             writes = completed_writes(spark, [series.root for series in self.tables])
             self.current = materialize(_current(folders, writes))

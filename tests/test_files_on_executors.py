@@ -132,6 +132,13 @@ def test_a_range_of_hours_lists_no_other_hour(spark, lake):
     assert sorted(row[:3] for row in stock) == expected
 
 
+def test_a_root_inside_a_feed_or_a_table_gives_only_what_is_below_it(spark, lake):
+    folders = ["other/v1/2025/03/01/10", "calendar/year=2025/month=03/day=01/hour=10"]
+    for folder, title in zip(folders, ["Later", "Second"]):
+        events = read_processed_events(spark, f"{lake}/{folder}")
+        assert titles(publish.event_messages(events)) == [title]
+
+
 def test_the_followed_lake_holds_back_a_write_until_it_is_finished(spark, tmp_path):
     root, topic = f"{tmp_path}/lake", FolderTopic(spark, "summaries", f"{tmp_path}/topics")
     table = compact.snapshot_table(spark, f"{root}/calendar")
