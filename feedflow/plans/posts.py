@@ -9,6 +9,7 @@ from feedflow.analytics import posts
 from feedflow.jobs.publish import forward_posts
 from feedflow.schemas import PLAIN_TOPIC
 from feedflow.sinks.topics import FolderTopic, header
+from feedflow.sources.posts import locate_posts, write_captures
 from feedflow.sources.tables import read_table, stream_table
 from feedflow.storage.scratch import new_folder
 from feedflow.streaming import posts as streams
@@ -44,6 +45,13 @@ def stream_forward_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forwarded(topic)
 
 
+def locate_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture each connection's lines in daily files, and index where in them each post starts."""
+    lines, folder = _lines(spark, data_dir), new_folder(spark, "captures")
+    write_captures(lines, folder)
+    return locate_posts(spark, folder)
+
+
 def post_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection and hour, the keep-alives, broken lines, repeats and late posts."""
     return posts.stream_health(_lines(spark, data_dir))

@@ -13,6 +13,8 @@ from feedflow.operators.columns import with_column_once
 from feedflow.operators.pick import first_by
 from feedflow.schemas import POST_LINE
 from feedflow.sources.line_files import SPLIT_BYTES, read_lines
+from feedflow.storage.files import make_folder
+from feedflow.storage.shared_files import write_named_files
 
 ARRIVAL_ORDER = ("received_at", "line_id")
 
@@ -39,6 +41,30 @@ def read_post_files(
     )
 
 
+def write_captures(lines: DataFrame, folder: str, rotation: str = "yyyyMMdd") -> None:
+    """Write lines as their connections sent them, to ``<stream id>_<time>.ndjson``.
+
+    One task streams a file, so give busy connections a finer ``rotation``, such as yyyyMMddHH.
+    """
+    period = F.date_format("received_at", rotation)
+    # JSON treats a carriage return as it does a line feed, so this makes and breaks no post.
+    line = F.replace(F.coalesce("raw_line", F.lit("")), F.lit("\n"), F.lit("\r"))
+    parts = lines.distinct().select(
+        F.format_string("%d_%s.ndjson", "stream_id", period).alias("name"),
+        F.struct(*ARRIVAL_ORDER).alias("part_no"),
+        F.concat(line, F.lit("\n")).alias("text"),
+    )
+    make_folder(lines.sparkSession, folder)
+    write_named_files(parts, folder)
+
+
+def locate_posts(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """(post_id, capture, byte_offset) of every post in captured files, to seek to its raw line."""
+    lines = read_lines(spark, folder, split_bytes=split_bytes).withColumnRenamed("line", "raw_line")
+    capture = F.substring_index("file", "/", -1).alias("capture")
+    return post_lines(lines).select("post_id", capture, "byte_offset")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``post_id``, ``text``, ``author_id``, ``created_at`` and ``reply_to`` to every line.
 

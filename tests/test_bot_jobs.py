@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from feedflow.jobs import subscribers
 from feedflow.jobs.relay import REPLY_TOPIC, Mailroom, rehearse, relay
 from feedflow.plans import delivery
+from feedflow.plans.subscribers import subscriber_restore_effects
 from feedflow.sinks import chat
 from feedflow.sources.subscriber_files import read_subscriber_files
 from feedflow.streaming.bot import Bot
@@ -308,3 +309,15 @@ def test_a_relay_stores_its_sends_once_and_only_the_removals_in_the_store(spark,
     written = [Path(call.args[1]).parent.name for call in write.call_args_list]
     assert written == ["undecodable", "messages", "results", "store"]
     assert [row.chat_id for row in store.read_commit(store.commits()[-1]).collect()] == [7]
+
+
+def test_the_effects_of_a_restore_worked_out_by_hand(spark, tmp_path):
+    tables = {
+        "subscribers": [(1, 10), (1, 11), (1, 12), (2, 20)],
+        "subscriber_files": [(1, 1, at(), "[12]"), (2, 1, at(1), "[10, 11, 14]")],
+        "bot_commands": [command(1, 13, 5)],
+        "send_failures": [failure(11, 0, minutes=7)],
+    }
+    effects = subscriber_restore_effects(spark, write_tables(tmp_path, tables))
+    expected = [(11, "revived", at(7)), (12, "lost", None), (13, "lost", at(5))]
+    assert_same_rows(effects.drop("bot_id").collect(), [*expected, (14, "stranger", None)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 
 import pytest
@@ -43,7 +44,9 @@ def test_result_on_the_dirty_copy_of_the_tables(on_dirty_tables, name):
     if name in EXACT:
         _check(name, on_dirty_tables, may_be_empty=True)
     else:
-        on_dirty_tables.result(name)
+        rows = [tuple(row.values()) for row in on_dirty_tables.result(name)]
+        assert rows and len(set(map(repr, rows))) == len(rows)
+        assert all(math.isfinite(value) for row in rows for value in row if type(value) is float)
 
 
 @pytest.mark.parametrize("name", named_queries())

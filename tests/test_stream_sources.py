@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import queue
 import time
 from unittest import mock
 
@@ -22,6 +23,7 @@ from feedflow.storage import files
 from feedflow.streaming.bot import Bot
 from feedflow.streaming.consumer import Consumer
 from feedflow.streaming.feeds import poll_continuously
+from feedflow.streaming.runner import for_each_batch
 from tests.build import command, failure, frame, record, response
 from tests.inbox import Inbox
 
@@ -84,6 +86,20 @@ def test_a_group_starts_at_the_latest_of_a_folder_and_then_misses_nothing(spark,
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2
 
 
+def test_a_running_stream_picks_up_a_topic_that_appears_later(spark, tmp_path):
+    seen, output = queue.Queue(), f"{tmp_path}/reader"
+    records = stream_folder(spark, f"{tmp_path}/topics", output).select("bot_id", "record_offset")
+    query = for_each_batch(records, lambda rows, _: seen.put(rows.collect()), output, "0.1 seconds")
+    topic = FolderTopic(spark, "processed-data", f"{tmp_path}/topics")
+    try:
+        assert seen.get(timeout=120) == []
+        for bots, offsets in ([5, 4, 5], [0, 0, 1]), ([6, 5], [2, 0]):
+            topic.publish_in_order(frame(spark, "bot_id bigint, value string", zip(bots, "abc")))
+            assert list(map(tuple, seen.get(timeout=120))) == list(zip(sorted(bots), offsets))
+    finally:
+        query.stop()
+
+
 def test_a_batch_of_the_bot_reads_nothing_of_earlier_signups_and_removals(spark, tmp_path):
     inbox, output, saved = Inbox(spark, tmp_path), f"{tmp_path}/bot", tmp_path / "saved"
     (saved / "1").mkdir(parents=True)
