@@ -209,7 +209,8 @@ def _prune(spark: SparkSession, options: Options) -> None:
 def _sender(options: Options) -> chat.Sender:
     if options.dry_run:
         return chat.one_by_one(chat.dry_run, options.tasks)
-    limits = replace(chat.SERVICE_LIMITS, calls_per_second=options.calls_per_second)
+    chosen = {"calls_per_second": options.calls_per_second, "open_calls": options.open_calls}
+    limits = replace(chat.SERVICE_LIMITS, **chosen)
     return chat.one_by_one(chat.BotApi(options.chat_url), options.tasks, limits=limits)
 
 
@@ -334,6 +335,9 @@ _OPTIONS = {
     "calls-per-second": dict(
         type=float, default=chat.SERVICE_LIMITS.calls_per_second, help="the limit for each bot"
     ),
+    "open-calls": dict(
+        type=int, default=chat.SERVICE_LIMITS.open_calls, help="how many a task makes at a time"
+    ),
     "batch-bytes": dict(type=int, default=BYTES_PER_BATCH, help="the same for files, in bytes"),
     "clock": dict(type=datetime.fromisoformat, help="the time of a scheduled run, in ISO format"),
     "rescan": dict(action="store_true", help="first look for raw files that no ingest announced"),
@@ -353,7 +357,7 @@ _OPTIONS = {
 
 _BROKER = "[kafka] [kafka-secret]"
 _STREAM = f"records|topics|brokers [bot-id] [start] [batch-records|batch-bytes] [every] {_BROKER}"
-_SENDING = "store output chat-url|dry-run [tasks] [calls-per-second]"
+_SENDING = "store output chat-url|dry-run [tasks] [calls-per-second] [open-calls]"
 
 # Each command with its options: "a" is required, "[a]" is optional and "a|b" takes one of the two.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {

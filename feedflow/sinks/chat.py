@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -42,7 +43,7 @@ CONTENT = ("html", "file_name", "file_bytes")
 TERM_KEY = (*CHAT_KEY, "term")
 
 # What bot APIs commonly allow: thirty calls a second for a bot, and one a second for a chat.
-SERVICE_LIMITS = Limits(calls_per_second=30, chat_pause_seconds=1)
+SERVICE_LIMITS = Limits(calls_per_second=30, chat_pause_seconds=1, open_calls=32)
 
 _MESSAGE = (*RECORD_KEY, "record_time", "kind")
 _ANSWERS = (
@@ -50,6 +51,8 @@ _ANSWERS = (
     "chat_id bigint, term bigint, delivered boolean, answer string"
 )
 _LANE = ("bot_id", "lane")
+# Small bots come first and large ones take turns, so no backlog fills what a task reads ahead.
+_LANE_ORDER = ("lanes", "lane", "bot_id")
 _BYTES_PER_SEND = 1000
 _ANSWERS_AT_ONCE = 10_000
 _TOO_MANY_REQUESTS = 429
@@ -84,6 +87,7 @@ def one_by_one(
 
     ``send`` returns the service's answer or raises; an error affects no other send. If it raises
     ``RateLimited``, that chat alone waits and is tried again, and no bot exceeds its ``limits``.
+    If those allow several ``open_calls``, ``send`` is called from as many threads.
 
     A bot's chats are dealt into lanes of about ``sends_per_lane`` sends, and a message travels to
     each lane once, with the list of its chats. Lanes run in parallel over ``tasks``. A task that is
@@ -107,7 +111,7 @@ def one_by_one(
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
         dealt = _lanes(outbox, messages, sends_per_lane, replies).repartition(task_count, *_LANE)
-        ordered = dealt.sortWithinPartitions(*_LANE, *RECORD_ORDER)
+        ordered = dealt.sortWithinPartitions(*_LANE_ORDER, *RECORD_ORDER)
         answered = ordered.mapInArrow(send_batches, schema)
         return answered.withColumn("record_time", F.timestamp_micros("record_time"))
 
@@ -135,20 +139,22 @@ def _lanes(
 
 def _sends_in(rows: Iterator[dict], limits: Limits, tasks: int) -> Iterator[tuple[Chat, dict, int]]:
     """The sends of a task's sorted lanes. The tasks that may serve a bot share its rate evenly."""
-    for (_, lanes), of_bot in groupby(rows, itemgetter("bot_id", "lanes")):
+    buckets_of_large_bots = {}
+    for (lanes, _, bot_id), of_lane in groupby(rows, itemgetter(*_LANE_ORDER)):
         bucket = TokenBucket(limits.calls_per_second / min(lanes, tasks))
-        for _, of_lane in groupby(of_bot, itemgetter("lane")):
-            chats, recorded = {}, {}
-            for message in of_lane:
-                if reply := message.pop("reply", None):
-                    recorded[reply["chat_id"], reply["call_no"]] = reply
-                    continue
-                addressed, message["recorded"] = message.pop("chats"), recorded
-                size = len(message["html"] or message["file_bytes"] or "") // len(addressed)
-                for own in addressed:
-                    chat = chats.get(own["chat_id"]) or Chat(bucket)
-                    chats[own["chat_id"]] = chat
-                    yield chat, message | own, size + _BYTES_PER_SEND
+        if lanes > 1:
+            bucket = buckets_of_large_bots.setdefault(bot_id, bucket)
+        chats, recorded = {}, {}
+        for message in of_lane:
+            if reply := message.pop("reply", None):
+                recorded[reply["chat_id"], reply["call_no"]] = reply
+                continue
+            addressed, message["recorded"] = message.pop("chats"), recorded
+            size = len(message["html"] or message["file_bytes"] or "") // len(addressed)
+            for own in addressed:
+                chat = chats.get(own["chat_id"]) or Chat(bucket)
+                chats[own["chat_id"]] = chat
+                yield chat, message | own, size + _BYTES_PER_SEND
 
 
 def replayed_service(replies: DataFrame, limits: Limits = SERVICE_LIMITS) -> Sender:
@@ -161,7 +167,8 @@ def replayed_service(replies: DataFrame, limits: Limits = SERVICE_LIMITS) -> Sen
         reply = row["recorded"].get((row["chat_id"], row["call_no"]))
         return read_reply(reply["http_status"], reply["reply_text"]) if reply else "200 OK"
 
-    return one_by_one(answer, limits=limits, replies=replies)
+    # A recording answers at once, so threads would gain nothing.
+    return one_by_one(answer, limits=replace(limits, open_calls=1), replies=replies)
 
 
 def bot_api_call(row: dict) -> tuple[str, dict, dict]:
@@ -194,10 +201,10 @@ class BotApi:
     timeout_seconds: float = 30.0
 
     def __post_init__(self) -> None:
-        self._session = None
+        self._sessions = {}
 
     def open_session(self):
-        """The HTTP session of one task. Override it to add proxies or certificates."""
+        """The HTTP session of one thread. Override it to add proxies or certificates."""
         import requests
 
         return requests.Session()
@@ -209,9 +216,10 @@ class BotApi:
         return read_reply(reply.status_code, reply.text, secret=token)
 
     def _post(self, url: str, fields: dict, attached: dict):
-        self._session = self._session or self.open_session()
+        thread = threading.get_ident()
+        session = self._sessions[thread] = self._sessions.get(thread) or self.open_session()
         try:
-            return self._session.post(url, fields, files=attached, timeout=self.timeout_seconds)
+            return session.post(url, fields, files=attached, timeout=self.timeout_seconds)
         except OSError as error:
             # The original message quotes the URL, and with it the token.
             raise ConnectionError(type(error).__name__) from None

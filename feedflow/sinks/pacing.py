@@ -1,7 +1,8 @@
 """Pacing one task's calls to a rate-limited service, so that a wait holds up only its own chat.
 
 Every chat has a queue of sends, and every bot a token bucket. One heap orders them by the time at
-which each may be called again. The task sleeps only while nothing at all is due.
+which each may be called again. The task sleeps only while nothing at all is due. Calls to different
+chats may be open side by side, so a slow answer holds up no other chat either.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ import math
 import time
 from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import count
+from queue import Empty, SimpleQueue
 
 from feedflow.functions.chat import PERMANENT_ERRORS
 
@@ -38,6 +43,8 @@ class Limits:
     """A send that is told to wait for longer fails instead."""
     waiting_bytes: int = 128 << 20
     """How far a task reads ahead of waiting sends, to find others that are due."""
+    open_calls: int = 1
+    """How many calls a task has open at a time, one per chat at most. Several run in threads."""
 
 
 class Clock:
@@ -86,6 +93,44 @@ class Chat:
     ended_term: int | None = None
 
 
+class _OpenCalls:
+    """Calls whose answers have not been taken yet. Only the calls themselves run in threads."""
+
+    def __init__(self, call: Callable[[dict], str], most: int):
+        self.call, self.most, self.count = call, most, 0
+        self.pool = None if most == 1 else ThreadPoolExecutor(most)
+        self.answers = SimpleQueue()
+
+    def begin(self, chat: Chat) -> None:
+        """Call for a chat's first send."""
+        chat.calls += 1
+        self.count += 1
+        attempt = partial(self.call, chat.sends[0][0] | {"call_no": chat.calls})
+        if self.pool is None:
+            self.answers.put((chat, attempt))
+        else:
+            running = self.pool.submit(attempt)
+            running.add_done_callback(lambda ended: self.answers.put((chat, ended.result)))
+
+    def take(self, seconds: float | None) -> tuple[Chat, Callable[[], str]] | None:
+        """A chat and what gives or raises its answer, if one comes within ``seconds``.
+
+        While no further call may be opened, it waits for as long as that takes.
+        """
+        if not self.count:
+            return None
+        try:
+            answered = self.answers.get(timeout=None if self.count == self.most else seconds)
+        except Empty:
+            return None
+        self.count -= 1
+        return answered
+
+    def close(self) -> None:
+        if self.pool:
+            self.pool.shutdown()
+
+
 def paced(
     sends: Iterator[tuple[Chat, dict, int]],
     call: Callable[[dict], str],
@@ -97,6 +142,14 @@ def paced(
     A chat's sends are made in the given order, each with its ``call_no``, the count of calls to
     that chat. Those that follow a permanent failure in the same ``term`` are left out.
     """
+    with closing(_OpenCalls(call, limits.open_calls)) as calls:
+        yield from _serve(sends, calls, limits, clock)
+
+
+def _serve(
+    sends: Iterator[tuple[Chat, dict, int]], calls: _OpenCalls, limits: Limits, clock: Clock
+) -> Iterator[tuple[dict, bool, str]]:
+    """A chat with sends is always in just one place: the heap, its bot's line, or an open call."""
     heap, arrivals, waiting = [], count(), 0
 
     def schedule(moment: float, item: Chat | TokenBucket) -> None:
@@ -110,8 +163,18 @@ def paced(
                 schedule(chat.ready_at, chat)
             chat.sends.append((send, size))
             waiting += size
+        if answered := calls.take(max(heap[0][0] - clock.now(), 0) if heap else None):
+            chat, answer = answered
+            if outcome := _settle(chat, answer, limits, clock):
+                send, size = chat.sends.popleft()
+                waiting -= size
+                yield send, *outcome
+            if chat.sends:
+                schedule(chat.ready_at, chat)
+            continue
         if not heap:
             return
+
         moment, _, item = heapq.heappop(heap)
         clock.wait_until(moment)
         if isinstance(item, Chat):
@@ -123,26 +186,19 @@ def paced(
                     schedule(item.bucket.next_token_at(), item.bucket)
             continue
 
-        chat = item.due.popleft()
         item.take(clock.now())
-        if outcome := _attempt(chat, call, limits, clock):
-            send, size = chat.sends.popleft()
-            waiting -= size
-            yield send, *outcome
-        if chat.sends:
-            schedule(chat.ready_at, chat)
+        calls.begin(item.due.popleft())
         if item.due:
             schedule(item.next_token_at(), item)
 
 
-def _attempt(
-    chat: Chat, call: Callable[[dict], str], limits: Limits, clock: Clock
+def _settle(
+    chat: Chat, answer: Callable[[], str], limits: Limits, clock: Clock
 ) -> tuple[bool, str] | None:
-    """Call for a chat's first send. Gives its outcome, or ``None`` if it is to be tried again."""
+    """The outcome of a chat's first send, or ``None`` if it is to be tried again."""
     send, pause = chat.sends[0][0], limits.chat_pause_seconds
-    chat.calls += 1
     try:
-        outcome = True, call(send | {"call_no": chat.calls})
+        outcome = True, answer()
     except RateLimited as refusal:
         chat.refusals += 1
         asked = 2.0**chat.refusals if refusal.seconds is None else refusal.seconds

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedflow.sinks import chat
-from feedflow.sinks.pacing import Chat, Limits, RateLimited, SkippingClock, TokenBucket, paced
+from feedflow.sinks.pacing import (
+    Chat,
+    Clock,
+    Limits,
+    RateLimited,
+    SkippingClock,
+    TokenBucket,
+    paced,
+)
 from tests.build import BLOCKED
 
 
@@ -82,6 +91,81 @@ def test_order_and_limits_hold_however_far_a_task_reads_ahead(names, waits, room
         assert all(later - time >= 1.5 for time, later in zip(times, times[4:]))
 
 
+def queue_for(names: str) -> list[tuple]:
+    chats = {name: Chat(TokenBucket(math.inf)) for name in names}
+    return [(chats[name], dict(chat=name, message=n, term=0), 1) for n, name in enumerate(names)]
+
+
+def test_a_call_that_hangs_holds_up_only_its_own_chat():
+    released = threading.Event()
+
+    def call(send: dict) -> str:
+        if send["chat"] == "a" and not released.wait(30):
+            raise TimeoutError
+        return "ok"
+
+    limits = Limits(open_calls=2, chat_pause_seconds=0.01)
+    results = paced(iter(queue_for("aabcbc")), call, limits, Clock())
+    assert sorted(next(results)[0]["chat"] for _ in range(4)) == list("bbcc")
+    released.set()
+    assert [(send["message"], ok) for send, ok, _ in results] == [(0, True), (1, True)]
+
+
+def test_as_many_calls_are_open_as_allowed_and_never_two_to_one_chat():
+    all_open, open_chats, seen = threading.Barrier(3, timeout=30), [], []
+
+    def call(send: dict) -> str:
+        open_chats.append(send["chat"])
+        seen.append(list(open_chats))
+        if send["call_no"] == 1 and send["chat"] in "abc":
+            all_open.wait()
+        open_chats.remove(send["chat"])
+        return "ok"
+
+    results = paced(iter(queue_for("abcdef" * 20)), call, Limits(open_calls=3), Clock())
+    assert [ok for _, ok, _ in results] == [True] * 120
+    assert max(map(len, seen)) == 3
+    assert all(len(set(names)) == len(names) for names in seen)
+
+
+@given(
+    st.lists(st.integers(0, 5), max_size=40),
+    st.dictionaries(
+        st.tuples(st.integers(0, 5), st.integers(1, 9)),
+        st.sampled_from([RateLimited("429", 3), ConnectionError(BLOCKED), TimeoutError()]),
+    ),
+    st.integers(1, 50),
+)
+@settings(deadline=None)
+def test_outcomes_do_not_depend_on_how_many_calls_are_open(names, errors, room):
+    def by_chat(open_calls: int) -> list[tuple]:
+        limits = Limits(calls_per_second=2, attempts=2, waiting_bytes=room, open_calls=open_calls)
+        _, results = run([(name % 2, name, n) for n, name in enumerate(names)], errors, limits)
+        return sorted(results, key=lambda row: row[0])
+
+    assert by_chat(4) == by_chat(1)
+
+
+def test_the_backlog_of_a_large_bot_does_not_stand_before_a_small_bot(spark):
+    numbers = iter(range(41))
+    outbox = spark.range(41).selectExpr(
+        "IF(id < 40, 1L, 2L) AS bot_id",
+        "'posts' AS topic",
+        "0 AS partition_no",
+        "0L AS record_offset",
+        "id AS chat_id",
+        "timestamp_seconds(0) AS record_time",
+        "'inline' AS kind",
+        "0L AS term",
+    )
+    content = "'hi' AS html", "string(NULL) AS file_name", "binary(NULL) AS file_bytes"
+    messages = outbox.drop("chat_id").distinct().selectExpr("*", *content)
+    limits = Limits(waiting_bytes=1, open_calls=2)
+    sender = chat.one_by_one(lambda _: str(next(numbers)), 1, sends_per_lane=5, limits=limits)
+    answers = {int(row.answer): row.bot_id for row in sender(outbox, messages).collect()}
+    assert [answers[number] for number in range(41)] == [2] + [1] * 40
+
+
 def test_the_tasks_that_serve_a_bot_share_its_rate():
     message = dict(bot_id=1, lanes=9, html="hi", chats=[{"chat_id": 5, "term": 0}])
     rows = iter([message | {"lane": 0}, message | {"lane": 1}])
