@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.text import clean_symbols, words
+from feedflow.operators.joins import join_salted
 from feedflow.sources.sightings import latest_articles, latest_events
 from feedflow.storage.scratch import materialize, materialize_measured
 
@@ -23,7 +24,7 @@ def is_held_out(identity: str) -> Column:
 
 
 def _word_evidence(training: DataFrame, priors: DataFrame, labels: int) -> DataFrame:
-    """(word, evidence): for each label that the word was seen with, the log odds that it adds.
+    """(word, rows, evidence): for each label that a word was seen with, the log odds that it adds.
 
     Every word counts, weighted by how unlikely its spread over the labels is to be chance.
     """
@@ -42,7 +43,7 @@ def _word_evidence(training: DataFrame, priors: DataFrame, labels: int) -> DataF
         log_odds = F.col("trust") * F.log1p(own["count"] / (labels * own["prior"]))
         return F.struct(own["label"].alias("label"), F.ceil(log_odds * _UNITS).alias("units"))
 
-    return trusted.select("word", F.transform("seen", evidence).alias("evidence"))
+    return trusted.select("word", "rows", F.transform("seen", evidence).alias("evidence"))
 
 
 def fill_labels(rows: DataFrame, identity: str, label: str, tokens: Column) -> DataFrame:
@@ -69,7 +70,8 @@ def fill_labels(rows: DataFrame, identity: str, label: str, tokens: Column) -> D
     priors = sizes.select("label", (F.col("count") / totals["examples"]).alias("prior"))
     model = materialize(_word_evidence(training, priors, totals["labels"]))
     asked = rows.where(~trains).select(F.struct(identity, label).alias("row"), "tokens")
-    found = asked.select("row", F.explode("tokens").alias("word")).join(model, "word")
+    used = asked.select("row", F.explode("tokens").alias("word"))
+    found = join_salted(used, model, "word", "row", F.col("rows") / totals["examples"])
     # Of the labels that none of a row's words speak for, only the commonest can win.
     fallback = asked.select("row", F.lit(totals["commonest"]), F.lit(0))
     summed = found.select("row", F.inline("evidence")).union(fallback).groupBy("row", "label")

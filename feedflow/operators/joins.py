@@ -30,6 +30,30 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread: str, share: Column
+) -> DataFrame:
+    """An inner join to a stored ``lookup``, which knows about what ``share`` of rows each key has.
+
+    The rows of a key are dealt out by ``spread`` over that share of the tasks, and its lookup rows
+    are copied to each. The shares affect only the balance, never the result.
+    """
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(key).alias("_key_hash")
+    salts = F.least(F.ceil(share * tasks), F.lit(tasks))
+    split = lookup.where(salts > 1).groupBy(key_hash).agg(F.max(salts).alias("_salts"))
+    split = F.broadcast(split.orderBy(F.desc("_salts"), "_key_hash").limit(_MOST_SPLIT_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(split, "_key_hash", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    # Stored, so that Spark knows their size and spares the rows a shuffle if it is small.
+    return dealt.join(materialize(copied), [key, "_salt"]).drop("_salt")
+
+
 def fan_out(
     left: DataFrame,
     right: DataFrame,

@@ -182,3 +182,20 @@ def test_drop_fields_reaches_through_lists(spark):
         rows, ["source", "body.source", "body.inner.a", "body.id.absent", "absent.x"]
     )
     assert kept.first().asDict(True) == {"body": [{"id": 1, "inner": {"b": 2}}, None]}
+
+
+@pytest.mark.parametrize("share", [0.0, 0.5, 7.0, None])
+def test_a_salted_join_equals_a_plain_one_whatever_the_shares(spark, many_slices, draw, share):
+    keys = [None, *(_key(draw) for _ in range(300))]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, k int")
+    lookup = spark.createDataFrame([(k, -k) for k in (2, 5, 5, 99)], "k int, v int")
+    joined = joins.join_salted(rows, lookup, "k", "id", F.lit(share).cast("double"))
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "k").collect())
+
+
+def test_a_salted_join_deals_a_hot_key_out(spark, many_slices, settings):
+    rows, lookup = spark.range(2000).selectExpr("id", "sign(id) k"), spark.sql("SELECT 1D k, 2 v")
+    with settings({"autoBroadcastJoinThreshold": -1}):
+        joined = joins.join_salted(rows, lookup, "k", "id", F.lit(1.0))
+        loads = Counter(task for [task] in joined.select(F.spark_partition_id()).collect())
+    assert loads.total() == 1999 and max(loads.values()) < 1000
