@@ -8,6 +8,8 @@ from functools import partial
 
 import pytest
 
+from feedflow import schemas
+from feedflow.analytics.posts import author_influence
 from feedflow.plans import named_queries
 from tests.build import BLOCKED, at, command, event, failure, in_parallel, record, response
 from tests.compare import assert_same_rows
@@ -419,3 +421,18 @@ def test_columns_and_rows(results, name):
     (columns, rows), (expected_columns, expected_rows) = results[name].result(), ALL_EXPECTED[name]
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
+
+
+def test_author_influence_after_one_round(spark):
+    # Made-up posts: a answers b twice and c once, c answers b, and b only itself and a stranger.
+    posts = ["1b", "2c", "3a1", "4a1", "5a2", "6c1", "7b1", "8b0"]
+    fields = (dict(zip(("id", "author_id", "reply_to"), own), text="made up") for own in posts)
+    rows = [(n, 1, at(n), json.dumps({"data": data})) for n, data in enumerate(fields)]
+    ranked = author_influence(spark.createDataFrame(rows, schemas.TABLES["post_lines"]), 1)
+    # Each starts with a third. That of b, who answers nobody, is shared by all three.
+    base = 0.15 / 3 + 0.85 / 9
+    assert sorted(map(tuple, ranked.collect())) == [
+        ("a", 0, pytest.approx(base)),
+        ("b", 2, pytest.approx(base + 0.85 * (1 / 6 + 1 / 3))),
+        ("c", 1, pytest.approx(base + 0.85 / 6)),
+    ]
