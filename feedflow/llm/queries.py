@@ -18,6 +18,7 @@ from feedflow.llm import (
     url_filter,
     warc,
 )
+from feedflow.llm.rows import with_group_results
 from feedflow.llm.text import utf8
 from feedflow.session import prepare
 from feedflow.sources.tables import table_path
@@ -156,16 +157,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             "record_type",
         )
     )
-    is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit).selectExpr(
-        "response", "page_id AS response_page", "bytes AS payload_bytes"
+    response, is_revisit = F.col("response"), F.col("record_type") == "revisit"
+    responses = records.groupBy(response.alias("key")).agg(
+        *(F.max(F.when(~is_revisit, F.col(name))).alias(name) for name in ("page_id", "bytes")),
+        F.count("*").alias("records"),
     )
-    return records.join(responses, "response").select(
+    followed = with_group_results(records, response, F.col("page_id"), responses, "records", "own")
+    return followed.select(
         "page_id",
-        "payload_bytes",
+        F.col("own.bytes").alias("payload_bytes"),
         "payload_digest",
         "record_type",
-        F.when(is_revisit, F.col("response_page")).alias("refers_to"),
+        F.when(is_revisit, F.col("own.page_id")).alias("refers_to"),
     )
 
 

@@ -20,10 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from feedflow.llm.rows import column, one_per_key, row_key, session_of, unique_name, with_results
+from feedflow.llm.rows import (
+    column,
+    one_per_key,
+    row_key,
+    session_of,
+    unique_name,
+    with_group_results,
+    with_results,
+)
 from feedflow.llm.text import in_slices, utf8
 from feedflow.operators.graphs import connected_components
-from feedflow.operators.joins import attach
 from feedflow.session import shuffle_partitions
 from feedflow.storage.scratch import materialize, materialize_measured
 
@@ -121,14 +128,20 @@ def _groups(
 
     # Copies share a fingerprint, so only distinct fingerprints are searched.
     rank = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    size = F.count("*").alias("size")
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), size))
     links = _links(classes.select("fingerprint"), radius, bucket_size)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = classes.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("rank")["key"].alias("first"))
-    named = attach(rooted, firsts, ["root"], "inner").select("fingerprint", "first")
-    return prints.join(named, "fingerprint")
+
+    # One group may hold most fingerprints, and one fingerprint most documents.
+    root, own = F.col("root"), F.col("fingerprint")
+    firsts = rooted.groupBy(root.alias("key")).agg(F.min("rank")["key"].alias("first"), size)
+    named = with_group_results(rooted, root, own, firsts, "size", "group")
+    named = named.select(own.alias("key"), "size", "group.first")
+    placed = with_group_results(prints, own, F.col("key"), named, "size", "class")
+    return placed.select(*prints.columns, "class.first")
 
 
 def _links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
