@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions.deep_json import is_valid
 from feedflow.functions.http import request_url
-from feedflow.operators.joins import attach
 from feedflow.operators.pick import last_by
 from feedflow.schemas import TABLES
 from feedflow.session import shuffle_partitions
@@ -92,7 +91,7 @@ def with_recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFram
     recorded = responses.select("feed_id", "fetched_at", *Answer._fields)
     latest = last_by(recorded, ["feed_id"], ["fetched_at", "response_id"])
     answers = latest.select("feed_id", F.struct(*Answer._fields).alias("recorded"))
-    return attach(requests, answers, ["feed_id"])
+    return requests.join(answers, "feed_id", "left")
 
 
 def replay_transport(request: dict) -> Answer:
