@@ -29,8 +29,8 @@ def read_lines(
 ) -> DataFrame:
     """(file, modified_at, byte_offset, line) for each line of the files, without its LF or CR LF.
 
-    A compressed file cannot be split. It is streamed through one task, and its offsets are those
-    of its content.
+    A compressed file can only be inflated from its start, by one task. Its lines are then dealt
+    out by ranges of its content, in which the offsets count, so that many tasks parse them.
     """
     reader = prepare(spark).readStream if streaming else prepare(spark).read
     schema = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,9 +51,14 @@ def read_lines(
                 columns = [*origin, offsets, pa.array(lines, pa.binary())]
                 yield pa.record_batch(columns, ["file", "modified_at", "byte_offset", "line"])
 
-    dealt = ranges.repartition(shuffle_partitions(spark))
+    tasks = shuffle_partitions(spark)
     schema = "file string, modified_at timestamp, byte_offset bigint, line binary"
-    return dealt.mapInArrow(read_ranges, schema).withColumn("line", F.col("line").cast("string"))
+    plain, inflated = (
+        ranges.where(kind).repartition(tasks).mapInArrow(read_ranges, schema)
+        for kind in ("size IS NOT NULL", "size IS NULL")
+    )
+    dealt = inflated.repartition(tasks, "file", F.floor(F.col("byte_offset") / split_bytes))
+    return plain.union(dealt).withColumn("line", F.col("line").cast("string"))
 
 
 def lines_in_range(
