@@ -28,6 +28,9 @@ _KEPT = (
     "payload",
     "error_text",
 )
+# A large hour is split by feed, not by time. Polls that repeat each other then share a file, and
+# curation collapses them before its first shuffle.
+_LAYOUT = ("api_name", "endpoint", "hour_path", "feed_id", "response_id")
 
 
 def ingest(responses: DataFrame, landing: str) -> None:
@@ -46,7 +49,8 @@ def land(responses: DataFrame, outcome: Column, landing: str, label: str = "") -
     responses. A first attempt then reads nothing, and another only the files written since.
     """
     lines = _new_lines(responses, outcome, landing, label)
-    hours.hourly_writer(lines, FOLDERS, rebalance=False).json(landing, timestampFormat=TIME_FORMAT)
+    writer = hours.hourly_writer(lines, FOLDERS, rebalance=False, order=["feed_id"])
+    writer.json(landing, timestampFormat=TIME_FORMAT)
     if is_followed(responses.sparkSession, landing):
         # The hour before too, which takes in what an interrupted run left unannounced.
         times = responses.selectExpr("explode(array(fetched_at, fetched_at - INTERVAL 1 HOUR)) at")
@@ -77,7 +81,7 @@ def _new_lines(responses: DataFrame, outcome: Column, landing: str, label: str =
     if stored := _landed_before(fresh, landing, label):
         fresh = fresh.join(stored.select("response_id"), "response_id", "left_anti")
     # One shuffle brings copies together, gives each folder few files and splits a very large one.
-    fresh = fresh.repartitionByRange("api_name", "endpoint", "fetched_at", "response_id").distinct()
+    fresh = fresh.repartitionByRange(*_LAYOUT).distinct()
     is_landed = F.col("outcome") == LANDED
     placed = {
         "zone": F.when(is_landed, RAW).otherwise(REJECTED),

@@ -17,12 +17,17 @@ LEVELS_DDL = ", ".join(f"{level} string" for level in LEVELS)
 
 
 def hourly_writer(
-    rows: DataFrame, above: Sequence[str] = (), below: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame,
+    above: Sequence[str] = (),
+    below: Sequence[str] = (),
+    rebalance: bool = True,
+    order: Sequence[str] = (),
 ) -> DataFrameWriter:
     """A writer that adds ``rows`` to hour folders, nested in ``above`` and around ``below``.
 
     Rebalancing gives each folder few files, yet splits a very large hour over many tasks. Rows
-    that are partitioned by ranges of time have both already.
+    that are partitioned by ranges of hours have both already. The ``order`` within each file comes
+    with the sort that writing to folders takes anyway.
     """
     parts = F.split("hour_path", "/")
     levels = {level: parts[index] for index, level in enumerate(LEVELS)}
@@ -31,6 +36,7 @@ def hourly_writer(
         (rows.hint("rebalance", *above, "hour_path") if rebalance else rows)
         .withColumns(levels)
         .drop("hour_path")
+        .sortWithinPartitions(*folders, *order)
         .write.mode("append")
         .partitionBy(*folders)
         # A staging folder of its own, so that files left by a crashed job are never published.

@@ -5,7 +5,8 @@ from __future__ import annotations
 import gzip
 import json
 import re
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, groupby
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -15,11 +16,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedflow.jobs import compact, publish
+from feedflow.jobs.ingest import ingest
 from feedflow.sinks.topics import FolderTopic
 from feedflow.sources.archive import read_payload_objects
 from feedflow.sources.lake import Lake, read_processed_events, take_stock
 from feedflow.sources.line_files import lines_in_range
-from feedflow.sources.posts import read_post_files
+from feedflow.sources.posts import post_lines, read_post_files
 from feedflow.storage import files
 from feedflow.storage.listing import list_files
 from feedflow.streaming.publisher import publish_lake, published_table
@@ -68,6 +70,29 @@ def test_a_large_capture_is_read_by_several_tasks_with_the_same_ids(spark, tmp_p
     assert len({row[2] for row in split}) > 2
 
 
+def test_the_lines_of_one_compressed_capture_are_parsed_by_several_tasks(spark, tmp_path):
+    posts = [json.dumps({"data": {"id": str(n), "text": "é" * n}}) for n in range(100)]
+    put(tmp_path / "capture.txt.gz", gzip.compress("\n".join(posts).encode()))
+    lines = read_post_files(spark, str(tmp_path), split_bytes=333)
+    found = sorted(post_lines(lines).select("line_id", "post_id", F.spark_partition_id()).collect())
+    assert [row.post_id for row in found] == [str(n) for n in range(100)]
+    assert max(Counter(row[2] for row in found).values()) < 50
+
+
+def test_the_repeated_polls_of_a_feed_land_side_by_side(spark, tmp_path, many_slices):
+    polls = [
+        (100 * minute + feed, feed, "calendar", "events", at(minute), 5, 200, f"[{feed}]", None)
+        for minute in range(50)
+        for feed in range(40)
+    ]
+    ingest(frame(spark, "feed_responses", polls), str(tmp_path))
+    landed = [path.read_text().splitlines() for path in tmp_path.glob("**/part-*.json")]
+    payloads = [[json.loads(line)["payload"] for line in lines] for lines in landed]
+    assert len(landed) == 7 and sum(map(len, landed)) == len(polls)
+    # Each cut between two files parts the polls of one feed at most.
+    assert sum(len(list(groupby(own))) for own in payloads) <= 40 + 6
+
+
 def test_every_endpoint_of_an_archive_is_read_without_a_call_per_folder(spark, tmp_path):
     endpoints = ["events", "events/2025", "1999/12", "v/1999/12/31/é [x]", "2025"]
     for endpoint in endpoints:
